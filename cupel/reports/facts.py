@@ -1,0 +1,112 @@
+"""What all reports mean by a dated sale, an order, revenue and a place.
+
+Reports read source rows, because silver's recoded order numbers no longer tell all orders apart.
+Repeated rows and negative quantities count. Money stays decimal until a report's last step, so
+sums, ranks and thresholds are exact to the cent.
+"""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from cupel.datasets import CALENDAR, CATEGORIES, PRODUCTS, SALES, SUBCATEGORIES, TERRITORIES
+from cupel.functions.dates import read_date
+from cupel.functions.evaluation import computed_once
+from cupel.functions.numbers import total
+from cupel.operators.lookup import fits_broadcast, lookup
+from cupel.sources.scratch import materialize
+
+
+def dated(rows: DataFrame, name: str = "order_date") -> DataFrame:
+    """The rows whose date text ``name`` is readable, with that column as a date."""
+    return rows.withColumn(name, computed_once(read_date(name))).where(F.col(name).isNotNull())
+
+
+def dated_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sales rows that have a readable order date."""
+    return dated(SALES.source_rows(spark, data_dir))
+
+
+def customer_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The dated sales rows that name a customer, known or not."""
+    return dated_sales(spark, data_dir).where(F.col("customer_key").isNotNull())
+
+
+def has_order_number() -> Column:
+    """Whether a row belongs to an order: its number is neither null nor empty."""
+    return F.col("order_number") != ""
+
+
+def value_of(units: str) -> Column:
+    """``units`` times ``product_price``; 0 if either is missing."""
+    return F.coalesce(F.col(units) * F.col("product_price"), F.lit(0))
+
+
+def with_revenue(sales: DataFrame, products: DataFrame) -> DataFrame:
+    """Each sales row with its ``product_price`` and ``revenue``."""
+    priced = lookup(sales, products.select("product_key", "product_price"), "product_key")
+    return priced.withColumn("revenue", value_of("order_quantity"))
+
+
+def product_totals(sales: DataFrame, group_by: Sequence[Column | str] = ()) -> DataFrame:
+    """``line_count`` and ``units`` per product and group. However well a product sells, it then has few rows."""
+    return sales.groupBy(*group_by, "product_key").agg(
+        F.count("*").alias("line_count"), total("order_quantity").alias("units")
+    )
+
+
+def revenue_by(sales: DataFrame, products: DataFrame, group_by: Sequence[str]) -> DataFrame:
+    """``line_count``, ``units`` and ``revenue`` per group.
+
+    Prices that pass the broadcast check meet the rows where they lie. Otherwise the rows are
+    summed per group and product before they are shuffled to the prices.
+    """
+    prices = products.select("product_key", "product_price")
+    if fits_broadcast(prices):
+        amounts = sales.withColumns({"line_count": F.lit(1), "units": F.col("order_quantity")})
+    else:
+        amounts = materialize(product_totals(sales, group_by), "product-totals")
+    return (
+        lookup(amounts, prices, "product_key")
+        .groupBy(*group_by)
+        .agg(
+            F.sum("line_count").alias("line_count"),
+            total("units").alias("units"),
+            F.sum(value_of("units")).alias("revenue"),
+        )
+    )
+
+
+def with_places(rows: DataFrame, territories: DataFrame) -> DataFrame:
+    """Rows with the ``continent``, ``country`` and ``region`` of their ``territory_key``; null if it is unknown."""
+    return lookup(rows, territories.withColumnRenamed("sales_territory_key", "territory_key"), "territory_key")
+
+
+def categorized_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The products with ``product_category_key`` and ``category_name``, both null unless the category is known."""
+    products = PRODUCTS.source_rows(spark, data_dir)
+    products = lookup(products, SUBCATEGORIES.source_rows(spark, data_dir), "product_subcategory_key")
+    products = lookup(products, CATEGORIES.source_rows(spark, data_dir), "product_category_key")
+    known = F.when(F.col("category_name").isNotNull(), F.col("product_category_key"))
+    return products.withColumn("product_category_key", known)
+
+
+def territory_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each ``territory_key`` with each distinct ``calendar_date``, and the calendar's ``first_day``.
+
+    The days travel as one array, which the number of days that can be spelt bounds.
+    """
+    days = CALENDAR.source_rows(spark, data_dir).agg(F.collect_set(read_date("calendar_date")))
+    territories = TERRITORIES.source_rows(spark, data_dir).select(
+        F.col("sales_territory_key").alias("territory_key"), days.scalar().alias("days")
+    )
+    return territories.withColumn("first_day", F.array_min("days")).select(
+        "territory_key", "first_day", F.explode("days").alias("calendar_date")
+    )
+
+
+def as_doubles(rows: DataFrame) -> DataFrame:
+    """A finished report with its exact decimal amounts as doubles."""
+    decimals = [name for name, data_type in rows.dtypes if data_type.startswith("decimal")]
+    return rows.withColumns({name: F.col(name).cast("double") for name in decimals})
