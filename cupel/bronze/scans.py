@@ -1,12 +1,16 @@
 """Reading bronze folders."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cupel.datasets import Dataset
+from cupel.datasets import DATASETS, Dataset
+from cupel.session import run_concurrently
 from cupel.sources import storage
 from cupel.sources.csv_files import read_csv
 from cupel.sources.lines import read_lines
+from cupel.sources.tables import small_frame
 
 
 def bronze_pattern(bronze: str, dataset: Dataset) -> str:
@@ -19,6 +23,21 @@ def read_bronze(spark: SparkSession, bronze: str, dataset: Dataset) -> DataFrame
     return read_csv(spark, [bronze_pattern(bronze, dataset)], dataset.schema, infer_types=True)
 
 
+def compare_inferred_types(spark: SparkSession, bronze: str, datasets: Sequence[Dataset] = DATASETS) -> DataFrame:
+    """The type that Spark infers from all values of each bronze column, beside the declared one if there is any.
+
+    Use it to draft the schema of a new source, or to see that a source has drifted from its schema.
+    """
+
+    def compare(dataset: Dataset) -> list[tuple]:
+        inferred = read_csv(spark, [bronze_pattern(bronze, dataset)], infer_types=True).dtypes
+        declared = {name.lower(): kind for name, kind in dataset.no_rows(spark).dtypes} if dataset.schema else {}
+        return [(dataset.name, name, kind, declared.get(name.lower())) for name, kind in inferred]
+
+    columns = [row for rows in run_concurrently(spark, compare, datasets) for row in rows]
+    return small_frame(spark, columns, "dataset string, column_name string, inferred_type string, declared_type string")
+
+
 def summarize_folders(spark: SparkSession, bronze: str, prefix: str) -> DataFrame:
     """Show what each folder whose name starts with ``prefix`` would feed into a consolidated read.
 

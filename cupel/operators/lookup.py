@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from cupel.sources.tables import small_frame
 
-ROWS_PER_SALT = 100_000
+# The session setting for how many facts of one key may go to one task, and its default.
+ROWS_PER_SALT = "spark.cupel.rowsPerSalt", "100000"
 
 # Keys beyond the heaviest ones are joined unsalted. Each holds under 1/10,000 of the facts.
 MAX_SALTED_KEYS = 10_000
@@ -20,12 +21,7 @@ def fits_broadcast(rows: DataFrame) -> bool:
 
 
 def lookup(
-    facts: DataFrame,
-    dimension: DataFrame,
-    on: str | Sequence[str],
-    *,
-    count_keys_in: DataFrame | None = None,
-    rows_per_salt: int = ROWS_PER_SALT,
+    facts: DataFrame, dimension: DataFrame, on: str | Sequence[str], *, count_keys_in: DataFrame | None = None
 ) -> DataFrame:
     """``facts`` left-joined to ``dimension``, which has at most one row per key.
 
@@ -40,7 +36,7 @@ def lookup(
         return facts.join(F.broadcast(dimension), keys, "left")
 
     key_hash = F.xxhash64(*(F.col(key).try_cast(facts.schema[key].dataType) for key in keys))
-    hot_keys = _hot_keys(facts if count_keys_in is None else count_keys_in, key_hash, rows_per_salt)
+    hot_keys = _hot_keys(facts if count_keys_in is None else count_keys_in, key_hash)
     if not hot_keys:
         return facts.join(dimension, keys, "left")
 
@@ -56,8 +52,9 @@ def lookup(
     return spread.drop(*helpers).join(repeated.drop(*helpers), [*keys, "_salt"], "left").drop("_salt")
 
 
-def _hot_keys(rows: DataFrame, key_hash: Column, rows_per_salt: int) -> list[tuple[int, int]]:
+def _hot_keys(rows: DataFrame, key_hash: Column) -> list[tuple[int, int]]:
     """The hashes of the heaviest keys, each with the number of salts that it needs."""
+    rows_per_salt = int(rows.sparkSession.conf.get(*ROWS_PER_SALT))
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     heavy = rows.groupBy(key_hash).count().where(F.col("count") > rows_per_salt)
     return [

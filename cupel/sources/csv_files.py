@@ -16,7 +16,7 @@ from pyspark.sql.types import StructType
 
 from cupel.errors import HeaderMismatchError, MissingDatasetError
 from cupel.functions.csv_records import split_record, unquote
-from cupel.functions.text import column
+from cupel.functions.text import column, quote_name
 from cupel.operators.running import BLOCK, OrderedBlocks
 from cupel.sources import storage
 from cupel.sources.lines import NAMED_AS_COMPRESSED, read_lines
@@ -24,7 +24,8 @@ from cupel.sources.lines import NAMED_AS_COMPRESSED, read_lines
 ROWS_PER_PART = 1_000_000
 
 # Quotes are escaped by doubling them, and a record that doesn't fit its schema is an error.
-_RECORD_OPTIONS = {"escape": '"', "mode": "FAILFAST"}
+# Left unset, the second escape character is NUL, which the parser would then drop from quoted text.
+_RECORD_OPTIONS = {"escape": '"', "charToEscapeQuoteEscaping": '"', "mode": "FAILFAST"}
 
 # With enforceSchema off, Spark compares every file's header with the schema, ignoring case.
 READ_OPTIONS = {
@@ -43,6 +44,8 @@ _WRITE_OPTIONS = {
     "maxRecordsPerFile": str(ROWS_PER_PART),
 }
 
+_TIME_WITHOUT_ZONE = "yyyy-MM-dd[ ]['T']HH:mm[:ss][.SSSSSS]"
+
 _HEADER_COMPLAINT = re.compile(
     r"(CSV header does not conform|Number of column in CSV header).*?CSV file: \S+", re.DOTALL
 )
@@ -60,7 +63,9 @@ def read_csv(
     present = [pattern for pattern, paths in found.items() if paths]
     if not present:
         raise MissingDatasetError(f"no CSV files at {', '.join(patterns)}")
-    rows = spark.read.options(**READ_OPTIONS).csv(present, schema, inferSchema=infer_types)
+    if schema is None and infer_types:
+        schema = _inferred_schema(spark, present)
+    rows = spark.read.options(**READ_OPTIONS).csv(present, schema)
 
     size_limit = 2 * spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
     if all(storage.total_bytes(spark, path) <= size_limit for paths in found.values() for path in paths):
@@ -69,6 +74,12 @@ def read_csv(
     return rows.where(f"NOT {oversized}").union(_read_in_splits(spark, present, rows.schema, oversized))
 
 
+def _inferred_schema(spark: SparkSession, patterns: list[str]) -> str:
+    """Spark's inference, except that a time without a zone isn't placed in the session's, and one with a zone is text."""
+    rows = spark.read.options(**READ_OPTIONS).csv(patterns, inferSchema=True, timestampFormat=_TIME_WITHOUT_ZONE)
+    return ", ".join(f"{quote_name(name)} {'timestamp_ntz' if kind == 'timestamp' else kind}" for name, kind in rows.dtypes)
+
+
 def _read_in_splits(spark: SparkSession, patterns: list[str], schema: StructType, files_where: str) -> DataFrame:
     physical_lines = spark.read.text(patterns, recursiveFileLookup=True).where(files_where)
     if physical_lines.where(_quotes_in(F.col("value")) % 2 == 1).isEmpty():
