@@ -1,4 +1,4 @@
-"""Reading bronze folders."""
+"""Looking at what the bronze folders hold."""
 
 from collections.abc import Sequence
 
@@ -13,16 +13,6 @@ from cupel.sources.lines import read_lines
 from cupel.sources.tables import small_frame
 
 
-def bronze_pattern(bronze: str, dataset: Dataset) -> str:
-    """The name pattern of the folders under ``bronze`` that hold ``dataset``."""
-    return storage.join(storage.literal(bronze), dataset.bronze_folder)
-
-
-def read_bronze(spark: SparkSession, bronze: str, dataset: Dataset) -> DataFrame:
-    """All bronze folders of ``dataset`` as one frame, with its declared schema or else an inferred one."""
-    return read_csv(spark, [bronze_pattern(bronze, dataset)], dataset.schema, infer_types=True)
-
-
 def compare_inferred_types(spark: SparkSession, bronze: str, datasets: Sequence[Dataset] = DATASETS) -> DataFrame:
     """The type that Spark infers from all values of each bronze column, beside the declared one if there is any.
 
@@ -30,7 +20,7 @@ def compare_inferred_types(spark: SparkSession, bronze: str, datasets: Sequence[
     """
 
     def compare(dataset: Dataset) -> list[tuple]:
-        inferred = read_csv(spark, [bronze_pattern(bronze, dataset)], infer_types=True).dtypes
+        inferred = read_csv(spark, [dataset.bronze_pattern(bronze)], infer_types=True).dtypes
         declared = {name.lower(): kind for name, kind in dataset.no_rows(spark).dtypes} if dataset.schema else {}
         return [(dataset.name, name, kind, declared.get(name.lower())) for name, kind in inferred]
 

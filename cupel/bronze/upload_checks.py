@@ -109,8 +109,8 @@ def find_duplicate_files(lines: DataFrame) -> DataFrame:
 
 def _content_digests(lines: DataFrame) -> DataFrame:
     """Hash each line with its place in the file and add the hashes up, which tasks can do in any order."""
-    placed = OrderedBlocks.split(lines, ["file_url"], ["line_no"]).with_preceding(place=(F.sum, F.lit(1))).rows
-    hashed = placed.withColumn("hash", F.sha2(F.concat_ws(":", F.zeroifnull("place"), "line_text"), 256))
+    placed = OrderedBlocks.split(lines, ["file_url"], ["line_no"]).numbered("place").rows
+    hashed = placed.withColumn("hash", F.sha2(F.concat_ws(":", "place", "line_text"), 256))
     words = [F.conv(F.substring("hash", start, 16), 16, 10).cast("decimal(20,0)") for start in range(1, 65, 16)]
     return hashed.groupBy("file_url").agg(
         F.concat_ws(":", *map(F.sum, words)).alias("digest"), F.min("uploaded_at").alias("arrived_at")

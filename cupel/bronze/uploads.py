@@ -4,13 +4,14 @@
 are joined to the lines where they lie, so a very large file is never gathered in one task.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cupel.functions.csv_records import split_record, unquote, without_byte_order_mark
 from cupel.functions.evaluation import computed_once
 from cupel.functions.text import ascii_lower, empty_to_null
 from cupel.operators.lookup import lookup
+from cupel.sources.lines import in_file_order, read_lines
 from cupel.sources.scratch import materialize
 
 SCHEMA = "file_url string, line_no bigint, line_text string, uploaded_at timestamp_ntz"
@@ -19,6 +20,27 @@ SCHEMA = "file_url string, line_no bigint, line_text string, uploaded_at timesta
 REQUIRED_COLUMN = "order_number"
 
 
+def read_upload_files(spark: SparkSession, pattern: str) -> DataFrame:
+    """The ``lines`` of all text files below the name pattern ``pattern``."""
+    return as_upload_lines(read_lines(spark, [pattern]))
+
+
+def as_upload_lines(file_lines: DataFrame) -> DataFrame:
+    """Turn the result of ``read_lines`` into ``lines``, and store those, as every job reads them more than once.
+
+    Lines are numbered from 1 and lose a DOS ending. A file was uploaded when it was last modified, in UTC.
+    """
+    epoch = F.lit("1970-01-01").cast("timestamp_ntz")
+    numbered = in_file_order(file_lines).numbered("line_no").rows
+    lines = numbered.select(
+        F.col("file_path").alias("file_url"),
+        "line_no",
+        F.regexp_replace("text", r"\r\z", "").alias("line_text"),
+        F.timestamp_add("MILLISECOND", F.unix_millis("modified_at"), epoch).alias("uploaded_at"),
+    )
+    return materialize(lines, "upload-lines")
+
+
 def read_headers(lines: DataFrame) -> DataFrame:
     """One row per file, describing its first line.
 

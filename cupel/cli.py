@@ -4,165 +4,88 @@ import argparse
 import inspect
 import logging
 import sys
-from argparse import Namespace
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
-
-from cupel.bronze.landing import land_exports, landing_report
-from cupel.bronze.remote import WebHost, fetch_sources
-from cupel.bronze.scans import compare_inferred_types
-from cupel.datasets import DATASETS, read_definitions
-from cupel.errors import CupelError, MissingDatasetError
-from cupel.gold.analyst_sql import run_query
-from cupel.gold.views import GoldSchema
+from cupel.commands import COMMANDS, STREAMS
+from cupel.datasets import read_definitions
+from cupel.errors import CupelError
 from cupel.jobs import JOBS
-from cupel.plans.full_load import full_load
-from cupel.plans.resumable_load import LoadProgress, progress_report, resume_load
-from cupel.quality.reconciliation import reconcile
 from cupel.session import build_session
-from cupel.silver.incremental import load_new_sales
-from cupel.silver.layer import SilverLayer, build_silver
-from cupel.silver.maintenance import TARGET_FILE_BYTES, Compaction, compact
-from cupel.silver.preview import preview
-from cupel.sources.manifest import read_manifest
-from cupel.sources.tables import small_frame
-
-
-def _load(spark: SparkSession, args: Namespace) -> DataFrame:
-    """Take the source exports through bronze and silver to the gold views."""
-    options = {name: getattr(args, name) for name in ("manifest", "datasets", "mode", "strict_dates")}
-    return full_load(spark, args.source, args.bronze, args.silver, **options).datasets
-
-
-def _land(spark: SparkSession, args: Namespace) -> DataFrame:
-    """Copy the exports that a manifest lists to bronze."""
-    return landing_report(spark, land_exports(spark, args.manifest, args.source, args.bronze))
-
-
-def _fetch(spark: SparkSession, args: Namespace) -> DataFrame:
-    """Download the files that a manifest lists from a web host to bronze."""
-    return fetch_sources(read_manifest(spark, args.manifest), WebHost(args.base_url), args.bronze, not args.only_absent)
-
-
-def _infer(spark: SparkSession, args: Namespace) -> DataFrame:
-    """Compare the types that bronze's values suggest with the declared ones."""
-    return compare_inferred_types(spark, args.bronze, args.datasets)
-
-
-def _silver(spark: SparkSession, args: Namespace) -> DataFrame:
-    """Build silver from all of bronze."""
-    return build_silver(spark, args.bronze, args.silver, args.mode, args.datasets)
-
-
-def _resume(spark: SparkSession, args: Namespace) -> DataFrame:
-    """Load from bronze what earlier runs left unfinished, then publish the gold views."""
-    served = [dataset for dataset in args.datasets if dataset.served]
-    gold, progress = GoldSchema(spark), LoadProgress(spark, args.progress)
-    resume_load(args.bronze, SilverLayer(spark, args.silver), gold, progress, served)
-    return progress_report(gold, progress, served)
-
+from cupel.sources.scratch import disposable_scratch
 
-def _increment(spark: SparkSession, args: Namespace) -> DataFrame:
-    """Append the bronze sales files that no earlier run took, and count the rows of each run."""
-    return load_new_sales(spark, args.bronze, args.target).groupBy("load_no").count().orderBy("load_no")
 
+def _assignment(text: str) -> tuple[str, str]:
+    name, equals, value = text.partition("=")
+    if not equals:
+        raise argparse.ArgumentTypeError(f"expected name=value, not {text!r}")
+    return name, value
 
-def _publish(spark: SparkSession, args: Namespace) -> DataFrame:
-    """Point the gold views at what silver holds."""
-    gold = GoldSchema(spark)
-    return gold.describe(gold.publish(SilverLayer(spark, args.silver), args.datasets))
 
+_ASSIGNMENTS = {"type": _assignment, "action": "append", "default": [], "metavar": "NAME=VALUE"}
 
-def _sql(spark: SparkSession, args: Namespace) -> DataFrame:
-    """Publish the gold views and answer one query on them."""
-    GoldSchema(spark).publish(SilverLayer(spark, args.silver), args.datasets)
-    return run_query(spark, args.statement)
-
-
-def _preview(spark: SparkSession, args: Namespace) -> DataFrame:
-    """Show five rows of each silver dataset."""
-    silver = SilverLayer(spark, args.silver)
-    return preview(spark, {dataset.name: silver.read(dataset) for dataset in args.datasets if dataset.served})
-
-
-def _reconcile(spark: SparkSession, args: Namespace) -> DataFrame:
-    """Count the rows that a silver dataset lacks, or has too often, compared with bronze."""
-    for dataset in args.datasets:
-        if dataset.name == args.dataset:
-            return reconcile(args.bronze, SilverLayer(spark, args.silver), dataset)
-    raise MissingDatasetError(f"no dataset is called {args.dataset}")
-
-
-def _compact(spark: SparkSession, args: Namespace) -> DataFrame:
-    """Rewrite a silver dataset into larger files, holding identical rows once."""
-    report = compact(SilverLayer(spark, args.silver).folder(args.dataset), args.file_bytes)
-    return small_frame(spark, [report], ", ".join(f"{name} bigint" for name in Compaction._fields))
-
-
-def _run(spark: SparkSession, args: Namespace) -> DataFrame:
-    """Run a report, audit, model or load on a folder of Parquet source tables."""
-    return JOBS[args.job](spark, args.data_dir)
-
-
-_ARGUMENTS = {
+# How each parameter of a command is given. One that has a default becomes an option.
+_PARAMETERS = {
     "source": {"help": "folder that the manifest's addresses are relative to"},
     "base_url": {"help": "URL that the manifest's addresses are relative to"},
     "manifest": {"help": "JSON manifest"},
     "bronze": {"help": "bronze location"},
     "silver": {"help": "silver location"},
-    "target": {"help": "folder of the incrementally loaded sales"},
+    "files": {"help": "folder of CSV files, or a name pattern"},
+    "updates": {"help": "Parquet file or folder of customer updates"},
+    "inbox": {"help": "where the files arrive"},
+    "target": {"help": "folder that the job keeps up to date"},
     "progress": {"help": "folder that records this load's progress; take a new one for a new load"},
     "dataset": {"help": "name of a silver dataset"},
     "statement": {"help": "SQL query"},
+    "batch_no": {"type": int, "help": "number of the delivery; give the same one to repeat it"},
+    "year": {"type": int, "help": "order year to rebuild (default: all)"},
     "job": {"choices": sorted(JOBS), "metavar": "job", "help": "one of: %(choices)s"},
-    "data_dir": {"help": "folder of <table>.parquet source tables"},
-    "--manifest": {"help": "JSON manifest (default: manifest.json in the source)"},
-    "--datasets": {"type": read_definitions, "default": DATASETS, "help": "JSON file of your own dataset definitions"},
-    "--mode": {"choices": ("replace", "append"), "default": "replace", "help": "default: %(default)s"},
-    "--strict-dates": {"action": "store_true", "help": "fail on an unreadable date instead of loading null"},
-    "--only-absent": {"action": "store_true", "help": "keep the files that bronze already has"},
-    "--file-bytes": {"type": int, "default": TARGET_FILE_BYTES, "help": "target file size"},
-    "--out": {"help": "write the whole result as Parquet to this new folder"},
-    "--show": {"type": int, "default": 50, "help": "rows to print without --out (default: %(default)s)"},
+    "feed": {"choices": sorted(STREAMS), "metavar": "feed", "help": "one of: %(choices)s"},
+    "data_dir": {"help": "bronze location, or folder of <table>.parquet source tables"},
+    "datasets": {"type": read_definitions, "help": "JSON file of your own dataset definitions"},
+    "mode": {"choices": ("replace", "append"), "help": "default: %(default)s"},
+    "strict_dates": {"action": "store_true", "help": "fail on an unreadable date instead of loading null"},
+    "only_absent": {"action": "store_true", "help": "keep the files that bronze already has"},
+    "file_bytes": {"type": int, "help": "target file size (default: %(default)s)"},
+    "every": {"help": "keep running and look for files this often, such as '1 minute'"},
+    "option": {**_ASSIGNMENTS, "help": "a parameter of the job, such as top=20 or silver=/lake/silver"},
 }
 
-_COMMANDS: dict[str, tuple[Callable[[SparkSession, Namespace], DataFrame], str]] = {
-    "load": (_load, "source bronze silver --manifest --datasets --mode --strict-dates"),
-    "land": (_land, "manifest source bronze"),
-    "fetch": (_fetch, "manifest base_url bronze --only-absent"),
-    "infer": (_infer, "bronze --datasets"),
-    "silver": (_silver, "bronze silver --datasets --mode"),
-    "resume": (_resume, "bronze silver progress --datasets"),
-    "increment": (_increment, "bronze target"),
-    "publish": (_publish, "silver --datasets"),
-    "sql": (_sql, "silver statement --datasets"),
-    "preview": (_preview, "silver --datasets"),
-    "reconcile": (_reconcile, "bronze silver dataset --datasets"),
-    "compact": (_compact, "silver dataset --file-bytes"),
-    "run": (_run, "job data_dir"),
-}
+
+def build_parser() -> argparse.ArgumentParser:
+    """One subcommand per function of ``COMMANDS``, with that function's parameters and description."""
+    parser = argparse.ArgumentParser(prog="cupel", description="Bronze, silver and gold layers for retail data.")
+    subcommands = parser.add_subparsers(required=True, dest="command", metavar="command")
+    for name, action in COMMANDS.items():
+        description = inspect.getdoc(action)
+        command = subcommands.add_parser(name, help=description.partition("\n")[0], description=description)
+        for parameter in list(inspect.signature(action).parameters.values())[1:]:
+            if parameter.default is parameter.empty:
+                command.add_argument(parameter.name, **_PARAMETERS[parameter.name])
+            else:
+                flag = "--" + parameter.name.replace("_", "-")
+                command.add_argument(flag, **{"default": parameter.default, **_PARAMETERS[parameter.name]})
+        command.add_argument("--out", help="write the whole result as Parquet to this new folder")
+        command.add_argument("--show", type=int, default=50, help="rows to print without --out (default: %(default)s)")
+        command.add_argument("--conf", **_ASSIGNMENTS, help="a Spark or storage setting")
+    return parser
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run the command in ``arguments`` and return the exit status."""
-    parser = argparse.ArgumentParser(prog="cupel", description="Bronze, silver and gold layers for retail data.")
-    commands = parser.add_subparsers(required=True, metavar="command")
-    for name, (action, argument_names) in _COMMANDS.items():
-        command = commands.add_parser(name, help=inspect.getdoc(action), description=inspect.getdoc(action))
-        command.set_defaults(action=action)
-        for argument in (*argument_names.split(), "--out", "--show"):
-            command.add_argument(argument, **_ARGUMENTS[argument])
-    args = parser.parse_args(arguments)
+    values = vars(build_parser().parse_args(arguments))
+    command, out, shown_rows, settings = (values.pop(name) for name in ("command", "out", "show", "conf"))
 
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("cupel").setLevel(logging.INFO)
+    spark = build_session(settings=dict(settings))
     try:
-        result = args.action(build_session(), args)
-        if args.out:
-            result.write.parquet(args.out)
-        else:
-            result.show(args.show, truncate=False)
+        with disposable_scratch(spark):
+            result = COMMANDS[command](spark, **values)
+            if out:
+                result.write.parquet(out)
+            else:
+                result.show(shown_rows, truncate=False)
     except CupelError as error:
         print(f"cupel: {error}", file=sys.stderr)
         return 1

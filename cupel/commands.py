@@ -1,0 +1,281 @@
+"""What the command line can do. A command takes the session and its arguments, and returns a report."""
+
+import inspect
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
+
+from cupel.bronze.landing import land_exports, landing_report
+from cupel.bronze.remote import WebHost, fetch_sources
+from cupel.bronze.scans import compare_inferred_types
+from cupel.bronze.uploads import read_upload_files
+from cupel.datasets import DATASETS, PRODUCTS, RETURNS, SALES, TERRITORIES, Dataset
+from cupel.errors import CupelError, MissingDatasetError
+from cupel.gold.analyst_sql import run_query
+from cupel.gold.views import GoldSchema
+from cupel.jobs import JOBS
+from cupel.plans.full_load import full_load
+from cupel.plans.releases import publish_release, serve_by_release
+from cupel.plans.resumable_load import LoadProgress, progress_report, resume_load
+from cupel.plans.rollback import roll_back
+from cupel.quality.reconciliation import reconcile
+from cupel.silver.customers import UPDATES_SCHEMA, merge_updates, purge_closed_accounts
+from cupel.silver.incremental import load_new_sales
+from cupel.silver.layer import SilverLayer, build_silver
+from cupel.silver.maintenance import (
+    ORDER_YEAR,
+    TARGET_FILE_BYTES,
+    Compaction,
+    backfill_year,
+    compact,
+    load_sales_by_year,
+)
+from cupel.silver.order_lines import ORDER_LINES, merge_order_lines, order_lines_folder, read_order_lines
+from cupel.silver.preview import preview
+from cupel.silver.uploads import load_uploads
+from cupel.sources.csv_files import csv_errors_explained, read_csv
+from cupel.sources.manifest import read_manifest
+from cupel.sources.snapshots import SnapshotFolder, WriteMode
+from cupel.sources.tables import small_frame
+from cupel.streaming.customers import stream_customer_changes
+from cupel.streaming.files import bronze_stream, parquet_stream
+from cupel.streaming.returns import stream_return_pairs
+from cupel.streaming.sales import stream_daily_revenue, stream_distinct_lines, stream_to_silver
+from cupel.streaming.uploads import stream_upload_files
+
+Datasets = Sequence[Dataset]
+
+
+def _load(
+    spark: SparkSession,
+    source: str,
+    bronze: str,
+    silver: str,
+    manifest: str | None = None,
+    datasets: Datasets = DATASETS,
+    mode: WriteMode = "replace",
+    strict_dates: bool = False,
+) -> DataFrame:
+    """Take the source exports through bronze and silver to the gold views.
+
+    The manifest is manifest.json in the source, unless given.
+    """
+    options = {"manifest": manifest, "datasets": datasets, "mode": mode, "strict_dates": strict_dates}
+    return full_load(spark, source, bronze, silver, **options).datasets
+
+
+def _land(spark: SparkSession, manifest: str, source: str, bronze: str) -> DataFrame:
+    """Copy the exports that a manifest lists to bronze."""
+    return landing_report(spark, land_exports(spark, manifest, source, bronze))
+
+
+def _fetch(spark: SparkSession, manifest: str, base_url: str, bronze: str, only_absent: bool = False) -> DataFrame:
+    """Download the files that a manifest lists from a web host to bronze."""
+    return fetch_sources(read_manifest(spark, manifest), WebHost(base_url), bronze, refetch=not only_absent)
+
+
+def _infer(spark: SparkSession, bronze: str, datasets: Datasets = DATASETS) -> DataFrame:
+    """Compare the types that bronze's values suggest with the declared ones."""
+    return compare_inferred_types(spark, bronze, datasets)
+
+
+def _lines(spark: SparkSession, files: str) -> DataFrame:
+    """Read uploaded files as numbered lines, the table upload_lines that the upload checks run on."""
+    return read_upload_files(spark, files)
+
+
+def _silver(
+    spark: SparkSession, bronze: str, silver: str, datasets: Datasets = DATASETS, mode: WriteMode = "replace"
+) -> DataFrame:
+    """Build silver from all of bronze."""
+    return build_silver(spark, bronze, silver, mode, datasets)
+
+
+def _resume(spark: SparkSession, bronze: str, silver: str, progress: str, datasets: Datasets = DATASETS) -> DataFrame:
+    """Load from bronze what earlier runs left unfinished, then publish the gold views."""
+    gold, record = GoldSchema(spark), LoadProgress(spark, progress)
+    resume_load(bronze, SilverLayer(spark, silver), gold, record, _served(datasets))
+    return progress_report(gold, record, _served(datasets))
+
+
+def _release(spark: SparkSession, bronze: str, silver: str, datasets: Datasets = DATASETS) -> DataFrame:
+    """Rebuild an existing silver layer from bronze, and switch all gold views to it in one step."""
+    layer, gold, served = SilverLayer(spark, silver), GoldSchema(spark), _served(datasets)
+    serve_by_release(layer, gold, served)
+    return gold.describe(list(publish_release(lambda each: each.bronze_rows(spark, bronze), layer, gold, served)))
+
+
+def _increment(spark: SparkSession, bronze: str, target: str) -> DataFrame:
+    """Append the bronze sales files that no earlier run took, and count the rows of each run."""
+    return load_new_sales(spark, bronze, target).groupBy("load_no").count().orderBy("load_no")
+
+
+def _uploads(spark: SparkSession, files: str, silver: str, mode: WriteMode = "replace") -> DataFrame:
+    """Load uploaded sales files to silver, each by its own header."""
+    skipped = load_uploads(read_upload_files(spark, files), SilverLayer(spark, silver), mode)
+    return small_frame(spark, [(skipped,)], "skipped_lines bigint")
+
+
+def _merge_sales(spark: SparkSession, files: str, silver: str, batch_no: int) -> DataFrame:
+    """Merge a delivery of sales files into the silver order lines, and count the lines of each annual file."""
+    layer = SilverLayer(spark, silver)
+    with csv_errors_explained():
+        merge_order_lines(read_csv(spark, [files], SALES.schema), batch_no, layer)
+    return read_order_lines(layer).groupBy("file_year").count().orderBy("file_year")
+
+
+def _merge_customers(spark: SparkSession, updates: str, silver: str) -> DataFrame:
+    """Apply customer updates to the silver customers."""
+    customers = merge_updates(spark.read.parquet(updates), SilverLayer(spark, silver))
+    return customers.selectExpr("count(*) AS customers", "count(last_changed_at) AS ever_changed")
+
+
+def _purge(spark: SparkSession, updates: str, silver: str) -> DataFrame:
+    """Remove the accounts that the updates show as closed from silver, keeping their sales."""
+    return purge_closed_accounts(spark.read.parquet(updates), SilverLayer(spark, silver))
+
+
+def _backfill(spark: SparkSession, bronze: str, target: str, year: int | None = None) -> DataFrame:
+    """Load the sales divided by order year, or rebuild one year of such a load."""
+    sales, folder = SALES.bronze_rows(spark, bronze), SnapshotFolder(spark, target)
+    with csv_errors_explained():
+        stored = load_sales_by_year(sales, folder) if year is None else backfill_year(sales, folder, year)
+    return stored.groupBy(ORDER_YEAR).count().orderBy(ORDER_YEAR)
+
+
+def _compact(spark: SparkSession, silver: str, dataset: str, file_bytes: int = TARGET_FILE_BYTES) -> DataFrame:
+    """Rewrite a silver dataset into larger files, holding identical rows once."""
+    report = compact(SilverLayer(spark, silver).folder(dataset), file_bytes)
+    return small_frame(spark, [report], ", ".join(f"{name} bigint" for name in Compaction._fields))
+
+
+def _rollback(spark: SparkSession, silver: str, dataset: str, datasets: Datasets = DATASETS) -> DataFrame:
+    """Undo the last replacement of a silver dataset."""
+    gold = GoldSchema(spark)
+    roll_back(SilverLayer(spark, silver), gold, _named(dataset, datasets))
+    return gold.describe([dataset])
+
+
+def _superseded(spark: SparkSession, silver: str, dataset: str) -> DataFrame:
+    """List the folders of a silver dataset that newer ones have replaced, for a retention policy to expire."""
+    layer = SilverLayer(spark, silver)
+    folder = order_lines_folder(layer) if dataset == ORDER_LINES else layer.folder(dataset)
+    return small_frame(spark, [(path,) for path in folder.superseded()], "path string")
+
+
+def _publish(spark: SparkSession, silver: str, datasets: Datasets = DATASETS) -> DataFrame:
+    """Point the gold views at what silver holds."""
+    gold = GoldSchema(spark)
+    return gold.describe(gold.publish(SilverLayer(spark, silver), datasets))
+
+
+def _sql(spark: SparkSession, silver: str, statement: str, datasets: Datasets = DATASETS) -> DataFrame:
+    """Publish the gold views and answer one query on them."""
+    GoldSchema(spark).publish(SilverLayer(spark, silver), datasets)
+    return run_query(spark, statement)
+
+
+def _preview(spark: SparkSession, silver: str, datasets: Datasets = DATASETS) -> DataFrame:
+    """Show five rows of each silver dataset."""
+    layer = SilverLayer(spark, silver)
+    return preview(spark, {dataset.name: layer.read(dataset) for dataset in _served(datasets)})
+
+
+def _reconcile(spark: SparkSession, bronze: str, silver: str, dataset: str, datasets: Datasets = DATASETS) -> DataFrame:
+    """Count the rows that a silver dataset lacks, or has too often, compared with bronze."""
+    return reconcile(bronze, SilverLayer(spark, silver), _named(dataset, datasets))
+
+
+def _stream(spark: SparkSession, feed: str, inbox: str, target: str, every: str | None = None) -> DataFrame:
+    """Take in the files that have arrived since the last run, or keep following them.
+
+    The inbox holds Parquet updates for 'customers' and CSV files for 'uploads'. For the other feeds
+    it is the bronze location.
+    """
+    query = STREAMS[feed](spark, inbox, target, every)
+    with csv_errors_explained():
+        query.awaitTermination()
+    batches = [(progress.batchId, progress.batchDuration) for progress in query.recentProgress if progress.numInputRows]
+    return small_frame(spark, batches, "batch_no bigint, milliseconds bigint")
+
+
+def _run(spark: SparkSession, job: str, data_dir: str, option: Sequence[tuple[str, str]] = ()) -> DataFrame:
+    """Run a report, audit, model or load on the source data.
+
+    What a job stores is kept only if an option such as silver=... or model_dir=... says where.
+    """
+    parameters = dict(list(inspect.signature(JOBS[job]).parameters.items())[2:])
+    if unknown := [name for name, _ in option if name not in parameters]:
+        raise CupelError(f"{job} has no option {unknown[0]}; it takes: {', '.join(parameters) or 'none'}")
+    values = {name: int(text) if parameters[name].annotation is int else text for name, text in option}
+    return JOBS[job](spark, data_dir, **values)
+
+
+def _served(datasets: Datasets) -> list[Dataset]:
+    return [dataset for dataset in datasets if dataset.served]
+
+
+def _named(name: str, datasets: Datasets) -> Dataset:
+    for dataset in _served(datasets):
+        if dataset.name == name:
+            return dataset
+    raise MissingDatasetError(f"no served dataset is called {name}")
+
+
+def _follow_sales(spark: SparkSession, bronze: str, target: str, every: str | None) -> StreamingQuery:
+    return stream_to_silver(bronze_stream(spark, bronze, SALES), target, every)
+
+
+def _follow_distinct_lines(spark: SparkSession, bronze: str, target: str, every: str | None) -> StreamingQuery:
+    return stream_distinct_lines(bronze_stream(spark, bronze, SALES), target, every)
+
+
+def _follow_revenue(spark: SparkSession, bronze: str, target: str, every: str | None) -> StreamingQuery:
+    products, territories = PRODUCTS.bronze_rows(spark, bronze), TERRITORIES.bronze_rows(spark, bronze)
+    return stream_daily_revenue(bronze_stream(spark, bronze, SALES), products, territories, target, every)
+
+
+def _follow_returns(spark: SparkSession, bronze: str, target: str, every: str | None) -> StreamingQuery:
+    returns, sales = bronze_stream(spark, bronze, RETURNS), bronze_stream(spark, bronze, SALES)
+    return stream_return_pairs(returns, sales, target, every)
+
+
+def _follow_customers(spark: SparkSession, inbox: str, silver: str, every: str | None) -> StreamingQuery:
+    return stream_customer_changes(parquet_stream(spark, inbox, UPDATES_SCHEMA), SilverLayer(spark, silver), every)
+
+
+STREAMS: dict[str, Callable[[SparkSession, str, str, str | None], StreamingQuery]] = {
+    "sales": _follow_sales,
+    "distinct-lines": _follow_distinct_lines,
+    "revenue": _follow_revenue,
+    "returns": _follow_returns,
+    "customers": _follow_customers,
+    "uploads": stream_upload_files,
+}
+
+COMMANDS: dict[str, Callable[..., DataFrame]] = {
+    "load": _load,
+    "land": _land,
+    "fetch": _fetch,
+    "infer": _infer,
+    "lines": _lines,
+    "silver": _silver,
+    "resume": _resume,
+    "release": _release,
+    "increment": _increment,
+    "uploads": _uploads,
+    "merge-sales": _merge_sales,
+    "merge-customers": _merge_customers,
+    "purge": _purge,
+    "backfill": _backfill,
+    "compact": _compact,
+    "rollback": _rollback,
+    "superseded": _superseded,
+    "publish": _publish,
+    "sql": _sql,
+    "preview": _preview,
+    "reconcile": _reconcile,
+    "stream": _stream,
+    "run": _run,
+}

@@ -4,8 +4,10 @@ Readers, writers and views all take their names and paths from here, so they can
 """
 
 import json
+import re
 from collections.abc import Callable
 from dataclasses import dataclass
+from fnmatch import fnmatchcase
 from functools import partial
 from pathlib import Path
 
@@ -14,7 +16,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from cupel.functions.dates import read_date
 from cupel.functions.text import column, empty_to_null
 from cupel.silver import transforms
-from cupel.sources.tables import read_table, small_frame
+from cupel.sources import storage
+from cupel.sources.csv_files import read_csv
+from cupel.sources.tables import read_table, small_frame, table_path
 
 
 @dataclass(frozen=True)
@@ -23,7 +27,8 @@ class Dataset:
 
     Attributes:
         name: its silver folder and gold view.
-        table: the source table. Its export is ``<table>.csv``, or ``<table>_<year>.csv`` per year.
+        table: the name of its source table, or a pattern for it. The table's export is
+            ``<table>.csv``, or ``<table>_<year>.csv`` per year.
         bronze_folder: the name of its bronze folder, or a pattern that matches several.
         schema: the export's columns as DDL; None to infer them from the files.
         dates: the columns that hold date text.
@@ -57,12 +62,28 @@ class Dataset:
         """Source rows in silver form. No row is dropped, and further columns pass through."""
         return rows.withColumns(self.typed_columns(rows)).withColumns(self.derive())
 
+    def is_exported_as(self, address: str) -> bool:
+        """Whether the file at ``address`` is, by its name, an export of the dataset's table."""
+        name = address.rpartition("/")[2]
+        without_year = re.sub(r"_-?\d+\.csv\Z", ".csv", name)
+        return any(fnmatchcase(each, f"{self.table}.csv") for each in (name, without_year))
+
+    def bronze_pattern(self, bronze: str) -> str:
+        """The name pattern of the dataset's folders under ``bronze``."""
+        return storage.join(storage.literal(bronze), self.bronze_folder)
+
+    def bronze_rows(self, spark: SparkSession, bronze: str) -> DataFrame:
+        """All of the dataset's folders under ``bronze`` as one frame, with its declared schema or an inferred one."""
+        return read_csv(spark, [self.bronze_pattern(bronze)], self.schema, infer_types=True)
+
     def source_rows(self, spark: SparkSession, data_dir: str) -> DataFrame:
-        """The dataset's source table in ``data_dir``, values as given."""
-        return read_table(spark, data_dir, self.table)
+        """The dataset's rows as given: its Parquet table in ``data_dir``, or else its bronze folders there."""
+        if storage.exists(spark, table_path(data_dir, self.table)):
+            return read_table(spark, data_dir, self.table)
+        return self.bronze_rows(spark, data_dir)
 
     def silver_rows(self, spark: SparkSession, data_dir: str) -> DataFrame:
-        """The dataset's source table in ``data_dir``, in silver form."""
+        """The ``source_rows`` in silver form."""
         return self.to_silver(self.source_rows(spark, data_dir))
 
     def no_rows(self, spark: SparkSession) -> DataFrame:

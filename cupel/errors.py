@@ -13,6 +13,10 @@ class HeaderMismatchError(CupelError):
     """A CSV file's header doesn't name the columns of its dataset."""
 
 
+class MalformedRecordError(CupelError):
+    """A CSV record has too few or too many fields, or a value that isn't of its column's type."""
+
+
 class MissingDatasetError(CupelError):
     """A dataset that a job needs hasn't been written."""
 

@@ -1,4 +1,4 @@
-"""What all reports mean by a dated sale, an order, revenue and a place.
+"""What all jobs mean by a dated sale, an order, revenue and a place.
 
 Reports read source rows, because silver's recoded order numbers no longer tell all orders apart.
 Repeated rows and negative quantities count. Money stays decimal until a report's last step, so
@@ -14,6 +14,7 @@ from cupel.datasets import CALENDAR, CATEGORIES, PRODUCTS, SALES, SUBCATEGORIES,
 from cupel.functions.dates import read_date
 from cupel.functions.evaluation import computed_once
 from cupel.functions.numbers import total
+from cupel.functions.text import empty_to_null
 from cupel.operators.lookup import fits_broadcast, lookup
 from cupel.sources.scratch import materialize
 
@@ -38,6 +39,11 @@ def has_order_number() -> Column:
     return F.col("order_number") != ""
 
 
+def lacks_line_key() -> Column:
+    """Whether a source sales row can't be told apart as an order line."""
+    return empty_to_null(F.col("order_number")).isNull() | F.col("order_line_item").isNull()
+
+
 def value_of(units: str) -> Column:
     """``units`` times ``product_price``; 0 if either is missing."""
     return F.coalesce(F.col(units) * F.col("product_price"), F.lit(0))
@@ -95,7 +101,7 @@ def categorized_products(spark: SparkSession, data_dir: str) -> DataFrame:
 def territory_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each ``territory_key`` with each distinct ``calendar_date``, and the calendar's ``first_day``.
 
-    The days travel as one array, which the number of days that can be spelt bounds.
+    The days reach the territories as one array, which a calendar keeps small: 366 entries a year.
     """
     days = CALENDAR.source_rows(spark, data_dir).agg(F.collect_set(read_date("calendar_date")))
     territories = TERRITORIES.source_rows(spark, data_dir).select(

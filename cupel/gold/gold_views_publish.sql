@@ -1,3 +1,4 @@
+-- The columns and rows of each gold view, from those of its source table.
 WITH views (view_name, table_name, added, row_count) AS (
     SELECT 'gold.calendar', 'raw_calendar', ',month,year', count(*) FROM raw_calendar
     UNION ALL SELECT 'gold.customers', 'raw_customers', ',full_name', count(*) FROM raw_customers

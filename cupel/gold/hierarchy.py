@@ -2,7 +2,6 @@
 
 from pyspark.sql import DataFrame
 
-from cupel.bronze.scans import read_bronze
 from cupel.datasets import CATEGORIES, PRODUCTS, SUBCATEGORIES
 from cupel.gold.views import GoldSchema
 from cupel.silver.layer import SilverLayer
@@ -30,7 +29,7 @@ def publish_hierarchy(bronze: str, silver: SilverLayer, gold: GoldSchema) -> Dat
 
     Subcategories of an unknown category and categories without subcategories both get a row.
     """
-    silver.load(CATEGORIES, read_bronze(silver.spark, bronze, CATEGORIES))
+    silver.load(CATEGORIES, CATEGORIES.bronze_rows(silver.spark, bronze))
     scans = {
         dataset.name: gold.folder_scan(silver.folder(dataset.name).current())
         for dataset in (CATEGORIES, SUBCATEGORIES, PRODUCTS)

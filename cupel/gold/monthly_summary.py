@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from cupel.functions.dates import is_among_days, month_start
+from cupel.functions.evaluation import computed_once
 from cupel.functions.numbers import total
 from cupel.gold.views import GoldSchema
 from cupel.sources import storage
@@ -17,8 +18,8 @@ SCHEMA = "order_month date, product_key bigint, line_count bigint, units bigint,
 class MonthlySummary:
     """The summary under ``root``, partitioned by month, and what each run contributed to it.
 
-    Distinct customers can't be added up, so contributions are kept per customer. They are sorted
-    by month, which lets a refresh skip the row groups of the months that it doesn't touch.
+    Distinct customers can't be added up, so a month is summed again from four columns of its rows.
+    Those are kept sorted by month, which lets a refresh skip the pages of the months it doesn't touch.
     """
 
     def __init__(self, root: str, gold: GoldSchema):
@@ -31,11 +32,9 @@ class MonthlySummary:
 
         Repeating a run, whether it had finished or not, gives the same summary.
         """
-        contributed = (
-            new_sales.groupBy(month_start("order_date").alias("order_month"), "product_key", "customer_key")
-            .agg(F.count("*").alias("line_count"), F.sum("order_quantity").alias("units"))
-            .where(F.col("order_month").isNotNull())
-        )
+        month = computed_once(month_start("order_date")).alias("order_month")
+        contributed = new_sales.select(month, "product_key", "customer_key", "order_quantity")
+        contributed = contributed.where("order_month IS NOT NULL")
         seen = Observation()
         observed = contributed.observe(seen, F.collect_set(F.unix_date("order_month")).alias("months"))
         self._contributions.write(run_no, observed.sortWithinPartitions("order_month"))
@@ -43,8 +42,8 @@ class MonthlySummary:
 
         affected = self._contributions.read_numbered(contributed.schema).where(is_among_days("order_month", months))
         summary = affected.groupBy("order_month", "product_key").agg(
-            F.sum("line_count").alias("line_count"),
-            total("units").alias("units"),
+            F.count("*").alias("line_count"),
+            total("order_quantity").alias("units"),
             F.count_distinct("customer_key").alias("customers"),
             F.max(BATCH).cast("int").alias("last_run"),
         )

@@ -106,5 +106,14 @@ class GoldSchema:
         return self.spark._jsparkSession.catalog().tableExists(self.name, name)
 
 
+def gold_views_publish(spark: SparkSession, data_dir: str, silver: str | None = None) -> DataFrame:
+    """Load the datasets of ``data_dir`` to silver, create or renew their views, and show what each view serves."""
+    layer, gold = SilverLayer(spark, silver), GoldSchema(spark)
+    layer.load_tables(data_dir)
+    gold.publish(layer)
+    # Publishing over existing views is what every later run does, so that is the state reported on.
+    return gold.describe(gold.publish(layer))
+
+
 def _text_columns(names: Sequence[str]) -> str:
     return ", ".join(f"{quote_name(name)} string" for name in names)

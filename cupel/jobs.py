@@ -1,12 +1,15 @@
-"""The jobs that run on a folder of Parquet source tables, by name. Each takes ``(spark, data_dir)``."""
+"""The reports, audits, models and loads that ``cupel run`` offers, by name.
+
+Each takes ``(spark, data_dir)``, where ``data_dir`` holds the sources as Parquet tables or as bronze folders.
+"""
 
 from cupel.bronze import annual, upload_checks, upload_landing
-from cupel.gold import analyst_sql, star
+from cupel.gold import analyst_sql, star, views
 from cupel.models import demand, recommendations, repurchase, return_risk, segments
-from cupel.quality import arrivals, keys, profile
+from cupel.quality import arrivals, completeness, keys, profile
 from cupel.reports import baskets, customers, estimates, products, revenue
 from cupel.silver import customer_clusters, customer_history, evolution, gates, order_lines, preview, uploads
-from cupel.silver.customers import silver_customers_upsert
+from cupel.silver.customers import silver_closed_account_purge, silver_customers_upsert
 
 JOBS = {
     job.__name__: job
@@ -26,12 +29,19 @@ JOBS = {
         gates.silver_strict_date_gate,
         order_lines.silver_sales_upsert,
         preview.dataset_preview,
+        silver_closed_account_purge,
         silver_customers_upsert,
+        uploads.landed_uploads_to_silver,
         uploads.uploads_to_silver,
         analyst_sql.gold_adhoc_sql,
         star.gold_sales_star,
+        views.gold_views_publish,
         arrivals.daily_volume_anomalies,
         arrivals.sales_late_arrivals,
+        completeness.sales_delivery_gaps,
+        completeness.sales_missing_lines,
+        completeness.sales_repeat_overstatement,
+        completeness.uploads_unlanded_files,
         keys.referential_integrity_audit,
         keys.returns_match_sales,
         keys.sales_key_conflicts,

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cupel.datasets import CATEGORIES
-from cupel.reports.facts import categorized_products, dated_sales, product_totals
+from cupel.facts import categorized_products, dated_sales, product_totals
 
 FORECAST_WEEKS = 26
 WEEKS_PER_YEAR = 52

@@ -1,98 +1,119 @@
-"""Recommending products from what other buyers of the same products bought around the same time.
+"""Recommending products from what buyers of similar taste bought.
 
-This is item-to-item collaborative filtering. A purchase is compared with the next few in its
-buyer's history and a product's model is its strongest neighbours, so the work is linear in the
-purchases, whatever the size of an account. Products are known here by their popularity ``rank``.
+Taste groups are found by label propagation between buyers and products (Raghavan, Albert and
+Kumara, "Near linear time algorithm to detect community structures in large-scale networks", 2007).
+Each group ranks everything that its members bought, and a member is offered the best that they
+lack. No two buyers or products are ever compared, so every purchase counts and the work is linear.
 """
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cupel.datasets import PRODUCTS
-from cupel.operators.latest import top_rows
+from cupel.facts import customer_sales
 from cupel.operators.lookup import lookup
 from cupel.operators.running import OrderedBlocks
-from cupel.reports.facts import customer_sales
-from cupel.session import run_concurrently
 from cupel.sources.scratch import materialize
+from cupel.sources.tables import union_all
 
 SLOTS = 5
 BEST_SELLERS = 10
 
-CONTEXT_PURCHASES = 6
-NEIGHBOURS = 16
+# A buyer's say grows with their order lines up to about this many, so that no account outvotes all others.
+SATURATION_LINES = 20
 
-# A longer history is dealt into strands of about this length, which are read on separate tasks.
-STRAND_PURCHASES = 10_000
+# The group of all buyers. Its ranking, by popularity, fills the slots that a taste group can't.
+EVERYONE = 0
 
 
-def product_recommendations(spark: SparkSession, data_dir: str, cut_off: str = "2024-07-01") -> DataFrame:
+def product_recommendations(
+    spark: SparkSession, data_dir: str, cut_off: str = "2024-07-01", passes: int = 1
+) -> DataFrame:
     """Five products for each buyer before ``cut_off``, best first: none they had bought, and no best-seller.
 
-    Where the neighbours of a buyer's products don't fill the slots, the most popular others do.
+    More ``passes`` of label propagation give fewer and larger taste groups.
     """
     sales = customer_sales(spark, data_dir).where(F.col("order_date") < F.lit(cut_off).cast("date"))
-    bought = sales.groupBy("customer_key", "product_key").agg(F.min("order_date").alias("first_bought"))
-    bought = materialize(bought, "purchases")
-    steps = (
-        lambda: rank_products(bought, PRODUCTS.source_rows(spark, data_dir)),
-        lambda: materialize(bought.groupBy("customer_key").agg(F.count("*").alias("history_size")), "history-sizes"),
+    bought = materialize(sales.groupBy("customer_key", "product_key").agg(F.count("*").alias("lines")), "purchases")
+    popularity = rank_products(bought, PRODUCTS.source_rows(spark, data_dir))
+    known = lookup(bought, popularity, "product_key").where("place IS NOT NULL")
+    buyers = materialize(known.groupBy("customer_key").agg(F.sum("lines").alias("buyer_lines")), "buyers")
+
+    # Weights are whole millionths, which add up to the same votes in any order.
+    weight = F.ceil(1_000_000 * (F.col("lines") / (F.col("buyer_lines") + SATURATION_LINES)))
+    weighted = lookup(known.where("place > 0"), buyers, "customer_key", count_keys_in=bought)
+    purchases = materialize(
+        weighted.select("customer_key", "product_key", "buyer_lines", weight.alias("weight")), "weighted-purchases"
     )
-    ranks, history_sizes = run_concurrently(spark, lambda step: step(), steps)
-    known = lookup(bought, ranks, "product_key").where("rank IS NOT NULL")
-    purchases = lookup(known, history_sizes, "customer_key", count_keys_in=bought)
-
-    candidates = purchases.where("rank > 0")
-    suggested = lookup(candidates, materialize(nearest_neighbours(candidates), "neighbours"), "rank")
-    votes = suggested.select("customer_key", F.inline("neighbours"))
-    # No sum of votes makes up for this one, which rules out what the customer has.
-    vetoes = candidates.select("customer_key", "rank", F.lit(float("-inf")))
-    scores = (
-        votes.union(vetoes)
-        .union(_popular_fallbacks(purchases).withColumn("affinity", F.lit(0.0)))
-        .groupBy("customer_key", "rank")
-        .agg(F.sum("affinity").alias("score"))
-    )
-    slots = top_rows(scores.where("score >= 0"), ["customer_key"], [F.desc("score"), "rank"], SLOTS, "slot")
-    named = lookup(materialize(slots, "slots"), ranks, "rank").where("product_key IS NOT NULL")
-    return named.select("customer_key", "slot", "product_key")
+
+    candidates = popularity.where("place > 0")
+    groups = taste_groups(purchases, candidates.withColumnRenamed("place", "group"), passes)
+    everyones_ranking = candidates.withColumn("group", F.lit(EVERYONE))
+    rankings = materialize(_group_rankings(purchases, groups).unionByName(everyones_ranking), "rankings")
+    offers = lookup(_first_unbought_places(purchases, buyers, groups, rankings), rankings, ["group", "place"])
+    return _fill_slots(offers)
 
 
 def rank_products(bought: DataFrame, products: DataFrame) -> DataFrame:
-    """The known products by their buyers, most first. Best-sellers have a ``rank`` up to 0, candidates from 1."""
+    """The known products by their buyers, most first. Best-sellers have a ``place`` up to 0, candidates from 1."""
     buyers = bought.groupBy("product_key").agg((-F.count("*")).alias("descending"))
     blocks = OrderedBlocks.split(buyers.join(products, "product_key", "semi"), [], ["descending", "product_key"])
-    rank = F.zeroifnull("before") + 1 - BEST_SELLERS
-    ranked = blocks.with_preceding(before=(F.sum, F.lit(1))).rows
-    return materialize(ranked.select("product_key", rank.alias("rank")), "product-ranks")
+    ranked = blocks.numbered("rank").rows.select("product_key", (F.col("rank") - BEST_SELLERS).alias("place"))
+    return materialize(ranked, "product-ranks")
 
 
-def nearest_neighbours(purchases: DataFrame) -> DataFrame:
-    """For each product, the ``neighbours`` most often bought close to it, with their ``affinity``.
+def taste_groups(purchases: DataFrame, product_groups: DataFrame, passes: int) -> DataFrame:
+    """Each buyer's ``group``. Buyers join the strongest group among their products, and products among their buyers."""
+
+    def propagate(groups: DataFrame, voter: str, chooser: str) -> DataFrame:
+        strongest = F.min_by("group", F.struct(-F.col("votes"), "group")).alias("group")
+        return materialize(_votes(purchases, groups, voter, chooser).groupBy(chooser).agg(strongest), "taste-groups")
+
+    buyer_groups = propagate(product_groups, "product_key", "customer_key")
+    for _ in range(passes):
+        product_groups = propagate(buyer_groups, "customer_key", "product_key")
+        buyer_groups = propagate(product_groups, "product_key", "customer_key")
+    return buyer_groups
+
+
+def _votes(purchases: DataFrame, groups: DataFrame, voter: str, chooser: str) -> DataFrame:
+    """Per ``chooser`` and group, the weight of the purchases whose ``voter`` is in that group."""
+    return lookup(purchases, groups, voter).groupBy(chooser, "group").agg(F.sum("weight").alias("votes"))
 
-    The affinity is the whole millionths of the product's buyers who did so. Whole numbers add up
-    to the same score in any order.
-    """
-    strand = F.pmod(F.xxhash64("rank"), F.ceil(F.col("history_size") / STRAND_PURCHASES))
-    history = Window.partitionBy("customer_key", strand).orderBy("first_bought", "rank")
-    steps = [step for step in range(-CONTEXT_PURCHASES, CONTEXT_PURCHASES + 1) if step]
-    contexts = purchases.select("rank", F.array(*(F.lead("rank", step).over(history) for step in steps)).alias("near"))
-    together = contexts.select("rank", F.explode("near").alias("neighbour")).dropna().groupBy("rank", "neighbour").count()
-    strongest = top_rows(together, ["rank"], [F.desc("count"), "neighbour"], NEIGHBOURS, "place")
 
-    buyers = purchases.groupBy("rank").agg(F.count("*").alias("buyers"))
-    affinity = F.ceil(1_000_000 * F.col("count") / F.col("buyers")).cast("double")
-    neighbour = F.struct(F.col("neighbour").alias("rank"), affinity.alias("affinity"))
-    return strongest.join(buyers, "rank").groupBy("rank").agg(F.collect_list(neighbour).alias("neighbours"))
+def _group_rankings(purchases: DataFrame, groups: DataFrame) -> DataFrame:
+    """Every product that a group's members bought, with its ``place`` in that group from 1."""
+    votes = _votes(purchases, groups, "customer_key", "product_key").withColumn("descending", -F.col("votes"))
+    ranked = OrderedBlocks.split(votes, ["group"], ["descending", "product_key"]).numbered("place")
+    return ranked.rows.select("group", "place", "product_key")
 
 
-def _popular_fallbacks(purchases: DataFrame) -> DataFrame:
-    """Ranks that are sure to include each customer's five most popular candidates not yet bought.
+def _first_unbought_places(
+    purchases: DataFrame, buyers: DataFrame, groups: DataFrame, rankings: DataFrame
+) -> DataFrame:
+    """In each buyer's two rankings, the first five places that they haven't bought, by ``preference`` from 0.
 
-    Each of those lies within five ranks after the top of the list or after a product that the
-    customer has, and no further down than the size of their history plus five.
+    If a buyer's n-th bought product stands at place p, then p - n unbought ones come before it. So
+    the k-th unbought place is k plus the number of bought products that have fewer than k before them.
     """
-    near_top = F.col("rank").between(1, F.col("history_size") + SLOTS)
-    starts = purchases.select("customer_key", F.explode(F.array(F.lit(0), F.when(near_top, F.col("rank")))).alias("at"))
-    following = F.sequence(F.col("at") + 1, F.col("at") + SLOTS)
-    return starts.dropna().distinct().select("customer_key", F.explode(following).alias("rank"))
+    membership = ["customer_key", "group"]
+    both_groups = F.explode(F.array("group", F.lit(EVERYONE)))
+    held = lookup(purchases, groups, "customer_key").withColumn("group", both_groups)
+    # A product further down than this has at least five unbought ones before it.
+    near_top = lookup(held, rankings, ["group", "product_key"]).where(F.col("place") < F.col("buyer_lines") + SLOTS)
+    numbered = OrderedBlocks.split(near_top.select(*membership, "place"), membership, ["place"]).numbered("n").rows
+
+    places = [k + F.count_if(F.col("place") - F.col("n") < k) for k in range(1, SLOTS + 1)]
+    members = union_all([numbered, groups, buyers.withColumn("group", F.lit(EVERYONE))])
+    unbought = members.groupBy(*membership).agg(F.array(*places).alias("places"))
+    preference = F.col("k") + F.when(F.col("group") == EVERYONE, SLOTS).otherwise(0)
+    return unbought.select(*membership, F.posexplode("places").alias("k", "place")).withColumn("preference", preference)
+
+
+def _fill_slots(offers: DataFrame) -> DataFrame:
+    """Each buyer's first five different products by ``preference``. A place beyond a ranking's end has none."""
+    by_preference = [F.max(F.when(F.col("preference") == at, F.col("product_key"))) for at in range(2 * SLOTS)]
+    products = F.slice(F.array_distinct(F.array_compact(F.array(*by_preference))), 1, SLOTS)
+    chosen = offers.groupBy("customer_key").agg(products.alias("products"))
+    slots = chosen.select("customer_key", F.posexplode("products").alias("index", "product_key"))
+    return slots.select("customer_key", (F.col("index") + 1).alias("slot"), "product_key")

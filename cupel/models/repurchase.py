@@ -7,7 +7,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cupel.reports.facts import customer_sales
+from cupel.facts import customer_sales
 from cupel.sources.scratch import materialize, scratch_folder
 from cupel.sources.snapshots import SnapshotFolder
 from cupel.sources.tables import small_frame

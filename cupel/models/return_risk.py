@@ -10,10 +10,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cupel.datasets import PRODUCTS, RETURNS
+from cupel.facts import dated_sales, has_order_number
 from cupel.functions.dates import read_date
 from cupel.functions.numbers import total
 from cupel.operators.lookup import lookup
-from cupel.reports.facts import dated_sales, has_order_number
 from cupel.sources.scratch import materialize, materialize_measured, scratch_folder
 from cupel.sources.snapshots import SnapshotFolder
 from cupel.sources.tables import small_frame

@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cupel.datasets import PRODUCTS
+from cupel.facts import as_doubles, customer_sales
 from cupel.reports.customers import buyer_measures
-from cupel.reports.facts import as_doubles, customer_sales
 from cupel.sources.scratch import scratch_folder
 from cupel.sources.snapshots import SnapshotFolder
 

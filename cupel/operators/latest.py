@@ -5,9 +5,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cupel.operators.lookup import fits_broadcast
-from cupel.sources.snapshots import SnapshotFolder
-
 
 def latest_rows(rows: DataFrame, key: Sequence[str], order_by: Sequence[str]) -> DataFrame:
     """For each key the whole row that is greatest by ``order_by``, with null lowest.
@@ -26,21 +23,3 @@ def top_rows(rows: DataFrame, key: Sequence[str], order_by: Sequence[Column | st
     """
     position = F.row_number().over(Window.partitionBy(*key).orderBy(*order_by))
     return rows.withColumn(rank, position).where(F.col(rank) <= k)
-
-
-def merge_latest(
-    target: SnapshotFolder, changes: DataFrame, key: Sequence[str], order_by: Sequence[str]
-) -> DataFrame:
-    """Upsert ``changes`` so that ``target`` holds each non-null key's greatest row, and return it as stored.
-
-    Taking the greatest is idempotent and commutative, so batches may come in any order and again.
-    If the changed keys pass the broadcast check, all other stored rows are copied without a shuffle.
-    """
-    if not target.exists():
-        return target.replace(latest_rows(changes, key, order_by))
-    stored, changed_keys = target.read(changes.schema), changes.select(*key)
-    if not fits_broadcast(changed_keys):
-        return target.replace(latest_rows(stored.unionByName(changes), key, order_by))
-    contested = stored.join(F.broadcast(changed_keys), list(key), "semi")
-    untouched = stored.join(F.broadcast(changed_keys), list(key), "anti")
-    return target.replace(latest_rows(changes.unionByName(contested), key, order_by).unionByName(untouched))

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cupel.session import size_setting
 from cupel.sources.tables import small_frame
 
 # The session setting for how many facts of one key may go to one task, and its default.
@@ -16,7 +17,7 @@ MAX_SALTED_KEYS = 10_000
 
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether the size of ``rows``, as Spark derives it from their files, is within the session's broadcast limit."""
-    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    limit = size_setting(rows.sparkSession, "spark.sql.autoBroadcastJoinThreshold")
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
 
 

@@ -45,6 +45,11 @@ class OrderedBlocks:
         """The rows that meet ``condition``, stored in the same blocks."""
         return replace(self, rows=materialize(self.rows.where(condition), "ordered-blocks"))
 
+    def numbered(self, name: str) -> "OrderedBlocks":
+        """Add each row's position in its group, counted from 1."""
+        counted = self.with_preceding(**{name: (F.sum, F.lit(1))}).rows
+        return replace(self, rows=counted.withColumn(name, F.zeroifnull(name) + 1))
+
     def with_preceding(self, **aggregates: Aggregate) -> "OrderedBlocks":
         """Add aggregates over the rows before each row in its group; null for the first row."""
         return self._accumulate(aggregates, F.asc)

@@ -13,7 +13,7 @@ from cupel.functions.text import quote_name
 from cupel.gold.views import GoldSchema
 from cupel.session import run_concurrently
 from cupel.silver.layer import RowSource, SilverLayer
-from cupel.sources.csv_files import header_errors_explained
+from cupel.sources.csv_files import csv_errors_explained
 from cupel.sources.snapshots import SNAPSHOT_COLUMN
 
 LIVE_RELEASE = "live_release"
@@ -44,7 +44,7 @@ def publish_release(
     numbers = {dataset.name: silver.folder(dataset.name).next_number() for dataset in datasets}
 
     def write(dataset: Dataset) -> None:
-        with header_errors_explained():
+        with csv_errors_explained():
             dataset.to_silver(source(dataset)).write.parquet(silver.folder(dataset.name).path(numbers[dataset.name]))
 
     run_concurrently(silver.spark, write, datasets)

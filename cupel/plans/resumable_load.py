@@ -4,7 +4,6 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cupel.bronze.scans import read_bronze
 from cupel.datasets import SERVED, Dataset
 from cupel.gold.views import GoldSchema
 from cupel.session import run_concurrently
@@ -56,7 +55,7 @@ def resume_load(
     pending = [dataset for dataset in datasets if progress.finished_in(dataset) is None]
     for dataset in pending:
         progress.record_attempt(dataset, run)
-        silver.load(dataset, read_bronze(silver.spark, bronze, dataset), "replace")
+        silver.load(dataset, dataset.bronze_rows(silver.spark, bronze), "replace")
         progress.record_finish(dataset, run)
     gold.publish(silver, datasets)
     return [dataset.name for dataset in pending]

@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from cupel.facts import dated_sales, territory_days
 from cupel.functions.dates import month_start
 from cupel.functions.numbers import total
 from cupel.operators.histogram import percentile_of, with_cumulative_counts
-from cupel.reports.facts import dated_sales, territory_days
 
 VERY_LATE_DAYS = 30
 

@@ -18,11 +18,10 @@ from cupel.datasets import (
     TERRITORIES,
     Dataset,
 )
+from cupel.facts import has_order_number, lacks_line_key
 from cupel.functions.dates import read_date
 from cupel.functions.numbers import total
-from cupel.reports.facts import has_order_number
 from cupel.session import run_concurrently
-from cupel.silver.gates import lacks_line_key
 from cupel.sources.tables import union_all
 
 

@@ -5,7 +5,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cupel.bronze.scans import read_bronze
 from cupel.datasets import Dataset
 from cupel.functions.numbers import total
 from cupel.functions.text import column
@@ -18,7 +17,7 @@ def reconcile(bronze: str, silver: SilverLayer, dataset: Dataset, report_by: Seq
     ``missing_rows`` are copies that silver still lacks, and ``surplus_rows`` copies too many, as
     appended reruns leave them. Both layers go through one aggregate, so repeats never multiply.
     """
-    due = dataset.to_silver(read_bronze(silver.spark, bronze, dataset))
+    due = dataset.to_silver(dataset.bronze_rows(silver.spark, bronze))
     values = [column(name) for name in due.columns]
     both = due.withColumn("is_due", F.lit(True)).union(silver.read(dataset).select(*values, F.lit(False)))
     copies = both.groupBy(*values).agg(F.count_if("is_due").alias("due"), F.count_if(~F.col("is_due")).alias("held"))

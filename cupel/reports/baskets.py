@@ -7,14 +7,13 @@ similarity joins in data cleaning", 2006): two products that share three baskets
 among neither's two largest. Those two are held back, and counted only for the pairs found without them.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from cupel.datasets import SALES
+from cupel.facts import has_order_number
 from cupel.operators.latest import top_rows
 from cupel.operators.lookup import lookup
-from cupel.reports.facts import has_order_number
-from cupel.session import run_concurrently
 from cupel.sources.scratch import materialize
 
 MIN_BASKETS = 3
@@ -29,13 +28,11 @@ def basket_product_pairs(
     """The product pairs that share at least ``min_baskets`` orders, with confidence both ways and lift."""
     sales = SALES.source_rows(spark, data_dir).where(has_order_number() & F.col("product_key").isNotNull())
     items = materialize(sales.select("order_number", "product_key").distinct().toDF("basket", "product"), "baskets")
-    sizes = items.groupBy("basket").agg(F.count("*").alias("size"))
-    steps = (
-        lambda: materialize(items.groupBy("product").count(), "product-baskets"),
-        lambda: materialize(sizes.where(F.col("size") > block_products), "large-baskets"),
-        sizes.count,
-    )
-    support, large, basket_count = run_concurrently(spark, lambda step: step(), steps)
+    support = materialize(items.groupBy("product").count(), "product-baskets")
+    baskets = Observation()
+    sizes = items.groupBy("basket").agg(F.count("*").alias("size")).observe(baskets, F.count("*").alias("count"))
+    large = materialize(sizes.where(F.col("size") > block_products), "large-baskets")
+    basket_count = baskets.get["count"]
 
     counts = _pair_counts(items, large, min_baskets, block_products)
     pairs = materialize(counts.where(F.col("pair_baskets") >= min_baskets), "product-pairs")
@@ -53,34 +50,29 @@ def basket_product_pairs(
 
 def _pair_counts(items: DataFrame, large: DataFrame, min_baskets: int, block_products: int) -> DataFrame:
     """The exact ``pair_baskets`` of every pair that can reach ``min_baskets``."""
-    ordinary = items.join(large, "basket", "anti").groupBy("basket").agg(F.collect_list("product").alias("products"))
-    meetings = ordinary.select("products", F.col("products").alias("partners"))
     if large.isEmpty():
-        return _count_pairs(meetings)
+        return _count_pairs(items.withColumn("blocks", F.lit(1)))
 
     large_items = materialize(lookup(items, large, "basket").where("size IS NOT NULL"), "large-basket-items")
     largest = top_rows(large_items, ["product"], [F.desc("size"), "basket"], min_baskets - 1, "rank")
     held_back = materialize(largest.select("basket", "product"), "held-back-items")
     listed = large_items.join(held_back, ["basket", "product"], "anti")
-    found = materialize(_count_pairs(meetings.union(_block_meetings(listed, block_products))), "candidate-pairs")
+    cut = listed.select("basket", "product", F.ceil(F.col("size") / block_products).cast("int").alias("blocks"))
+    whole = items.join(large, "basket", "anti").withColumn("blocks", F.lit(1))
+    found = materialize(_count_pairs(whole.unionByName(cut)), "candidate-pairs")
     return _with_held_back_baskets(found, held_back, large_items)
 
 
-def _block_meetings(items: DataFrame, block_products: int) -> DataFrame:
-    """Cut baskets into blocks by the hash of the product, and bring each two blocks of a basket together."""
-    block_count = F.ceil(F.col("size") / block_products)
-    blocks = items.groupBy("basket", "size", F.pmod(F.xxhash64("product"), block_count).alias("block")).agg(
-        F.collect_list("product").alias("products")
-    )
-    copies = blocks.select("basket", "block", F.explode(F.sequence(F.lit(0), block_count - 1)), "products")
-    left, right = copies.toDF("basket", "left", "right", "products"), copies.toDF("basket", "right", "left", "partners")
-    return left.join(right, ["basket", "left", "right"]).select("products", "partners")
-
-
-def _count_pairs(meetings: DataFrame) -> DataFrame:
-    firsts = meetings.select(F.explode("products").alias("product_a"), "partners")
-    pairs = firsts.select("product_a", F.explode("partners").alias("product_b")).where("product_a < product_b")
-    return pairs.groupBy(*PAIR).agg(F.count("*").alias("pair_baskets"))
+def _count_pairs(items: DataFrame) -> DataFrame:
+    """Deal each basket's products into its ``blocks`` by hash, and count pairs where each two blocks meet."""
+    own, other = F.pmod(F.hash("product"), "blocks"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
+    copies = items.select("basket", "product", own.alias("own"), other.alias("other"))
+    meeting = {"low": F.least("own", "other"), "high": F.greatest("own", "other")}
+    # Both sides of the join read the same shuffle.
+    guests = copies.withColumns(meeting).hint("merge")
+    met = guests.alias("a").join(guests.alias("b"), ["basket", *meeting])
+    pairs = met.where("a.product < b.product AND (low = high OR a.own != b.own)").select("a.product", "b.product")
+    return pairs.toDF(*PAIR).groupBy(*PAIR).agg(F.count("*").alias("pair_baskets"))
 
 
 def _with_held_back_baskets(found: DataFrame, held_back: DataFrame, large_items: DataFrame) -> DataFrame:

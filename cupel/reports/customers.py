@@ -8,16 +8,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cupel.datasets import CUSTOMERS, PRODUCTS, SALES
+from cupel.facts import as_doubles, customer_sales, dated_sales, has_order_number, revenue_by, with_revenue
 from cupel.functions.dates import month_number, month_start, read_date
 from cupel.operators.running import OrderedBlocks
-from cupel.reports.facts import (
-    as_doubles,
-    customer_sales,
-    dated_sales,
-    has_order_number,
-    revenue_by,
-    with_revenue,
-)
 from cupel.silver.customer_history import customer_events
 from cupel.silver.customers import UPDATE_ORDER, read_updates
 from cupel.sources.scratch import materialize_measured

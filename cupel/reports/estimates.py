@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cupel.datasets import PRODUCTS, SALES
+from cupel.facts import customer_sales, dated_sales, has_order_number, with_revenue
 from cupel.functions.dates import month_start
-from cupel.reports.facts import customer_sales, dated_sales, has_order_number, with_revenue
 from cupel.sources.scratch import scratch_folder
 from cupel.sources.snapshots import SnapshotFolder
 
@@ -18,6 +18,10 @@ RANK_ACCURACY = 2_000
 # Counts of a frequent-items sketch with this many slots are off by under 0.1% of the rows.
 TRACKED_KEYS = 4_096
 HEAVY_SHARE = 0.0075
+
+# The input tasks' sketches are merged on this many tasks first, so that none has to merge them all.
+MERGE_TASKS = 1_024
+
 KEY_COLUMNS = ("customer_key", "product_key", "territory_key")
 
 
@@ -65,16 +69,21 @@ def approx_heavy_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Every value on 1% of its column's non-null rows is reported, and none on less than 0.5%.
     """
+    sales = SALES.source_rows(spark, data_dir).withColumn("task", F.spark_partition_id() % MERGE_TASKS)
+    sketches = sales.groupBy("task").agg(
+        *(F.expr(f"approx_top_k_accumulate({name}, {TRACKED_KEYS})").alias(name) for name in KEY_COLUMNS),
+        *(F.count(name).alias(f"{name}_rows") for name in KEY_COLUMNS),
+    )
     # At most 1 / HEAVY_SHARE values can qualify, and the sketch also lists null.
     listed = int(1 / HEAVY_SHARE) + 2
     summaries = [
         F.struct(
             F.lit(name).alias("column_name"),
-            F.expr(f"approx_top_k({name}, {listed}, {TRACKED_KEYS})").alias("frequent"),
-            F.count(name).alias("total_rows"),
+            F.expr(f"approx_top_k_estimate(approx_top_k_combine({name}, {TRACKED_KEYS}), {listed})").alias("frequent"),
+            F.sum(f"{name}_rows").alias("total_rows"),
         )
         for name in KEY_COLUMNS
     ]
-    columns = SALES.source_rows(spark, data_dir).agg(F.array(*summaries).alias("columns")).select(F.inline("columns"))
+    columns = sketches.agg(F.array(*summaries).alias("columns")).select(F.inline("columns"))
     keys = columns.select("column_name", F.inline("frequent").alias("key_value", "estimated_rows"), "total_rows")
     return keys.where(F.col("key_value").isNotNull() & (F.col("estimated_rows") >= HEAVY_SHARE * F.col("total_rows")))

@@ -4,13 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cupel.datasets import PRODUCTS, RETURNS, SALES, TERRITORIES
+from cupel.facts import as_doubles, dated, dated_sales, product_totals, value_of, with_places
 from cupel.functions.numbers import total
 from cupel.operators.graphs import follow_chains
 from cupel.operators.histogram import percentile_of, with_cumulative_counts
 from cupel.operators.latest import top_rows
 from cupel.operators.lookup import lookup
 from cupel.operators.running import OrderedBlocks
-from cupel.reports.facts import as_doubles, dated, dated_sales, product_totals, value_of, with_places
 from cupel.sources.scratch import materialize
 
 # A product is in a class if those ranked before it hold less than this percentage of the revenue.

@@ -4,10 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cupel.datasets import PRODUCTS, SALES, TERRITORIES
-from cupel.functions.dates import month_number, month_start, read_date
-from cupel.functions.numbers import total
-from cupel.operators.rollup import distinct_count, first_appearances, names_in_use
-from cupel.reports.facts import (
+from cupel.facts import (
     as_doubles,
     categorized_products,
     dated_sales,
@@ -19,6 +16,9 @@ from cupel.reports.facts import (
     with_places,
     with_revenue,
 )
+from cupel.functions.dates import month_number, month_start, read_date
+from cupel.functions.numbers import total
+from cupel.operators.rollup import distinct_count, first_appearances, names_in_use
 
 GEOGRAPHY = ("continent", "country", "region")
 

@@ -1,5 +1,6 @@
 """Session set-up and helpers for submitting several Spark jobs at once."""
 
+import re
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
@@ -31,6 +32,12 @@ def build_session(
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def size_setting(spark: SparkSession, name: str) -> int:
+    """A session setting such as '128MB' in bytes."""
+    number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", spark.conf.get(name).strip().lower()).groups()
+    return int(number) * 1024 ** ("", "k", "m", "g", "t", "p").index(unit)
+
+
 def run_concurrently(spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
     """Run one independent Spark job per item side by side, and return the results in order.
 

@@ -25,10 +25,21 @@ def customer_versions(customers: DataFrame, updates: DataFrame) -> DataFrame:
     ``valid_from`` is null for the exported state and ``valid_to`` while a version lasts. A closure
     ends a version without opening one. A customer's updates may span any number of tasks.
     """
-    events = CUSTOMERS.to_silver(customer_events(customers, updates)).select(
+    updated = updates.select(KEY).distinct()
+    no_time = F.lit(None).cast("timestamp_ntz")
+    only_versions = CUSTOMERS.to_silver(customers.join(updated, KEY, "anti")).select(
+        KEY, F.lit(1).alias("version_no"), *TRACKED, no_time.alias("valid_from"), no_time.alias("valid_to")
+    )
+    versions = _versions_from_events(customer_events(customers.join(updated, KEY, "semi"), updates))
+    return versions.unionByName(only_versions).withColumn("is_current", F.col("valid_to").isNull())
+
+
+def _versions_from_events(events: DataFrame) -> DataFrame:
+    """Keep the events that change a customer's state. Each lasts until the next, and a null state is a closure."""
+    states = CUSTOMERS.to_silver(events).select(
         KEY, *UPDATE_ORDER, F.when(~F.col("is_deleted"), F.struct(*TRACKED)).alias("state")
     )
-    timeline = OrderedBlocks.split(latest_rows(events, [KEY, "changed_at"], ["update_id"]), [KEY], ["changed_at"])
+    timeline = OrderedBlocks.split(latest_rows(states, [KEY, "changed_at"], ["update_id"]), [KEY], ["changed_at"])
     changes = timeline.with_preceding(previous=(F.max, F.struct("changed_at", "state"))).where(
         ~F.col("state").eqNullSafe(F.col("previous.state"))
     )
@@ -40,7 +51,6 @@ def customer_versions(customers: DataFrame, updates: DataFrame) -> DataFrame:
         "state.*",
         F.col("changed_at").alias("valid_from"),
         "valid_to",
-        F.col("valid_to").isNull().alias("is_current"),
     )
 
 

@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from cupel.datasets import CUSTOMERS, SALES, Dataset
 from cupel.errors import ConsistencyError
-from cupel.operators.latest import latest_rows, merge_latest
+from cupel.operators.latest import latest_rows
 from cupel.operators.lookup import lookup
+from cupel.operators.upsert import KeyedTable
 from cupel.session import run_concurrently
 from cupel.silver.layer import SilverLayer
 from cupel.sources.scratch import materialize
@@ -28,15 +29,20 @@ def read_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "customer_updates")
 
 
-def record_changes(updates: DataFrame, silver: SilverLayer) -> DataFrame:
-    """Merge ``updates`` into the stored deciding change of each customer, and return those as stored.
+def deciding_changes(silver: SilverLayer) -> KeyedTable:
+    """The stored table of the update that decides each changed customer's state."""
+    return KeyedTable(silver.folder(CUSTOMER_CHANGES), [KEY], UPDATE_ORDER)
+
+
+def record_changes(updates: DataFrame, silver: SilverLayer) -> None:
+    """Merge ``updates`` into the ``deciding_changes``.
 
     A closed account stays there without its personal values, so that an older update can't revive it.
     """
     shaped = CUSTOMERS.to_silver(updates)
     personal = [name for name in shaped.columns if name not in (KEY, "is_deleted", *UPDATE_ORDER)]
     changes = shaped.withColumns({name: F.when(~F.col("is_deleted"), F.col(name)) for name in personal})
-    return merge_latest(silver.folder(CUSTOMER_CHANGES), changes, [KEY], UPDATE_ORDER)
+    deciding_changes(silver).merge(changes)
 
 
 def merge_updates(updates: DataFrame, silver: SilverLayer) -> DataFrame:
@@ -44,7 +50,8 @@ def merge_updates(updates: DataFrame, silver: SilverLayer) -> DataFrame:
 
     Both writes are idempotent, so a merge that stopped anywhere can simply be run again.
     """
-    changes = record_changes(updates, silver)
+    record_changes(updates, silver)
+    changes = deciding_changes(silver).read()
     unchanged = silver.read(CUSTOMERS).join(changes, KEY, "anti")
     unchanged = unchanged.withColumn("last_changed_at", F.lit(None).cast("timestamp_ntz"))
     changed = changes.where(~F.col("is_deleted")).withColumnRenamed("changed_at", "last_changed_at")
@@ -83,3 +90,10 @@ def silver_customers_upsert(spark: SparkSession, data_dir: str, silver: str | No
     layer = SilverLayer(spark, silver)
     layer.load_tables(data_dir, [CUSTOMERS])
     return merge_updates(read_updates(spark, data_dir), layer)
+
+
+def silver_closed_account_purge(spark: SparkSession, data_dir: str, silver: str | None = None) -> DataFrame:
+    """Load customers and sales to silver, then remove the accounts that the change feed shows as closed."""
+    layer = SilverLayer(spark, silver)
+    layer.load_tables(data_dir, [CUSTOMERS, SALES])
+    return purge_closed_accounts(read_updates(spark, data_dir), layer)

@@ -36,7 +36,7 @@ class EvolvingUploads:
         return dict(sorted(recorded, key=lambda row: (row.first_load, row.column_name)))
 
     def append(self, load_no: int, lines: DataFrame, headers: DataFrame) -> None:
-        """Load the sales files among ``headers`` and renew the view. Load numbers rise; a finished one is passed over."""
+        """Load the sales files among ``headers`` and renew the view. Load numbers rise; a finished load is skipped."""
         files, columns = headers.where(is_sales_file()), self.columns()
         names = files.select(F.explode("names").alias("name")).where(F.col("name").rlike(USABLE_NAME)).distinct()
         if load_no > self._record.progress() and (named := sorted(row.name for row in names.collect())):

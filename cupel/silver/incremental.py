@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from cupel.datasets import SALES
 from cupel.sources import storage
-from cupel.sources.csv_files import header_errors_explained
+from cupel.sources.csv_files import csv_errors_explained
 from cupel.streaming.files import append_exactly_once, bronze_stream
 
 _FINISHED = "_finished-load-"
@@ -20,7 +20,7 @@ def load_new_sales(spark: SparkSession, bronze: str, target: str) -> DataFrame:
     """
     load_no = max(storage.numbered(spark, target, _FINISHED), default=0) + 1
     rows = SALES.to_silver(bronze_stream(spark, bronze, SALES)).withColumn("load_no", F.lit(load_no))
-    with header_errors_explained():
+    with csv_errors_explained():
         append_exactly_once(rows, target).awaitTermination()
     storage.mark(spark, storage.join(target, f"{_FINISHED}{load_no}"))
     return spark.read.schema(rows.schema).parquet(target)

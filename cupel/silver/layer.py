@@ -2,19 +2,17 @@
 
 import logging
 from collections.abc import Callable, Sequence
-from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from cupel.bronze.scans import read_bronze
 from cupel.datasets import DATASETS, SERVED, Dataset
 from cupel.functions.dates import is_unreadable_date
 from cupel.functions.text import column
 from cupel.session import run_concurrently
 from cupel.sources import storage
-from cupel.sources.csv_files import header_errors_explained
+from cupel.sources.csv_files import csv_errors_explained
 from cupel.sources.scratch import scratch_folder
 from cupel.sources.snapshots import SnapshotFolder, WriteMode
 from cupel.sources.tables import small_frame
@@ -58,14 +56,14 @@ class SilverLayer:
         """Transform source ``rows`` and write them. Dates that can't be read become null and are counted."""
         measures = Observation()
         shaped = _measured_silver_form(dataset, rows, measures)
-        with header_errors_explained():
+        with csv_errors_explained():
             self.folder(dataset.name).write(shaped, mode)
         report = LoadReport(added_columns=shaped.columns[len(rows.columns) :], **measures.get)
         log.info("silver %s (%s): %s", dataset.name, mode, report)
         return report
 
     def load_tables(self, data_dir: str, datasets: Sequence[Dataset] = SERVED) -> None:
-        """Replace ``datasets`` by their Parquet source tables in ``data_dir``."""
+        """Replace ``datasets`` by their source rows in ``data_dir``."""
         run_concurrently(self.spark, lambda each: self.load(each, each.source_rows(self.spark, data_dir)), datasets)
 
     def build(self, source: RowSource, datasets: Sequence[Dataset], mode: WriteMode) -> DataFrame:
@@ -85,7 +83,7 @@ def build_silver(
     spark: SparkSession, bronze: str, silver: str, mode: WriteMode = "append", datasets: Sequence[Dataset] = DATASETS
 ) -> DataFrame:
     """The whole bronze-to-silver step. All of bronze is read, so appending it again doubles its rows."""
-    return SilverLayer(spark, silver).build(partial(read_bronze, spark, bronze), datasets, mode)
+    return SilverLayer(spark, silver).build(lambda dataset: dataset.bronze_rows(spark, bronze), datasets, mode)
 
 
 def _measured_silver_form(dataset: Dataset, rows: DataFrame, measures: Observation) -> DataFrame:

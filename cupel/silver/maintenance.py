@@ -39,7 +39,7 @@ def compact(folder: SnapshotFolder, target_file_bytes: int = TARGET_FILE_BYTES)
     values = folder.read().drop(COPIES).schema
     stored = folder.read(StructType([*values, StructField(COPIES, LongType())]))
     rows_before, files_before = stored.count(), len(stored.inputFiles())
-    file_count = max(1, math.ceil(storage.total_bytes(folder.spark, folder.current()) / target_file_bytes))
+    file_count = max(1, math.ceil(storage.usage(folder.spark, folder.current()).bytes / target_file_bytes))
 
     distinct = stored.groupBy(*map(column, values.names)).agg(F.sum(F.coalesce(COPIES, F.lit(1))).alias(COPIES))
     # The one shuffle both finds the copies and, coalesced, lays out the files. Should it have too

@@ -4,11 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cupel.datasets import SALES
-from cupel.operators.latest import merge_latest
-from cupel.silver.gates import lacks_line_key
+from cupel.facts import lacks_line_key
+from cupel.operators.upsert import merge_into_partitions
 from cupel.silver.layer import SilverLayer
 from cupel.sources import storage
 from cupel.sources.batches import BatchFolder
+from cupel.sources.partitions import PartitionedFolder
 
 ORDER_LINES = "order_lines"
 KEYLESS_LINES = "order_lines_quarantine"
@@ -29,15 +30,31 @@ PRECEDENCE = (
 )
 
 
-def merge_order_lines(batch: DataFrame, batch_no: int, silver: SilverLayer) -> DataFrame:
-    """Merge source sales rows into the stored order lines, and return all lines as stored.
+def order_lines_folder(silver: SilverLayer) -> PartitionedFolder:
+    """The stored lines, divided by the quarter of their export. Corrections come within months, and so touch few."""
+    quarter = F.year("exported_at") * 10 + F.quarter("exported_at")
+    return PartitionedFolder(silver.spark, storage.join(silver.root, ORDER_LINES), quarter)
+
+
+def merge_order_lines(batch: DataFrame, batch_no: int, silver: SilverLayer) -> None:
+    """Merge source sales rows into the stored order lines.
 
     Rows without a key go to a quarantine under ``batch_no``. A batch may be replayed, also after a stop.
     """
     quarantine = BatchFolder(silver.spark, storage.join(silver.root, KEYLESS_LINES))
     quarantine.write(batch_no, batch.where(lacks_line_key()))
-    keyed = batch.where(~lacks_line_key()).select(F.col("order_number").alias("source_order_number"), "*")
-    return merge_latest(silver.folder(ORDER_LINES), SALES.to_silver(keyed), LINE_KEY, PRECEDENCE)
+    merge_into_partitions(order_lines_folder(silver), keyed_lines(batch), LINE_KEY, PRECEDENCE)
+
+
+def read_order_lines(silver: SilverLayer) -> DataFrame:
+    """The latest version of every order line that has been merged."""
+    return order_lines_folder(silver).read(keyed_lines(SALES.no_rows(silver.spark)).schema)
+
+
+def keyed_lines(sales: DataFrame) -> DataFrame:
+    """The source sales rows that have a ``LINE_KEY``, in silver form."""
+    keyed = sales.where(~lacks_line_key())
+    return SALES.to_silver(keyed.select(F.col("order_number").alias("source_order_number"), "*"))
 
 
 def file_years(sales: DataFrame) -> list[int]:
@@ -48,7 +65,6 @@ def file_years(sales: DataFrame) -> list[int]:
 def silver_sales_upsert(spark: SparkSession, data_dir: str, silver: str | None = None) -> DataFrame:
     """Merge the annual sales files one by one, so that re-sent and corrected lines replace earlier ones."""
     sales, layer = SALES.source_rows(spark, data_dir), SilverLayer(spark, silver)
-    # Without any file, one empty batch still creates the dataset.
-    for year in file_years(sales) or [0]:
-        lines = merge_order_lines(sales.where(F.col("file_year") == year), year, layer)
-    return lines
+    for year in file_years(sales):
+        merge_order_lines(sales.where(F.col("file_year") == year), year, layer)
+    return read_order_lines(layer)

@@ -5,10 +5,13 @@ import logging
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from cupel.bronze.uploads import classify_lines, field_named, records, stored_headers
+from cupel.bronze.upload_landing import bronze_land_uploads
+from cupel.bronze.uploads import classify_lines, field_named, read_upload_files, records, stored_headers
 from cupel.datasets import ORDER_LINE_COLUMNS, SALES
 from cupel.functions.numbers import read_integer
 from cupel.silver.layer import SilverLayer
+from cupel.sources import storage
+from cupel.sources.scratch import scratch_folder
 from cupel.sources.snapshots import WriteMode
 from cupel.sources.tables import read_table
 
@@ -48,3 +51,16 @@ def uploads_to_silver(spark: SparkSession, data_dir: str, silver: str | None = N
     layer = SilverLayer(spark, silver)
     load_uploads(read_table(spark, data_dir, "upload_lines"), layer)
     return layer.folder(UPLOADED_SALES).read()
+
+
+def landed_uploads_to_silver(
+    spark: SparkSession, data_dir: str, bronze: str | None = None, silver: str | None = None, prefix: str = "Sales"
+) -> DataFrame:
+    """Take the uploads the whole way: land them as the manifest directs, then load the folders ``prefix*`` to silver.
+
+    Each row names the bronze folder, file and line that it was read from.
+    """
+    bronze, layer = bronze or scratch_folder(spark, "bronze"), SilverLayer(spark, silver)
+    bronze_land_uploads(spark, data_dir, bronze)
+    load_uploads(read_upload_files(spark, storage.literal(storage.join(bronze, prefix)) + "*"), layer)
+    return layer.folder(UPLOADED_SALES).read().withColumn("file_url", F.substring_index("file_url", "/", -2))

@@ -1,20 +1,2 @@
 -- The records of the uploaded sales files, read by column name and typed.
-WITH named AS (
-    SELECT file_url, line_no, names, fields,
-        [if(regexp_full_match(field, '-?[0-9]+'), field, NULL) FOR field IN fields] AS integers
-    FROM upload_judged
-    WHERE is_sales_file AND is_record
-)
-SELECT file_url, line_no,
-    replace(nullif(fields[list_position(names, 'order_number')], ''), 'S', 'T') AS order_number,
-    try_cast(integers[list_position(names, 'order_line_item')] AS INT) AS order_line_item,
-    o.day AS order_date,
-    k.day::TIMESTAMP AS stock_date,
-    try_cast(integers[list_position(names, 'product_key')] AS BIGINT) AS product_key,
-    try_cast(integers[list_position(names, 'customer_key')] AS BIGINT) AS customer_key,
-    try_cast(integers[list_position(names, 'territory_key')] AS BIGINT) AS territory_key,
-    try_cast(integers[list_position(names, 'order_quantity')] AS INT) AS order_quantity,
-    order_line_item::BIGINT * order_quantity AS multiply
-FROM named
-LEFT JOIN days AS o ON o.text = fields[list_position(names, 'order_date')]
-LEFT JOIN days AS k ON k.text = fields[list_position(names, 'stock_date')]
+SELECT * FROM silver_uploads

@@ -14,12 +14,12 @@ from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from cupel.errors import HeaderMismatchError, MissingDatasetError
-from cupel.functions.csv_records import split_record, unquote
+from cupel.errors import HeaderMismatchError, MalformedRecordError, MissingDatasetError
+from cupel.functions.csv_records import split_record, unquote, without_byte_order_mark
 from cupel.functions.text import column, quote_name
-from cupel.operators.running import BLOCK, OrderedBlocks
+from cupel.session import size_setting
 from cupel.sources import storage
-from cupel.sources.lines import NAMED_AS_COMPRESSED, read_lines
+from cupel.sources.lines import NAMED_AS_COMPRESSED, in_file_order, read_lines
 
 ROWS_PER_PART = 1_000_000
 
@@ -41,7 +41,6 @@ _WRITE_OPTIONS = {
     "header": "true",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
-    "maxRecordsPerFile": str(ROWS_PER_PART),
 }
 
 _TIME_WITHOUT_ZONE = "yyyy-MM-dd[ ]['T']HH:mm[:ss][.SSSSSS]"
@@ -49,6 +48,7 @@ _TIME_WITHOUT_ZONE = "yyyy-MM-dd[ ]['T']HH:mm[:ss][.SSSSSS]"
 _HEADER_COMPLAINT = re.compile(
     r"(CSV header does not conform|Number of column in CSV header).*?CSV file: \S+", re.DOTALL
 )
+_RECORD_COMPLAINT = re.compile(r"while reading file (\S+)\..*?MALFORMED_RECORD", re.DOTALL)
 
 
 def read_csv(
@@ -67,26 +67,32 @@ def read_csv(
         schema = _inferred_schema(spark, present)
     rows = spark.read.options(**READ_OPTIONS).csv(present, schema)
 
-    size_limit = 2 * spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
-    if all(storage.total_bytes(spark, path) <= size_limit for paths in found.values() for path in paths):
+    size_limit = 2 * _split_bytes(spark)
+    if all(storage.usage(spark, path).bytes <= size_limit for paths in found.values() for path in paths):
         return rows
     oversized = f"(_metadata.file_size > {size_limit} AND NOT {NAMED_AS_COMPRESSED})"
     return rows.where(f"NOT {oversized}").union(_read_in_splits(spark, present, rows.schema, oversized))
 
 
+def _split_bytes(spark: SparkSession) -> int:
+    return size_setting(spark, "spark.sql.files.maxPartitionBytes")
+
+
 def _inferred_schema(spark: SparkSession, patterns: list[str]) -> str:
-    """Spark's inference, except that a time without a zone isn't placed in the session's, and one with a zone is text."""
+    """Spark's inference, except that a time without a zone stays without one, and a time with a zone is text."""
     rows = spark.read.options(**READ_OPTIONS).csv(patterns, inferSchema=True, timestampFormat=_TIME_WITHOUT_ZONE)
-    return ", ".join(f"{quote_name(name)} {'timestamp_ntz' if kind == 'timestamp' else kind}" for name, kind in rows.dtypes)
+    types = {name: "timestamp_ntz" if data_type == "timestamp" else data_type for name, data_type in rows.dtypes}
+    return ", ".join(f"{quote_name(name)} {data_type}" for name, data_type in types.items())
 
 
 def _read_in_splits(spark: SparkSession, patterns: list[str], schema: StructType, files_where: str) -> DataFrame:
+    """Read files on many tasks: by Spark's own splitting if no quote spans lines, else by joining lines to records."""
     physical_lines = spark.read.text(patterns, recursiveFileLookup=True).where(files_where)
     if physical_lines.where(_quotes_in(F.col("value")) % 2 == 1).isEmpty():
         return spark.read.options(**READ_OPTIONS).csv(patterns, schema, multiLine=False).where(files_where)
 
     records = _join_lines_to_records(read_lines(spark, patterns, files_where))
-    header = F.transform(split_record(F.col("text")), lambda field: F.lower(unquote(field)))
+    header = F.transform(split_record(without_byte_order_mark(F.col("text"))), lambda field: F.lower(unquote(field)))
     complaint = F.format_string("CSV header does not conform to the schema: %s\nCSV file: %s", "text", "file_path")
     is_data = (
         F.when(F.col("record_no") > 0, F.col("text") != "")
@@ -99,11 +105,7 @@ def _read_in_splits(spark: SparkSession, patterns: list[str], schema: StructType
 
 def _join_lines_to_records(lines: DataFrame) -> DataFrame:
     """Number each file's records from 0. A line ends a record if the file has an even number of quotes up to there."""
-    splits = OrderedBlocks(
-        lines.withColumns({BLOCK: F.col("split_start"), "quotes": _quotes_in(F.col("text"))}),
-        group_by=["file_path"],
-        order_by=["position"],
-    )
+    splits = in_file_order(lines.withColumn("quotes", _quotes_in(F.col("text"))))
     ends_record = ((F.zeroifnull("quotes_before") + F.col("quotes")) % 2 == 0).cast("int")
     numbered = splits.with_preceding(quotes_before=(F.sum, "quotes")).with_preceding(ended=(F.sum, ends_record)).rows
     in_order = F.sort_array(F.collect_list(F.struct("split_start", "position", "text")))
@@ -116,33 +118,57 @@ def _quotes_in(text: Column) -> Column:
 
 
 @contextmanager
-def header_errors_explained() -> Iterator[None]:
-    """Around an action on CSV rows: turn Spark's failure on a wrong header into one that names the file."""
+def csv_errors_explained() -> Iterator[None]:
+    """Around an action on CSV rows: turn Spark's failure on a wrong header or record into one that names the file."""
     try:
         yield
     except (Py4JJavaError, PySparkException) as error:
         if complaint := _HEADER_COMPLAINT.search(str(error)):
             raise HeaderMismatchError(complaint.group()) from error
+        if complaint := _RECORD_COMPLAINT.search(str(error)):
+            raise MalformedRecordError(f"a record of {complaint[1]} doesn't fit the columns or their types") from error
         raise
 
 
-def csv_writer(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrameWriter:
+def csv_writer(
+    rows: DataFrame, partition_by: Sequence[str] = (), rows_per_part: int = ROWS_PER_PART
+) -> DataFrameWriter:
     """A writer of part files that each have a header and that ``read_csv`` reads back without loss."""
     # Cast to text, timestamps keep the microseconds that the CSV writer's own format drops.
     fields = {name: column(name).cast("string") for name in rows.columns if name not in partition_by}
     if len(fields) == 1:
         # A lone null would be written as a blank line, which readers skip.
         fields = {name: F.coalesce(text, F.lit("")) for name, text in fields.items()}
-    return rows.withColumns(fields).write.format("csv").options(**_WRITE_OPTIONS).partitionBy(*partition_by)
+    writer = rows.withColumns(fields).write.format("csv").partitionBy(*partition_by)
+    return writer.options(**_WRITE_OPTIONS, maxRecordsPerFile=rows_per_part)
 
 
-def write_csv_folders(rows: DataFrame, folder_name: Column, root: str) -> list[str]:
+def copy_csv(spark: SparkSession, origin: str, sink: str) -> None:
+    """Make the folder ``sink`` a copy of the header CSV at ``origin``, which is a file or a folder of files.
+
+    Files well within the size of a task are copied unparsed, each to a part of its own. If any is
+    larger, or compressed, the records are cut into new parts instead, so that later reads are parallel.
+    """
+    pattern = storage.literal(origin)
+    files = spark.read.load(pattern, "binaryFile", recursiveFileLookup=True)
+    if files.where(f"length > {_split_bytes(spark) // 2} OR {NAMED_AS_COMPRESSED}").isEmpty():
+        # The text writer ends each value with a line feed, so the file's own last one is left to it.
+        length = F.col("length") - F.endswith("content", F.lit(b"\n")).cast("int")
+        texts = files.select(F.substring("content", 1, length.cast("int")).cast("string"))
+        writer = texts.write.format("text").option("maxRecordsPerFile", 1)
+    else:
+        writer = csv_writer(read_csv(spark, [pattern]))
+    with csv_errors_explained():
+        writer.mode("overwrite").save(sink)
+
+
+def write_csv_folders(rows: DataFrame, folder_name: Column, root: str, rows_per_part: int = ROWS_PER_PART) -> list[str]:
     """Write each row to ``root/<folder_name>`` in one pass without a shuffle, and return the names.
 
     ``root`` must not exist yet, and names must be plain: letters, digits, '_', '-' and '.'.
     """
     spark, prefix = rows.sparkSession, "csv_folder="
-    csv_writer(rows.withColumn("csv_folder", folder_name), ["csv_folder"]).save(root)
+    csv_writer(rows.withColumn("csv_folder", folder_name), ["csv_folder"], rows_per_part).save(root)
     written = storage.matching(spark, storage.join(storage.literal(root), prefix + "*"))
     names = [path.rpartition(prefix)[2] for path in written]
     for path, name in zip(written, names, strict=True):

@@ -2,13 +2,14 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cupel.operators.running import BLOCK, OrderedBlocks
 from cupel.sources import storage
 from cupel.sources.tables import small_frame
 
-SCHEMA = "file_path string, split_start bigint, position bigint, text string"
+SCHEMA = "file_path string, modified_at timestamp, split_start bigint, text string, position bigint"
 
 # A condition on files: Spark's text and CSV readers unpack those with these endings.
 NAMED_AS_COMPRESSED = r"_metadata.file_name RLIKE '(?i)[.](gz|gzip|bz2|deflate|lz4|snappy|zst|zstd)$'"
@@ -17,9 +18,9 @@ NAMED_AS_COMPRESSED = r"_metadata.file_name RLIKE '(?i)[.](gz|gzip|bz2|deflate|l
 def read_lines(spark: SparkSession, patterns: Sequence[str], files_where: str = "true") -> DataFrame:
     """The lines of all files below ``patterns``, cut at line feeds only, whatever the files' endings.
 
-    Large files are read in splits. The columns are ``file_path``, ``split_start`` (the split's
-    byte offset), ``position`` (rising within a split) and ``text``. ``files_where`` is a condition
-    on ``_metadata``; files that fail it aren't opened.
+    Large files are read in splits. The columns are those of ``origin_columns``, ``text``, and
+    ``position``, which rises within a split. ``files_where`` is a condition on ``_metadata``;
+    files that fail it aren't opened.
     """
     present = [pattern for pattern in patterns if storage.matching(spark, pattern)]
     if not present:
@@ -28,13 +29,29 @@ def read_lines(spark: SparkSession, patterns: Sequence[str], files_where: str =
     def files(file_format: str) -> DataFrame:
         return spark.read.load(present, file_format, lineSep="\n", recursiveFileLookup=True).where(files_where)
 
-    lines = files("text").where(f"NOT {NAMED_AS_COMPRESSED}").select(
-        F.col("_metadata.file_path"),
-        F.col("_metadata.file_block_start").alias("split_start"),
-        F.monotonically_increasing_id().alias("position"),
-        F.col("value").alias("text"),
-    )
+    plain = files("text").where(f"NOT {NAMED_AS_COMPRESSED}").select(*origin_columns(), F.col("value").alias("text"))
     # Only the binary reader, which takes a file at a time, leaves misnamed plain text as it is.
-    content = F.regexp_replace(F.col("content").cast("string"), r"\n\z", "")
+    texts = F.split(F.regexp_replace(F.col("content").cast("string"), r"\n\z", ""), "\n")
     misnamed = files("binaryFile").where(NAMED_AS_COMPRESSED)
-    return lines.union(misnamed.select("_metadata.file_path", F.lit(0), F.posexplode(F.split(content, "\n"))))
+    return with_positions(plain).unionByName(
+        misnamed.select(*origin_columns(), F.posexplode(texts).alias("position", "text"))
+    )
+
+
+def origin_columns() -> list[Column]:
+    """For a scan of files: ``file_path``, ``modified_at`` and ``split_start``, the byte offset of the row's split."""
+    return [
+        F.col("_metadata.file_path"),
+        F.col("_metadata.file_modification_time").alias("modified_at"),
+        F.col("_metadata.file_block_start").alias("split_start"),
+    ]
+
+
+def with_positions(scanned: DataFrame) -> DataFrame:
+    """Add ``position`` to lines that are still in the order in which they were read."""
+    return scanned.withColumn("position", F.monotonically_increasing_id())
+
+
+def in_file_order(lines: DataFrame) -> OrderedBlocks:
+    """Prepare ``lines`` for running aggregates along each file. The file's splits are its blocks."""
+    return OrderedBlocks(lines.withColumn(BLOCK, F.col("split_start")), group_by=["file_path"], order_by=["position"])

@@ -2,6 +2,8 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import cache
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -9,20 +11,31 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from cupel.errors import CupelError
 from cupel.sources import storage
 
+# Per session, the folder of the open ``disposable_scratch`` block. Each micro-batch has a session of its own.
+_disposable: dict[SparkSession, str] = {}
+
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
-    """A new path under ``spark.checkpoint.dir``, which every executor can reach and none takes down with it."""
-    shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if not shared:
-        if not spark.sparkContext.master.startswith("local"):
-            raise CupelError("set spark.checkpoint.dir to a folder that all executors share")
-        shared = _single_machine_folder()
-    return storage.join(shared, f"{label}-{uuid.uuid4().hex}")
+    """A new path under ``spark.checkpoint.dir``, which every executor can reach and which outlives each of them."""
+    return storage.join(_disposable.get(spark) or _shared_folder(spark), f"{label}-{uuid.uuid4().hex}")
 
 
-@cache
-def _single_machine_folder() -> str:
-    return tempfile.mkdtemp(prefix="cupel-")
+@contextmanager
+def disposable_scratch(spark: SparkSession) -> Iterator[None]:
+    """Keep all scratch data of a block in one new folder, and remove that folder when the block ends.
+
+    A job's result is lazy and may read its scratch tables, so write or show it inside the block.
+    """
+    outer, folder = _disposable.get(spark), scratch_folder(spark, "run")
+    _disposable[spark] = folder
+    try:
+        yield
+    finally:
+        del _disposable[spark]
+        if outer:
+            _disposable[spark] = outer
+        file_system, location = storage.locate(spark, folder)
+        file_system.delete(location, True)
 
 
 def materialize(rows: DataFrame, label: str) -> DataFrame:
@@ -40,3 +53,16 @@ def materialize_measured(rows: DataFrame, label: str, **measures: Column) -> tup
     observation = Observation()
     observed = rows.observe(observation, *(measure.alias(name) for name, measure in measures.items()))
     return materialize(observed, label), observation.get
+
+
+def _shared_folder(spark: SparkSession) -> str:
+    if shared := spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir():
+        return shared
+    if not spark.sparkContext.master.startswith("local"):
+        raise CupelError("set spark.checkpoint.dir to a folder that all executors share")
+    return _single_machine_folder()
+
+
+@cache
+def _single_machine_folder() -> str:
+    return tempfile.mkdtemp(prefix="cupel-")

@@ -26,6 +26,7 @@ WriteMode = Literal["append", "replace"]
 SNAPSHOT_COLUMN = "snapshot"
 _PREFIX = f"{SNAPSHOT_COLUMN}="
 _MARKER = "_published-"
+_WITHDRAWN = "_withdrawn"
 
 
 class SnapshotFolder:
@@ -41,7 +42,11 @@ class SnapshotFolder:
 
     def next_number(self) -> int:
         """The least number above all snapshots, finished or not."""
-        return max(storage.numbered(self.spark, self.root, _PREFIX), default=0) + 1
+        return max(self._numbers(), default=0) + 1
+
+    def published(self) -> list[int]:
+        """The numbers of all published snapshots, ascending."""
+        return [number for number in self._numbers() if self._progress_of(number) is not None]
 
     def exists(self) -> bool:
         """Whether any snapshot has been published."""
@@ -66,7 +71,7 @@ class SnapshotFolder:
     def superseded(self) -> list[str]:
         """The folders older than the current one."""
         current, _ = self._newest_published() or (0, 0)
-        return [self.path(number) for number in storage.numbered(self.spark, self.root, _PREFIX) if number < current]
+        return [self.path(number) for number in self._numbers() if number < current]
 
     def read(self, schema: StructType | str | None = None) -> DataFrame:
         """The rows of the current snapshot. A known ``schema`` saves reading it from the files."""
@@ -81,6 +86,13 @@ class SnapshotFolder:
         """
         storage.mark(self.spark, storage.join(self.path(number), f"{_MARKER}{progress}"))
 
+    def roll_back(self) -> None:
+        """Undo the last replacement by withdrawing its snapshot. No data is copied or removed."""
+        published = self.published()
+        if len(published) < 2:
+            raise MissingDatasetError(f"{self.root} has no earlier snapshot to go back to")
+        storage.mark(self.spark, storage.join(self.path(published[-1]), _WITHDRAWN))
+
     @contextmanager
     def draft(self, progress: int = 0) -> Iterator[str]:
         """Give an unused folder to write to, and publish it unless the block raises."""
@@ -103,8 +115,17 @@ class SnapshotFolder:
         else:
             self.replace(rows)
 
+    def _numbers(self) -> list[int]:
+        return storage.numbered(self.spark, self.root, _PREFIX)
+
+    def _progress_of(self, number: int) -> int | None:
+        """The progress that a snapshot was published with; None if it is unfinished or withdrawn."""
+        if storage.exists(self.spark, storage.join(self.path(number), _WITHDRAWN)):
+            return None
+        return max(storage.numbered(self.spark, self.path(number), _MARKER), default=None)
+
     def _newest_published(self) -> tuple[int, int] | None:
-        for number in reversed(storage.numbered(self.spark, self.root, _PREFIX)):
-            if markers := storage.numbered(self.spark, self.path(number), _MARKER):
-                return number, markers[-1]
+        for number in reversed(self._numbers()):
+            if (progress := self._progress_of(number)) is not None:
+                return number, progress
         return None

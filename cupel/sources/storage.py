@@ -4,10 +4,19 @@ Only names, sizes and marker files pass through here. Nothing here deletes.
 """
 
 import re
+from typing import NamedTuple
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
+class Usage(NamedTuple):
+    """How much is stored at a path."""
+
+    files: int
+    bytes: int
+
+
 def join(folder: str, *names: str) -> str:
     """The path of ``names`` below ``folder``."""
     return "/".join([str(folder).rstrip("/"), *names])
@@ -18,45 +27,47 @@ def literal(path: str) -> str:
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
 
 
-def _locate(spark: SparkSession, path: str):
+def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """The Hadoop file system of ``path``, with the session's credentials, and ``path`` as a Hadoop path."""
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), location
 
 
 def qualified(spark: SparkSession, path: str) -> str:
     """``path`` as a full address, which means the same on every machine."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     return file_system.makeQualified(location).toString()
 
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder lies at exactly ``path``."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     return file_system.exists(location)
 
 
 def matching(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a name pattern, in order."""
-    file_system, location = _locate(spark, pattern)
+    file_system, location = locate(spark, pattern)
     return sorted(status.getPath().toString() for status in file_system.globStatus(location) or [])
 
 
 def numbered(spark: SparkSession, folder: str, prefix: str) -> list[int]:
     """The numbers N, ascending, for which ``folder`` has a child called ``prefix`` + N."""
     suffixes = (path.rpartition(prefix)[2] for path in matching(spark, join(literal(folder), prefix + "*")))
-    return sorted(int(suffix) for suffix in suffixes if suffix.isdecimal())
+    return sorted(int(suffix) for suffix in suffixes if suffix.removeprefix("-").isdecimal())
 
 
-def total_bytes(spark: SparkSession, path: str) -> int:
-    """The size of a file, or of all files below a folder."""
-    file_system, location = _locate(spark, path)
-    return file_system.getContentSummary(location).getLength()
+def usage(spark: SparkSession, path: str) -> Usage:
+    """The number and size of all files below a folder, or of one file."""
+    file_system, location = locate(spark, path)
+    summary = file_system.getContentSummary(location)
+    return Usage(summary.getFileCount(), summary.getLength())
 
 
 def move(spark: SparkSession, source: str, target: str) -> None:
     """Rename ``source`` to ``target``, which must not exist yet."""
-    file_system, origin = _locate(spark, source)
-    _, destination = _locate(spark, target)
+    file_system, origin = locate(spark, source)
+    _, destination = locate(spark, target)
     if file_system.exists(destination):
         raise FileExistsError(target)
     file_system.mkdirs(destination.getParent())
@@ -66,5 +77,5 @@ def move(spark: SparkSession, source: str, target: str) -> None:
 
 def mark(spark: SparkSession, path: str) -> None:
     """Create the empty file ``path``, and fail if it exists. Having no content, it can't be half-written."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     file_system.create(location, False).close()

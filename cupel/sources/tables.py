@@ -1,7 +1,7 @@
 """Source tables held as Parquet, and small frames of job results."""
 
 from collections.abc import Iterable, Sequence
-from functools import reduce
+from functools import partial, reduce
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -11,9 +11,14 @@ from pyspark.sql.types import StructType
 from cupel.sources import storage
 
 
+def table_path(data_dir: str, name: str) -> str:
+    """Where the source table ``name`` lies: a Parquet file or folder called ``<name>.parquet`` in ``data_dir``."""
+    return storage.join(data_dir, f"{name}.parquet")
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The source table ``name``, a Parquet file or folder called ``<name>.parquet`` in ``data_dir``."""
-    return spark.read.parquet(storage.join(data_dir, f"{name}.parquet"))
+    """The source table ``name`` in ``data_dir``."""
+    return spark.read.parquet(table_path(data_dir, name))
 
 
 def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str | StructType) -> DataFrame:
@@ -24,5 +29,5 @@ def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str | Str
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
-    """All rows of ``frames``, with columns matched by name."""
-    return reduce(DataFrame.unionByName, frames)
+    """All rows of ``frames``, with columns matched by name. A column that a frame lacks is null in its rows."""
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), frames)

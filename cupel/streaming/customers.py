@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from cupel.silver.customer_history import TRACKED
-from cupel.silver.customers import CUSTOMER_CHANGES, KEY, record_changes
+from cupel.silver.customers import KEY, deciding_changes, record_changes
 from cupel.silver.layer import SilverLayer
 from cupel.streaming.files import for_each_batch
 
@@ -15,9 +15,9 @@ def stream_customer_changes(updates: DataFrame, silver: SilverLayer, every: str
     def store(batch: DataFrame, _batch_no: int) -> None:
         record_changes(batch, silver)
 
-    return for_each_batch(updates, store, silver.folder(CUSTOMER_CHANGES).root, every)
+    return for_each_batch(updates, store, deciding_changes(silver).folder.root, every)
 
 
 def read_customer_states(silver: SilverLayer) -> DataFrame:
     """The latest tracked values of each changed customer. A closed account has a row without them."""
-    return silver.folder(CUSTOMER_CHANGES).read().select(KEY, "update_id", "changed_at", "is_deleted", *TRACKED)
+    return deciding_changes(silver).read().select(KEY, "update_id", "changed_at", "is_deleted", *TRACKED)

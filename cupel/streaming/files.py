@@ -9,10 +9,11 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from cupel.bronze.scans import bronze_pattern
 from cupel.datasets import Dataset
 from cupel.sources import storage
 from cupel.sources.csv_files import READ_OPTIONS
+from cupel.sources.lines import origin_columns
+from cupel.sources.scratch import disposable_scratch
 
 # By default Spark passes over a new file whose modification time is a week behind the newest.
 _SOURCE_OPTIONS = {"maxFileAge": "36500d", "recursiveFileLookup": "true"}
@@ -21,7 +22,7 @@ _SOURCE_OPTIONS = {"maxFileAge": "36500d", "recursiveFileLookup": "true"}
 def bronze_stream(spark: SparkSession, bronze: str, dataset: Dataset) -> DataFrame:
     """The rows of CSV files as they land in the dataset's bronze folders, new folders included."""
     reader = spark.readStream.options(**READ_OPTIONS | _SOURCE_OPTIONS)
-    return reader.csv(bronze_pattern(bronze, dataset), dataset.schema)
+    return reader.csv(dataset.bronze_pattern(bronze), dataset.schema)
 
 
 def parquet_stream(spark: SparkSession, inbox: str, schema: str) -> DataFrame:
@@ -29,6 +30,12 @@ def parquet_stream(spark: SparkSession, inbox: str, schema: str) -> DataFrame:
     return spark.readStream.schema(schema).options(**_SOURCE_OPTIONS).parquet(inbox)
 
 
+def text_stream(spark: SparkSession, inbox: str) -> DataFrame:
+    """The lines of text files as they arrive below ``inbox``, with their ``text`` and ``origin_columns``."""
+    lines = spark.readStream.options(**_SOURCE_OPTIONS).text(inbox, lineSep="\n")
+    return lines.select(*origin_columns(), lines["value"].alias("text"))
+
+
 def append_exactly_once(rows: DataFrame, target: str, every: str | None = None) -> StreamingQuery:
     """Append a stream to the Parquet folder ``target``. Spark's readers see only the files of committed batches."""
     return _start(rows.writeStream.format("parquet").option("path", target), target, every)
@@ -38,7 +45,12 @@ def for_each_batch(
     rows: DataFrame, store: Callable[[DataFrame, int], None], target: str, every: str | None = None
 ) -> StreamingQuery:
     """Hand each micro-batch and its number to ``store``, which must tolerate getting the last one again."""
-    return _start(rows.writeStream.foreachBatch(store), target, every)
+
+    def store_and_tidy(batch: DataFrame, batch_no: int) -> None:
+        with disposable_scratch(batch.sparkSession):
+            store(batch, batch_no)
+
+    return _start(rows.writeStream.foreachBatch(store_and_tidy), target, every)
 
 
 def _start(writer: DataStreamWriter, target: str, every: str | None) -> StreamingQuery:

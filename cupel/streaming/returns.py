@@ -1,6 +1,6 @@
 """Pairing a stream of returns with the stream of sales lines that they cite."""
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -30,28 +30,20 @@ def stream_return_pairs(returns: DataFrame, sales: DataFrame, target: str, every
     """
 
     def store(batch: DataFrame, batch_no: int) -> None:
-        history, spans = BatchFolder(batch.sparkSession, storage.join(target, "_history")), Observation()
-        bounds = [
-            bound(F.unix_date(F.to_date(f"{side}_exported_at"))).alias(f"{name}_{side}")
-            for side in ("sale", "return")
-            for name, bound in {"first": F.min, "last": F.max}.items()
-        ]
-        history.write(batch_no, batch.observe(spans, *bounds))
-        known, span = history.read_numbered(batch.schema), spans.get
-
-        def near(side: str, other: str, days_before: int, days_after: int) -> DataFrame:
-            """The history of one side that the batch's rows of the other side can match."""
-            if span[f"first_{other}"] is None:
-                return known.limit(0)
-            first, last = span[f"first_{other}"] - days_before, span[f"last_{other}"] + days_after + 1
-            moments = (F.date_from_unix_date(F.lit(day)).cast("timestamp_ntz") for day in (first, last))
-            return known.where(F.col(f"{side}_exported_at").between(*moments))
-
-        new = known.where(F.col(BATCH) == batch_no)
-        all_sales = near("sale", "return", DAYS_AFTER_SALE, DAYS_BEFORE_SALE)
-        earlier_returns = near("return", "sale", DAYS_BEFORE_SALE, DAYS_AFTER_SALE).where(F.col(BATCH) < batch_no)
-        pairs = match_returns(new, all_sales).union(match_returns(earlier_returns, new))
-        BatchFolder(batch.sparkSession, target).write(batch_no, pairs)
+        history = BatchFolder(batch.sparkSession, storage.join(target, "_history"))
+        new = history.write(batch_no, batch)
+        earlier = history.read_numbered(batch.schema).where(F.col(BATCH) < batch_no).drop(BATCH)
+
+        def new_and_earlier(side: str, columns: list[str], can_match: Column) -> DataFrame:
+            own = new.select(*KEY, *columns, F.lit(True).alias(f"new_{side}"))
+            return own.union(earlier.where(can_match).select(*KEY, *columns, F.lit(False)))
+
+        near_new_returns = _near(new, "return_exported_at", "sale_exported_at", DAYS_AFTER_SALE, DAYS_BEFORE_SALE)
+        near_new_sales = _near(new, "sale_exported_at", "return_exported_at", DAYS_BEFORE_SALE, DAYS_AFTER_SALE)
+        open_sales = new_and_earlier("sale", SALE_COLUMNS, near_new_returns)
+        open_returns = new_and_earlier("return", RETURN_COLUMNS, near_new_sales)
+        pairs = match_returns(open_returns, open_sales).where("new_sale OR new_return")
+        BatchFolder(batch.sparkSession, target).write(batch_no, pairs.drop("new_sale", "new_return"))
 
     sold = sales.withColumnRenamed("exported_at", "sale_exported_at").select(*KEY, *SALE_COLUMNS)
     returned = returns.withColumnRenamed("exported_at", "return_exported_at").select(*KEY, *RETURN_COLUMNS)
@@ -59,13 +51,21 @@ def stream_return_pairs(returns: DataFrame, sales: DataFrame, target: str, every
     return for_each_batch(both, store, target, every)
 
 
+def _near(rows: DataFrame, their_time: str, own_time: str, days_before: int, days_after: int) -> Column:
+    """A filter that reaches the scan: ``own_time`` is within so many days of the span of ``rows``' ``their_time``."""
+    day = F.unix_date(F.to_date(their_time))
+    first, last = rows.agg(F.min(day) - days_before, F.max(day) + days_after + 1).first()
+    moments = (F.date_from_unix_date(F.lit(bound).cast("int")).cast("timestamp_ntz") for bound in (first, last))
+    return F.col(own_time).between(*moments)
+
+
 def match_returns(returns: DataFrame, sales: DataFrame) -> DataFrame:
     """The pairs with the same order and product whose export times are close enough."""
     in_time = F.expr(
         f"return_exported_at BETWEEN sale_exported_at - INTERVAL {DAYS_BEFORE_SALE} DAYS "
         f"AND sale_exported_at + INTERVAL {DAYS_AFTER_SALE} DAYS"
     )
-    return sales.select(*KEY, *SALE_COLUMNS).join(returns.select(*KEY, *RETURN_COLUMNS), KEY).where(in_time)
+    return sales.join(returns, KEY).where(in_time)
 
 
 def read_return_pairs(spark: SparkSession, target: str) -> DataFrame:

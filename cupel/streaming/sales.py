@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cupel.datasets import SALES
-from cupel.functions.dates import is_among_days
-from cupel.reports.facts import dated, revenue_by, with_places
+from cupel.facts import dated, revenue_by, with_places
+from cupel.functions.dates import is_among_days, read_date
 from cupel.sources.batches import BATCH, BatchFolder
 from cupel.sources.snapshots import SnapshotFolder
 from cupel.sources.tables import small_frame
@@ -37,23 +37,19 @@ def stream_distinct_lines(sales: DataFrame, target: str, every: str | None = Non
     """Append each silver row to ``target`` the first time that it is seen. A corrected line is another row."""
 
     def store(batch: DataFrame, batch_no: int) -> None:
-        lines = BatchFolder(batch.sparkSession, target)
-        if batch_no == 0:
-            lines.write(batch_no, batch.distinct().sortWithinPartitions("order_date"))
-            return
-        batch.persist()
-        try:
+        folder, arrived = BatchFolder(batch.sparkSession, target), _line_values(batch)
+        both = arrived.withColumn("is_new", F.lit(True))
+        if batch_no > 0:
             # A copy has the order date of its original, and stored files are sorted by that date.
-            days = batch.agg(F.collect_set(F.unix_date("order_date"))).first()[0]
+            spellings = batch.select("order_date").distinct()
+            days = spellings.agg(F.collect_set(F.unix_date(read_date("order_date")))).first()[0]
             same_day = F.col("order_date").isNull() | is_among_days("order_date", days)
-            seen = lines.read_numbered(batch.schema).where((F.col(BATCH) < batch_no) & same_day).drop(BATCH)
-            both = batch.withColumn("is_new", F.lit(True)).union(seen.withColumn("is_new", F.lit(False)))
-            unseen = both.groupBy(*batch.columns).agg(F.min("is_new").alias("is_new")).where("is_new").drop("is_new")
-            lines.write(batch_no, unseen.sortWithinPartitions("order_date"))
-        finally:
-            batch.unpersist()
-
-    return for_each_batch(_line_values(sales), store, target, every)
+            seen = folder.read_numbered(arrived.schema).where((F.col(BATCH) < batch_no) & same_day).drop(BATCH)
+            both = both.union(seen.withColumn("is_new", F.lit(False)))
+        unseen = both.groupBy(*arrived.columns).agg(F.min("is_new").alias("is_new")).where("is_new").drop("is_new")
+        folder.write(batch_no, unseen.sortWithinPartitions("order_date"))
+
+    return for_each_batch(sales, store, target, every)
 
 
 def read_distinct_lines(spark: SparkSession, target: str) -> DataFrame:

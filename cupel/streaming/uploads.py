@@ -4,12 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from cupel.bronze.uploads import classify_lines, is_sales_file, rejected_lines, stored_headers
+from cupel.bronze.uploads import as_upload_lines, classify_lines, is_sales_file, rejected_lines, stored_headers
 from cupel.session import run_concurrently
 from cupel.silver.uploads import uploaded_sales
 from cupel.sources import storage
 from cupel.sources.batches import BatchFolder
-from cupel.streaming.files import for_each_batch
+from cupel.sources.lines import with_positions
+from cupel.streaming.files import for_each_batch, text_stream
 
 ACCEPTED, QUARANTINE, RECEIPTS = "uploaded_sales", "quarantine", "receipts"
 
@@ -23,19 +24,32 @@ def stream_uploads(lines: DataFrame, target: str, every: str | None = None) -> S
     """
 
     def store(batch: DataFrame, batch_no: int) -> None:
-        def write(name: str, rows: DataFrame) -> DataFrame:
-            return BatchFolder(batch.sparkSession, storage.join(target, name)).write(batch_no, rows)
-
-        headers = stored_headers(batch)
-        classified = classify_lines(batch, headers)
-        outputs = {ACCEPTED: uploaded_sales(classified), QUARANTINE: rejected_lines(classified)}
-        _, rejected = run_concurrently(batch.sparkSession, lambda name: write(name, outputs[name]), outputs)
-        # Receipts come last: a file that has one is completely stored.
-        write(RECEIPTS, file_receipts(headers, rejected))
+        _take_in(batch, batch_no, target)
 
     return for_each_batch(lines, store, target, every)
 
 
+def stream_upload_files(spark: SparkSession, inbox: str, target: str, every: str | None = None) -> StreamingQuery:
+    """``stream_uploads`` for CSV files that the stores drop below ``inbox``."""
+
+    def store(batch: DataFrame, batch_no: int) -> None:
+        _take_in(as_upload_lines(with_positions(batch)), batch_no, target)
+
+    return for_each_batch(text_stream(spark, inbox), store, target, every)
+
+
+def _take_in(lines: DataFrame, batch_no: int, target: str) -> None:
+    def write(name: str, rows: DataFrame) -> DataFrame:
+        return BatchFolder(lines.sparkSession, storage.join(target, name)).write(batch_no, rows)
+
+    headers = stored_headers(lines)
+    classified = classify_lines(lines, headers)
+    outputs = {ACCEPTED: uploaded_sales(classified), QUARANTINE: rejected_lines(classified)}
+    _, rejected = run_concurrently(lines.sparkSession, lambda name: write(name, outputs[name]), outputs)
+    # Receipts come last: a file that has one is completely stored.
+    write(RECEIPTS, file_receipts(headers, rejected))
+
+
 def file_receipts(headers: DataFrame, rejected: DataFrame) -> DataFrame:
     """Each file's accepted and rejected lines, and whether it was 'refused', 'partial' or 'complete'."""
     rejections = F.zeroifnull("count")

@@ -155,7 +155,8 @@ class _Draw(random.Random):
             *("order_number", " order_number,a", 'order_number,"a', "", BYTE_ORDER_MARK, "a,b", "order_number,"),
             "order_number,fields,names,kind,file_url,_metadata,7,\N{KELVIN SIGN}ind,order_quantity",
         ]
-        files = [[header, *(self.upload_line(header) for _ in range(size))] for header in headers for size in (0, 2, 30)]
+        sizes = (0, 2, 30)
+        files = [[header, *(self.upload_line(header) for _ in range(size))] for header in headers for size in sizes]
         files += [files[2], files[2], files[0], [files[2][0], *reversed(files[2][1:])]]
         lines = []
         for number, texts in enumerate(files):

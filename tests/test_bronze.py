@@ -1,6 +1,7 @@
 """Landing exports, uploads and remote files."""
 
 import io
+import os
 import re
 from collections import Counter
 from datetime import datetime
@@ -11,7 +12,7 @@ from cupel.bronze import uploads
 from cupel.bronze.annual import split_by_order_year
 from cupel.bronze.landing import land_exports, landing_report
 from cupel.bronze.remote import WebHost, fetch_sources
-from cupel.bronze.scans import compare_inferred_types, read_bronze, summarize_folders
+from cupel.bronze.scans import compare_inferred_types, summarize_folders
 from cupel.bronze.upload_landing import land_uploads
 from cupel.datasets import CATEGORIES, SALES
 from cupel.functions.csv_records import BYTE_ORDER_MARK
@@ -45,7 +46,7 @@ def test_landing_replaces_its_own_entries_and_passes_a_missing_source(spark, tmp
 def test_annual_folders_are_read_as_one_whatever_their_endings(spark, tmp_path):
     for name in ("Sales_2022/a.csv", "Sales_2023/b.cvs", "Sales_2024/c", "sales_2024/d.csv", "Old_Sales_2021/e.csv"):
         write_sales_csv(tmp_path / name, sale(order_number=name))
-    assert [row[0] for row in rows_of(read_bronze(spark, str(tmp_path), SALES))] == [
+    assert [row[0] for row in rows_of(SALES.bronze_rows(spark, str(tmp_path)))] == [
         "Sales_2022/a.csv",
         "Sales_2023/b.cvs",
         "Sales_2024/c",
@@ -64,7 +65,7 @@ def test_a_second_split_keeps_values_and_leaves_no_year_behind(spark, tmp_path):
     target = SnapshotFolder(spark, str(tmp_path))
     split_by_order_year(sales_frame(spark, sale(order_date="1/1/1999")), target)
     rows = [sale(order_number=' a,"b"\n'), sale(order_date="n/a", exported_at=datetime(2024, 3, 10, 2, 30, 0, 7))] * 2
-    assert rows_of(read_bronze(spark, split_by_order_year(sales_frame(spark, *rows), target), SALES)) == ordered(rows)
+    assert rows_of(SALES.bronze_rows(spark, split_by_order_year(sales_frame(spark, *rows), target))) == ordered(rows)
 
 
 def test_a_large_upload_lands_byte_for_byte_and_again_on_a_rerun(spark, like_a_cluster, tmp_path):
@@ -81,6 +82,19 @@ def test_a_large_upload_lands_byte_for_byte_and_again_on_a_rerun(spark, like_a_c
     assert rows_of(summarize_folders(spark, str(tmp_path / "bronze"), "Sales")) == [("Sales_1", 1, 0, 7200)]
 
 
+def test_uploaded_files_are_read_as_lines_numbered_across_splits(spark, like_a_cluster, tmp_path):
+    texts = [BYTE_ORDER_MARK + "a,b", *(f"{number},é\rx" if number % 5 else "" for number in range(9000))]
+    write_text(tmp_path / "big.csv", "".join(f"{text}\r\n" for text in texts))
+    write_text(tmp_path / "misnamed.gz", "a\n\nlast")
+    os.utime(tmp_path / "big.csv", (86_400, 86_400))
+
+    lines = uploads.read_upload_files(spark, str(tmp_path))
+    big, misnamed = (rows_of(lines.where(lines["file_url"].endswith(name))) for name in ("big.csv", "misnamed.gz"))
+    assert [row[1:3] for row in misnamed] == [(1, "a"), (2, ""), (3, "last")]
+    assert [row[1:3] for row in big] == list(enumerate(["a,b", *texts[1:]], start=1))
+    assert {row[3] for row in big} == {datetime(1970, 1, 2)}
+
+
 def unreliable_host() -> WebHost:
     """A host made up for the test. No connection is opened; a file's name says how its transfer goes."""
     requests = Counter()

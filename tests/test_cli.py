@@ -1,4 +1,4 @@
-"""The command line, on a source with its own headers and no declared schemas."""
+"""The command line, on the standard datasets and on a source with its own headers."""
 
 import json
 from datetime import date, datetime
@@ -6,7 +6,9 @@ from datetime import date, datetime
 import pytest
 
 from cupel.cli import main
-from tests.helpers import rows_of, sale, write_manifest, write_sales_csv, write_text
+from cupel.jobs import JOBS
+from tests.awkward_tables import awkward_tables
+from tests.helpers import data_files, rows_of, sale, write_bronze, write_manifest, write_sales_csv, write_text
 
 DEFINITIONS = [
     {
@@ -49,6 +51,11 @@ def cupel(spark, tmp_path, tmp_path_factory):
     return run
 
 
+@pytest.fixture
+def awkward_bronze(tmp_path) -> str:
+    return write_bronze(tmp_path / "bronze", awkward_tables())
+
+
 def test_a_source_with_other_headers_is_loaded_and_queried(cupel):
     assert cupel("load @source @bronze @silver --datasets @datasets.json") == [
         ("days", 1, 1, "Month,Year", 0, 0),
@@ -73,7 +80,8 @@ def test_an_appended_rerun_is_found_and_compacted_away(cupel):
 def test_the_steps_can_be_run_one_by_one(cupel):
     assert [row[4] for row in cupel("land @source/manifest.json @source @bronze")] == [1, 1, 1]
     assert ("days", "Day", "string", None) in cupel("infer @bronze --datasets @datasets.json")
-    assert cupel("resume @bronze @silver @progress --datasets @datasets.json") == [("days", 1, 1, 1), ("orders", 1, 1, 2)]
+    resumed = cupel("resume @bronze @silver @progress --datasets @datasets.json")
+    assert resumed == [("days", 1, 1, 1), ("orders", 1, 1, 2)]
     assert cupel("publish @silver --datasets @datasets.json")[0] == ("gold.days", "Day,Month,Year", 1)
     assert len(cupel("preview @silver --datasets @datasets.json")) == 3
 
@@ -83,6 +91,63 @@ def test_increments_count_the_rows_of_each_run(cupel, tmp_path):
     assert cupel("increment @bronze @sales") == cupel("increment @bronze @sales") == [(1, 2)]
 
 
+def test_a_release_can_be_rolled_back(cupel, tmp_path):
+    cupel("load @source @bronze @silver --datasets @datasets.json")
+    write_text(tmp_path / "bronze/Days/more.csv", "Day\n7/1/2017\n")
+    assert cupel("release @bronze @silver --datasets @datasets.json")[0] == ("gold.days", "Day,Month,Year", 2)
+    assert cupel("superseded @silver days") == [(f"{tmp_path}/silver/days/snapshot=1",)]
+    assert cupel("rollback @silver days --datasets @datasets.json") == [("gold.days", "Day,Month,Year", 1)]
+    assert cupel("superseded @silver days") == []
+
+
+def test_deliveries_are_merged_and_a_year_is_rebuilt(cupel, tmp_path):
+    write_sales_csv(tmp_path / "bronze/Sales_2023/a.csv", sale(), sale(order_number="SO2", order_date="1/1/2022"))
+    assert cupel("merge-sales @bronze/Sales_2023 @silver 1") == [(2023, 2)]
+    assert cupel("backfill @bronze @by_year") == [(2022, 1), (2023, 1)]
+    write_sales_csv(tmp_path / "bronze/Sales_2024/a.csv", sale(file_year=2024, exported_at=datetime(2024, 1, 1)))
+    assert cupel("merge-sales @bronze/Sales_2024 @silver 2") == [(2023, 1), (2024, 1)]
+    assert len(cupel("superseded @silver order_lines")) == 1
+    assert cupel("backfill @bronze @by_year --year 2023") == [(2022, 1), (2023, 2)]
+
+
+def test_customers_are_purged_and_updated(spark, cupel, awkward_bronze, awkward_dir):
+    updates = f"{awkward_dir}/customer_updates.parquet"
+    cupel("silver @bronze @silver")
+    assert cupel(f"purge {updates} @silver") == rows_of(JOBS["silver_closed_account_purge"](spark, awkward_dir))
+    [(customers, _)] = cupel(f"merge-customers {updates} @silver")
+    assert customers == JOBS["silver_customers_upsert"](spark, awkward_dir).count()
+
+
+def test_uploaded_files_are_checked_and_loaded(cupel, tmp_path):
+    write_text(tmp_path / "inbox/a.csv", "order_number,note\nSO1,x\nSO2\n")
+    assert main(["lines", f"{tmp_path}/inbox", "--out", f"{tmp_path}/tables/upload_lines.parquet"]) == 0
+    assert [(row[1], row[3]) for row in cupel("run bronze_header_check @tables")] == [("missing", "note")]
+    assert cupel("uploads @inbox @silver") == [(1,)]
+
+
+@pytest.mark.parametrize("feed", ["sales", "distinct-lines", "revenue", "returns", "uploads"])
+def test_a_stream_takes_in_bronze_once(cupel, awkward_bronze, tmp_path, feed):
+    assert [row[0] for row in cupel(f"stream {feed} @bronze @target")] == [0]
+    assert cupel(f"stream {feed} @bronze @target") == []
+    assert data_files(tmp_path / "target")
+
+
+def test_the_customer_feed_is_followed(spark, cupel, awkward_dir, tmp_path):
+    spark.read.parquet(f"{awkward_dir}/customer_updates.parquet").write.parquet(f"{tmp_path}/inbox")
+    assert [row[0] for row in cupel("stream customers @inbox @silver")] == [0]
+
+
+@pytest.mark.parametrize("job", ["monthly_revenue", "referential_integrity_audit", "returns_match_sales"])
+def test_a_report_on_bronze_equals_that_on_the_tables(spark, cupel, awkward_bronze, awkward_dir, job):
+    assert cupel(f"run {job} @bronze") == rows_of(JOBS[job](spark, awkward_dir))
+
+
+def test_a_job_takes_options_and_names_those_it_has(cupel, awkward_dir, capsys):
+    assert {row[2] for row in cupel(f"run top_products_by_country {awkward_dir} --option top=2")} == {1, 2}
+    assert main(["run", "top_products_by_country", awkward_dir, "--option", "best=2"]) == 1
+    assert "it takes: top" in capsys.readouterr().err
+
+
 def test_a_report_is_printed(spark, awkward_dir, capsys):
     assert main(["run", "monthly_revenue", awkward_dir]) == 0
     assert "year_to_date_revenue" in capsys.readouterr().out

@@ -1,6 +1,7 @@
 """Sketch-based reports stay within their stated error of the exact answer."""
 
 from bisect import bisect_left, bisect_right
+from datetime import date
 
 import pytest
 from pyspark.sql import functions as F
@@ -42,7 +43,7 @@ def test_distinct_buyers_are_within_five_percent(spark, tables):
 def test_sketches_of_separate_loads_count_a_shared_buyer_once(spark):
     def load(first_customer: int):
         buyers = spark.range(first_customer, first_customer + 100).toDF("customer_key")
-        return buyer_sketches(buyers.withColumns({"territory_key": F.lit(1), "order_date": F.expr("DATE '2023-01-05'")}))
+        return buyer_sketches(buyers.withColumns({"territory_key": F.lit(1), "order_date": F.lit(date(2023, 1, 5))}))
 
     total = estimate_buyers(load(0).union(load(60))).where("level = 'total'")
     assert rows_of(total.select("line_count", "customers")) == [(200, 160)]
@@ -66,7 +67,8 @@ def test_order_value_quantiles_are_order_values_near_their_rank(spark, tables):
         assert orders == len(values) and estimates == sorted(estimates)
         for fraction, estimate in zip((0.5, 0.9, 0.99), estimates, strict=True):
             assert estimate in values
-            assert bisect_left(values, estimate) + 1 - slack <= fraction * orders <= bisect_right(values, estimate) + slack
+            least_rank, greatest_rank = bisect_left(values, estimate) + 1, bisect_right(values, estimate)
+            assert least_rank - slack <= fraction * orders <= greatest_rank + slack
 
 
 def test_heavy_keys_are_all_found_and_light_ones_left_out(spark, tables):

@@ -47,7 +47,8 @@ def test_a_period_query_sees_appended_files_and_reaches_the_scan(spark, silver,
 
 
 @pytest.mark.parametrize(
-    "statement", ["DROP VIEW gold.sales", "WITH t AS (SELECT 1) INSERT INTO x SELECT * FROM t", "SELECT 1); DROP VIEW (v"]
+    "statement",
+    ["DROP VIEW gold.sales", "WITH t AS (SELECT 1) INSERT INTO x SELECT * FROM t", "SELECT 1); DROP VIEW (v"],
 )
 def test_analysts_can_only_query(spark, statement):
     with pytest.raises(ParseException):

@@ -158,7 +158,8 @@ def test_forecast_beats_the_recent_mean(spark, large_dir):
     units = Counter({(category, week): sold for category, week, sold in query(large_dir, WEEKLY_UNITS)})
     weeks = weekly_demand_forecast(spark, large_dir).toPandas()
     recent_mean = weeks.product_category_key.map(lambda key: np.mean([units[key, week] for week in range(-13, 0)]))
-    assert (weeks.forecast_units - weeks.actual_units).abs().sum() <= 0.8 * (recent_mean - weeks.actual_units).abs().sum()
+    error = (weeks.forecast_units - weeks.actual_units).abs().sum()
+    assert error <= 0.8 * (recent_mean - weeks.actual_units).abs().sum()
 
 
 def test_every_category_gets_26_weeks_with_their_actual_units(spark, any_tables):
@@ -179,7 +180,8 @@ def test_every_category_gets_26_weeks_with_their_actual_units(spark, any_tables)
 def test_recommendations_beat_popularity(spark, request, size):
     tables = request.getfixturevalue(size)
     before, after, candidates = purchases_around_cut_off(tables)
-    hits = {customer for customer, _, product in rows_of(product_recommendations(spark, tables)) if product in after[customer]}
+    offers = rows_of(product_recommendations(spark, tables))
+    hits = {customer for customer, _, product in offers if product in after[customer]}
     popular_hits = sum(
         not after[customer].isdisjoint([each for each in candidates[: len(bought) + 5] if each not in bought][:5])
         for customer, bought in before.items()
@@ -210,6 +212,19 @@ def test_a_buyer_of_nearly_everything_gets_what_is_left(spark, tmp_path):
     assert_slots_are_filled(spark, write_tables(tmp_path, raw_sales=sales, raw_products=products))
 
 
+def test_a_buyer_is_first_offered_what_their_own_group_buys(spark, like_a_cluster, tmp_path):
+    best_sellers, climbing, rowing = range(10), [20, 21, 22], [30, 31, 32]
+    histories = [climbing] * 9 + [rowing] * 3 + [rowing[:2]]
+    sales = [
+        sale(customer_key=buyer, product_key=key)
+        for buyer, keys in enumerate(histories)
+        for key in (*best_sellers, *keys)
+    ]
+    tables = write_tables(tmp_path, raw_sales=sales, raw_products=[(key, *[None] * 8) for key in range(40)])
+    offers = product_recommendations(spark, tables).where("customer_key = 12")
+    assert [product for _, _, product in rows_of(offers)] == [32, *climbing]
+
+
 @pytest.mark.parametrize(
     ("job", "outcome"),
     [

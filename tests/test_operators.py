@@ -8,14 +8,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from cupel.operators.graphs import connected_components, follow_chains
-from cupel.operators.latest import merge_latest, top_rows
+from cupel.operators.latest import top_rows
 from cupel.operators.lookup import lookup
 from cupel.operators.running import BLOCK, OrderedBlocks
 from cupel.reports.baskets import basket_product_pairs
-from cupel.sources.snapshots import SnapshotFolder
 from cupel.sources.tables import small_frame
 from tests.awkward_tables import write_tables
-from tests.helpers import LIKE_A_CLUSTER, plan_of, rows_of, sale, settings
+from tests.helpers import plan_of, rows_of, sale
 
 
 def skewed_facts(spark):
@@ -39,7 +38,8 @@ def test_a_large_dimension_is_joined_with_hot_keys_spread_over_tasks(spark, like
 
 def test_running_aggregates_carry_over_the_blocks_of_a_large_group(spark, like_a_cluster):
     draw = random.Random(3)
-    rows = [(draw.choice(["hot"] * 4 + [None] * 3 + ["a", "z"]), at, draw.choice([None, -5, 1, 9])) for at in range(400)]
+    keys = ["hot"] * 4 + [None] * 3 + ["a", "z"]
+    rows = [(draw.choice(keys), at, draw.choice([None, -5, 1, 9])) for at in range(400)]
     blocks = OrderedBlocks.split(small_frame(spark, rows, "key string, at int, value int"), ["key"], ["at"])
     result = blocks.with_preceding(earlier=(F.sum, "value"), previous=(F.max, "at")).with_following(next=(F.min, "at"))
 
@@ -59,16 +59,6 @@ def test_top_rows_are_bounded_before_the_shuffle(spark):
     assert "row_number(), 2, Partial" in plan_of(best)
 
 
-@pytest.mark.parametrize("session_settings", [{}, LIKE_A_CLUSTER], ids=["broadcast", "shuffle"])
-def test_merging_ignores_batch_order_and_replays(spark, tmp_path, session_settings):
-    late, early = [(1, 5, None), (2, None, "b")], [(1, 4, "old"), (2, 0, "c"), (3, 1, "d"), (3, 1, "d")]
-    target = SnapshotFolder(spark, str(tmp_path))
-    with settings(spark, session_settings):
-        for batch in (late, early, late):
-            merge_latest(target, small_frame(spark, batch, "key int, at int, value string"), ["key"], ["at"])
-    assert rows_of(target.read()) == [(1, 5, None), (2, 0, "c"), (3, 1, "d")]
-
-
 def test_components_are_found_when_no_task_can_hold_one(spark, like_a_cluster):
     chain, star, ring = range(600), range(1000, 1300), range(-40, -1)
     edges = [(node, node + 1) for node in chain[:-1]] + [(star[-1], node) for node in star]

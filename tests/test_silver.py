@@ -14,7 +14,7 @@ from cupel.silver.gates import load_strictly, load_valid_sales
 from cupel.silver.incremental import load_new_sales
 from cupel.silver.layer import SilverLayer, build_silver
 from cupel.silver.maintenance import backfill_year, compact, load_sales_by_year
-from cupel.silver.order_lines import KEYLESS_LINES, merge_order_lines, silver_sales_upsert
+from cupel.silver.order_lines import KEYLESS_LINES, merge_order_lines, read_order_lines, silver_sales_upsert
 from cupel.silver.preview import dataset_preview
 from cupel.silver.uploads import load_uploads
 from cupel.sources.tables import read_table, small_frame
@@ -100,8 +100,8 @@ def test_incremental_loads_take_late_files_once_even_after_a_stop(spark, tmp_pat
 def test_order_lines_merge_alike_in_any_order_and_on_replay(spark, awkward_dir, silver):
     sales = SALES.source_rows(spark, awkward_dir)
     for year in (2024, 2022, 2024, 2023):
-        lines = merge_order_lines(sales.where(F.col("file_year") == year), year, silver)
-    assert rows_of(lines) == rows_of(silver_sales_upsert(spark, awkward_dir))
+        merge_order_lines(sales.where(F.col("file_year") == year), year, silver)
+    assert rows_of(read_order_lines(silver)) == rows_of(silver_sales_upsert(spark, awkward_dir))
     keyless = query(awkward_dir, "FROM raw_sales WHERE coalesce(order_number, '') = '' OR order_line_item IS NULL")
     assert rows_of(spark.read.parquet(f"{silver.root}/{KEYLESS_LINES}").select(*sales.columns)) == ordered(keyless)
 

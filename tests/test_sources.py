@@ -1,18 +1,23 @@
 """CSV files, manifests, snapshots and scratch space."""
 
+import gzip
 import json
 from itertools import product
+from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 from hypothesis import given
 from hypothesis import settings as examples
 from hypothesis import strategies as st
 
-from cupel.errors import HeaderMismatchError, ManifestError, MissingDatasetError
+from cupel.errors import HeaderMismatchError, MalformedRecordError, ManifestError, MissingDatasetError
+from cupel.functions.csv_records import BYTE_ORDER_MARK
+from cupel.session import size_setting
 from cupel.sources.batches import BatchFolder
-from cupel.sources.csv_files import csv_writer, header_errors_explained, read_csv
+from cupel.sources.csv_files import copy_csv, csv_errors_explained, csv_writer, read_csv
 from cupel.sources.manifest import SCHEMA, judge_entries, read_copy_orders
-from cupel.sources.scratch import materialize
+from cupel.sources.scratch import disposable_scratch, materialize
 from cupel.sources.snapshots import SnapshotFolder
 from cupel.sources.tables import small_frame
 from tests.awkward_tables import TEXTS
@@ -39,7 +44,7 @@ def test_every_short_mix_of_special_characters_survives_csv(spark, tmp_path):
 @pytest.mark.parametrize("texts", [["plain", 'a,"b"', None], [*TEXTS, "long\n" * 400]], ids=["one_line", "line_breaks"])
 def test_an_oversized_file_is_read_in_splits_beside_small_ones(spark, tmp_path, texts, line_end):
     rows = [(number, texts[number % len(texts)]) for number in range(150)]
-    write_csv(tmp_path / "large.csv", [("N", "Text"), *rows[1:]], line_end)
+    write_csv(tmp_path / "large.csv", [(BYTE_ORDER_MARK + "N", "Text"), *rows[1:]], line_end)
     write_csv(tmp_path / "small.csv", [("n", "text"), rows[0]], line_end)
     with settings(spark, SMALL_SPLITS):
         read = read_csv(spark, [str(tmp_path)], "n int, text string")
@@ -51,10 +56,38 @@ def test_an_oversized_file_is_read_in_splits_beside_small_ones(spark, tmp_path,
 def test_a_file_with_another_header_is_refused_by_name(spark, tmp_path, header, rows, note):
     write_csv(tmp_path / "right.csv", [("A", "B"), ("1", "2")])
     write_csv(tmp_path / "wrong.csv", [header, *[(note,) * len(header)] * rows])
-    with settings(spark, SMALL_SPLITS), pytest.raises(HeaderMismatchError, match="wrong.csv"), header_errors_explained():
+    with settings(spark, SMALL_SPLITS), pytest.raises(HeaderMismatchError, match="wrong.csv"), csv_errors_explained():
         read_csv(spark, [str(tmp_path)], "a string, b string").collect()
 
 
+@pytest.mark.parametrize("record", ["1", "1,2,3", "x,2"])
+def test_a_record_that_does_not_fit_is_refused_by_file_name(spark, tmp_path, record):
+    write_text(tmp_path / "odd.csv", f"a,b\n1,2\n{record}\n")
+    with pytest.raises(MalformedRecordError, match="odd.csv"), csv_errors_explained():
+        read_csv(spark, [str(tmp_path)], "a int, b int").collect()
+
+
+def test_small_files_are_copied_byte_for_byte(spark, tmp_path):
+    # Broken files, made up for the test.
+    files = [b'a,b\r\n"1",""\r\n', b"\xef\xbb\xbfa,b\ncaf\xe9\n\n", b'a,a\n"open\n']
+    (tmp_path / "in").mkdir()
+    for number, content in enumerate([*files, b"a,b\n1,2"]):
+        (tmp_path / "in" / f"{number}.csv").write_bytes(content)
+    copy_csv(spark, f"{tmp_path}/in", f"{tmp_path}/out")
+    assert sorted(part.read_bytes() for part in tmp_path.glob("out/part-*")) == sorted([*files, b"a,b\n1,2\n"])
+
+
+@pytest.mark.parametrize("name", ["large.csv", "packed.csv.gz"])
+def test_large_and_compressed_files_are_copied_record_by_record(spark, tmp_path, name):
+    rows = [(str(number), f"two\nlines {number}") for number in range(200)]
+    write_csv(origin := tmp_path / name, [("n", "text"), *rows])
+    if name.endswith(".gz"):
+        origin.write_bytes(gzip.compress(origin.read_bytes()))
+    with settings(spark, SMALL_SPLITS):
+        copy_csv(spark, str(origin), f"{tmp_path}/out")
+    assert rows_of(read_csv(spark, [f"{tmp_path}/out"])) == ordered(rows)
+
+
 def test_types_are_inferred_only_on_request(spark, tmp_path):
     write_text(tmp_path / "list.cvs", "key,name\n007,Tents\n")
     assert rows_of(read_csv(spark, [str(tmp_path)])) == [("007", "Tents")]
@@ -106,6 +139,19 @@ def test_a_failed_replacement_leaves_the_last_snapshot_current(spark, tmp_path):
     assert folder.superseded() == [folder.path(1), folder.path(2)]
 
 
+def test_rolling_back_returns_to_the_last_finished_snapshot_and_its_progress(spark, tmp_path):
+    folder = SnapshotFolder(spark, str(tmp_path))
+    folder.replace(spark.range(3), progress=1)
+    spark.range(4).write.parquet(folder.path(folder.next_number()))
+    folder.replace(spark.range(5), progress=2)
+    folder.roll_back()
+    assert (folder.read().count(), folder.progress()) == (3, 1)
+    with pytest.raises(MissingDatasetError, match="no earlier snapshot"):
+        folder.roll_back()
+    folder.replace(spark.range(6))
+    assert folder.published() == [1, 4]
+
+
 def test_appending_adds_files_and_touches_none(spark, tmp_path):
     folder = SnapshotFolder(spark, str(tmp_path))
     folder.write(spark.range(4), "append")
@@ -126,3 +172,24 @@ def test_a_replayed_batch_takes_its_own_place(spark, tmp_path):
 def test_scratch_tables_go_to_the_shared_checkpoint_folder(spark):
     files = materialize(spark.range(3), "test").inputFiles()
     assert files and all(spark.conf.get("spark.checkpoint.dir") in file for file in files)
+
+
+def test_a_disposable_block_removes_its_own_scratch_tables_and_no_others(spark):
+    def stored_file() -> Path:
+        return Path(urlparse(materialize(spark.range(3), "test").inputFiles()[0]).path)
+
+    before = stored_file()
+    with pytest.raises(InterruptedError), disposable_scratch(spark):
+        outer = stored_file()
+        with disposable_scratch(spark):
+            inner = stored_file()
+        assert outer.exists() and not inner.exists()
+        later = stored_file()
+        raise InterruptedError
+    assert [file.exists() for file in (before, outer, later, stored_file())] == [True, False, False, True]
+
+
+@pytest.mark.parametrize(("text", "size"), [("-1", -1), ("300", 300), ("10485760b", 10 << 20), ("2GB", 2 << 30)])
+def test_size_settings_are_read_in_bytes(spark, text, size):
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": text}):
+        assert size_setting(spark, "spark.sql.autoBroadcastJoinThreshold") == size

@@ -26,13 +26,13 @@ from cupel.streaming.sales import (
     stream_distinct_lines,
     stream_to_silver,
 )
-from cupel.streaming.uploads import ACCEPTED, QUARANTINE, read_receipts, stream_uploads
+from cupel.streaming.uploads import ACCEPTED, QUARANTINE, read_receipts, stream_upload_files, stream_uploads
 from tests.awkward_tables import SCHEMAS, awkward_tables
 from tests.helpers import interrupt_last_batch, ordered, query, rows_of, sale, write_sales_csv
 
 
 def arrivals(spark, data_dir: str, table: str, folder: Path, whole: str | None = None) -> Iterator[DataFrame]:
-    """Deliver a table in three waves in no order, and give its stream after each. Rows of one ``whole`` stay together."""
+    """Deliver a table in three unordered waves and give its stream after each. Each ``whole`` stays together."""
     unit = F.col(whole) if whole else F.col("_metadata.row_index")
     rows = read_table(spark, data_dir, table).withColumn("wave", F.pmod(F.xxhash64(unit), 3))
     for wave in range(3):
@@ -133,3 +133,22 @@ def test_uploads_are_divided_as_in_a_batch_load_and_each_gets_a_receipt(spark, a
         FROM upload_judged GROUP BY file_url, is_sales_file
     """
     assert rows_of(read_receipts(spark, target)) == ordered(query(awkward_dir, receipts))
+
+
+def test_dropped_csv_files_are_taken_in_once_by_their_own_headers(spark, like_a_cluster, tmp_path):
+    inbox, target = tmp_path / "inbox", str(tmp_path / "intake")
+    # The broken line and the file without a header are made up for the test.
+    files = {
+        "a.csv": "order_quantity,Order_Number\r\n" + "2,SO1\r\n" * 9000 + '"broken\r\n',
+        "store 7/b.csv": "order_number\nSO2",
+        "c.csv": "SO3\nSO4\n",
+    }
+    for name, text in files.items():
+        write_text(inbox / name, text)
+        run_with_a_stop(partial(stream_upload_files, spark, str(inbox), target), target)
+
+    receipts = [(url.rpartition("/")[2], *receipt) for url, *receipt in rows_of(read_receipts(spark, target))]
+    assert receipts == [("a.csv", 9000, 1, "partial"), ("c.csv", 0, 2, "refused"), ("b.csv", 1, 0, "complete")]
+    accepted = BatchFolder(spark, f"{target}/{ACCEPTED}").read("order_number string, order_quantity int")
+    assert rows_of(accepted.groupBy(*accepted.columns).count()) == [("TO1", 2, 9000), ("TO2", None, 1)]
+    assert rows_of(BatchFolder(spark, f"{target}/{QUARANTINE}").read("line_no bigint")) == [(9002,)]
