@@ -7,7 +7,7 @@ from cupel.datasets import SALES
 from cupel.functions.dates import read_date
 from cupel.functions.numbers import total
 from cupel.sources import storage
-from cupel.sources.csv_files import READ_OPTIONS, write_csv_folders
+from cupel.sources.csv_files import READ_OPTIONS, csv_writer
 from cupel.sources.scratch import scratch_folder
 from cupel.sources.snapshots import SnapshotFolder
 
@@ -18,12 +18,16 @@ UNDATED = "undated"
 def split_by_order_year(sales: DataFrame, target: SnapshotFolder) -> str:
     """Write each row, unchanged, to 'Sales_<order year>' or 'Sales_undated', and return the folders' parent.
 
-    The parent can be read as a bronze location. A rerun replaces all folders together, so a year
-    that lost its rows leaves nothing behind.
+    It takes one pass and no shuffle. The parent can be read as a bronze location. A rerun replaces
+    all folders together, so a year that lost its rows leaves nothing behind.
     """
-    year = F.lpad(F.year(read_date("order_date")).cast("string"), 4, "0")
+    # No readable date has the year 0, so that stands for the undated rows.
+    by_year = sales.withColumn("order_year", F.zeroifnull(F.year(read_date("order_date"))))
     with target.draft() as path:
-        write_csv_folders(sales, F.concat(F.lit(FOLDER_PREFIX), F.coalesce(year, F.lit(UNDATED))), path)
+        csv_writer(by_year, partition_by=["order_year"]).save(path)
+        for year in storage.numbered(target.spark, path, "order_year="):
+            name = FOLDER_PREFIX + (f"{year:04d}" if year else UNDATED)
+            storage.move(target.spark, storage.join(path, f"order_year={year}"), storage.join(path, name))
     return path
 
 

@@ -5,7 +5,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cupel.bronze.uploads import classify_lines, read_headers, records, rejected_lines, stored_headers
+from cupel.bronze.uploads import (
+    classify_lines,
+    read_headers,
+    read_upload_lines,
+    records,
+    rejected_lines,
+    stored_headers,
+)
 from cupel.datasets import ORDER_LINE_COLUMNS
 from cupel.functions.csv_records import unquote
 from cupel.functions.dates import read_date
@@ -14,7 +21,6 @@ from cupel.operators.lookup import lookup
 from cupel.operators.running import OrderedBlocks
 from cupel.sources.scratch import materialize, scratch_folder
 from cupel.sources.snapshots import SnapshotFolder
-from cupel.sources.tables import read_table
 
 # From the narrowest on. Each numeric type holds the values of those before it; dates mix with none.
 INFERRED_TYPES = ("int", "bigint", "double", "date", "string")
@@ -124,20 +130,20 @@ def quarantine_malformed_lines(lines: DataFrame, quarantine: SnapshotFolder) ->
 
 def bronze_header_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the uploads whose header would swap, drop or add columns in a consolidated read."""
-    return check_headers(read_table(spark, data_dir, "upload_lines"))
+    return check_headers(read_upload_lines(spark, data_dir))
 
 
 def bronze_schema_inference(spark: SparkSession, data_dir: str) -> DataFrame:
     """Infer each upload's column names and types from its header and all its values."""
-    return infer_column_types(read_table(spark, data_dir, "upload_lines"))
+    return infer_column_types(read_upload_lines(spark, data_dir))
 
 
 def uploads_duplicate_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the uploads that repeat an earlier one under another name, before an append loads them twice."""
-    return find_duplicate_files(read_table(spark, data_dir, "upload_lines"))
+    return find_duplicate_files(read_upload_lines(spark, data_dir))
 
 
 def uploads_malformed_lines(spark: SparkSession, data_dir: str, quarantine: str | None = None) -> DataFrame:
     """Quarantine the malformed lines of the uploads, each with its place, text and reason."""
     folder = SnapshotFolder(spark, quarantine or scratch_folder(spark, "quarantine"))
-    return quarantine_malformed_lines(read_table(spark, data_dir, "upload_lines"), folder)
+    return quarantine_malformed_lines(read_upload_lines(spark, data_dir), folder)

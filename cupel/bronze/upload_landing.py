@@ -11,11 +11,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cupel.bronze.scans import summarize_folders
+from cupel.bronze.uploads import read_upload_lines, read_upload_manifest
 from cupel.sources import storage
 from cupel.sources.manifest import FILE, FOLDER, SOURCE, judge_entries
 from cupel.sources.scratch import scratch_folder
 from cupel.sources.snapshots import SnapshotFolder
-from cupel.sources.tables import read_table
 from cupel.sources.task_files import TaskFolder
 
 LINES_PER_PIECE = 1024
@@ -69,7 +69,7 @@ def _write_files(bronze: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.
 
 def bronze_land_uploads(spark: SparkSession, data_dir: str, bronze: str | None = None) -> DataFrame:
     """Land the uploads of ``data_dir`` and give each landed file's line count, size and SHA-256."""
-    manifest, lines = read_table(spark, data_dir, "upload_manifest"), read_table(spark, data_dir, "upload_lines")
+    manifest, lines = read_upload_manifest(spark, data_dir), read_upload_lines(spark, data_dir)
     return land_uploads(manifest, lines, bronze or scratch_folder(spark, "bronze")).receipts
 
 

@@ -11,15 +11,28 @@ from cupel.functions.csv_records import split_record, unquote, without_byte_orde
 from cupel.functions.evaluation import computed_once
 from cupel.functions.text import ascii_lower, empty_to_null
 from cupel.operators.lookup import lookup
+from cupel.sources import manifest
 from cupel.sources.lines import in_file_order, read_lines
 from cupel.sources.scratch import materialize
+from cupel.sources.tables import read_table
 
+TABLE = "upload_lines"
 SCHEMA = "file_url string, line_no bigint, line_text string, uploaded_at timestamp_ntz"
 
 # A file whose header lacks this column is no sales file.
 REQUIRED_COLUMN = "order_number"
 
 
+def read_upload_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The table of ``lines`` in ``data_dir``."""
+    return read_table(spark, data_dir, TABLE, SCHEMA)
+
+
+def read_upload_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The table of copy orders for the uploads in ``data_dir``."""
+    return read_table(spark, data_dir, "upload_manifest", manifest.SCHEMA)
+
+
 def read_upload_files(spark: SparkSession, pattern: str) -> DataFrame:
     """The ``lines`` of all text files below the name pattern ``pattern``."""
     return as_upload_lines(read_lines(spark, [pattern]))

@@ -79,7 +79,7 @@ class Dataset:
     def source_rows(self, spark: SparkSession, data_dir: str) -> DataFrame:
         """The dataset's rows as given: its Parquet table in ``data_dir``, or else its bronze folders there."""
         if storage.exists(spark, table_path(data_dir, self.table)):
-            return read_table(spark, data_dir, self.table)
+            return read_table(spark, data_dir, self.table, self.schema)
         return self.bronze_rows(spark, data_dir)
 
     def silver_rows(self, spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,8 +15,7 @@ from cupel.functions.dates import read_date
 from cupel.functions.evaluation import computed_once
 from cupel.functions.numbers import total
 from cupel.functions.text import empty_to_null
-from cupel.operators.lookup import fits_broadcast, lookup
-from cupel.sources.scratch import materialize
+from cupel.operators.lookup import lookup
 
 
 def dated(rows: DataFrame, name: str = "order_date") -> DataFrame:
@@ -63,24 +62,10 @@ def product_totals(sales: DataFrame, group_by: Sequence[Column | str] = ()) -> D
 
 
 def revenue_by(sales: DataFrame, products: DataFrame, group_by: Sequence[str]) -> DataFrame:
-    """``line_count``, ``units`` and ``revenue`` per group.
-
-    Prices that pass the broadcast check meet the rows where they lie. Otherwise the rows are
-    summed per group and product before they are shuffled to the prices.
-    """
-    prices = products.select("product_key", "product_price")
-    if fits_broadcast(prices):
-        amounts = sales.withColumns({"line_count": F.lit(1), "units": F.col("order_quantity")})
-    else:
-        amounts = materialize(product_totals(sales, group_by), "product-totals")
-    return (
-        lookup(amounts, prices, "product_key")
-        .groupBy(*group_by)
-        .agg(
-            F.sum("line_count").alias("line_count"),
-            total("units").alias("units"),
-            F.sum(value_of("units")).alias("revenue"),
-        )
+    """``line_count``, ``units`` and ``revenue`` per group."""
+    priced = with_revenue(sales, products)
+    return priced.groupBy(*group_by).agg(
+        F.count("*").alias("line_count"), total("order_quantity").alias("units"), F.sum("revenue").alias("revenue")
     )
 
 

@@ -47,8 +47,8 @@ class MonthlySummary:
             F.count_distinct("customer_key").alias("customers"),
             F.max(BATCH).cast("int").alias("last_run"),
         )
-        writer = summary.hint("rebalance", "order_month").write.option("partitionOverwriteMode", "dynamic")
-        writer.parquet(self.path, "overwrite", "order_month")
+        with storage.swapping_in(self._gold.spark, self.path) as draft:
+            summary.hint("rebalance", "order_month").write.partitionBy("order_month").parquet(draft)
         if months:
             self._gold.serve_folder(VIEW, self.path)
         return len(months)

@@ -4,12 +4,26 @@ Each takes ``(spark, data_dir)``, where ``data_dir`` holds the sources as Parque
 """
 
 from cupel.bronze import annual, upload_checks, upload_landing
-from cupel.gold import analyst_sql, star, views
+from cupel.gold import all_sales, analyst_sql, star, views
 from cupel.models import demand, recommendations, repurchase, return_risk, segments
-from cupel.quality import arrivals, completeness, keys, profile
+from cupel.quality import arrivals, completeness, drift, keys, profile
 from cupel.reports import baskets, customers, estimates, products, revenue
-from cupel.silver import customer_clusters, customer_history, evolution, gates, order_lines, preview, uploads
+from cupel.silver import (
+    changes,
+    customer_clusters,
+    customer_history,
+    evolution,
+    gates,
+    order_lines,
+    preview,
+    repair,
+    uploads,
+)
 from cupel.silver.customers import silver_closed_account_purge, silver_customers_upsert
+from cupel.streaming.customers import stream_customer_upsert
+from cupel.streaming.returns import stream_returns_to_sales
+from cupel.streaming.sales import stream_daily_country_revenue, stream_sales_dedup
+from cupel.streaming.uploads import stream_upload_intake
 
 JOBS = {
     job.__name__: job
@@ -21,6 +35,7 @@ JOBS = {
         upload_checks.uploads_malformed_lines,
         upload_landing.bronze_folder_pattern_scan,
         upload_landing.bronze_land_uploads,
+        changes.silver_customers_delta,
         customer_clusters.customer_duplicate_clusters,
         customer_history.customer_snapshot_diff,
         customer_history.silver_customer_history,
@@ -29,10 +44,12 @@ JOBS = {
         gates.silver_strict_date_gate,
         order_lines.silver_sales_upsert,
         preview.dataset_preview,
+        repair.silver_sales_repair,
         silver_closed_account_purge,
         silver_customers_upsert,
         uploads.landed_uploads_to_silver,
         uploads.uploads_to_silver,
+        all_sales.gold_all_sales,
         analyst_sql.gold_adhoc_sql,
         star.gold_sales_star,
         views.gold_views_publish,
@@ -42,6 +59,8 @@ JOBS = {
         completeness.sales_missing_lines,
         completeness.sales_repeat_overstatement,
         completeness.uploads_unlanded_files,
+        drift.sales_annual_drift,
+        keys.dimension_missing_members,
         keys.referential_integrity_audit,
         keys.returns_match_sales,
         keys.sales_key_conflicts,
@@ -67,6 +86,11 @@ JOBS = {
         revenue.monthly_revenue,
         revenue.order_summary,
         revenue.territory_rollup,
+        stream_customer_upsert,
+        stream_daily_country_revenue,
+        stream_returns_to_sales,
+        stream_sales_dedup,
+        stream_upload_intake,
         demand.weekly_demand_forecast,
         recommendations.product_recommendations,
         repurchase.customer_repurchase_model,

@@ -7,13 +7,9 @@ from pyspark.sql import functions as F
 
 
 def latest_rows(rows: DataFrame, key: Sequence[str], order_by: Sequence[str]) -> DataFrame:
-    """For each key the whole row that is greatest by ``order_by``, with null lowest.
-
-    It is an aggregate, so each task sends on one row per key however often the key repeats.
-    """
-    values = [*order_by, *(name for name in rows.columns if name not in key and name not in order_by)]
-    winners = rows.groupBy(*key).agg(F.max(F.struct(*values)).alias("_latest"))
-    return winners.select(*key, "_latest.*").select(*rows.columns)
+    """For each key the whole row that is greatest by ``order_by`` and then by the other columns, with null lowest."""
+    precedence = [*order_by, *(name for name in rows.columns if name not in key and name not in order_by)]
+    return top_rows(rows, key, [F.desc_nulls_last(name) for name in precedence], 1, "_place").drop("_place")
 
 
 def top_rows(rows: DataFrame, key: Sequence[str], order_by: Sequence[Column | str], k: int, rank: str) -> DataFrame:

@@ -14,6 +14,9 @@ ROWS_PER_SALT = "spark.cupel.rowsPerSalt", "100000"
 # Keys beyond the heaviest ones are joined unsalted. Each holds under 1/10,000 of the facts.
 MAX_SALTED_KEYS = 10_000
 
+# A key's weight is estimated from this many facts per salt. It decides where rows are joined, never which.
+PROBES_PER_SALT = 100
+
 
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether the size of ``rows``, as Spark derives it from their files, is within the session's broadcast limit."""
@@ -57,8 +60,7 @@ def _hot_keys(rows: DataFrame, key_hash: Column) -> list[tuple[int, int]]:
     """The hashes of the heaviest keys, each with the number of salts that it needs."""
     rows_per_salt = int(rows.sparkSession.conf.get(*ROWS_PER_SALT))
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    heavy = rows.groupBy(key_hash).count().where(F.col("count") > rows_per_salt)
-    return [
-        (hashed, min(count // rows_per_salt + 1, 4 * partitions))
-        for hashed, count in heavy.orderBy(F.desc("count")).take(MAX_SALTED_KEYS)
-    ]
+    probes_per_salt = min(PROBES_PER_SALT, rows_per_salt)
+    probes = rows.sample(probes_per_salt / rows_per_salt, seed=0).groupBy(key_hash).count()
+    heaviest = probes.where(F.col("count") > probes_per_salt).orderBy(F.desc("count")).take(MAX_SALTED_KEYS)
+    return [(hashed, min(count // probes_per_salt + 1, 4 * partitions)) for hashed, count in heaviest]

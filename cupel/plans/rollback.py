@@ -14,7 +14,6 @@ def roll_back(silver: SilverLayer, gold: GoldSchema, dataset: Dataset) -> None:
 
     Appends have no snapshot of their own and can't be undone. Undoing a purge brings the purged rows back.
     """
-    folder = silver.folder(dataset.name)
-    folder.roll_back()
+    restored = silver.folder(dataset.name).roll_back()
     gold.publish(silver, [dataset])
-    log.info("silver %s is back at %s", dataset.name, folder.current())
+    log.info("silver %s is back at %s", dataset.name, restored)

@@ -3,13 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from cupel.bronze.uploads import read_upload_lines, read_upload_manifest
 from cupel.datasets import PRODUCTS, SALES, TERRITORIES
 from cupel.facts import as_doubles, has_order_number, revenue_by
 from cupel.functions.dates import month_start
 from cupel.operators.latest import latest_rows
 from cupel.silver.order_lines import LINE_KEY, PRECEDENCE, keyed_lines
 from cupel.sources.manifest import SOURCE, judge_entries
-from cupel.sources.tables import read_table
 
 
 def uploads_unlanded_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -17,9 +17,9 @@ def uploads_unlanded_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
     ``reason`` is 'unlisted', or the verdicts of the entries that name the file, joined by commas.
     """
-    lines = read_table(spark, data_dir, "upload_lines")
+    lines = read_upload_lines(spark, data_dir)
     files = lines.groupBy("file_url").agg(F.count("*").alias("line_count"), F.min("uploaded_at").alias("arrived_at"))
-    entries = judge_entries(read_table(spark, data_dir, "upload_manifest"))
+    entries = judge_entries(read_upload_manifest(spark, data_dir))
     listed = entries.groupBy(F.col(SOURCE).alias("file_url")).agg(F.collect_set("verdict").alias("verdicts"))
     verdicts = F.coalesce(F.sort_array("verdicts"), F.lit(["unlisted"]))
     unlanded = files.join(listed, "file_url", "left").where(~F.array_contains(verdicts, "ok"))

@@ -21,7 +21,9 @@ from cupel.datasets import (
 from cupel.facts import has_order_number, lacks_line_key
 from cupel.functions.dates import read_date
 from cupel.functions.numbers import total
+from cupel.operators.lookup import lookup
 from cupel.session import run_concurrently
+from cupel.sources.scratch import materialize
 from cupel.sources.tables import union_all
 
 
@@ -73,6 +75,35 @@ def referential_integrity_audit(spark: SparkSession, data_dir: str) -> DataFrame
     return union_all(map(audit, FOREIGN_KEYS))
 
 
+def dimension_missing_members(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The product, customer and territory keys that sales or returns use but their dimension lacks.
+
+    It is the work list for the dimensions' owners: how many rows wait for each member, and since when.
+    """
+
+    def uses(link: ForeignKey) -> DataFrame:
+        rows = link.dataset.source_rows(spark, data_dir)
+        return rows.select(F.col(link.column).alias("key_value"), "exported_at", F.lit(link.dataset.name).alias("fact"))
+
+    def missing_from(dimension: Dataset) -> DataFrame:
+        links = [link for link in FOREIGN_KEYS if link.dimension is dimension]
+        used = (
+            union_all(map(uses, links))
+            .where("key_value IS NOT NULL")
+            .groupBy("key_value")
+            .agg(
+                F.count_if(F.col("fact") == SALES.name).alias("sales_rows"),
+                F.count_if(F.col("fact") == RETURNS.name).alias("return_rows"),
+                F.min("exported_at").alias("first_seen_at"),
+                F.max("exported_at").alias("last_seen_at"),
+            )
+        )
+        members = dimension.source_rows(spark, data_dir).select(F.col(links[0].key).alias("key_value"))
+        return used.join(members, "key_value", "anti").select(F.lit(dimension.name).alias("dimension"), "*")
+
+    return union_all(map(missing_from, (PRODUCTS, CUSTOMERS, TERRITORIES)))
+
+
 def sales_key_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The order lines that occur more than once.
 
@@ -80,10 +111,13 @@ def sales_key_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     differs, and 'changed' if a value of the line itself does.
     """
     key = ["order_number", "order_line_item"]
+    rows = SALES.source_rows(spark, data_dir).where(~lacks_line_key()).withColumn("key_hash", F.xxhash64(*key))
+    # Few lines repeat. Counting hashes finds them cheaply, and only their values are then compared.
+    repeated = materialize(rows.groupBy("key_hash").count().where("count > 1"), "repeated-lines")
     values = F.struct(*(name for name in ORDER_LINE_COLUMNS if name not in key))
     lines = (
-        SALES.source_rows(spark, data_dir)
-        .where(~lacks_line_key())
+        lookup(rows, repeated, "key_hash")
+        .where("count IS NOT NULL")
         .groupBy(*key)
         .agg(
             F.count("*").alias("row_count"),

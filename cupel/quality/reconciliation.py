@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from cupel.datasets import Dataset
 from cupel.functions.numbers import total
 from cupel.functions.text import column
+from cupel.operators.multisets import count_copies
 from cupel.silver.layer import SilverLayer
 
 
@@ -15,12 +16,10 @@ def reconcile(bronze: str, silver: SilverLayer, dataset: Dataset, report_by: Seq
     """Compare the stored rows of both layers as multisets, and report per value of ``report_by``.
 
     ``missing_rows`` are copies that silver still lacks, and ``surplus_rows`` copies too many, as
-    appended reruns leave them. Both layers go through one aggregate, so repeats never multiply.
+    appended reruns leave them.
     """
     due = dataset.to_silver(dataset.bronze_rows(silver.spark, bronze))
-    values = [column(name) for name in due.columns]
-    both = due.withColumn("is_due", F.lit(True)).union(silver.read(dataset).select(*values, F.lit(False)))
-    copies = both.groupBy(*values).agg(F.count_if("is_due").alias("due"), F.count_if(~F.col("is_due")).alias("held"))
+    copies = count_copies(due=due, held=silver.read(dataset).select(*map(column, due.columns)))
     shortfall = F.col("due") - F.col("held")
     return copies.groupBy(*report_by).agg(
         total("due").alias("bronze_rows"),

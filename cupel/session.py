@@ -19,6 +19,9 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Recording a Python call site for every column expression costs more than building it.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Loads and micro-batches repeat the same plans, whose generated code is then compiled only once.
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }

@@ -21,12 +21,13 @@ CUSTOMER_CHANGES = "customer_changes"
 
 KEY = "customer_key"
 UPDATE_ORDER = ("changed_at", "update_id")
+UPDATES_TABLE = "customer_updates"
 UPDATES_SCHEMA = f"update_id bigint, changed_at timestamp_ntz, is_deleted boolean, {CUSTOMERS.schema}"
 
 
 def read_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The change feed in ``data_dir``."""
-    return read_table(spark, data_dir, "customer_updates")
+    return read_table(spark, data_dir, UPDATES_TABLE, UPDATES_SCHEMA)
 
 
 def deciding_changes(silver: SilverLayer) -> KeyedTable:

@@ -3,13 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cupel.bronze.uploads import classify_lines, field_named, is_sales_file, records, stored_headers
+from cupel.bronze.uploads import classify_lines, field_named, is_sales_file, read_upload_lines, records, stored_headers
 from cupel.functions.text import column, empty_to_null
 from cupel.gold.views import GoldSchema
 from cupel.silver.layer import SilverLayer
 from cupel.sources import storage
 from cupel.sources.snapshots import SnapshotFolder
-from cupel.sources.tables import read_table, small_frame
+from cupel.sources.tables import small_frame
 
 UPLOAD_FIELDS = "upload_fields"
 
@@ -43,7 +43,8 @@ class EvolvingUploads:
             loaded = records(classify_lines(lines, files)).where(is_sales_file())
             values = loaded.select(*(field_named(name).alias(name) for name in named))
             values = values.withColumns({name: empty_to_null(column(name)) for name in named})
-            values.write.parquet(storage.join(self._root, f"load-{load_no}"), "overwrite")
+            with storage.swapping_in(lines.sparkSession, self._root) as draft:
+                values.write.parquet(storage.join(draft, f"load-{load_no}"))
             columns |= {name: load_no for name in named if name not in columns}
             self._record.replace(small_frame(lines.sparkSession, columns.items(), _COLUMNS_SCHEMA).coalesce(1), load_no)
         if columns:
@@ -61,7 +62,7 @@ class EvolvingUploads:
 
 def silver_schema_evolution(spark: SparkSession, data_dir: str, silver: str | None = None) -> DataFrame:
     """Append the uploads one arrival year at a time, and show when each column came and how full it is."""
-    lines = read_table(spark, data_dir, "upload_lines")
+    lines = read_upload_lines(spark, data_dir)
     headers = stored_headers(lines).withColumn("year", F.year("arrived_at"))
     dataset = EvolvingUploads(SilverLayer(spark, silver), GoldSchema(spark))
     for year in sorted(row.year for row in headers.select("year").distinct().collect()):

@@ -65,16 +65,14 @@ def load_sales_by_year(sales: DataFrame, folder: SnapshotFolder) -> DataFrame:
 def backfill_year(sales: DataFrame, folder: SnapshotFolder, year: int) -> DataFrame:
     """Replace one order year by the source ``sales`` of that year, and return the whole dataset as stored.
 
-    The year's files are exchanged when the job commits. Those of other years aren't touched.
+    The year's folder is exchanged once the new one is complete. Those of other years aren't touched.
     """
     rows, written = _with_order_year(sales).where(F.col(ORDER_YEAR) == year), Observation()
-    writer = rows.observe(written, F.count("*").alias("rows")).write.option("partitionOverwriteMode", "dynamic")
-    writer.parquet(folder.current(), "overwrite", ORDER_YEAR)
-
-    # A dynamic overwrite passes over a partition that it has no rows for.
-    partition = storage.join(folder.current(), f"{ORDER_YEAR}={year:d}")
-    if written.get["rows"] == 0 and storage.exists(folder.spark, partition):
-        raise MissingDatasetError(f"the source has no sales ordered in {year}, so the stored year was kept")
+    partition = f"{ORDER_YEAR}={year:d}"
+    with storage.swapping_in(folder.spark, folder.current()) as draft:
+        rows.drop(ORDER_YEAR).observe(written, F.count("*").alias("rows")).write.parquet(storage.join(draft, partition))
+        if written.get["rows"] == 0 and not folder.read(rows.schema).where(F.col(ORDER_YEAR) == year).isEmpty():
+            raise MissingDatasetError(f"the source has no sales ordered in {year}, so the stored year was kept")
     return folder.read(rows.schema)
 
 

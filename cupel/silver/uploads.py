@@ -6,14 +6,20 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from cupel.bronze.upload_landing import bronze_land_uploads
-from cupel.bronze.uploads import classify_lines, field_named, read_upload_files, records, stored_headers
+from cupel.bronze.uploads import (
+    classify_lines,
+    field_named,
+    read_upload_files,
+    read_upload_lines,
+    records,
+    stored_headers,
+)
 from cupel.datasets import ORDER_LINE_COLUMNS, SALES
 from cupel.functions.numbers import read_integer
 from cupel.silver.layer import SilverLayer
 from cupel.sources import storage
 from cupel.sources.scratch import scratch_folder
 from cupel.sources.snapshots import WriteMode
-from cupel.sources.tables import read_table
 
 log = logging.getLogger(__name__)
 
@@ -49,7 +55,7 @@ def load_uploads(lines: DataFrame, silver: SilverLayer, mode: WriteMode = "repla
 def uploads_to_silver(spark: SparkSession, data_dir: str, silver: str | None = None) -> DataFrame:
     """Consolidate uploads with differing headers into typed sales rows that remember their source line."""
     layer = SilverLayer(spark, silver)
-    load_uploads(read_table(spark, data_dir, "upload_lines"), layer)
+    load_uploads(read_upload_lines(spark, data_dir), layer)
     return layer.folder(UPLOADED_SALES).read()
 
 

@@ -12,8 +12,8 @@ BATCH = "batch_no"
 class BatchFolder:
     """Parquet under ``root`` with one subfolder per batch.
 
-    A batch that is written again, after a stop or as a replay, takes the place of its own earlier
-    output. That makes appends idempotent.
+    A batch appears only when it is complete. Written again, after a stop or as a replay, it takes
+    the place of its own earlier output. That makes appends idempotent.
     """
 
     def __init__(self, spark: SparkSession, root: str):
@@ -22,9 +22,10 @@ class BatchFolder:
 
     def write(self, batch_no: int, rows: DataFrame) -> DataFrame:
         """Store ``rows`` as batch ``batch_no``, and return them as stored."""
-        path = storage.join(self.root, f"{BATCH}={batch_no:d}")
-        rows.write.parquet(path, "overwrite")
-        return self.spark.read.schema(rows.schema).parquet(path)
+        name = f"{BATCH}={batch_no:d}"
+        with storage.swapping_in(self.spark, self.root) as draft:
+            rows.write.parquet(storage.join(draft, name))
+        return self.spark.read.schema(rows.schema).parquet(storage.join(self.root, name))
 
     def read(self, schema: StructType | str) -> DataFrame:
         """The rows of all batches, with the columns of ``schema``."""

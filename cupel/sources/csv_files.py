@@ -144,7 +144,7 @@ def csv_writer(
 
 
 def copy_csv(spark: SparkSession, origin: str, sink: str) -> None:
-    """Make the folder ``sink`` a copy of the header CSV at ``origin``, which is a file or a folder of files.
+    """Make the new folder ``sink`` a copy of the header CSV at ``origin``, which is a file or a folder of files.
 
     Files well within the size of a task are copied unparsed, each to a part of its own. If any is
     larger, or compressed, the records are cut into new parts instead, so that later reads are parallel.
@@ -159,18 +159,4 @@ def copy_csv(spark: SparkSession, origin: str, sink: str) -> None:
     else:
         writer = csv_writer(read_csv(spark, [pattern]))
     with csv_errors_explained():
-        writer.mode("overwrite").save(sink)
-
-
-def write_csv_folders(rows: DataFrame, folder_name: Column, root: str, rows_per_part: int = ROWS_PER_PART) -> list[str]:
-    """Write each row to ``root/<folder_name>`` in one pass without a shuffle, and return the names.
-
-    ``root`` must not exist yet, and names must be plain: letters, digits, '_', '-' and '.'.
-    """
-    spark, prefix = rows.sparkSession, "csv_folder="
-    csv_writer(rows.withColumn("csv_folder", folder_name), ["csv_folder"], rows_per_part).save(root)
-    written = storage.matching(spark, storage.join(storage.literal(root), prefix + "*"))
-    names = [path.rpartition(prefix)[2] for path in written]
-    for path, name in zip(written, names, strict=True):
-        storage.move(spark, path, storage.join(root, name))
-    return names
+        writer.save(sink)

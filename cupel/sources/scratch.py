@@ -26,16 +26,15 @@ def disposable_scratch(spark: SparkSession) -> Iterator[None]:
 
     A job's result is lazy and may read its scratch tables, so write or show it inside the block.
     """
-    outer, folder = _disposable.get(spark), scratch_folder(spark, "run")
-    _disposable[spark] = folder
-    try:
-        yield
-    finally:
-        del _disposable[spark]
-        if outer:
-            _disposable[spark] = outer
-        file_system, location = storage.locate(spark, folder)
-        file_system.delete(location, True)
+    outer = _disposable.get(spark)
+    with storage.transient_folder(spark, outer or _shared_folder(spark), "run") as folder:
+        _disposable[spark] = folder
+        try:
+            yield
+        finally:
+            del _disposable[spark]
+            if outer:
+                _disposable[spark] = outer
 
 
 def materialize(rows: DataFrame, label: str) -> DataFrame:

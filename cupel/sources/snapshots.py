@@ -20,6 +20,7 @@ from pyspark.sql.types import StructType
 
 from cupel.errors import MissingDatasetError
 from cupel.sources import storage
+from cupel.sources.tables import read_parquet
 
 WriteMode = Literal["append", "replace"]
 
@@ -63,6 +64,13 @@ class SnapshotFolder:
             raise MissingDatasetError(f"no finished load has written {self.root}")
         return newest[0]
 
+    def previous(self) -> str:
+        """The folder that readers saw before the current one."""
+        published = self.published()
+        if len(published) < 2:
+            raise MissingDatasetError(f"{self.root} has no earlier snapshot")
+        return self.path(published[-2])
+
     def progress(self) -> int:
         """The number that was published with the current snapshot; 0 without one."""
         newest = self._newest_published()
@@ -75,8 +83,7 @@ class SnapshotFolder:
 
     def read(self, schema: StructType | str | None = None) -> DataFrame:
         """The rows of the current snapshot. A known ``schema`` saves reading it from the files."""
-        reader = self.spark.read if schema is None else self.spark.read.schema(schema)
-        return reader.parquet(self.current())
+        return read_parquet(self.spark, self.current(), schema)
 
     def publish(self, number: int, progress: int = 0) -> None:
         """Make a completely written snapshot current.
@@ -86,12 +93,11 @@ class SnapshotFolder:
         """
         storage.mark(self.spark, storage.join(self.path(number), f"{_MARKER}{progress}"))
 
-    def roll_back(self) -> None:
-        """Undo the last replacement by withdrawing its snapshot. No data is copied or removed."""
-        published = self.published()
-        if len(published) < 2:
-            raise MissingDatasetError(f"{self.root} has no earlier snapshot to go back to")
-        storage.mark(self.spark, storage.join(self.path(published[-1]), _WITHDRAWN))
+    def roll_back(self) -> str:
+        """Withdraw the current snapshot, copying and removing no data, and return the folder that takes its place."""
+        previous = self.previous()
+        storage.mark(self.spark, storage.join(self.current(), _WITHDRAWN))
+        return previous
 
     @contextmanager
     def draft(self, progress: int = 0) -> Iterator[str]:
@@ -104,7 +110,7 @@ class SnapshotFolder:
         """Make ``rows`` the whole dataset, and return them as stored. They may derive from the current snapshot."""
         with self.draft(progress) as path:
             rows.write.parquet(path)
-        return self.spark.read.schema(rows.schema).parquet(path)
+        return read_parquet(self.spark, path, rows.schema)
 
     def write(self, rows: DataFrame, mode: WriteMode) -> None:
         """Add ``rows`` to the dataset as new files, or replace the dataset by them."""

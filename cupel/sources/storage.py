@@ -1,14 +1,24 @@
 """File operations on any file system that the session can reach (HDFS, S3, ABFS, GCS, local).
 
-Only names, sizes and marker files pass through here. Nothing here deletes.
+Only names, sizes and marker files pass through here. The one thing that is ever deleted is a
+``transient_folder``, by the block that made it.
 """
 
 import re
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from functools import lru_cache
 from typing import NamedTuple
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
+# Where ``swapping_in`` puts what it replaces. Spark's readers pass over names with a leading underscore.
+REPLACED = "_replaced"
+
+_SCHEME_AND_AUTHORITY = re.compile(r"([A-Za-z][\w+.-]*:(//[^/]*)?)?")
+
 
 class Usage(NamedTuple):
     """How much is stored at a path."""
@@ -27,47 +37,46 @@ def literal(path: str) -> str:
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
 
 
-def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
-    """The Hadoop file system of ``path``, with the session's credentials, and ``path`` as a Hadoop path."""
-    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
-    return location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), location
-
-
 def qualified(spark: SparkSession, path: str) -> str:
     """``path`` as a full address, which means the same on every machine."""
-    file_system, location = locate(spark, path)
+    file_system, location = _locate(spark, path)
     return file_system.makeQualified(location).toString()
 
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder lies at exactly ``path``."""
-    file_system, location = locate(spark, path)
+    file_system, location = _locate(spark, path)
     return file_system.exists(location)
 
 
 def matching(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a name pattern, in order."""
-    file_system, location = locate(spark, pattern)
+    file_system, location = _locate(spark, pattern)
     return sorted(status.getPath().toString() for status in file_system.globStatus(location) or [])
 
 
+def children(spark: SparkSession, folder: str, pattern: str = "[^_.]*") -> list[str]:
+    """The names in ``folder`` that match ``pattern``, in order; by default all but the hidden ones."""
+    return [path.rpartition("/")[2] for path in matching(spark, join(literal(folder), pattern))]
+
+
 def numbered(spark: SparkSession, folder: str, prefix: str) -> list[int]:
     """The numbers N, ascending, for which ``folder`` has a child called ``prefix`` + N."""
-    suffixes = (path.rpartition(prefix)[2] for path in matching(spark, join(literal(folder), prefix + "*")))
+    suffixes = (name.removeprefix(prefix) for name in children(spark, folder, prefix + "*"))
     return sorted(int(suffix) for suffix in suffixes if suffix.removeprefix("-").isdecimal())
 
 
 def usage(spark: SparkSession, path: str) -> Usage:
     """The number and size of all files below a folder, or of one file."""
-    file_system, location = locate(spark, path)
+    file_system, location = _locate(spark, path)
     summary = file_system.getContentSummary(location)
     return Usage(summary.getFileCount(), summary.getLength())
 
 
 def move(spark: SparkSession, source: str, target: str) -> None:
     """Rename ``source`` to ``target``, which must not exist yet."""
-    file_system, origin = locate(spark, source)
-    _, destination = locate(spark, target)
+    file_system, origin = _locate(spark, source)
+    _, destination = _locate(spark, target)
     if file_system.exists(destination):
         raise FileExistsError(target)
     file_system.mkdirs(destination.getParent())
@@ -77,5 +86,47 @@ def move(spark: SparkSession, source: str, target: str) -> None:
 
 def mark(spark: SparkSession, path: str) -> None:
     """Create the empty file ``path``, and fail if it exists. Having no content, it can't be half-written."""
-    file_system, location = locate(spark, path)
+    file_system, location = _locate(spark, path)
     file_system.create(location, False).close()
+
+
+@contextmanager
+def transient_folder(spark: SparkSession, parent: str, label: str) -> Iterator[str]:
+    """A new, uniquely named folder in ``parent``, which is removed when the block ends."""
+    folder = join(parent, f"{label}-{uuid.uuid4().hex}")
+    try:
+        yield folder
+    finally:
+        file_system, location = _locate(spark, folder)
+        file_system.delete(location, True)
+
+
+@contextmanager
+def swapping_in(spark: SparkSession, folder: str) -> Iterator[str]:
+    """Give a hidden draft to write subfolders to. Unless the block raises, each replaces its namesake in ``folder``.
+
+    Spark's overwrite removes old data before the new is safe. Here the old stays in place until the
+    new is complete, and is then kept below ``REPLACED`` for the owner's retention policy.
+    """
+    with transient_folder(spark, folder, "_incoming") as draft:
+        yield draft
+        retired = join(folder, REPLACED, uuid.uuid4().hex)
+        for name in children(spark, draft):
+            if exists(spark, join(folder, name)):
+                move(spark, join(folder, name), join(retired, name))
+            move(spark, join(draft, name), join(folder, name))
+
+
+def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """The Hadoop file system of ``path``, and ``path`` as a Hadoop path."""
+    return _file_system(spark, _SCHEME_AND_AUTHORITY.match(path).group()), _hadoop_path(spark, path)
+
+
+@lru_cache(maxsize=16)
+def _file_system(spark: SparkSession, store: str) -> JavaObject:
+    """A store's file system with the session's credentials. Asking for it copies all settings, so it is kept."""
+    return _hadoop_path(spark, f"{store}/").getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+
+
+def _hadoop_path(spark: SparkSession, path: str) -> JavaObject:
+    return getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)

@@ -16,9 +16,14 @@ def table_path(data_dir: str, name: str) -> str:
     return storage.join(data_dir, f"{name}.parquet")
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+def read_table(spark: SparkSession, data_dir: str, name: str, schema: str | None = None) -> DataFrame:
     """The source table ``name`` in ``data_dir``."""
-    return spark.read.parquet(table_path(data_dir, name))
+    return read_parquet(spark, table_path(data_dir, name), schema)
+
+
+def read_parquet(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame:
+    """The Parquet file or folder at ``path``. A known ``schema`` saves the job that reads it from a footer."""
+    return (spark.read if schema is None else spark.read.schema(schema)).parquet(path)
 
 
 def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str | StructType) -> DataFrame:

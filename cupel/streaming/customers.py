@@ -1,12 +1,13 @@
 """Following the customer change feed."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from cupel.silver.customer_history import TRACKED
-from cupel.silver.customers import KEY, deciding_changes, record_changes
+from cupel.silver.customers import KEY, UPDATES_SCHEMA, UPDATES_TABLE, deciding_changes, record_changes
 from cupel.silver.layer import SilverLayer
-from cupel.streaming.files import for_each_batch
+from cupel.sources.tables import table_path
+from cupel.streaming.files import for_each_batch, parquet_stream
 
 
 def stream_customer_changes(updates: DataFrame, silver: SilverLayer, every: str | None = None) -> StreamingQuery:
@@ -21,3 +22,11 @@ def stream_customer_changes(updates: DataFrame, silver: SilverLayer, every: str
 def read_customer_states(silver: SilverLayer) -> DataFrame:
     """The latest tracked values of each changed customer. A closed account has a row without them."""
     return deciding_changes(silver).read().select(KEY, "update_id", "changed_at", "is_deleted", *TRACKED)
+
+
+def stream_customer_upsert(spark: SparkSession, data_dir: str, silver: str | None = None) -> DataFrame:
+    """Apply the updates that have arrived since the last run on ``silver``, and give each changed customer's state."""
+    layer = SilverLayer(spark, silver)
+    updates = parquet_stream(spark, table_path(data_dir, UPDATES_TABLE), UPDATES_SCHEMA)
+    stream_customer_changes(updates, layer).awaitTermination()
+    return read_customer_states(layer)

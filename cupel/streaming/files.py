@@ -14,9 +14,20 @@ from cupel.sources import storage
 from cupel.sources.csv_files import READ_OPTIONS
 from cupel.sources.lines import origin_columns
 from cupel.sources.scratch import disposable_scratch
+from cupel.sources.tables import table_path
+
+# A backlog is worked off in batches of this size, so that a failure costs one batch and not the whole run.
+BATCH_BYTES = 256 << 30
 
 # By default Spark passes over a new file whose modification time is a week behind the newest.
-_SOURCE_OPTIONS = {"maxFileAge": "36500d", "recursiveFileLookup": "true"}
+_SOURCE_OPTIONS = {"maxFileAge": "36500d", "recursiveFileLookup": "true", "maxBytesPerTrigger": BATCH_BYTES}
+
+
+def source_stream(spark: SparkSession, data_dir: str, dataset: Dataset) -> DataFrame:
+    """``Dataset.source_rows`` as a stream, from the dataset's Parquet table or else its bronze folders."""
+    if storage.exists(spark, table_path(data_dir, dataset.table)):
+        return parquet_stream(spark, table_path(data_dir, dataset.table), dataset.schema)
+    return bronze_stream(spark, data_dir, dataset)
 
 
 def bronze_stream(spark: SparkSession, bronze: str, dataset: Dataset) -> DataFrame:
@@ -25,9 +36,13 @@ def bronze_stream(spark: SparkSession, bronze: str, dataset: Dataset) -> DataFra
     return reader.csv(dataset.bronze_pattern(bronze), dataset.schema)
 
 
-def parquet_stream(spark: SparkSession, inbox: str, schema: str) -> DataFrame:
-    """The rows of Parquet files as they arrive anywhere below the existing folder ``inbox``."""
-    return spark.readStream.schema(schema).options(**_SOURCE_OPTIONS).parquet(inbox)
+def parquet_stream(spark: SparkSession, path: str, schema: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
+    """The rows of the Parquet file ``path``, or of the files that arrive anywhere below the folder ``path``."""
+    # Spark takes a plain path for a folder that exists. A pattern may also match a file, or nothing yet.
+    parent, _, name = storage.qualified(spark, path).rpartition("/")
+    pattern = storage.join(storage.literal(parent), "{" + storage.literal(name) + "}")
+    reader = spark.readStream.schema(schema).options(**_SOURCE_OPTIONS | {"maxBytesPerTrigger": batch_bytes})
+    return reader.parquet(pattern)
 
 
 def text_stream(spark: SparkSession, inbox: str) -> DataFrame:

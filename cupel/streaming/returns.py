@@ -4,9 +4,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from cupel.datasets import RETURNS, SALES
 from cupel.sources import storage
 from cupel.sources.batches import BATCH, BatchFolder
-from cupel.streaming.files import for_each_batch
+from cupel.sources.scratch import scratch_folder
+from cupel.streaming.files import for_each_batch, source_stream
 
 # A return's export may lie this many days before, or after, that of its sale.
 DAYS_BEFORE_SALE = 7
@@ -71,3 +73,11 @@ def match_returns(returns: DataFrame, sales: DataFrame) -> DataFrame:
 def read_return_pairs(spark: SparkSession, target: str) -> DataFrame:
     """The pairs that ``stream_return_pairs`` has stored."""
     return BatchFolder(spark, target).read(PAIR_SCHEMA)
+
+
+def stream_returns_to_sales(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Pair the returns and sales that have arrived since the last run on ``target``, and give all pairs so far."""
+    target = target or scratch_folder(spark, "return-pairs")
+    returns, sales = source_stream(spark, data_dir, RETURNS), source_stream(spark, data_dir, SALES)
+    stream_return_pairs(returns, sales, target).awaitTermination()
+    return read_return_pairs(spark, target)

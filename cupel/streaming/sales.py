@@ -8,17 +8,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from cupel.datasets import SALES
+from cupel.datasets import PRODUCTS, SALES, TERRITORIES
 from cupel.facts import dated, revenue_by, with_places
 from cupel.functions.dates import is_among_days, read_date
+from cupel.gold.views import GoldSchema
 from cupel.sources.batches import BATCH, BatchFolder
+from cupel.sources.scratch import scratch_folder
 from cupel.sources.snapshots import SnapshotFolder
 from cupel.sources.tables import small_frame
-from cupel.streaming.files import append_exactly_once, for_each_batch
+from cupel.streaming.files import append_exactly_once, for_each_batch, source_stream
 
 # These say when and how a row was delivered, not what was sold.
 DELIVERY_COLUMNS = ("file_year", "exported_at")
 
+DAILY_REVENUE_VIEW = "daily_country_revenue"
+
 # Revenue is stored as a decimal, so that adding to it batch after batch loses no cent.
 DAILY_TOTALS_SCHEMA = "order_date date, country string, line_count bigint, units bigint, revenue decimal(38,2)"
 
@@ -64,32 +68,50 @@ def _line_values(sales: DataFrame) -> DataFrame:
 def stream_daily_revenue(
     sales: DataFrame, products: DataFrame, territories: DataFrame, target: str, every: str | None = None
 ) -> StreamingQuery:
-    """Keep lines, units and revenue per order day and country current at ``target``.
+    """Keep lines, units and revenue per order day and country current at ``target``, and serve them as a gold view.
 
     The totals are published together with the number of the batch, so a replayed batch isn't added again.
     """
 
     def store(batch: DataFrame, batch_no: int) -> None:
         table = SnapshotFolder(batch.sparkSession, target)
-        if table.progress() > batch_no:
-            return
-        totals = with_places(revenue_by(batch, products, ["order_date", "territory_key"]), territories)
-        totals = totals.select("order_date", "country", "line_count", "units", "revenue")
-        if table.exists():
-            totals = totals.union(table.read(DAILY_TOTALS_SCHEMA))
-        merged = totals.groupBy("order_date", "country").agg(
-            F.sum("line_count").alias("line_count"),
-            F.sum("units").alias("units"),
-            F.sum("revenue").cast("decimal(38,2)").alias("revenue"),
-        )
-        table.replace(merged, progress=batch_no + 1)
+        if table.progress() <= batch_no:
+            added = with_places(revenue_by(batch, products, ["order_date", "territory_key"]), territories)
+            table.replace(_summed_by_day(added, table), progress=batch_no + 1)
+        GoldSchema(batch.sparkSession).serve_folder(DAILY_REVENUE_VIEW, table.current())
 
     needed = dated(sales).select("order_date", "territory_key", "product_key", "order_quantity")
     return for_each_batch(needed, store, target, every)
 
 
+def _summed_by_day(added: DataFrame, table: SnapshotFolder) -> DataFrame:
+    totals = added.select("order_date", "country", "line_count", "units", "revenue")
+    if table.exists():
+        totals = totals.union(table.read(DAILY_TOTALS_SCHEMA))
+    return totals.groupBy("order_date", "country").agg(
+        F.sum("line_count").alias("line_count"),
+        F.sum("units").alias("units"),
+        F.sum("revenue").cast("decimal(38,2)").alias("revenue"),
+    )
+
+
 def read_daily_revenue(spark: SparkSession, target: str) -> DataFrame:
     """The totals that ``stream_daily_revenue`` has stored."""
     table = SnapshotFolder(spark, target)
     totals = table.read(DAILY_TOTALS_SCHEMA) if table.exists() else small_frame(spark, [], DAILY_TOTALS_SCHEMA)
     return totals.withColumn("revenue", F.col("revenue").cast("double"))
+
+
+def stream_sales_dedup(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Take in the sales that have arrived since the last run on ``target``, keeping each distinct line once."""
+    target = target or scratch_folder(spark, "distinct-lines")
+    stream_distinct_lines(source_stream(spark, data_dir, SALES), target).awaitTermination()
+    return read_distinct_lines(spark, target)
+
+
+def stream_daily_country_revenue(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Add the sales that have arrived since the last run on ``target`` to the revenue per day and country."""
+    target = target or scratch_folder(spark, "daily-revenue")
+    products, territories = PRODUCTS.source_rows(spark, data_dir), TERRITORIES.source_rows(spark, data_dir)
+    stream_daily_revenue(source_stream(spark, data_dir, SALES), products, territories, target).awaitTermination()
+    return read_daily_revenue(spark, target)

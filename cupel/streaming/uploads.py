@@ -1,16 +1,21 @@
 """Taking in the stores' uploads as they arrive."""
 
+import sys
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from cupel.bronze import uploads
 from cupel.bronze.uploads import as_upload_lines, classify_lines, is_sales_file, rejected_lines, stored_headers
 from cupel.session import run_concurrently
 from cupel.silver.uploads import uploaded_sales
 from cupel.sources import storage
 from cupel.sources.batches import BatchFolder
 from cupel.sources.lines import with_positions
-from cupel.streaming.files import for_each_batch, text_stream
+from cupel.sources.scratch import scratch_folder
+from cupel.sources.tables import table_path
+from cupel.streaming.files import for_each_batch, parquet_stream, text_stream
 
 ACCEPTED, QUARANTINE, RECEIPTS = "uploaded_sales", "quarantine", "receipts"
 
@@ -65,3 +70,12 @@ def file_receipts(headers: DataFrame, rejected: DataFrame) -> DataFrame:
 def read_receipts(spark: SparkSession, target: str) -> DataFrame:
     """The receipts that ``stream_uploads`` has stored."""
     return BatchFolder(spark, storage.join(target, RECEIPTS)).read(RECEIPT_SCHEMA)
+
+
+def stream_upload_intake(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Take in the uploads that have arrived since the last run on ``target``, and give all receipts so far."""
+    target = target or scratch_folder(spark, "upload-intake")
+    # An upload's lines may lie in any of the table's files, so a batch takes all that have arrived.
+    lines = parquet_stream(spark, table_path(data_dir, uploads.TABLE), uploads.SCHEMA, batch_bytes=sys.maxsize)
+    stream_uploads(lines, target).awaitTermination()
+    return read_receipts(spark, target)

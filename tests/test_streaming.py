@@ -28,7 +28,7 @@ from cupel.streaming.sales import (
 )
 from cupel.streaming.uploads import ACCEPTED, QUARANTINE, read_receipts, stream_upload_files, stream_uploads
 from tests.awkward_tables import SCHEMAS, awkward_tables
-from tests.helpers import interrupt_last_batch, ordered, query, rows_of, sale, write_sales_csv
+from tests.helpers import interrupt_last_batch, ordered, query, rows_of, sale, write_sales_csv, write_text
 
 
 def arrivals(spark, data_dir: str, table: str, folder: Path, whole: str | None = None) -> Iterator[DataFrame]:
