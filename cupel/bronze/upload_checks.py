@@ -17,7 +17,7 @@ from cupel.datasets import ORDER_LINE_COLUMNS
 from cupel.functions.csv_records import unquote
 from cupel.functions.dates import read_date
 from cupel.functions.numbers import DECIMAL_NUMBER, read_integer
-from cupel.operators.lookup import lookup
+from cupel.operators.lookup import keep_matching, lookup
 from cupel.operators.running import OrderedBlocks
 from cupel.sources.scratch import materialize, scratch_folder
 from cupel.sources.snapshots import SnapshotFolder
@@ -98,9 +98,9 @@ def find_duplicate_files(lines: DataFrame) -> DataFrame:
     )
     files = materialize(summaries, "upload-files")
     shared = files.where("line_count > 1").groupBy("fingerprint").count().where("count > 1")
-    suspects = materialize(files.join(shared, "fingerprint", "semi").select("file_url"), "suspect-files")
+    suspects = materialize(keep_matching(files, shared, "fingerprint").select("file_url"), "suspect-files")
 
-    digests = materialize(_content_digests(lines.join(suspects, "file_url", "semi")), "upload-digests")
+    digests = materialize(_content_digests(keep_matching(lines, suspects, "file_url")), "upload-digests")
     first_arrival = F.min_by("file_url", F.struct("arrived_at", "file_url"))
     originals = lookup(digests, digests.groupBy("digest").agg(first_arrival.alias("original_url")), "digest")
     original_url = F.coalesce("original_url", "file_url")

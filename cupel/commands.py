@@ -10,7 +10,7 @@ from cupel.bronze.landing import land_exports, landing_report
 from cupel.bronze.remote import WebHost, fetch_sources
 from cupel.bronze.scans import compare_inferred_types
 from cupel.bronze.uploads import read_upload_files
-from cupel.datasets import DATASETS, PRODUCTS, RETURNS, SALES, TERRITORIES, Dataset
+from cupel.datasets import CUSTOMERS, DATASETS, PRODUCTS, RETURNS, SALES, TERRITORIES, Dataset
 from cupel.errors import CupelError, MissingDatasetError
 from cupel.gold.analyst_sql import run_query
 from cupel.gold.views import GoldSchema
@@ -20,6 +20,7 @@ from cupel.plans.releases import publish_release, serve_by_release
 from cupel.plans.resumable_load import LoadProgress, progress_report, resume_load
 from cupel.plans.rollback import roll_back
 from cupel.quality.reconciliation import reconcile
+from cupel.silver.changes import last_changes
 from cupel.silver.customers import UPDATES_SCHEMA, merge_updates, purge_closed_accounts
 from cupel.silver.incremental import load_new_sales
 from cupel.silver.layer import SilverLayer, build_silver
@@ -88,7 +89,7 @@ def _lines(spark: SparkSession, files: str) -> DataFrame:
 def _silver(
     spark: SparkSession, bronze: str, silver: str, datasets: Datasets = DATASETS, mode: WriteMode = "replace"
 ) -> DataFrame:
-    """Build silver from all of bronze."""
+    """Build silver from all of bronze. The gold views move when it is published."""
     return build_silver(spark, bronze, silver, mode, datasets)
 
 
@@ -126,14 +127,19 @@ def _merge_sales(spark: SparkSession, files: str, silver: str, batch_no: int) ->
 
 
 def _merge_customers(spark: SparkSession, updates: str, silver: str) -> DataFrame:
-    """Apply customer updates to the silver customers."""
-    customers = merge_updates(spark.read.parquet(updates), SilverLayer(spark, silver))
+    """Apply customer updates to the silver customers, and renew their view."""
+    layer = SilverLayer(spark, silver)
+    customers = merge_updates(spark.read.parquet(updates), layer)
+    GoldSchema(spark).publish(layer, [CUSTOMERS])
     return customers.selectExpr("count(*) AS customers", "count(last_changed_at) AS ever_changed")
 
 
 def _purge(spark: SparkSession, updates: str, silver: str) -> DataFrame:
-    """Remove the accounts that the updates show as closed from silver, keeping their sales."""
-    return purge_closed_accounts(spark.read.parquet(updates), SilverLayer(spark, silver))
+    """Remove the accounts that the updates show as closed from silver and its views, keeping their sales."""
+    layer = SilverLayer(spark, silver)
+    report = purge_closed_accounts(spark.read.parquet(updates), layer)
+    GoldSchema(spark).publish(layer, [CUSTOMERS, SALES])
+    return report
 
 
 def _backfill(spark: SparkSession, bronze: str, target: str, year: int | None = None) -> DataFrame:
@@ -145,11 +151,18 @@ def _backfill(spark: SparkSession, bronze: str, target: str, year: int | None =
 
 
 def _compact(spark: SparkSession, silver: str, dataset: str, file_bytes: int = TARGET_FILE_BYTES) -> DataFrame:
-    """Rewrite a silver dataset into larger files, holding identical rows once."""
-    report = compact(SilverLayer(spark, silver).folder(dataset), file_bytes)
+    """Rewrite a silver dataset into larger files, holding identical rows once, and renew its view."""
+    folder = SilverLayer(spark, silver).folder(dataset)
+    report = compact(folder, file_bytes)
+    GoldSchema(spark).serve_folder(dataset, folder.current())
     return small_frame(spark, [report], ", ".join(f"{name} bigint" for name in Compaction._fields))
 
 
+def _changes(spark: SparkSession, silver: str, dataset: str) -> DataFrame:
+    """List the rows that the last replacement of a silver dataset deleted and inserted."""
+    return last_changes(SilverLayer(spark, silver).folder(dataset))
+
+
 def _rollback(spark: SparkSession, silver: str, dataset: str, datasets: Datasets = DATASETS) -> DataFrame:
     """Undo the last replacement of a silver dataset."""
     gold = GoldSchema(spark)
@@ -270,6 +283,7 @@ COMMANDS: dict[str, Callable[..., DataFrame]] = {
     "purge": _purge,
     "backfill": _backfill,
     "compact": _compact,
+    "changes": _changes,
     "rollback": _rollback,
     "superseded": _superseded,
     "publish": _publish,

@@ -6,7 +6,7 @@ from cupel.bronze.upload_checks import find_duplicate_files
 from cupel.bronze.uploads import read_upload_lines
 from cupel.datasets import ORDER_LINE_COLUMNS, SALES
 from cupel.gold.views import GoldSchema
-from cupel.operators.lookup import lookup
+from cupel.operators.lookup import drop_matching
 from cupel.silver.layer import SilverLayer
 from cupel.silver.uploads import UPLOADED_SALES, load_uploads
 from cupel.sources.scratch import materialize
@@ -19,9 +19,8 @@ ORIGINS = {"annual": SALES.name, "upload": UPLOADED_SALES}
 
 def without_duplicate_files(lines: DataFrame) -> DataFrame:
     """The ``lines`` of all uploads but those that repeat an earlier one under another name."""
-    duplicates = find_duplicate_files(lines).where("is_duplicate").select("file_url", "is_duplicate")
-    marked = lookup(lines, materialize(duplicates, "duplicate-files"), "file_url")
-    return marked.where("is_duplicate IS NULL").select(*lines.columns)
+    duplicates = find_duplicate_files(lines).where("is_duplicate").select("file_url")
+    return drop_matching(lines, materialize(duplicates, "duplicate-files"), "file_url")
 
 
 def publish_all_sales(silver: SilverLayer, gold: GoldSchema) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Left joins from facts to a dimension of any size."""
+"""Joins from facts, of which one key may hold a large share, to a dimension of any size."""
 
 from collections.abc import Sequence
 
@@ -56,6 +56,21 @@ def lookup(
     return spread.drop(*helpers).join(repeated.drop(*helpers), [*keys, "_salt"], "left").drop("_salt")
 
 
+def keep_matching(facts: DataFrame, dimension: DataFrame, key: str) -> DataFrame:
+    """The ``facts`` whose ``key`` is in ``dimension``: a semi join that treats size and skew as ``lookup`` does."""
+    return _with_matches(facts, dimension, key).where("_matched").drop("_matched")
+
+
+def drop_matching(facts: DataFrame, dimension: DataFrame, key: str) -> DataFrame:
+    """The ``facts`` that ``keep_matching`` leaves out."""
+    return _with_matches(facts, dimension, key).where("_matched IS NULL").drop("_matched")
+
+
+def _with_matches(facts: DataFrame, dimension: DataFrame, key: str) -> DataFrame:
+    marks = dimension.select(key, F.lit(True).alias("_matched"))
+    return lookup(facts, marks, key).select(*facts.columns, "_matched")
+
+
 def _hot_keys(rows: DataFrame, key_hash: Column) -> list[tuple[int, int]]:
     """The hashes of the heaviest keys, each with the number of salts that it needs."""
     rows_per_salt = int(rows.sparkSession.conf.get(*ROWS_PER_SALT))

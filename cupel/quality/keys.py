@@ -21,7 +21,7 @@ from cupel.datasets import (
 from cupel.facts import has_order_number, lacks_line_key
 from cupel.functions.dates import read_date
 from cupel.functions.numbers import total
-from cupel.operators.lookup import lookup
+from cupel.operators.lookup import keep_matching
 from cupel.session import run_concurrently
 from cupel.sources.scratch import materialize
 from cupel.sources.tables import union_all
@@ -116,8 +116,7 @@ def sales_key_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     repeated = materialize(rows.groupBy("key_hash").count().where("count > 1"), "repeated-lines")
     values = F.struct(*(name for name in ORDER_LINE_COLUMNS if name not in key))
     lines = (
-        lookup(rows, repeated, "key_hash")
-        .where("count IS NOT NULL")
+        keep_matching(rows, repeated, "key_hash")
         .groupBy(*key)
         .agg(
             F.count("*").alias("row_count"),

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from cupel.datasets import SALES
 from cupel.facts import has_order_number
 from cupel.operators.latest import top_rows
-from cupel.operators.lookup import lookup
+from cupel.operators.lookup import drop_matching, lookup
 from cupel.sources.scratch import materialize
 
 MIN_BASKETS = 3
@@ -58,7 +58,7 @@ def _pair_counts(items: DataFrame, large: DataFrame, min_baskets: int, block_pro
     held_back = materialize(largest.select("basket", "product"), "held-back-items")
     listed = large_items.join(held_back, ["basket", "product"], "anti")
     cut = listed.select("basket", "product", F.ceil(F.col("size") / block_products).cast("int").alias("blocks"))
-    whole = items.join(large, "basket", "anti").withColumn("blocks", F.lit(1))
+    whole = drop_matching(items, large, "basket").withColumn("blocks", F.lit(1))
     found = materialize(_count_pairs(whole.unionByName(cut)), "candidate-pairs")
     return _with_held_back_baskets(found, held_back, large_items)
 

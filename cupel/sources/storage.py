@@ -34,7 +34,7 @@ def join(folder: str, *names: str) -> str:
 
 def literal(path: str) -> str:
     """A name pattern that matches only ``path``."""
-    return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
+    return re.sub(r"([\\*?\[\]{},])", r"\\\1", path)
 
 
 def qualified(spark: SparkSession, path: str) -> str:

@@ -2,10 +2,12 @@
 
 import json
 from datetime import date, datetime
+from pathlib import Path
 
 import pytest
 
 from cupel.cli import main
+from cupel.commands import COMMANDS
 from cupel.jobs import JOBS
 from tests.awkward_tables import awkward_tables
 from tests.helpers import data_files, rows_of, sale, write_bronze, write_manifest, write_sales_csv, write_text
@@ -68,12 +70,13 @@ def test_a_source_with_other_headers_is_loaded_and_queried(cupel):
     ]
 
 
-def test_an_appended_rerun_is_found_and_compacted_away(cupel):
+def test_an_appended_rerun_is_found_and_compacted_away(spark, cupel):
     assert {row[3] for row in cupel("fetch @source/manifest.json file://@source @bronze")} == {"landed"}
     for _ in range(2):
         cupel("silver @bronze @silver --mode append --datasets @datasets.json")
     assert cupel("reconcile @bronze @silver orders --datasets @datasets.json") == [(2, 4, 0, 2, False)]
     assert cupel("compact @silver orders")[0][2:] == (2, 1)
+    assert spark.table("gold.orders").count() == 2
     assert cupel("reconcile @bronze @silver orders --datasets @datasets.json") == [(2, 2, 0, 0, True)]
 
 
@@ -95,6 +98,7 @@ def test_a_release_can_be_rolled_back(cupel, tmp_path):
     cupel("load @source @bronze @silver --datasets @datasets.json")
     write_text(tmp_path / "bronze/Days/more.csv", "Day\n7/1/2017\n")
     assert cupel("release @bronze @silver --datasets @datasets.json")[0] == ("gold.days", "Day,Month,Year", 2)
+    assert cupel("changes @silver days") == [("insert", 1, date(2017, 7, 1), 7, 2017)]
     assert cupel("superseded @silver days") == [(f"{tmp_path}/silver/days/snapshot=1",)]
     assert cupel("rollback @silver days --datasets @datasets.json") == [("gold.days", "Day,Month,Year", 1)]
     assert cupel("superseded @silver days") == []
@@ -113,9 +117,15 @@ def test_deliveries_are_merged_and_a_year_is_rebuilt(cupel, tmp_path):
 def test_customers_are_purged_and_updated(spark, cupel, awkward_bronze, awkward_dir):
     updates = f"{awkward_dir}/customer_updates.parquet"
     cupel("silver @bronze @silver")
-    assert cupel(f"purge {updates} @silver") == rows_of(JOBS["silver_closed_account_purge"](spark, awkward_dir))
+    cupel("publish @silver")
+    purged = cupel(f"purge {updates} @silver")
+    assert purged == rows_of(JOBS["silver_closed_account_purge"](spark, awkward_dir))
+    served = spark.sql("SELECT customer_key FROM gold.customers UNION SELECT customer_key FROM gold.sales")
+    assert {row[:1] for row in purged}.isdisjoint(rows_of(served))
+
     [(customers, _)] = cupel(f"merge-customers {updates} @silver")
     assert customers == JOBS["silver_customers_upsert"](spark, awkward_dir).count()
+    assert customers == spark.table("gold.customers").count()
 
 
 def test_uploaded_files_are_checked_and_loaded(cupel, tmp_path):
@@ -156,3 +166,10 @@ def test_a_report_is_printed(spark, awkward_dir, capsys):
 def test_a_known_failure_is_one_line_and_a_status(spark, tmp_path, capsys):
     assert main(["publish", str(tmp_path)]) == 1
     assert capsys.readouterr().err == f"cupel: no finished load has written {tmp_path}/calendar\n"
+
+
+def test_the_guides_name_every_command_and_job():
+    root = Path(__file__).parents[1]
+    readme, job_guide = ((root / name).read_text(encoding="utf-8") for name in ("README.md", "docs/jobs.md"))
+    assert [name for name in COMMANDS if f"`{name}" not in readme] == []
+    assert [name for name in JOBS if f"`{name}`" not in job_guide] == []

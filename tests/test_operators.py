@@ -8,8 +8,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from cupel.operators.graphs import connected_components, follow_chains
-from cupel.operators.latest import top_rows
-from cupel.operators.lookup import lookup
+from cupel.operators.latest import latest_rows, top_rows
+from cupel.operators.lookup import drop_matching, keep_matching, lookup
 from cupel.operators.running import BLOCK, OrderedBlocks
 from cupel.reports.baskets import basket_product_pairs
 from cupel.sources.tables import small_frame
@@ -36,6 +36,13 @@ def test_a_large_dimension_is_joined_with_hot_keys_spread_over_tasks(spark, like
     assert all(len({task for key, task in placed if key == hot}) > 2 for hot in (0, None))
 
 
+@pytest.mark.parametrize(("operator", "join_type"), [(keep_matching, "semi"), (drop_matching, "anti")])
+def test_facts_are_filtered_by_a_large_dimension(spark, like_a_cluster, operator, join_type):
+    facts, dimension = skewed_facts(spark), spark.range(2000).toDF("key")
+    expected = facts.join(dimension, "key", join_type).select(*facts.columns)
+    assert rows_of(operator(facts, dimension, "key")) == rows_of(expected)
+
+
 def test_running_aggregates_carry_over_the_blocks_of_a_large_group(spark, like_a_cluster):
     draw = random.Random(3)
     keys = ["hot"] * 4 + [None] * 3 + ["a", "z"]
@@ -57,6 +64,7 @@ def test_top_rows_are_bounded_before_the_shuffle(spark):
     best = top_rows(skewed_facts(spark), ["key"], [F.desc("id")], 2, "place")
     assert rows_of(best.where("key = 0")) == [(2994, 0, 2), (2997, 0, 1)]
     assert "row_number(), 2, Partial" in plan_of(best)
+    assert "row_number(), 1, Partial" in plan_of(latest_rows(skewed_facts(spark), ["key"], ["id"]))
 
 
 def test_components_are_found_when_no_task_can_hold_one(spark, like_a_cluster):

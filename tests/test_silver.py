@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from cupel.datasets import CALENDAR, CUSTOMERS, DATASETS, SALES, SERVED
 from cupel.errors import HeaderMismatchError, MissingDatasetError
+from cupel.quality.ledger import RunLedger
 from cupel.silver.customers import merge_updates, purge_closed_accounts, read_updates, silver_customers_upsert
 from cupel.silver.gates import load_strictly, load_valid_sales
 from cupel.silver.incremental import load_new_sales
@@ -16,6 +17,7 @@ from cupel.silver.layer import SilverLayer, build_silver
 from cupel.silver.maintenance import backfill_year, compact, load_sales_by_year
 from cupel.silver.order_lines import KEYLESS_LINES, merge_order_lines, read_order_lines, silver_sales_upsert
 from cupel.silver.preview import dataset_preview
+from cupel.silver.repair import repair_from_order
 from cupel.silver.uploads import load_uploads
 from cupel.sources.tables import read_table, small_frame
 from tests.awkward_tables import awkward_tables
@@ -57,6 +59,23 @@ def test_a_rerun_doubles_rows_only_when_appending(spark, silver, tmp_path, mode,
     assert silver.read(SALES).count() == rows
 
 
+def test_a_ledger_keeps_the_totals_of_each_run(spark, silver):
+    ledger = RunLedger("file_year")
+    for measure, years in {"first": [2022], "second": [2022, 2023]}.items():
+        silver.load(SALES, sales_frame(spark, *(sale(file_year=year) for year in years)), "append")
+        ledger.record(silver.read(SALES), **{measure: F.count("*")})
+    assert rows_of(ledger.report()) == [(2022, 1, 2), (2023, 0, 1)]
+
+
+def test_a_gap_is_filled_only_where_the_order_agrees(spark):
+    rows = [sale(customer_key=1), sale(customer_key=2), sale(order_line_item=3, customer_key=None, order_date="n/a")]
+    same_once_recoded = sale(order_number="TO1", territory_key=None)
+    repaired = repair_from_order(sales_frame(spark, *rows, same_once_recoded))
+    assert rows_of(repaired.select("order_line_item", "order_date", "customer_key", "repaired_columns")) == [
+        (3, date(2023, 1, 2), None, "order_date")
+    ]
+
+
 def test_swapped_columns_stop_the_load_and_publish_nothing(spark, silver, tmp_path):
     write_sales_csv(right := tmp_path / "bronze/Sales_2022/a.csv", sale())
     swapped = right.read_text().replace("product_key,customer_key", "customer_key,product_key")

@@ -14,6 +14,7 @@ from hypothesis import strategies as st
 from cupel.errors import HeaderMismatchError, MalformedRecordError, ManifestError, MissingDatasetError
 from cupel.functions.csv_records import BYTE_ORDER_MARK
 from cupel.session import size_setting
+from cupel.silver.changes import last_changes
 from cupel.sources.batches import BatchFolder
 from cupel.sources.csv_files import copy_csv, csv_errors_explained, csv_writer, read_csv
 from cupel.sources.manifest import SCHEMA, judge_entries, read_copy_orders
@@ -161,6 +162,15 @@ def test_appending_adds_files_and_touches_none(spark, tmp_path):
     assert before.items() < data_files(tmp_path).items()
 
 
+def test_changes_between_snapshots_count_repeated_rows_and_match_nulls(spark, tmp_path):
+    folder = SnapshotFolder(spark, str(tmp_path))
+    folder.replace(small_frame(spark, [(None,), (1,), (1,), (1,), (2,)], "`a.b` int"))
+    with pytest.raises(MissingDatasetError, match="no earlier snapshot"):
+        last_changes(folder)
+    folder.replace(small_frame(spark, [(None, "x"), (1, "x"), (2, "x"), (2, "y")], "`a.b` int, added string"))
+    assert rows_of(last_changes(folder)) == [("delete", 2, 1), ("insert", 1, 2)]
+
+
 def test_a_replayed_batch_takes_its_own_place(spark, tmp_path):
     folder = BatchFolder(spark, str(tmp_path / "batches"))
     assert folder.read("id bigint").isEmpty()

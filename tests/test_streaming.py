@@ -5,6 +5,7 @@ from collections.abc import Callable, Iterator
 from functools import partial
 from pathlib import Path
 
+import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -19,16 +20,19 @@ from cupel.streaming.customers import read_customer_states, stream_customer_chan
 from cupel.streaming.files import bronze_stream, parquet_stream
 from cupel.streaming.returns import read_return_pairs, stream_return_pairs
 from cupel.streaming.sales import (
+    DAILY_REVENUE_VIEW,
     read_daily_revenue,
     read_distinct_lines,
     read_streamed_sales,
+    stream_daily_country_revenue,
     stream_daily_revenue,
     stream_distinct_lines,
+    stream_sales_dedup,
     stream_to_silver,
 )
 from cupel.streaming.uploads import ACCEPTED, QUARANTINE, read_receipts, stream_upload_files, stream_uploads
 from tests.awkward_tables import SCHEMAS, awkward_tables
-from tests.helpers import interrupt_last_batch, ordered, query, rows_of, sale, write_sales_csv, write_text
+from tests.helpers import interrupt_last_batch, ordered, query, rows_of, sale, write_bronze, write_sales_csv, write_text
 
 
 def arrivals(spark, data_dir: str, table: str, folder: Path, whole: str | None = None) -> Iterator[DataFrame]:
@@ -92,6 +96,26 @@ def test_daily_revenue_takes_in_late_rows_once(spark, awkward_dir, like_a_cluste
         WHERE order_date IS NOT NULL GROUP BY ALL
     """
     assert rows_of(read_daily_revenue(spark, target)) == ordered(query(awkward_dir, expected))
+    served = spark.table(f"gold.{DAILY_REVENUE_VIEW}")
+    assert rows_of(served.drop("revenue")) == rows_of(read_daily_revenue(spark, target).drop("revenue"))
+
+
+def test_a_backlog_is_worked_off_in_bounded_batches(spark, awkward_dir, tmp_path):
+    inbox, target = str(tmp_path / "in [a,b]"), str(tmp_path / "lines")
+    SALES.source_rows(spark, awkward_dir).repartition(3).write.parquet(inbox)
+    stream = stream_distinct_lines(parquet_stream(spark, inbox, SALES.schema, batch_bytes=1), target)
+    stream.awaitTermination()
+    assert len([batch for batch in stream.recentProgress if batch.numInputRows]) == 3
+    assert rows_of(read_distinct_lines(spark, target)) == rows_of(stream_sales_dedup(spark, awkward_dir))
+
+
+@pytest.mark.parametrize("job", [stream_sales_dedup, stream_daily_country_revenue])
+def test_a_job_on_bronze_goes_on_from_its_last_run(spark, tmp_path, job):
+    tables, target = awkward_tables(), str(tmp_path / "target")
+    bronze = write_bronze(tmp_path / "bronze", tables | {"raw_sales": tables["raw_sales"][:900]})
+    job(spark, bronze, target)
+    write_sales_csv(tmp_path / "bronze/Sales_late/a.csv", *tables["raw_sales"][900:])
+    assert rows_of(job(spark, bronze, target)) == rows_of(job(spark, bronze))
 
 
 def test_the_newest_customer_update_wins_whenever_it_arrives(spark, awkward_dir, silver, tmp_path):
@@ -151,4 +175,5 @@ def test_dropped_csv_files_are_taken_in_once_by_their_own_headers(spark, like_a_
     assert receipts == [("a.csv", 9000, 1, "partial"), ("c.csv", 0, 2, "refused"), ("b.csv", 1, 0, "complete")]
     accepted = BatchFolder(spark, f"{target}/{ACCEPTED}").read("order_number string, order_quantity int")
     assert rows_of(accepted.groupBy(*accepted.columns).count()) == [("TO1", 2, 9000), ("TO2", None, 1)]
-    assert rows_of(BatchFolder(spark, f"{target}/{QUARANTINE}").read("line_no bigint")) == [(9002,)]
+    rejected = BatchFolder(spark, f"{target}/{QUARANTINE}").read("line_no bigint, reason string")
+    assert rows_of(rejected) == [(1, "no_header"), (2, "no_header"), (9002, "broken_quoting")]
