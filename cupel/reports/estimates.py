@@ -1,6 +1,6 @@
 """Estimates from mergeable sketches, for questions where one cheap pass is worth a small, bounded error."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cupel.datasets import PRODUCTS, SALES
@@ -69,21 +69,19 @@ def approx_heavy_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Every value on 1% of its column's non-null rows is reported, and none on less than 0.5%.
     """
+
+    def summary_of(name: str) -> Column:
+        sketch = F.expr(f"approx_top_k_accumulate({name}, {TRACKED_KEYS})")
+        return F.struct(sketch.alias("sketch"), F.count(name).alias("rows")).alias(name)
+
     sales = SALES.source_rows(spark, data_dir).withColumn("task", F.spark_partition_id() % MERGE_TASKS)
-    sketches = sales.groupBy("task").agg(
-        *(F.expr(f"approx_top_k_accumulate({name}, {TRACKED_KEYS})").alias(name) for name in KEY_COLUMNS),
-        *(F.count(name).alias(f"{name}_rows") for name in KEY_COLUMNS),
-    )
+    summaries = sales.groupBy("task").agg(*map(summary_of, KEY_COLUMNS)).unpivot("task", None, "column_name", "summary")
     # At most 1 / HEAVY_SHARE values can qualify, and the sketch also lists null.
     listed = int(1 / HEAVY_SHARE) + 2
-    summaries = [
-        F.struct(
-            F.lit(name).alias("column_name"),
-            F.expr(f"approx_top_k_estimate(approx_top_k_combine({name}, {TRACKED_KEYS}), {listed})").alias("frequent"),
-            F.sum(f"{name}_rows").alias("total_rows"),
-        )
-        for name in KEY_COLUMNS
-    ]
-    columns = sketches.agg(F.array(*summaries).alias("columns")).select(F.inline("columns"))
+    frequent = F.expr(f"approx_top_k_estimate(approx_top_k_combine(summary.sketch, {TRACKED_KEYS}), {listed})")
+    # The merge must be a grouped one: without groups, Spark fails on a partition that has no sketch.
+    columns = summaries.groupBy("column_name").agg(
+        frequent.alias("frequent"), F.sum("summary.rows").alias("total_rows")
+    )
     keys = columns.select("column_name", F.inline("frequent").alias("key_value", "estimated_rows"), "total_rows")
     return keys.where(F.col("key_value").isNotNull() & (F.col("estimated_rows") >= HEAVY_SHARE * F.col("total_rows")))

@@ -63,8 +63,8 @@ def read_csv(
     present = [pattern for pattern, paths in found.items() if paths]
     if not present:
         raise MissingDatasetError(f"no CSV files at {', '.join(patterns)}")
-    if schema is None and infer_types:
-        schema = _inferred_schema(spark, present)
+    if schema is None:
+        schema = _inferred_schema(spark, present) if infer_types else _text_schema(spark, present)
     rows = spark.read.options(**READ_OPTIONS).csv(present, schema)
 
     size_limit = 2 * _split_bytes(spark)
@@ -78,6 +78,11 @@ def _split_bytes(spark: SparkSession) -> int:
     return size_setting(spark, "spark.sql.files.maxPartitionBytes")
 
 
+def _text_schema(spark: SparkSession, patterns: list[str]) -> str:
+    """The header's names as text columns. The multi-line reader would take the file names it found for patterns."""
+    return spark.read.options(**READ_OPTIONS).csv(patterns, multiLine=False).schema.toDDL()
+
+
 def _inferred_schema(spark: SparkSession, patterns: list[str]) -> str:
     """Spark's inference, except that a time without a zone stays without one, and a time with a zone is text."""
     rows = spark.read.options(**READ_OPTIONS).csv(patterns, inferSchema=True, timestampFormat=_TIME_WITHOUT_ZONE)

@@ -17,10 +17,12 @@ from cupel.reports.estimates import (
 from tests.helpers import query, rows_of
 
 
-@pytest.fixture(params=["large", "awkward_dir", "empty_dir"])
+@pytest.fixture(params=["large", "large_like_a_cluster", "awkward_dir", "empty_dir"])
 def tables(request, data_root) -> str:
     """Only the largest sample has enough values to make the sketches lossy."""
-    return f"{data_root}/sf0.1" if request.param == "large" else request.getfixturevalue(request.param)
+    if request.param == "large_like_a_cluster":
+        request.getfixturevalue("like_a_cluster")
+    return f"{data_root}/sf0.1" if request.param.startswith("large") else request.getfixturevalue(request.param)
 
 
 def test_distinct_buyers_are_within_five_percent(spark, tables):

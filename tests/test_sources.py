@@ -20,6 +20,7 @@ from cupel.sources.csv_files import copy_csv, csv_errors_explained, csv_writer,
 from cupel.sources.manifest import SCHEMA, judge_entries, read_copy_orders
 from cupel.sources.scratch import disposable_scratch, materialize
 from cupel.sources.snapshots import SnapshotFolder
+from cupel.sources.storage import literal
 from cupel.sources.tables import small_frame
 from tests.awkward_tables import TEXTS
 from tests.helpers import data_files, ordered, rows_of, settings, write_csv, write_manifest, write_text
@@ -95,6 +96,12 @@ def test_types_are_inferred_only_on_request(spark, tmp_path):
     assert rows_of(read_csv(spark, [str(tmp_path)], infer_types=True)) == [(7, "Tents")]
 
 
+def test_a_header_is_read_in_a_folder_named_like_a_pattern(spark, tmp_path):
+    write_text(tmp_path / "People [all]*" / "a.csv", f'{BYTE_ORDER_MARK}key,"a, `b`"\r\n1,"two\nlines"\r\n')
+    rows = read_csv(spark, [literal(f"{tmp_path}/People [all]*")])
+    assert (rows.columns, rows_of(rows)) == (["key", "a, `b`"], [("1", "two\nlines")])
+
+
 def test_a_pattern_without_files_is_a_clear_error(spark, tmp_path):
     with pytest.raises(MissingDatasetError, match="Sales_"):
         read_csv(spark, [f"{tmp_path}/Sales_*"])
