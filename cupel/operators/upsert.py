@@ -18,7 +18,11 @@ from cupel.operators.latest import latest_rows
 from cupel.operators.lookup import fits_broadcast
 from cupel.sources import storage
 from cupel.sources.partitions import PartitionedFolder
+from cupel.sources.scratch import materialize
 from cupel.sources.snapshots import SnapshotFolder
+from cupel.sources.tables import union_all
+
+_KEY_HASH = "_key_hash"
 
 
 def merge_into_partitions(
@@ -26,13 +30,17 @@ def merge_into_partitions(
 ) -> None:
     """Upsert ``changes``, rewriting only the partitions that receive a row or hold a changed key.
 
-    Of all other partitions only the keys are read.
+    Of all other partitions only the keys are read. A small batch meets them without a shuffle.
     """
-    touched = set()
-    if target.current():
-        contested = target.read(changes.schema).join(changes.select(*key).distinct(), list(key), "semi")
-        touched = {row[0] for row in changes.unionByName(contested).select(target.partition).distinct().collect()}
-    target.replace(touched, latest_rows(changes.unionByName(target.read(changes.schema, touched)), key, order_by))
+    key_hash, partition = F.xxhash64(*key).alias(_KEY_HASH), target.partition.alias("partition")
+    changed = changes.groupBy(key_hash).count()
+    held = target.read(changes.schema).select(key_hash, partition).join(changed, _KEY_HASH, "semi")
+    contested = materialize(union_all([held, changed.where("count > 1").select(_KEY_HASH)]), "contested-keys")
+
+    partitions = changes.select(partition).union(contested.select("partition").dropna())
+    touched = {row.partition for row in partitions.distinct().collect()}
+    rows = changes.unionByName(target.read(changes.schema, touched))
+    target.replace(touched, _settled(rows, contested.select(_KEY_HASH), key, order_by))
 
 
 @dataclass(frozen=True)
@@ -62,19 +70,27 @@ class KeyedTable:
             self.folder.replace(self.read())
 
     def read(self) -> DataFrame:
-        """One row per key. If the changed keys pass the broadcast check, the other rows aren't shuffled."""
+        """One row per key."""
         spark, snapshot = self.folder.spark, self.folder.current()
         stored = spark.read.parquet(snapshot)
         if not storage.exists(spark, _pending_folder(snapshot)):
             return stored
 
         pending = spark.read.schema(stored.schema).parquet(_pending_folder(snapshot))
-        changed_keys = pending.select(*self.key)
-        if not fits_broadcast(changed_keys):
-            return latest_rows(stored.union(pending), self.key, self.order_by)
-        contested = stored.join(F.broadcast(changed_keys), list(self.key), "semi")
-        untouched = stored.join(F.broadcast(changed_keys), list(self.key), "anti")
-        return latest_rows(pending.unionByName(contested), self.key, self.order_by).unionByName(untouched)
+        changed = pending.select(F.xxhash64(*self.key).alias(_KEY_HASH))
+        return _settled(stored.union(pending), changed, self.key, self.order_by)
+
+
+def _settled(rows: DataFrame, contested: DataFrame, key: Sequence[str], order_by: Sequence[str]) -> DataFrame:
+    """``latest_rows``, where only keys with a ``contested`` hash can repeat.
+
+    If those hashes pass the broadcast check, all other rows go through without a shuffle.
+    """
+    if not fits_broadcast(contested):
+        return latest_rows(rows, key, order_by)
+    is_contested = F.xxhash64(*key) == F.col(_KEY_HASH)
+    rivals, others = (rows.join(F.broadcast(contested), is_contested, how) for how in ("semi", "anti"))
+    return latest_rows(rivals, key, order_by).union(others)
 
 
 def _pending_folder(snapshot: str) -> str:

@@ -3,6 +3,7 @@
 import os
 import uuid
 from collections.abc import Iterator
+from contextlib import contextmanager
 
 import pytest
 from pyspark.sql import SparkSession
@@ -13,6 +14,8 @@ from cupel.silver.layer import SilverLayer
 from tests.awkward_tables import awkward_tables, write_tables
 from tests.helpers import LIKE_A_CLUSTER, settings
 
+TABLE_SETS = ("sf0.001", "awkward", "awkward_like_a_cluster", "empty")
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory) -> SparkSession:
@@ -65,11 +68,18 @@ def like_a_cluster(spark) -> Iterator[None]:
         yield
 
 
-@pytest.fixture(params=["sample", "awkward", "awkward_like_a_cluster", "empty"])
-def any_tables(request) -> str:
+@contextmanager
+def requested_tables(request: pytest.FixtureRequest) -> Iterator[str]:
+    """The folder of the table set that a fixture's parameter names, with that set's session settings in force."""
+    name = request.param.removesuffix("_like_a_cluster")
+    is_built = name in ("awkward", "empty")
+    folder = request.getfixturevalue(f"{name}_dir") if is_built else f"{request.getfixturevalue('data_root')}/{name}"
+    with settings(request.getfixturevalue("spark"), {} if name == request.param else LIKE_A_CLUSTER):
+        yield folder
+
+
+@pytest.fixture(params=TABLE_SETS)
+def any_tables(request) -> Iterator[str]:
     """Each set of source tables in turn."""
-    if request.param == "sample":
-        return f"{request.getfixturevalue('data_root')}/sf0.001"
-    if request.param == "awkward_like_a_cluster":
-        request.getfixturevalue("like_a_cluster")
-    return request.getfixturevalue("empty_dir" if request.param == "empty" else "awkward_dir")
+    with requested_tables(request) as folder:
+        yield folder

@@ -3,8 +3,7 @@
 import csv
 import io
 import json
-import math
-from collections.abc import Callable, Iterable, Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager, redirect_stdout
 from datetime import datetime
 from pathlib import Path
@@ -16,7 +15,7 @@ from pyspark.sql.types import StructType
 from cupel.datasets import DATASETS, SALES, Dataset
 from cupel.sources import manifest
 from cupel.sources.tables import small_frame
-from cupel.specifications import specification, with_shared_terms
+from cupel.specifications import with_shared_terms
 from tests.awkward_tables import SCHEMAS
 
 # Small data then takes the paths of large data: no broadcast, many splits and many ordered blocks.
@@ -100,17 +99,6 @@ def rows_of(frame: DataFrame) -> list[tuple]:
     return ordered(frame.collect())
 
 
-def assert_matches_specification(job: Callable, spark: SparkSession, data_dir: str) -> None:
-    """The job's result has the columns, types and rows of its SQL statement."""
-    actual = job(spark, data_dir).toArrow()
-    expected = database(data_dir).sql(specification(job)).to_arrow_table()
-    assert [(field.name, field.type) for field in actual.schema] == [(f.name, f.type) for f in expected.schema]
-    assert actual.num_rows == expected.num_rows
-    got, wanted = (ordered(zip(*table.to_pydict().values(), strict=True)) for table in (actual, expected))
-    for row, other in zip(got, wanted, strict=True):
-        assert row == other or all(map(_is_close, row, other)), f"{row} is not {other}"
-
-
 def data_files(folder: Path | str) -> dict[Path, int]:
     """The Parquet files below ``folder``, each with the time it was written."""
     return {path: path.stat().st_mtime_ns for path in Path(folder).rglob("*.parquet")}
@@ -170,9 +158,3 @@ def ordered(rows: Iterable[tuple]) -> list[tuple]:
 
 def _header(dataset: Dataset) -> tuple[str, ...]:
     return tuple(StructType.fromDDL(dataset.schema).names)
-
-
-def _is_close(value, other) -> bool:
-    if isinstance(value, float) and isinstance(other, float):
-        return math.isclose(value, other, rel_tol=1e-12)
-    return value == other
