@@ -1,5 +1,6 @@
 """Landing the stores' uploaded files in bronze byte for byte, as a manifest of any size directs."""
 
+import logging
 from collections.abc import Iterator
 from functools import partial
 from itertools import groupby
@@ -7,7 +8,7 @@ from operator import itemgetter
 from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from cupel.bronze.scans import summarize_folders
@@ -18,6 +19,8 @@ from cupel.sources.scratch import scratch_folder
 from cupel.sources.snapshots import SnapshotFolder
 from cupel.sources.task_files import TaskFolder
 
+log = logging.getLogger(__name__)
+
 LINES_PER_PIECE = 1024
 
 _ENTRY = (FOLDER, FILE, SOURCE)
@@ -41,8 +44,7 @@ def land_uploads(manifest: DataFrame, lines: DataFrame, bronze: str) -> UploadLa
     are kept in hidden folders of ``bronze``.
     """
     spark = lines.sparkSession
-    judged = judge_entries(manifest, lines.select("file_url"))
-    verdicts = SnapshotFolder(spark, storage.join(bronze, "_verdicts")).replace(judged)
+    verdicts = _stored_verdicts(manifest, lines, SnapshotFolder(spark, storage.join(bronze, "_verdicts")))
 
     texts = F.sort_array(F.collect_list(F.struct("line_no", "line_text")))["line_text"]
     pieces = lines.groupBy(
@@ -58,6 +60,13 @@ def land_uploads(manifest: DataFrame, lines: DataFrame, bronze: str) -> UploadLa
     return UploadLanding(receipts, verdicts.where("verdict != 'ok'"))
 
 
+def _stored_verdicts(manifest: DataFrame, lines: DataFrame, folder: SnapshotFolder) -> DataFrame:
+    counts, skipped = Observation(), F.count_if(F.col("verdict") != "ok").alias("skipped")
+    verdicts = folder.replace(judge_entries(manifest, lines.select("file_url")).observe(counts, skipped))
+    log.info("%d manifest entries are skipped; their verdicts are in %s", counts.get["skipped"], folder.current())
+    return verdicts
+
+
 def _write_files(bronze: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     target = TaskFolder(bronze)
     pieces = (piece for batch in batches for piece in batch.to_pylist())

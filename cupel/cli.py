@@ -45,6 +45,7 @@ _PARAMETERS = {
     "datasets": {"type": read_definitions, "help": "JSON file of your own dataset definitions"},
     "mode": {"choices": ("replace", "append"), "help": "default: %(default)s"},
     "strict_dates": {"action": "store_true", "help": "fail on an unreadable date instead of loading null"},
+    "require_sources": {"action": "store_true", "help": "fail on a missing export instead of leaving it out"},
     "only_absent": {"action": "store_true", "help": "keep the files that bronze already has"},
     "file_bytes": {"type": int, "help": "target file size (default: %(default)s)"},
     "every": {"help": "keep running and look for files this often, such as '1 minute'"},

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from cupel.bronze.landing import land_exports, landing_report
-from cupel.bronze.remote import WebHost, fetch_sources
+from cupel.bronze.remote import WebHost, fetch_sources, require_transfers
 from cupel.bronze.scans import compare_inferred_types
 from cupel.bronze.uploads import read_upload_files
 from cupel.datasets import CUSTOMERS, DATASETS, PRODUCTS, RETURNS, SALES, TERRITORIES, Dataset
@@ -57,13 +57,14 @@ def _load(
     datasets: Datasets = DATASETS,
     mode: WriteMode = "replace",
     strict_dates: bool = False,
+    require_sources: bool = False,
 ) -> DataFrame:
     """Take the source exports through bronze and silver to the gold views.
 
     The manifest is manifest.json in the source, unless given.
     """
-    options = {"manifest": manifest, "datasets": datasets, "mode": mode, "strict_dates": strict_dates}
-    return full_load(spark, source, bronze, silver, **options).datasets
+    checks = {"strict_dates": strict_dates, "require_sources": require_sources}
+    return full_load(spark, source, bronze, silver, manifest=manifest, datasets=datasets, mode=mode, **checks).datasets
 
 
 def _land(spark: SparkSession, manifest: str, source: str, bronze: str) -> DataFrame:
@@ -72,8 +73,13 @@ def _land(spark: SparkSession, manifest: str, source: str, bronze: str) -> DataF
 
 
 def _fetch(spark: SparkSession, manifest: str, base_url: str, bronze: str, only_absent: bool = False) -> DataFrame:
-    """Download the files that a manifest lists from a web host to bronze."""
-    return fetch_sources(read_manifest(spark, manifest), WebHost(base_url), bronze, refetch=not only_absent)
+    """Download the files that a manifest lists from a web host to bronze.
+
+    The command fails if any transfer does, after all others have landed.
+    """
+    receipts = fetch_sources(read_manifest(spark, manifest), WebHost(base_url), bronze, refetch=not only_absent)
+    require_transfers(receipts)
+    return receipts
 
 
 def _infer(spark: SparkSession, bronze: str, datasets: Datasets = DATASETS) -> DataFrame:

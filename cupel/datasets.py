@@ -32,6 +32,7 @@ class Dataset:
         bronze_folder: the name of its bronze folder, or a pattern that matches several.
         schema: the export's columns as DDL; None to infer them from the files.
         dates: the columns that hold date text.
+        date_format: their Spark pattern; None for M/d/yyyy or yyyy-MM-dd.
         derive: the columns that silver adds or replaces.
         served: False if the standard load only reads the dataset.
     """
@@ -41,6 +42,7 @@ class Dataset:
     bronze_folder: str
     schema: str | None = None
     dates: tuple[str, ...] = ()
+    date_format: str | None = None
     derive: Callable[[], dict[str, Column]] = transforms.unchanged
     served: bool = True
 
@@ -53,7 +55,7 @@ class Dataset:
         """Expressions that turn the date text of ``rows`` into dates and other empty text into null."""
         dates = self.date_text_columns(rows)
         return {
-            name: read_date(column(name)) if name in dates else empty_to_null(column(name))
+            name: read_date(column(name), self.date_format) if name in dates else empty_to_null(column(name))
             for name, data_type in rows.dtypes
             if data_type == "string"
         }

@@ -9,6 +9,10 @@ class ManifestError(CupelError):
     """A manifest can't be carried out safely."""
 
 
+class TransferError(CupelError):
+    """A download failed on every attempt."""
+
+
 class HeaderMismatchError(CupelError):
     """A CSV file's header doesn't name the columns of its dataset."""
 

@@ -10,13 +10,15 @@ MONTH_FIRST = r"\A[0-9]{1,2}/[0-9]{1,2}/(?!0000)[0-9]{4}\z"
 YEAR_FIRST = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 
-def read_date(text: Column | str) -> Column:
+def read_date(text: Column | str, date_format: str | None = None) -> Column:
     """The day that ``text`` spells, or null for any other text and for days that don't exist.
 
-    Month-first text is rearranged and cast. That is faster than a formatter, and doesn't depend
-    on the session's time zone, parser policy or ANSI mode.
+    ``date_format`` is a Spark pattern such as 'dd.MM.yyyy'. Without it, text in the two usual spellings
+    is rearranged and cast, which doesn't depend on the session's time zone, parser policy or ANSI mode.
     """
     text = F.col(text) if isinstance(text, str) else text
+    if date_format:
+        return F.try_to_date(text, date_format)
     month = F.substring_index(text, "/", 1)
     day = F.substring_index(F.substring_index(text, "/", 2), "/", -1)
     year = F.substring_index(text, "/", -1)
@@ -24,9 +26,9 @@ def read_date(text: Column | str) -> Column:
     return year_first.try_cast("date")
 
 
-def is_unreadable_date(text: Column) -> Column:
+def is_unreadable_date(text: Column, date_format: str | None = None) -> Column:
     """True for text that is filled in but is no date. Null and empty text is missing, not unreadable."""
-    return text.isNotNull() & (text != "") & read_date(text).isNull()
+    return text.isNotNull() & (text != "") & read_date(text, date_format).isNull()
 
 
 def month_start(day: Column | str) -> Column:

@@ -90,7 +90,7 @@ def _measured_silver_form(dataset: Dataset, rows: DataFrame, measures: Observati
     """``dataset.to_silver(rows)``, with the counts of a ``LoadReport`` taken as the rows go by."""
     derived = dataset.derive()
     recodable = {name.lower() for name in rows.columns} - {name.lower() for name in dataset.dates}
-    unreadable = [is_unreadable_date(column(name)) for name in dataset.date_text_columns(rows)]
+    unreadable = [is_unreadable_date(column(name), dataset.date_format) for name in dataset.date_text_columns(rows)]
     recoded = [~column(name).eqNullSafe(value) for name, value in derived.items() if name.lower() in recodable]
 
     typed = rows.withColumns({**dataset.typed_columns(rows), "_unreadable": _how_many(unreadable)})

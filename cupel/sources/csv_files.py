@@ -20,6 +20,7 @@ from cupel.functions.text import column, quote_name
 from cupel.session import size_setting
 from cupel.sources import storage
 from cupel.sources.lines import NAMED_AS_COMPRESSED, in_file_order, read_lines
+from cupel.sources.scratch import scratch_folder
 
 ROWS_PER_PART = 1_000_000
 
@@ -59,34 +60,55 @@ def read_csv(
     Without ``schema`` the header names the columns, which are text unless ``infer_types`` asks
     for the extra pass over the data. A file with another header fails the job that reads it.
     """
-    found = {pattern: storage.matching(spark, pattern) for pattern in patterns}
-    present = [pattern for pattern, paths in found.items() if paths]
-    if not present:
+    paths = [path for pattern in patterns for path in storage.matching(spark, pattern)]
+    if not paths:
         raise MissingDatasetError(f"no CSV files at {', '.join(patterns)}")
     if schema is None:
-        schema = _inferred_schema(spark, present) if infer_types else _text_schema(spark, present)
-    rows = spark.read.options(**READ_OPTIONS).csv(present, schema)
+        schema = _inferred_schema(spark, paths) if infer_types else _text_schema(spark, paths)
+    return _read_paths(spark, paths, schema)
 
-    size_limit = 2 * _split_bytes(spark)
-    if all(storage.usage(spark, path).bytes <= size_limit for paths in found.values() for path in paths):
-        return rows
-    oversized = f"(_metadata.file_size > {size_limit} AND NOT {NAMED_AS_COMPRESSED})"
-    return rows.where(f"NOT {oversized}").union(_read_in_splits(spark, present, rows.schema, oversized))
+
+def _read_paths(spark: SparkSession, paths: Sequence[str], schema: str) -> DataFrame:
+    rows = spark.read.options(**READ_OPTIONS).csv(_as_patterns(paths), schema)
+    if oversized := _oversized_files(spark, paths):
+        return rows.where(f"NOT {oversized}").union(_read_in_splits(spark, _as_patterns(paths), rows.schema, oversized))
+    return rows
+
+
+def _as_patterns(paths: Sequence[str]) -> list[str]:
+    return [storage.literal(path) for path in paths]
 
 
 def _split_bytes(spark: SparkSession) -> int:
     return size_setting(spark, "spark.sql.files.maxPartitionBytes")
 
 
-def _text_schema(spark: SparkSession, patterns: list[str]) -> str:
-    """The header's names as text columns. The multi-line reader would take the file names it found for patterns."""
-    return spark.read.options(**READ_OPTIONS).csv(patterns, multiLine=False).schema.toDDL()
+def _oversized_files(spark: SparkSession, paths: Sequence[str]) -> str | None:
+    """The condition that picks the files too large for one task; None if there are no such files below ``paths``."""
+    size_limit = 2 * _split_bytes(spark)
+    if all(storage.usage(spark, path).bytes <= size_limit for path in paths):
+        return None
+    condition = f"(_metadata.file_size > {size_limit} AND NOT {NAMED_AS_COMPRESSED})"
+    files = spark.read.load(_as_patterns(paths), "binaryFile", recursiveFileLookup=True)
+    return None if files.where(condition).isEmpty() else condition
+
+
+def _text_schema(spark: SparkSession, paths: Sequence[str]) -> str:
+    """The header's names as text columns."""
+    return spark.read.options(**READ_OPTIONS).csv(_as_patterns(paths), multiLine=False).schema.toDDL()
 
 
-def _inferred_schema(spark: SparkSession, patterns: list[str]) -> str:
+def _inferred_schema(spark: SparkSession, paths: Sequence[str]) -> str:
     """Spark's inference, except that a time without a zone stays without one, and a time with a zone is text."""
-    rows = spark.read.options(**READ_OPTIONS).csv(patterns, inferSchema=True, timestampFormat=_TIME_WITHOUT_ZONE)
-    types = {name: "timestamp_ntz" if data_type == "timestamp" else data_type for name, data_type in rows.dtypes}
+    # Spark infers from a whole file per task, and takes each file's path for a pattern. Where either
+    # would hurt, it is given a copy in ordinary parts.
+    if _oversized_files(spark, paths) or any(map(storage.has_pattern_characters, paths)):
+        parts = scratch_folder(spark, "csv-parts")
+        csv_writer(_read_paths(spark, paths, _text_schema(spark, paths))).save(parts)
+        paths = [parts]
+    reader = spark.read.options(**READ_OPTIONS, inferSchema=True, timestampFormat=_TIME_WITHOUT_ZONE)
+    inferred = reader.csv(_as_patterns(paths)).dtypes
+    types = {name: "timestamp_ntz" if data_type == "timestamp" else data_type for name, data_type in inferred}
     return ", ".join(f"{quote_name(name)} {data_type}" for name, data_type in types.items())
 
 
@@ -156,7 +178,7 @@ def copy_csv(spark: SparkSession, origin: str, sink: str) -> None:
     """
     pattern = storage.literal(origin)
     files = spark.read.load(pattern, "binaryFile", recursiveFileLookup=True)
-    if files.where(f"length > {_split_bytes(spark) // 2} OR {NAMED_AS_COMPRESSED}").isEmpty():
+    if files.where(f"_metadata.file_size > {_split_bytes(spark) // 2} OR {NAMED_AS_COMPRESSED}").isEmpty():
         # The text writer ends each value with a line feed, so the file's own last one is left to it.
         length = F.col("length") - F.endswith("content", F.lit(b"\n")).cast("int")
         texts = files.select(F.substring("content", 1, length.cast("int")).cast("string"))

@@ -8,13 +8,16 @@ from datetime import datetime
 from urllib.error import HTTPError
 from urllib.response import addinfourl
 
+import pytest
+
 from cupel.bronze import uploads
 from cupel.bronze.annual import split_by_order_year
 from cupel.bronze.landing import land_exports, landing_report
-from cupel.bronze.remote import WebHost, fetch_sources
+from cupel.bronze.remote import WebHost, fetch_sources, require_transfers
 from cupel.bronze.scans import compare_inferred_types, summarize_folders
 from cupel.bronze.upload_landing import land_uploads
 from cupel.datasets import CATEGORIES, SALES
+from cupel.errors import MalformedRecordError, TransferError
 from cupel.functions.csv_records import BYTE_ORDER_MARK
 from cupel.sources import manifest
 from cupel.sources.snapshots import SnapshotFolder
@@ -43,6 +46,18 @@ def test_landing_replaces_its_own_entries_and_passes_a_missing_source(spark, tmp
     assert sorted(landed_files(bronze).values()) == [b"kept\n", text.encode()]
 
 
+def test_a_landing_that_fails_keeps_the_last_one(spark, like_a_cluster, tmp_path):
+    source, bronze = tmp_path / "source", tmp_path / "bronze"
+    path = write_manifest(source, [("a.csv", "Lists", "a.csv")])
+    write_text(source / "a.csv", "key,note\n1,a\n")
+    land_exports(spark, path, str(source), str(bronze))
+    # An export large enough to be cut into parts, with a broken record made up for the test.
+    write_text(source / "a.csv", "key,note\n" + "2,b\n" * 3000 + "3,c,surplus\n")
+    with pytest.raises(MalformedRecordError):
+        land_exports(spark, path, str(source), str(bronze))
+    assert list(landed_files(bronze).values()) == [b"key,note\n1,a\n"]
+
+
 def test_annual_folders_are_read_as_one_whatever_their_endings(spark, tmp_path):
     for name in ("Sales_2022/a.csv", "Sales_2023/b.cvs", "Sales_2024/c", "sales_2024/d.csv", "Old_Sales_2021/e.csv"):
         write_sales_csv(tmp_path / name, sale(order_number=name))
@@ -127,6 +142,8 @@ def test_failed_transfers_are_retried_and_never_leave_part_of_a_file(spark, tmp_
     }
     whole = dict.fromkeys(["In/fine", "In/busy", "In/short"], b"a\n1\n")
     assert landed_files(tmp_path) == whole | {"In/torn": b"earlier\n"}
+    with pytest.raises(TransferError, match="2 of the transfers failed, such as that of down"):
+        require_transfers(receipts)
 
 
 def test_a_rerun_can_fetch_only_what_is_absent(spark, tmp_path):

@@ -5,7 +5,7 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 
 from cupel.datasets import CALENDAR, RETURNS, SALES, SERVED, Dataset
-from cupel.errors import HeaderMismatchError, ManifestError, UnreadableDatesError
+from cupel.errors import HeaderMismatchError, ManifestError, MissingDatasetError, UnreadableDatesError
 from cupel.plans.full_load import full_load
 from cupel.plans.releases import publish_release, serve_by_release
 from cupel.plans.resumable_load import LoadProgress, progress_report, resume_load
@@ -48,6 +48,12 @@ def test_a_strict_full_load_names_the_bad_date_and_publishes_no_view(spark, loca
     assert not spark.catalog.tableExists(gold.identifier("sales"))
 
 
+def test_a_load_that_requires_its_sources_names_the_missing_one(spark, locations, tmp_path):
+    with pytest.raises(MissingDatasetError, match="raw_sales_2030.csv"):
+        full_load(spark, *locations, require_sources=True)
+    assert not (tmp_path / "silver").exists()
+
+
 def test_nothing_is_copied_from_a_manifest_with_one_unsafe_entry(spark, locations, tmp_path):
     write_manifest(tmp_path / "source", [("raw_calendar.csv", "Days", "a.csv"), ("raw_sales_2022.csv", "..", "source")])
     with pytest.raises(ManifestError, match="unsafe_name"):

@@ -2,6 +2,7 @@
 
 import json
 from collections import Counter
+from dataclasses import replace
 from datetime import date, datetime
 
 import pytest
@@ -11,7 +12,7 @@ from cupel.datasets import CALENDAR, CUSTOMERS, DATASETS, SALES, SERVED
 from cupel.errors import HeaderMismatchError, MissingDatasetError
 from cupel.quality.ledger import RunLedger
 from cupel.silver.customers import merge_updates, purge_closed_accounts, read_updates, silver_customers_upsert
-from cupel.silver.gates import load_strictly, load_valid_sales
+from cupel.silver.gates import check_dates, load_strictly, load_valid_sales
 from cupel.silver.incremental import load_new_sales
 from cupel.silver.layer import SilverLayer, build_silver
 from cupel.silver.maintenance import backfill_year, compact, load_sales_by_year
@@ -51,6 +52,14 @@ def test_a_load_counts_what_it_changed(spark, silver):
     assert silver.load(SALES, rows) == (2, ["multiply"], 1, 2)
 
 
+def test_a_dataset_may_spell_its_dates_another_way(spark, silver):
+    dotted = replace(CALENDAR, date_format="d.M.yyyy")
+    rows = small_frame(spark, [("2.1.2023",), ("1/2/2023",), ("",)], CALENDAR.schema)
+    assert check_dates(dotted, rows) == [("calendar_date", 1, "1/2/2023")]
+    assert silver.load(dotted, rows).unreadable_dates == 1
+    assert rows_of(silver.read(dotted).dropna()) == [(date(2023, 1, 2), 1, 2023)]
+
+
 @pytest.mark.parametrize(("mode", "rows"), [("append", 4), ("replace", 2)])
 def test_a_rerun_doubles_rows_only_when_appending(spark, silver, tmp_path, mode, rows):
     write_sales_csv(tmp_path / "bronze/Sales_2023/a.csv", sale(), sale())

@@ -102,6 +102,16 @@ def test_a_header_is_read_in_a_folder_named_like_a_pattern(spark, tmp_path):
     assert (rows.columns, rows_of(rows)) == (["key", "a, `b`"], [("1", "two\nlines")])
 
 
+@pytest.mark.parametrize(("folder", "row_count"), [("People [all]", 2), ("Oversized", 300)])
+def test_one_late_value_decides_the_inferred_type_of_any_file(spark, tmp_path, folder, row_count):
+    rows = [*((number, number, "two\nlines") for number in range(row_count)), (0, 0.5, None)]
+    write_csv(tmp_path / folder / "a.csv", [("n", "share", "note"), *rows])
+    with settings(spark, SMALL_SPLITS):
+        read = read_csv(spark, [literal(f"{tmp_path}/{folder}")], infer_types=True)
+        assert read.dtypes == [("n", "int"), ("share", "double"), ("note", "string")]
+        assert rows_of(read) == ordered(rows)
+
+
 def test_a_pattern_without_files_is_a_clear_error(spark, tmp_path):
     with pytest.raises(MissingDatasetError, match="Sales_"):
         read_csv(spark, [f"{tmp_path}/Sales_*"])
