@@ -7,7 +7,7 @@ are joined to the lines where they lie, so a very large file is never gathered i
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cupel.functions.csv_records import split_record, unquote, without_byte_order_mark
+from cupel.functions.csv_records import split_record, unquote, without_byte_order_mark, without_carriage_return
 from cupel.functions.evaluation import computed_once
 from cupel.functions.text import ascii_lower, empty_to_null
 from cupel.operators.lookup import lookup
@@ -48,7 +48,7 @@ def as_upload_lines(file_lines: DataFrame) -> DataFrame:
     lines = numbered.select(
         F.col("file_path").alias("file_url"),
         "line_no",
-        F.regexp_replace("text", r"\r\z", "").alias("line_text"),
+        without_carriage_return(F.col("text")).alias("line_text"),
         F.timestamp_add("MILLISECOND", F.unix_millis("modified_at"), epoch).alias("uploaded_at"),
     )
     return materialize(lines, "upload-lines")

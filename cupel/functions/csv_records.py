@@ -30,3 +30,8 @@ def unquote(field: Column) -> Column:
 def without_byte_order_mark(line: Column) -> Column:
     """``line`` less a leading byte order mark."""
     return F.regexp_replace(line, rf"\A{BYTE_ORDER_MARK}", "")
+
+
+def without_carriage_return(line: Column) -> Column:
+    """``line`` less the carriage return that a DOS line ending leaves."""
+    return F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)

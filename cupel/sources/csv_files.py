@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cupel.errors import HeaderMismatchError, MalformedRecordError, MissingDatasetError
-from cupel.functions.csv_records import split_record, unquote, without_byte_order_mark
+from cupel.functions.csv_records import split_record, unquote, without_byte_order_mark, without_carriage_return
 from cupel.functions.text import column, quote_name
 from cupel.session import size_setting
 from cupel.sources import storage
@@ -115,14 +115,14 @@ def _inferred_schema(spark: SparkSession, paths: Sequence[str]) -> str:
 def _read_in_splits(spark: SparkSession, patterns: list[str], schema: StructType, files_where: str) -> DataFrame:
     """Read files on many tasks: by Spark's own splitting if no quote spans lines, else by joining lines to records."""
     physical_lines = spark.read.text(patterns, recursiveFileLookup=True).where(files_where)
-    if physical_lines.where(_quotes_in(F.col("value")) % 2 == 1).isEmpty():
+    if physical_lines.where(_has_odd_quotes(F.col("value"))).isEmpty():
         return spark.read.options(**READ_OPTIONS).csv(patterns, schema, multiLine=False).where(files_where)
 
     records = _join_lines_to_records(read_lines(spark, patterns, files_where))
     header = F.transform(split_record(without_byte_order_mark(F.col("text"))), lambda field: F.lower(unquote(field)))
     complaint = F.format_string("CSV header does not conform to the schema: %s\nCSV file: %s", "text", "file_path")
     is_data = (
-        F.when(F.col("record_no") > 0, F.col("text") != "")
+        F.when(~F.col("is_first"), F.col("text") != "")
         .when(header == F.lit([name.lower() for name in schema.names]), False)
         .otherwise(F.raise_error(complaint))
     )
@@ -131,17 +131,28 @@ def _read_in_splits(spark: SparkSession, patterns: list[str], schema: StructType
 
 
 def _join_lines_to_records(lines: DataFrame) -> DataFrame:
-    """Number each file's records from 0. A line ends a record if the file has an even number of quotes up to there."""
-    splits = in_file_order(lines.withColumn("quotes", _quotes_in(F.col("text"))))
-    ends_record = ((F.zeroifnull("quotes_before") + F.col("quotes")) % 2 == 0).cast("int")
-    numbered = splits.with_preceding(quotes_before=(F.sum, "quotes")).with_preceding(ended=(F.sum, ends_record)).rows
+    """The ``text`` of each record of each ``file_path``, and whether it ``is_first`` there.
+
+    Lines with an odd number of quotes take turns to open and close a record of several lines. Only
+    the lines of such records are grouped.
+    """
+    marked = in_file_order(lines.withColumn("odd", _has_odd_quotes(F.col("text")).cast("int")))
+    placed = marked.with_preceding(odd_before=(F.sum, "odd")).rows.withColumn("is_first", F.col("odd_before").isNull())
+    odd_before = F.zeroifnull("odd_before")
+    is_whole = (F.col("odd") == 0) & (odd_before % 2 == 0)
+
     in_order = F.sort_array(F.collect_list(F.struct("split_start", "position", "text")))
-    text = F.regexp_replace(F.array_join(in_order["text"], "\n"), r"\r\z", "")
-    return numbered.groupBy("file_path", F.zeroifnull("ended").alias("record_no")).agg(text.alias("text"))
+    joined = (
+        placed.where(~is_whole)
+        .groupBy("file_path", F.floor(odd_before / 2))
+        .agg(F.max("is_first").alias("is_first"), F.array_join(in_order["text"], "\n").alias("text"))
+    )
+    columns = ["file_path", "is_first", without_carriage_return(F.col("text")).alias("text")]
+    return placed.where(is_whole).select(*columns).union(joined.select(*columns))
 
 
-def _quotes_in(text: Column) -> Column:
-    return F.octet_length(text) - F.octet_length(F.replace(text, F.lit('"')))
+def _has_odd_quotes(text: Column) -> Column:
+    return (F.octet_length(text) - F.octet_length(F.replace(text, F.lit('"')))) % 2 == 1
 
 
 @contextmanager

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from cupel.operators.running import BLOCK, OrderedBlocks
 from cupel.sources import storage
+from cupel.sources.scratch import materialize
 from cupel.sources.tables import small_frame
 
 SCHEMA = "file_path string, modified_at timestamp, split_start bigint, text string, position bigint"
@@ -53,5 +54,9 @@ def with_positions(scanned: DataFrame) -> DataFrame:
 
 
 def in_file_order(lines: DataFrame) -> OrderedBlocks:
-    """Prepare ``lines`` for running aggregates along each file. The file's splits are its blocks."""
-    return OrderedBlocks(lines.withColumn(BLOCK, F.col("split_start")), group_by=["file_path"], order_by=["position"])
+    """Prepare ``lines`` for running aggregates along each file. The file's splits are its blocks.
+
+    The lines are stored, as Spark may cut other splits on a second reading once executors have come or gone.
+    """
+    stored = materialize(lines.withColumn(BLOCK, F.col("split_start")), "file-lines")
+    return OrderedBlocks(stored, group_by=["file_path"], order_by=["position"])
