@@ -3,7 +3,7 @@
 import tempfile
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from functools import cache
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -17,7 +17,12 @@ _disposable: dict[SparkSession, str] = {}
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """A new path under ``spark.checkpoint.dir``, which every executor can reach and which outlives each of them."""
-    return storage.join(_disposable.get(spark) or _shared_folder(spark), f"{label}-{uuid.uuid4().hex}")
+    return storage.join(_scratch_root(spark), f"{label}-{uuid.uuid4().hex}")
+
+
+def transient_scratch(spark: SparkSession, label: str) -> AbstractContextManager[str]:
+    """A ``scratch_folder`` for the length of a block."""
+    return storage.transient_folder(spark, _scratch_root(spark), label)
 
 
 @contextmanager
@@ -27,7 +32,7 @@ def disposable_scratch(spark: SparkSession) -> Iterator[None]:
     A job's result is lazy and may read its scratch tables, so write or show it inside the block.
     """
     outer = _disposable.get(spark)
-    with storage.transient_folder(spark, outer or _shared_folder(spark), "run") as folder:
+    with transient_scratch(spark, "run") as folder:
         _disposable[spark] = folder
         try:
             yield
@@ -54,6 +59,10 @@ def materialize_measured(rows: DataFrame, label: str, **measures: Column) -> tup
     return materialize(observed, label), observation.get
 
 
+def _scratch_root(spark: SparkSession) -> str:
+    return _disposable.get(spark) or _shared_folder(spark)
+
+
 def _shared_folder(spark: SparkSession) -> str:
     if shared := spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir():
         return shared
