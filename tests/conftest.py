@@ -27,6 +27,8 @@ def spark(tmp_path_factory) -> SparkSession:
             # Tests are many small queries, which end before the optimising compiler would pay off.
             "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:+UseTransparentHugePages "
             "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+            # As on a cluster, Python workers don't find the library in their working folder.
+            "spark.executorEnv.PYTHONSAFEPATH": "1",
             "spark.sql.shuffle.partitions": "8",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
