@@ -14,7 +14,7 @@ from cupel.operators.lookup import lookup
 from cupel.sources import manifest
 from cupel.sources.lines import in_file_order, read_lines
 from cupel.sources.scratch import materialize
-from cupel.sources.tables import read_table
+from cupel.sources.tables import in_few_files, read_table
 
 TABLE = "upload_lines"
 SCHEMA = "file_url string, line_no bigint, line_text string, uploaded_at timestamp_ntz"
@@ -113,7 +113,7 @@ def records(classified: DataFrame) -> DataFrame:
 def rejected_lines(classified: DataFrame) -> DataFrame:
     """The classified lines that are neither header nor record, with their place, text and ``reason``."""
     rejected = classified.where("kind NOT IN ('header', 'record')")
-    return rejected.select("file_url", "line_no", "line_text", F.col("kind").alias("reason"))
+    return in_few_files(rejected.select("file_url", "line_no", "line_text", F.col("kind").alias("reason")))
 
 
 def field_named(name: str) -> Column:

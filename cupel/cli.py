@@ -36,6 +36,7 @@ _PARAMETERS = {
     "target": {"help": "folder that the job keeps up to date"},
     "progress": {"help": "folder that records this load's progress; take a new one for a new load"},
     "dataset": {"help": "name of a silver dataset"},
+    "columns": {"nargs": "+", "help": "columns to order by, the most filtered first"},
     "statement": {"help": "SQL query"},
     "batch_no": {"type": int, "help": "number of the delivery; give the same one to repeat it"},
     "year": {"type": int, "help": "order year to rebuild (default: all)"},

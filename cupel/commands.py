@@ -29,6 +29,7 @@ from cupel.silver.maintenance import (
     TARGET_FILE_BYTES,
     Compaction,
     backfill_year,
+    cluster,
     compact,
     load_sales_by_year,
 )
@@ -164,6 +165,16 @@ def _compact(spark: SparkSession, silver: str, dataset: str, file_bytes: int = T
     return small_frame(spark, [report], ", ".join(f"{name} bigint" for name in Compaction._fields))
 
 
+def _cluster(
+    spark: SparkSession, silver: str, dataset: str, columns: Sequence[str], file_bytes: int = TARGET_FILE_BYTES
+) -> DataFrame:
+    """Order a silver dataset's files by the columns that queries filter on, and renew its view."""
+    folder, gold = SilverLayer(spark, silver).folder(dataset), GoldSchema(spark)
+    cluster(folder, columns, file_bytes)
+    gold.serve_folder(dataset, folder.current())
+    return gold.describe([dataset])
+
+
 def _changes(spark: SparkSession, silver: str, dataset: str) -> DataFrame:
     """List the rows that the last replacement of a silver dataset deleted and inserted."""
     return last_changes(SilverLayer(spark, silver).folder(dataset))
@@ -289,6 +300,7 @@ COMMANDS: dict[str, Callable[..., DataFrame]] = {
     "purge": _purge,
     "backfill": _backfill,
     "compact": _compact,
+    "cluster": _cluster,
     "changes": _changes,
     "rollback": _rollback,
     "superseded": _superseded,

@@ -1,4 +1,4 @@
-"""What the last replacement of a dataset changed: to review a load, or to update a copy without reloading it."""
+"""What the last replacement of a dataset changed: to check a load, or to update a copy without reloading it."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F

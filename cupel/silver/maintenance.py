@@ -1,7 +1,8 @@
-"""Upkeep of silver folders: compacting appended files, and rebuilding one year of sales."""
+"""Upkeep of silver folders: compacting appended files, ordering them for filters, and rebuilding one year of sales."""
 
 import logging
 import math
+from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Observation
@@ -39,7 +40,7 @@ def compact(folder: SnapshotFolder, target_file_bytes: int = TARGET_FILE_BYTES)
     values = folder.read().drop(COPIES).schema
     stored = folder.read(StructType([*values, StructField(COPIES, LongType())]))
     rows_before, files_before = stored.count(), len(stored.inputFiles())
-    file_count = max(1, math.ceil(storage.usage(folder.spark, folder.current()).bytes / target_file_bytes))
+    file_count = _file_count(folder, target_file_bytes)
 
     distinct = stored.groupBy(*map(column, values.names)).agg(F.sum(F.coalesce(COPIES, F.lit(1))).alias(COPIES))
     # The one shuffle both finds the copies and, coalesced, lays out the files. Should it have too
@@ -54,6 +55,19 @@ def compact(folder: SnapshotFolder, target_file_bytes: int = TARGET_FILE_BYTES)
     return report
 
 
+def cluster(folder: SnapshotFolder, by: Sequence[str], target_file_bytes: int = TARGET_FILE_BYTES) -> DataFrame:
+    """Rewrite a dataset in the order of the columns ``by``, and return it as stored. Its rows stay the same.
+
+    Late rows give every appended file a wide range of dates. Once ordered, a file covers a narrow
+    range, and a filter on the first of the columns skips most files by their statistics.
+    """
+    rows, order = folder.read(), [column(name) for name in by]
+    # A row's old place breaks ties, so that a value with more rows than fit one file is spread over several.
+    placed = rows.withColumn("_old_place", F.xxhash64("_metadata.file_path", "_metadata.row_index"))
+    ranges = placed.repartitionByRange(_file_count(folder, target_file_bytes), *order, "_old_place")
+    return folder.replace(ranges.drop("_old_place").sortWithinPartitions(*order))
+
+
 def load_sales_by_year(sales: DataFrame, folder: SnapshotFolder) -> DataFrame:
     """Replace ``folder`` by source ``sales`` in silver form, partitioned by order year, and return them as stored."""
     rows = _with_order_year(sales)
@@ -76,5 +90,9 @@ def backfill_year(sales: DataFrame, folder: SnapshotFolder, year: int) -> DataFr
     return folder.read(rows.schema)
 
 
+def _file_count(folder: SnapshotFolder, target_file_bytes: int) -> int:
+    return max(1, math.ceil(storage.usage(folder.spark, folder.current()).bytes / target_file_bytes))
+
+
 def _with_order_year(sales: DataFrame) -> DataFrame:
     return SALES.to_silver(sales).withColumn(ORDER_YEAR, F.year("order_date"))

@@ -10,6 +10,7 @@ from cupel.silver.layer import SilverLayer
 from cupel.sources import storage
 from cupel.sources.batches import BatchFolder
 from cupel.sources.partitions import PartitionedFolder
+from cupel.sources.tables import in_few_files
 
 ORDER_LINES = "order_lines"
 KEYLESS_LINES = "order_lines_quarantine"
@@ -42,7 +43,7 @@ def merge_order_lines(batch: DataFrame, batch_no: int, silver: SilverLayer) -> N
     Rows without a key go to a quarantine under ``batch_no``. A batch may be replayed, also after a stop.
     """
     quarantine = BatchFolder(silver.spark, storage.join(silver.root, KEYLESS_LINES))
-    quarantine.write(batch_no, batch.where(lacks_line_key()))
+    quarantine.write(batch_no, in_few_files(batch.where(lacks_line_key())))
     merge_into_partitions(order_lines_folder(silver), keyed_lines(batch), LINE_KEY, PRECEDENCE)
 
 

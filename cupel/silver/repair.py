@@ -8,6 +8,7 @@ from cupel.facts import has_order_number
 from cupel.operators.lookup import lookup
 from cupel.silver.layer import SilverLayer
 from cupel.sources.scratch import materialize
+from cupel.sources.tables import in_few_files
 
 REPAIRED_SALES = "repaired_sales"
 
@@ -41,6 +42,6 @@ def repair_from_order(sales: DataFrame) -> DataFrame:
 
 
 def silver_sales_repair(spark: SparkSession, data_dir: str, silver: str | None = None) -> DataFrame:
-    """Store the sales rows whose missing day, customer or territory their order supplies, for review before a merge."""
+    """Store the sales rows whose missing day, customer or territory their order supplies, to check before a merge."""
     repaired = repair_from_order(SALES.source_rows(spark, data_dir))
-    return SilverLayer(spark, silver).folder(REPAIRED_SALES).replace(repaired)
+    return SilverLayer(spark, silver).folder(REPAIRED_SALES).replace(in_few_files(repaired))

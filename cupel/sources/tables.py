@@ -36,3 +36,8 @@ def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str | Str
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of ``frames``, with columns matched by name. A column that a frame lacks is null in its rows."""
     return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), frames)
+
+
+def in_few_files(rows: DataFrame) -> DataFrame:
+    """Gather the few ``rows`` that a filter leaves, which would otherwise be written as a tiny file per input task."""
+    return rows.hint("rebalance")

@@ -86,6 +86,7 @@ def test_the_steps_can_be_run_one_by_one(cupel):
     resumed = cupel("resume @bronze @silver @progress --datasets @datasets.json")
     assert resumed == [("days", 1, 1, 1), ("orders", 1, 1, 2)]
     assert cupel("publish @silver --datasets @datasets.json")[0] == ("gold.days", "Day,Month,Year", 1)
+    assert cupel("cluster @silver orders Order.No Line")[0][2] == 2
     assert len(cupel("preview @silver --datasets @datasets.json")) == 3
 
 

@@ -4,6 +4,7 @@ import json
 from collections import Counter
 from dataclasses import replace
 from datetime import date, datetime
+from itertools import pairwise
 
 import pytest
 from pyspark.sql import functions as F
@@ -15,7 +16,7 @@ from cupel.silver.customers import merge_updates, purge_closed_accounts, read_up
 from cupel.silver.gates import check_dates, load_strictly, load_valid_sales
 from cupel.silver.incremental import load_new_sales
 from cupel.silver.layer import SilverLayer, build_silver
-from cupel.silver.maintenance import backfill_year, compact, load_sales_by_year
+from cupel.silver.maintenance import backfill_year, cluster, compact, load_sales_by_year
 from cupel.silver.order_lines import KEYLESS_LINES, merge_order_lines, read_order_lines, silver_sales_upsert
 from cupel.silver.preview import dataset_preview
 from cupel.silver.repair import repair_from_order
@@ -147,6 +148,20 @@ def test_compaction_sizes_files_and_remembers_copies_across_runs(spark, silver):
     assert rows_of(silver.read(SALES).groupBy("copies").count()) == [(3, 400)]
 
 
+def test_clustering_keeps_all_rows_and_gives_each_file_its_own_range(spark, silver):
+    days = [f"{1 + at % 12}/{1 + at % 28}/2023" for at in range(400)] + ["6/15/2023"] * 400 + [None]
+    silver.load(SALES, sales_frame(spark, *(sale(order_date=day) for day in days)))
+    before = silver.read(SALES)
+    stored_bytes = sum(path.stat().st_size for path in data_files(silver.root))
+    clustered = cluster(silver.folder(SALES.name), ["order_date"], target_file_bytes=stored_bytes // 8)
+    assert rows_of(clustered) == rows_of(before)
+
+    files = clustered.groupBy("_metadata.file_name").agg(F.min("order_date"), F.max("order_date"), F.count("*"))
+    ranges = [row[1:] for row in rows_of(files)]
+    assert all(earlier[1] <= later[0] for earlier, later in pairwise(ranges))
+    assert max(rows for _, _, rows in ranges) < 200
+
+
 def test_a_backfill_exchanges_one_year_and_touches_no_other_file(spark, silver):
     folder = silver.folder(SALES.name)
     rows = [sale(order_date=day) for day in ("1/1/2022", "1/1/2023", None)]
