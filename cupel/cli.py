@@ -6,7 +6,8 @@ import logging
 import sys
 from collections.abc import Sequence
 
-from cupel.commands import COMMANDS, STREAMS
+from cupel.commands import COMMANDS
+from cupel.commands.streams import STREAMS
 from cupel.datasets import read_definitions
 from cupel.errors import CupelError
 from cupel.jobs import JOBS

@@ -5,7 +5,7 @@ Readers, writers and views all take their names and paths from here, so they can
 
 import json
 import re
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from fnmatch import fnmatchcase
 from functools import partial
@@ -13,6 +13,7 @@ from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
+from cupel.errors import MissingDatasetError
 from cupel.functions.dates import read_date
 from cupel.functions.text import column, empty_to_null
 from cupel.silver import transforms
@@ -185,6 +186,19 @@ _TRANSFORMS = {
 }
 
 
+def only_served(datasets: Sequence[Dataset]) -> list[Dataset]:
+    """Those of ``datasets`` that have a silver folder and a gold view."""
+    return [dataset for dataset in datasets if dataset.served]
+
+
+def dataset_named(name: str, datasets: Sequence[Dataset]) -> Dataset:
+    """The served dataset called ``name``."""
+    for dataset in only_served(datasets):
+        if dataset.name == name:
+            return dataset
+    raise MissingDatasetError(f"no served dataset is called {name}")
+
+
 def read_definitions(path: str) -> tuple[Dataset, ...]:
     """Datasets described in a local JSON file, for sources with other folders or headers.
 

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cupel.datasets import SERVED, Dataset
+from cupel.datasets import SERVED, Dataset, only_served
 from cupel.functions.text import column, quote_name, quote_text
 from cupel.session import run_concurrently
 from cupel.silver.layer import SilverLayer
@@ -71,7 +71,7 @@ class GoldSchema:
 
         If a folder is missing, no view is changed. Publish again after a dataset is replaced.
         """
-        paths = {dataset.name: silver.folder(dataset.name).current() for dataset in datasets if dataset.served}
+        paths = {dataset.name: silver.folder(dataset.name).current() for dataset in only_served(datasets)}
         run_concurrently(self.spark, lambda view: self.serve_folder(view, paths[view]), paths)
         return list(paths)
 

@@ -31,6 +31,10 @@ class BatchFolder:
         """The rows of all batches, with the columns of ``schema``."""
         return self.read_numbered(schema).drop(BATCH)
 
+    def read_before(self, batch_no: int, schema: StructType | str) -> DataFrame:
+        """The rows of the batches before ``batch_no``, which are the same when that batch is replayed."""
+        return self.read_numbered(schema).where(f"{BATCH} < {batch_no:d}").drop(BATCH)
+
     def read_numbered(self, schema: StructType | str) -> DataFrame:
         """The rows of all batches, with the columns of ``schema`` and ``BATCH``."""
         columns = StructType.fromDDL(schema) if isinstance(schema, str) else schema

@@ -6,8 +6,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from cupel.datasets import RETURNS, SALES
 from cupel.sources import storage
-from cupel.sources.batches import BATCH, BatchFolder
-from cupel.sources.scratch import scratch_folder
+from cupel.sources.batches import BatchFolder
+from cupel.sources.scratch import materialize, scratch_folder
 from cupel.streaming.files import for_each_batch, source_stream
 
 # A return's export may lie this many days before, or after, that of its sale.
@@ -34,18 +34,13 @@ def stream_return_pairs(returns: DataFrame, sales: DataFrame, target: str, every
     def store(batch: DataFrame, batch_no: int) -> None:
         history = BatchFolder(batch.sparkSession, storage.join(target, "_history"))
         new = history.write(batch_no, batch)
-        earlier = history.read_numbered(batch.schema).where(F.col(BATCH) < batch_no).drop(BATCH)
-
-        def new_and_earlier(side: str, columns: list[str], can_match: Column) -> DataFrame:
-            own = new.select(*KEY, *columns, F.lit(True).alias(f"new_{side}"))
-            return own.union(earlier.where(can_match).select(*KEY, *columns, F.lit(False)))
-
-        near_new_returns = _near(new, "return_exported_at", "sale_exported_at", DAYS_AFTER_SALE, DAYS_BEFORE_SALE)
-        near_new_sales = _near(new, "sale_exported_at", "return_exported_at", DAYS_BEFORE_SALE, DAYS_AFTER_SALE)
-        open_sales = new_and_earlier("sale", SALE_COLUMNS, near_new_returns)
-        open_returns = new_and_earlier("return", RETURN_COLUMNS, near_new_sales)
-        pairs = match_returns(open_returns, open_sales).where("new_sale OR new_return")
-        BatchFolder(batch.sparkSession, target).write(batch_no, pairs.drop("new_sale", "new_return"))
+        # Stored apart, the few returns have a size of their own and can be broadcast to the many sales.
+        new_sales, new_returns = _sales_in(new), materialize(_returns_in(new), "new-returns")
+        pairs = match_returns(new_returns, new_sales)
+        if batch_no > 0:
+            earlier = history.read_before(batch_no, batch.schema)
+            pairs = pairs.union(_pairs_with_earlier(new_returns, new_sales, earlier))
+        BatchFolder(batch.sparkSession, target).write(batch_no, pairs)
 
     sold = sales.withColumnRenamed("exported_at", "sale_exported_at").select(*KEY, *SALE_COLUMNS)
     returned = returns.withColumnRenamed("exported_at", "return_exported_at").select(*KEY, *RETURN_COLUMNS)
@@ -53,6 +48,22 @@ def stream_return_pairs(returns: DataFrame, sales: DataFrame, target: str, every
     return for_each_batch(both, store, target, every)
 
 
+def _sales_in(both: DataFrame) -> DataFrame:
+    return both.where("sale_exported_at IS NOT NULL").select(*KEY, *SALE_COLUMNS)
+
+
+def _returns_in(both: DataFrame) -> DataFrame:
+    return both.where("return_exported_at IS NOT NULL").select(*KEY, *RETURN_COLUMNS)
+
+
+def _pairs_with_earlier(new_returns: DataFrame, new_sales: DataFrame, earlier: DataFrame) -> DataFrame:
+    """Each join has one side from the new batch alone, so a small batch never makes Spark shuffle the history."""
+    near_new_returns = _near(new_returns, "return_exported_at", "sale_exported_at", DAYS_AFTER_SALE, DAYS_BEFORE_SALE)
+    near_new_sales = _near(new_sales, "sale_exported_at", "return_exported_at", DAYS_BEFORE_SALE, DAYS_AFTER_SALE)
+    with_earlier_sales = match_returns(new_returns, _sales_in(earlier).where(near_new_returns))
+    return with_earlier_sales.union(match_returns(_returns_in(earlier).where(near_new_sales), new_sales))
+
+
 def _near(rows: DataFrame, their_time: str, own_time: str, days_before: int, days_after: int) -> Column:
     """A filter that reaches the scan: ``own_time`` is within so many days of the span of ``rows``' ``their_time``."""
     day = F.unix_date(F.to_date(their_time))

@@ -10,10 +10,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from cupel.datasets import PRODUCTS, SALES, TERRITORIES
 from cupel.facts import dated, revenue_by, with_places
-from cupel.functions.dates import is_among_days, read_date
+from cupel.functions.dates import is_among_days
 from cupel.gold.views import GoldSchema
-from cupel.sources.batches import BATCH, BatchFolder
-from cupel.sources.scratch import scratch_folder
+from cupel.operators.lookup import fits_broadcast
+from cupel.sources.batches import BatchFolder
+from cupel.sources.scratch import materialize_measured, scratch_folder
 from cupel.sources.snapshots import SnapshotFolder
 from cupel.sources.tables import small_frame
 from cupel.streaming.files import append_exactly_once, for_each_batch, source_stream
@@ -41,21 +42,22 @@ def stream_distinct_lines(sales: DataFrame, target: str, every: str | None = Non
     """Append each silver row to ``target`` the first time that it is seen. A corrected line is another row."""
 
     def store(batch: DataFrame, batch_no: int) -> None:
-        folder, arrived = BatchFolder(batch.sparkSession, target), _line_values(batch)
-        both = arrived.withColumn("is_new", F.lit(True))
+        folder, arrived = BatchFolder(batch.sparkSession, target), _line_values(batch).distinct()
         if batch_no > 0:
-            # A copy has the order date of its original, and stored files are sorted by that date.
-            spellings = batch.select("order_date").distinct()
-            days = spellings.agg(F.collect_set(F.unix_date(read_date("order_date")))).first()[0]
-            same_day = F.col("order_date").isNull() | is_among_days("order_date", days)
-            seen = folder.read_numbered(arrived.schema).where((F.col(BATCH) < batch_no) & same_day).drop(BATCH)
-            both = both.union(seen.withColumn("is_new", F.lit(False)))
-        unseen = both.groupBy(*arrived.columns).agg(F.min("is_new").alias("is_new")).where("is_new").drop("is_new")
-        folder.write(batch_no, unseen.sortWithinPartitions("order_date"))
+            arrived = _unseen(arrived, folder.read_before(batch_no, arrived.schema))
+        folder.write(batch_no, arrived.sortWithinPartitions("order_date"))
 
     return for_each_batch(sales, store, target, every)
 
 
+def _unseen(arrived: DataFrame, stored: DataFrame) -> DataFrame:
+    """The distinct ``arrived`` rows that aren't ``stored``. A small batch meets those without shuffling them."""
+    arrived, measured = materialize_measured(arrived, "arrived", days=F.collect_set(F.unix_date("order_date")))
+    # A copy has the order date of its original, and stored files are sorted by that date.
+    seen = stored.where(F.col("order_date").isNull() | is_among_days("order_date", measured["days"]))
+    return arrived.subtract(seen.intersect(F.broadcast(arrived)) if fits_broadcast(arrived) else seen)
+
+
 def read_distinct_lines(spark: SparkSession, target: str) -> DataFrame:
     """The rows that ``stream_distinct_lines`` has stored."""
     return BatchFolder(spark, target).read(_line_values(SALES.no_rows(spark)).schema)

@@ -100,7 +100,7 @@ def test_daily_revenue_takes_in_late_rows_once(spark, awkward_dir, like_a_cluste
     assert rows_of(served.drop("revenue")) == rows_of(read_daily_revenue(spark, target).drop("revenue"))
 
 
-def test_a_backlog_is_worked_off_in_bounded_batches(spark, awkward_dir, tmp_path):
+def test_a_backlog_is_worked_off_in_bounded_batches(spark, awkward_dir, like_a_cluster, tmp_path):
     inbox, target = str(tmp_path / "in [a,b]"), str(tmp_path / "lines")
     SALES.source_rows(spark, awkward_dir).repartition(3).write.parquet(inbox)
     stream = stream_distinct_lines(parquet_stream(spark, inbox, SALES.schema, batch_bytes=1), target)
