@@ -61,8 +61,16 @@ def product_totals(sales: DataFrame, group_by: Sequence[Column | str] = ()) -> D
     )
 
 
+def coarse_revenue_by(sales: DataFrame, products: DataFrame, group_by: Sequence[str]) -> DataFrame:
+    """``line_count`` and ``revenue`` of a few large groups, such as months. Only ``product_totals`` meet the prices."""
+    priced = product_totals(sales, group_by).join(products, "product_key", "left")
+    return priced.groupBy(*group_by).agg(
+        F.sum("line_count").alias("line_count"), F.sum(value_of("units")).alias("revenue")
+    )
+
+
 def revenue_by(sales: DataFrame, products: DataFrame, group_by: Sequence[str]) -> DataFrame:
-    """``line_count``, ``units`` and ``revenue`` per group."""
+    """``line_count``, ``units`` and ``revenue`` of many small groups, where summing per product would save little."""
     priced = with_revenue(sales, products)
     return priced.groupBy(*group_by).agg(
         F.count("*").alias("line_count"), total("order_quantity").alias("units"), F.sum("revenue").alias("revenue")

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from cupel.bronze.uploads import read_upload_lines, read_upload_manifest
 from cupel.datasets import PRODUCTS, SALES, TERRITORIES
-from cupel.facts import as_doubles, has_order_number, revenue_by
+from cupel.facts import as_doubles, coarse_revenue_by, has_order_number
 from cupel.functions.dates import month_start
 from cupel.operators.latest import latest_rows
 from cupel.silver.order_lines import LINE_KEY, PRECEDENCE, keyed_lines
@@ -71,7 +71,7 @@ def sales_repeat_overstatement(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def monthly(rows: DataFrame) -> DataFrame:
         dated = rows.withColumn("order_month", month_start("order_date")).where("order_month IS NOT NULL")
-        return revenue_by(dated, products, ["order_month"])
+        return coarse_revenue_by(dated, products, ["order_month"])
 
     exported, latest = monthly(lines).alias("exported"), monthly(latest_rows(lines, LINE_KEY, PRECEDENCE))
     report = exported.join(latest.alias("latest"), "order_month", "left").select(

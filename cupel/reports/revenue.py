@@ -7,6 +7,7 @@ from cupel.datasets import PRODUCTS, SALES, TERRITORIES
 from cupel.facts import (
     as_doubles,
     categorized_products,
+    coarse_revenue_by,
     dated_sales,
     has_order_number,
     product_totals,
@@ -119,10 +120,7 @@ def territory_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     Sales of an unknown territory form a group with null names; ``level`` tells it from the subtotals.
     """
     sales, territories = SALES.source_rows(spark, data_dir), TERRITORIES.source_rows(spark, data_dir)
-    sold = product_totals(sales, ["territory_key"]).join(PRODUCTS.source_rows(spark, data_dir), "product_key", "left")
-    amounts = sold.groupBy("territory_key").agg(
-        F.sum("line_count").alias("line_count"), F.sum(value_of("units")).alias("revenue")
-    )
+    amounts = coarse_revenue_by(sales, PRODUCTS.source_rows(spark, data_dir), ["territory_key"])
     regions = with_places(amounts, territories)
     for value, rows in {"order_number": sales.where(has_order_number()), "customer_key": sales}.items():
         placed = with_places(rows.select("territory_key", value).distinct(), territories)

@@ -68,7 +68,8 @@ def purge_closed_accounts(updates: DataFrame, silver: SilverLayer) -> DataFrame:
     deciding = latest_rows(updates.select(KEY, "is_deleted", *UPDATE_ORDER), [KEY], UPDATE_ORDER)
     closed = materialize(deciding.where("is_deleted").select(KEY, F.col("changed_at").alias("closed_at")), "closed")
     customers, sales = silver.read(CUSTOMERS), silver.read(SALES)
-    detached = lookup(sales, closed, KEY).withColumn(KEY, F.when(F.col("closed_at").isNull(), F.col(KEY)))
+    marked = lookup(sales, closed.select(KEY, F.lit(True).alias("is_closed")), KEY)
+    detached = marked.withColumn(KEY, F.when(F.col("is_closed").isNull(), F.col(KEY)))
     purged = {CUSTOMERS: customers.join(closed, KEY, "anti"), SALES: detached.select(*sales.columns)}
 
     def rewrite(dataset: Dataset) -> None:

@@ -57,7 +57,7 @@ def _returns_in(both: DataFrame) -> DataFrame:
 
 
 def _pairs_with_earlier(new_returns: DataFrame, new_sales: DataFrame, earlier: DataFrame) -> DataFrame:
-    """Each join has one side from the new batch alone, so a small batch never makes Spark shuffle the history."""
+    """Each join has one side from the new batch alone, so a small batch is broadcast and the history only scanned."""
     near_new_returns = _near(new_returns, "return_exported_at", "sale_exported_at", DAYS_AFTER_SALE, DAYS_BEFORE_SALE)
     near_new_sales = _near(new_sales, "sale_exported_at", "return_exported_at", DAYS_BEFORE_SALE, DAYS_AFTER_SALE)
     with_earlier_sales = match_returns(new_returns, _sales_in(earlier).where(near_new_returns))
