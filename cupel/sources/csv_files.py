@@ -70,9 +70,13 @@ def read_csv(
 
 def _read_paths(spark: SparkSession, paths: Sequence[str], schema: str) -> DataFrame:
     rows = spark.read.options(**READ_OPTIONS).csv(_as_patterns(paths), schema)
-    if oversized := _oversized_files(spark, paths):
-        return rows.where(f"NOT {oversized}").union(_read_in_splits(spark, _as_patterns(paths), rows.schema, oversized))
-    return rows
+    oversized = _oversized_files(spark, paths)
+    if not oversized:
+        return rows
+    # This opens each oversized file for one record, so a wrong header is reported before a later split fails on it.
+    with csv_errors_explained():
+        rows.where(oversized).limit(1).count()
+    return rows.where(f"NOT {oversized}").union(_read_in_splits(spark, _as_patterns(paths), rows.schema, oversized))
 
 
 def _as_patterns(paths: Sequence[str]) -> list[str]:

@@ -62,6 +62,14 @@ def test_a_file_with_another_header_is_refused_by_name(spark, tmp_path, header,
         read_csv(spark, [str(tmp_path)], "a string, b string").collect()
 
 
+def test_the_header_of_every_oversized_file_is_checked_before_any_is_read(spark, tmp_path):
+    for number in range(6):
+        write_csv(tmp_path / f"{number}.csv", [("a", "b"), *[("1", "2")] * 300])
+    write_csv(tmp_path / "smallest.csv", [("b", "a"), *[("1", "2")] * 200])
+    with settings(spark, SMALL_SPLITS), pytest.raises(HeaderMismatchError, match="smallest.csv"):
+        read_csv(spark, [str(tmp_path)], "a string, b string")
+
+
 @pytest.mark.parametrize("record", ["1", "1,2,3", "x,2"])
 def test_a_record_that_does_not_fit_is_refused_by_file_name(spark, tmp_path, record):
     write_text(tmp_path / "odd.csv", f"a,b\n1,2\n{record}\n")
