@@ -6,12 +6,15 @@ import logging
 import sys
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
+
 from cupel.commands import COMMANDS
 from cupel.commands.streams import STREAMS
 from cupel.datasets import read_definitions
 from cupel.errors import CupelError
 from cupel.jobs import JOBS
 from cupel.session import build_session
+from cupel.sources.csv_files import csv_errors_explained
 from cupel.sources.scratch import disposable_scratch
 
 
@@ -74,6 +77,10 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _without_stack(error: Exception) -> str:
+    return str(error).partition("JVM stacktrace:")[0].strip()
+
+
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run the command in ``arguments`` and return the exit status."""
     values = vars(build_parser().parse_args(arguments))
@@ -83,13 +90,13 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.getLogger("cupel").setLevel(logging.INFO)
     spark = build_session(settings=dict(settings))
     try:
-        with disposable_scratch(spark):
+        with disposable_scratch(spark), csv_errors_explained():
             result = COMMANDS[command](spark, **values)
             if out:
                 result.write.parquet(out)
             else:
                 result.show(shown_rows, truncate=False)
-    except CupelError as error:
-        print(f"cupel: {error}", file=sys.stderr)
+    except (CupelError, AnalysisException) as error:
+        print(f"cupel: {_without_stack(error)}", file=sys.stderr)
         return 1
     return 0

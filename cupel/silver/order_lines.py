@@ -1,11 +1,15 @@
 """Silver sales with each order line held once, in its latest version."""
 
+from functools import partial
+from operator import call
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cupel.datasets import SALES
 from cupel.facts import lacks_line_key
 from cupel.operators.upsert import merge_into_partitions
+from cupel.session import run_concurrently
 from cupel.silver.layer import SilverLayer
 from cupel.sources import storage
 from cupel.sources.batches import BatchFolder
@@ -43,8 +47,11 @@ def merge_order_lines(batch: DataFrame, batch_no: int, silver: SilverLayer) -> N
     Rows without a key go to a quarantine under ``batch_no``. A batch may be replayed, also after a stop.
     """
     quarantine = BatchFolder(silver.spark, storage.join(silver.root, KEYLESS_LINES))
-    quarantine.write(batch_no, in_few_files(batch.where(lacks_line_key())))
-    merge_into_partitions(order_lines_folder(silver), keyed_lines(batch), LINE_KEY, PRECEDENCE)
+    steps = [
+        partial(merge_into_partitions, order_lines_folder(silver), keyed_lines(batch), LINE_KEY, PRECEDENCE),
+        partial(quarantine.write, batch_no, in_few_files(batch.where(lacks_line_key()))),
+    ]
+    run_concurrently(silver.spark, call, steps)
 
 
 def read_order_lines(silver: SilverLayer) -> DataFrame:

@@ -165,9 +165,11 @@ def csv_errors_explained() -> Iterator[None]:
     try:
         yield
     except (Py4JJavaError, PySparkException) as error:
-        if complaint := _HEADER_COMPLAINT.search(str(error)):
+        # A stream's error leaves out its causes, which only the Java error behind it lists.
+        trace = f"{error}\n{error.__context__}"
+        if complaint := _HEADER_COMPLAINT.search(trace):
             raise HeaderMismatchError(complaint.group()) from error
-        if complaint := _RECORD_COMPLAINT.search(str(error)):
+        if complaint := _RECORD_COMPLAINT.search(trace):
             raise MalformedRecordError(f"a record of {complaint[1]} doesn't fit the columns or their types") from error
         raise
 

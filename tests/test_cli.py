@@ -169,6 +169,19 @@ def test_a_known_failure_is_one_line_and_a_status(spark, tmp_path, capsys):
     assert capsys.readouterr().err == f"cupel: no finished load has written {tmp_path}/calendar\n"
 
 
+@pytest.mark.parametrize("command", ["run sales_late_arrivals @bronze", "stream sales @bronze @target"])
+def test_a_wrong_header_is_reported_by_file_whenever_it_is_met(spark, tmp_path, capsys, command):
+    write_text(tmp_path / "bronze/Sales_2023/wrong.csv", "a,b\n1,2\n")
+    assert main(command.replace("@", f"{tmp_path}/").split()) == 1
+    assert capsys.readouterr().err.strip().endswith("Sales_2023/wrong.csv")
+
+
+def test_a_path_that_spark_does_not_find_is_reported_without_a_stack(spark, tmp_path, capsys):
+    assert main(["purge", f"{tmp_path}/no_updates", f"{tmp_path}/silver"]) == 1
+    [line] = capsys.readouterr().err.splitlines()
+    assert "no_updates" in line
+
+
 def test_the_guides_name_every_command_and_job():
     root = Path(__file__).parents[1]
     readme, job_guide = ((root / name).read_text(encoding="utf-8") for name in ("README.md", "docs/jobs.md"))
