@@ -18,8 +18,9 @@ BLOCK_ROWS = 256
 
 
 def blocks(texts: pa.Array, max_bytes: int = BLOCK_BYTES, max_rows: int = BLOCK_ROWS) -> Iterator[slice]:
-    """Consecutive slices that cover ``texts``, none of which may be null."""
-    ends = bounds_of(pc.binary_length(texts).to_numpy())
+    """Consecutive slices that cover ``texts``, none of which may be null. Texts may also be lists of tokens."""
+    sizes = texts.value_lengths() if isinstance(texts, pa.ListArray) else pc.binary_length(texts)
+    ends = bounds_of(sizes.to_numpy())
     first = 0
     while first < len(texts):
         fitting = int(np.searchsorted(ends, ends[first] + max_bytes, "right")) - 1

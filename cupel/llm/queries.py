@@ -1,24 +1,120 @@
 """Each corpus operator applied to its whole table, as jobs of ``(spark, data_dir)``.
 
-The results are reports: counts, scores and digests by which two runs can be compared, without the texts.
+``data_dir`` holds the Parquet tables ``documents`` (doc_id, text, lang), ``labels`` (doc_id, quality),
+``benchmark`` (item_id, text) and ``pages`` (page_id, url, html). Most results are reports: counts, scores
+and digests by which two runs can be compared.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Iterable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cupel.llm.columns import record, text_or_empty
+from cupel.llm.contamination import find_contamination
+from cupel.llm.extraction import default_content_model, extract_main_text
+from cupel.llm.languages import fit_language_model, identify_languages
 from cupel.llm.near_duplicates import near_duplicate_classes
+from cupel.llm.personal_data import default_span_model, find_personal_data
+from cupel.llm.personal_patterns import KINDS
+from cupel.llm.piece_models import read_piece_model
+from cupel.llm.pieces import decode_documents, encode_documents
+from cupel.llm.quality import QualityModel, fit_quality_model, score_quality
+from cupel.llm.sampling import is_held_out
+from cupel.llm.secrets import BASE_RULES, SecretLedger
 from cupel.llm.substrings import remove_repeated_passages
+from cupel.sources.scratch import scratch_folder
 from cupel.sources.tables import read_table
 
 
+def quality_model(spark: SparkSession, data_dir: str) -> QualityModel:
+    """The model of the labelled documents that aren't held out."""
+    labels = read_table(spark, data_dir, "labels").where(~is_held_out(F.col("doc_id")))
+    return fit_quality_model(_texts(spark, data_dir), labels)
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's quality score and verdict, and whether it was held out from learning."""
+    scored = score_quality(_texts(spark, data_dir), quality_model(spark, data_dir))
+    return scored.select("doc_id", is_held_out(F.col("doc_id")).alias("held_out"), "score", "predicted")
+
+
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words each document loses to earlier ones, and a digest of the rest, joined by single spaces."""
-    cut = remove_repeated_passages(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+    cut = remove_repeated_passages(_texts(spark, data_dir))
     kept = F.trim(F.regexp_replace("kept_text", r"[\x20\x09-\x0D]{2,}|[\x09-\x0D]", " "))
     return cut.select("doc_id", "n_words", "n_removed", F.sha2(kept, 256).alias("kept_sha256"))
 
 
+def page_main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article of each web page as plain text."""
+    extracted = extract_main_text(read_table(spark, data_dir, "pages"), default_content_model())
+    return extracted.select("page_id", "url", "text", F.length("text").cast("bigint").alias("n_chars"))
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's predicted language, learned from the stated languages of those that aren't held out."""
+    documents = read_table(spark, data_dir, "documents").withColumn("held_out", is_held_out(F.col("doc_id")))
+    model = fit_language_model(documents.where(~F.col("held_out")))
+    return identify_languages(documents, model).select("doc_id", "held_out", "lang_pred", "score")
+
+
+def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of each document come from benchmark items, and a digest of those items' ids."""
+    return find_contamination(_texts(spark, data_dir), read_table(spark, data_dir, "benchmark")).select(
+        "doc_id",
+        "n_words",
+        F.size("hit_words").cast("bigint").alias("n_hit"),
+        F.size("item_ids").cast("bigint").alias("n_items"),
+        F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"),
+        (F.size("hit_words") > 0).alias("contaminated"),
+    )
+
+
+def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each document holds credentials, from a new ledger, with counts and a digest for the base rules."""
+    documents, ledger = _texts(spark, data_dir), SecretLedger(spark, scratch_folder(spark, "secret-ledger"))
+    ledger.scan(documents)
+    kinds = [rule.kind for rule in BASE_RULES]
+    base = F.filter("secrets", lambda span: span.kind.isin(kinds))
+    return ledger.findings(documents).select("doc_id", *_span_report(base, F.col("secrets"), kinds))
+
+
+def document_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each document holds personal data, by kind, with counts and a digest of the spans that are certain."""
+    found = find_personal_data(_texts(spark, data_dir), default_span_model(spark))
+    ranked = F.transform("spans", lambda span: record(rank=F.array_position(F.lit(list(KINDS)), span.kind), span=span))
+    by_kind = F.sort_array(ranked).span
+    return found.select("doc_id", *_span_report(F.filter(by_kind, lambda span: span.is_certain), by_kind, KINDS))
+
+
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's class of exact and near copies, named by its smallest id, and whether it is a later copy."""
-    classed = near_duplicate_classes(read_table(spark, data_dir, "documents"))
+    classed = near_duplicate_classes(_texts(spark, data_dir))
     return classed.select("doc_id", "class_id", (F.col("doc_id") != F.col("class_id")).alias("is_duplicate"))
+
+
+def document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's SentencePiece ids, and whether decoding them gives its text back."""
+    return with_checked_tokens(_texts(spark, data_dir)).select("doc_id", "n_tokens", "token_ids", "round_trip")
+
+
+def with_checked_tokens(documents: DataFrame, model_path: str | None = None) -> DataFrame:
+    """``documents`` with ``token_ids``, ``n_tokens``, and ``round_trip``: whether the ids decode to the text."""
+    model = read_piece_model(model_path)
+    decoded = decode_documents(encode_documents(documents, model), model, into="round_trip")
+    return decoded.withColumn("round_trip", F.col("round_trip") == text_or_empty("text"))
+
+
+def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "documents").select("doc_id", "text")
+
+
+def _span_report(base: Column, spans: Column, kinds: Iterable[str]) -> list[Column]:
+    def count(kind: str) -> Column:
+        return F.size(F.filter(base, lambda span: span.kind == kind)).cast("bigint").alias(f"n_{kind}")
+
+    def spelled(listed: Column) -> Column:
+        return F.array_join(F.transform(listed, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")
+
+    return [*map(count, kinds), F.sha2(spelled(base), 256).alias("base_sha256"), spelled(spans).alias("spans")]
