@@ -13,11 +13,10 @@ from typing import NamedTuple
 import numpy as np
 
 from cupel.llm.batches import spread
-from cupel.llm.words import mix, salted
+from cupel.llm.words import GOLDEN, mix, salted
 
-# The number of darts in a cell for each value of 16 random bits: the Poisson distribution with mean 1.
-_CUMULATIVE = np.cumsum([math.exp(-1) / math.factorial(darts) for darts in range(12)])
-_DARTS_IN_CELL = np.searchsorted(_CUMULATIVE, (np.arange(1 << 16) + 0.5) / (1 << 16)).astype(np.uint8)
+# A cell has one dart for each of these that its hash reaches, which is the Poisson distribution with mean 1.
+_DART_THRESHOLDS = (np.cumsum([1 / math.e / math.factorial(darts) for darts in range(12)]) * 2.0**64).astype(np.uint64)
 
 
 class WeightedSets(NamedTuple):
@@ -42,7 +41,7 @@ def dart_signatures(sets: WeightedSets, coordinates: int) -> np.ndarray:
     earliest = np.full((len(limits), coordinates), np.inf)
     while len(sets.rows):
         _throw_darts(sets, limits, earliest)
-        sets, limits = sets.only(np.isinf(earliest).any(axis=1)[sets.rows]), 2 * limits
+        sets, limits = sets.only((earliest.max(axis=1) > limits)[sets.rows]), 2 * limits
     return earliest
 
 
@@ -62,22 +61,25 @@ def _throw_darts(sets: WeightedSets, limits: np.ndarray, earliest: np.ndarray) -
 def _throw_into_region(
     sets: WeightedSets, limits: np.ndarray, weight_level: int, rank_level: int, earliest: np.ndarray
 ) -> None:
-    """A region is a grid of cells of area 1, of which only those below an entry's weight and limit are looked at."""
+    """A region is a grid of cells of area 1. Its lines are looked at as far as an entry's limit reaches."""
     width, height = 2**weight_level, 2**rank_level
-    cell_height = height / width
-    weight_in_cells = (sets.weights - (width - 1)) * cell_height
-    columns = np.minimum(np.ceil(weight_in_cells), height).astype(np.int64)
-    lines = np.minimum(np.ceil((limits - (height - 1)) / cell_height), width).astype(np.int64)
-
-    entry, place = spread(columns * lines)
-    column, line = np.divmod(place, lines[entry])
-    cells = salted(sets.elements[entry], (column * width + line) << 12 | weight_level << 6 | rank_level)
-
-    cell, number = spread(_DARTS_IN_CELL[(cells >> 48).view(np.int64)])
-    darts, entry = salted(cells[cell], number), entry[cell]
-    ranks = (height - 1) + (line[cell] + (mix(darts) >> 11).view(np.int64) / 2**53) * cell_height
-    hits = (ranks <= limits[entry]) & (column[cell] + (darts >> 32).view(np.int64) / 2**32 < weight_in_cells[entry])
-
-    coordinates = earliest.shape[1]
-    coordinate = ((darts[hits] & 0xFFFFFFFF) * coordinates >> 32).view(np.int64)
-    np.minimum.at(earliest.reshape(-1), sets.rows[entry[hits]] * coordinates + coordinate, ranks[hits])
+    line_height, coordinates = height / width, earliest.shape[1]
+    entry, line = spread(np.minimum(np.ceil((limits - (height - 1)) / line_height), width).astype(np.int64))
+    seeds = salted(sets.elements[entry], line << 12 | weight_level << 6 | rank_level)
+    floors, slots = (height - 1) + line * line_height, sets.rows[entry] * coordinates
+    covered_cells = (sets.weights[entry] - (width - 1)) * line_height
+    columns = min(math.ceil(covered_cells.max()), height)
+
+    cells = mix(np.arange(columns, dtype=np.uint64)[:, None] * GOLDEN + seeds).reshape(-1)
+    places = np.arange(len(cells))
+    for number, threshold in enumerate(_DART_THRESHOLDS, 1):
+        if not len(filled := np.flatnonzero(cells >= threshold)):
+            break
+        cells, places = cells[filled], places[filled]
+        darts, column = mix(cells + number), places // len(seeds)
+        own = places - column * len(seeds)
+        ranks = floors[own] + (darts >> 20).view(np.int64) * (line_height / 2**44)
+        if covered_cells.min() < columns:
+            ranks[column + mix(darts) / 2**64 >= covered_cells[own]] = np.inf
+        coordinate = (darts.view(np.int64) & 0xFFFFF) * coordinates >> 20
+        np.minimum.at(earliest.reshape(-1), slots[own] + coordinate, ranks)
