@@ -45,11 +45,12 @@ class _Page:
         column += self._some(0.35, self._related, self._advert, self._comments, self._form)
         columns = [self._part("main", column) if self._chance(0.5) else column, self._some(0.6, self._sidebar)]
         self._random.shuffle(columns)
-        middle = "".join(columns)
-        if self._habit != "semantic" and self._chance(0.15):
-            middle = "<table><tr>" + "".join(f"<td>{each}</td>" for each in columns) + "</tr></table>"
         bottom = self._some(0.15, self._comments, self._form, self._advert) + self._some(0.9, self._footer)
-        body = top + self._wrapped(middle) + bottom + self._some(0.15, self._notice)
+        if self._habit != "semantic" and self._chance(0.25):
+            rows = ("".join(f"<td>{cell}" for cell in row if cell) for row in ([top], columns, [bottom]))
+            body = "<table>" + "".join(f"<tr>{row}" for row in rows if row) + "</table>"
+        else:
+            body = top + self._wrapped("".join(columns)) + bottom + self._some(0.15, self._notice)
         if self._chance(0.06):
             self._lines.clear()
             body = self._some(0.6, self._title) + self._body() if self._chance(0.6) else self._article()
@@ -119,7 +120,8 @@ class _Page:
         return self._part("notice", self._prose(50) + self._hint(lambda: "<button>ok</button>"))
 
     def _footer(self) -> str:
-        return self._part("footer", self._prose(40) + self._some(0.5, self._links))
+        inner = self._prose(40) + self._some(0.5, self._links)
+        return f"<hr>{inner}<br>" if self._habit == "meaningless" and self._chance(0.3) else self._part("footer", inner)
 
     def _form(self) -> str:
         fields = self._some(0.5, self._caption, lambda: self._prose(25)) + f"<label>{self._text(1, 3)}</label><input>"

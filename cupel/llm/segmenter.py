@@ -9,6 +9,7 @@ gives just these two. Exactly one path obeys it, and that is the one that mergin
 
 import math
 from collections import deque
+from itertools import pairwise
 
 from cupel.llm.piece_models import BYTE, NORMAL, UNKNOWN, PieceModel
 
@@ -23,11 +24,12 @@ class Segmenter:
     def __init__(self, model: PieceModel):
         self._model = model
         normal = {model.pieces[number]: number for number, kind in enumerate(model.kinds) if kind == NORMAL}
-        self._merge_scores = {piece: model.scores[number] for piece, number in normal.items()}
+        self._piece_scores = {piece: model.scores[number] for piece, number in normal.items()}
         self._byte_ids = {int(model.pieces[at][1:-1], 16): at for at, kind in enumerate(model.kinds) if kind == BYTE}
         self._unknown_id = model.kinds.index(UNKNOWN)
-        self._unknown_score = min(self._merge_scores.values(), default=0.0) - _UNKNOWN_PENALTY
-        self._neighbours: dict[int, bool] = {}
+        self._unknown_score = min(self._piece_scores.values(), default=0.0) - _UNKNOWN_PENALTY
+        self._neighbours = _Neighbours(model.pieces, self._piece_scores)
+        self._lengths = [len(piece) for piece in model.pieces]
 
         self._children: list[dict[str, int]] = [{}]
         self._piece_at = [_NO_PIECE]
@@ -63,18 +65,22 @@ class Segmenter:
 
     def encode(self, text: str) -> list[int]:
         """The ids of the best path through the normalised ``text``."""
-        pieces, scores, piece_at, output = self._model.pieces, self._model.scores, self._piece_at, self._output
+        scores, merges_pairs = self._model.scores, self._model.merges_pairs
+        lengths, piece_at, output, neighbours = self._lengths, self._piece_at, self._output, self._neighbours
         best, last, state = [0.0], [_NO_PIECE], 0
-        for end, character in enumerate(text, 1):
-            state = match = self._advance(state, character)
+        for character in text:
+            state = match = self._children[state].get(character) or self._advance(state, character)
             score, chosen = -math.inf, _NO_PIECE
             while match:
-                if (piece := piece_at[match]) != _NO_PIECE:
-                    start = end - len(pieces[piece])
-                    if best[start] + scores[piece] > score and self._may_follow(last[start], piece):
-                        score, chosen = best[start] + scores[piece], piece
-                match = output[match]
-            may_be_unknown = character not in self._merge_scores and not self._model.merges_pairs
+                piece, match = piece_at[match], output[match]
+                if piece == _NO_PIECE or (relaxed := best[-lengths[piece]] + scores[piece]) <= score:
+                    continue
+                if not merges_pairs:
+                    score, chosen = relaxed, piece
+                elif neighbours[last[-lengths[piece]] << 32 | piece]:
+                    score, chosen = relaxed, piece
+                    break
+            may_be_unknown = not merges_pairs and character not in self._piece_scores
             if chosen == _NO_PIECE or (may_be_unknown and best[-1] + self._unknown_score > score):
                 score, chosen = best[-1] + self._unknown_score, _NO_PIECE
             best.append(score)
@@ -96,20 +102,23 @@ class Segmenter:
                 backwards.append(self._unknown_id)
         return backwards[::-1]
 
-    def _may_follow(self, before: int, piece: int) -> bool:
-        if not self._model.merges_pairs:
-            return True
-        if (allowed := self._neighbours.get(key := before << 32 | piece)) is None:
-            if len(self._neighbours) >= _REMEMBERED_PAIRS:
-                self._neighbours.clear()
-            pair = [self._model.pieces[number] for number in (before, piece) if number != _NO_PIECE]
-            allowed = self._neighbours[key] = self._merged("".join(pair)) == pair
-        return allowed
+
+class _Neighbours(dict):
+    """Whether BPE leaves two pieces side by side, worked out when first asked. A key holds both ids."""
+
+    def __init__(self, pieces: list[str], scores: dict[str, float]):
+        self._pieces, self._scores = pieces, scores
+
+    def __missing__(self, key: int) -> bool:
+        if len(self) >= _REMEMBERED_PAIRS:
+            self.clear()
+        pair = [self._pieces[number] for number in divmod(key, 1 << 32) if number != _NO_PIECE]
+        return self.setdefault(key, self._merged("".join(pair)) == pair)
 
     def _merged(self, text: str) -> list[str]:
-        symbols, score_of = list(text), self._merge_scores.get
+        symbols, score_of = list(text), self._scores.get
         while len(symbols) > 1:
-            scores = [score_of(left + right, -math.inf) for left, right in zip(symbols, symbols[1:])]
+            scores = [score_of(left + right, -math.inf) for left, right in pairwise(symbols)]
             if (highest := max(scores)) == -math.inf:
                 break
             at = scores.index(highest)
