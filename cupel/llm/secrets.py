@@ -11,7 +11,7 @@ from dataclasses import astuple, dataclass
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from cupel.llm.columns import matches, record, text_or_empty
+from cupel.llm.columns import let, matches, record, text_or_empty
 from cupel.operators.lookup import fits_broadcast, lookup
 from cupel.sources import storage
 from cupel.sources.scratch import materialize
@@ -127,7 +127,11 @@ class SecretLedger:
         def ranked(finding: Column) -> Column:
             return record(start=finding.start, rule=F.array_position(current, finding.rule_version), end=finding.end)
 
-        ordered = F.sort_array(F.array_distinct(F.filter(F.transform("findings", ranked), lambda each: each.rule > 0)))
+        def current_ones(ranks: Column) -> Column:
+            # Comparing neighbours is linear, where array_distinct would compare all pairs of structs.
+            return F.filter(ranks, lambda each, at: (each.rule > 0) & ~each.eqNullSafe(F.get(ranks, at - 1)))
+
+        ordered = let(F.sort_array(F.transform("findings", ranked)), current_ones)
         secrets = F.transform(ordered, lambda each: record(kind=kinds[each.rule - 1], start=each.start, end=each.end))
         complete = held.where(F.size(F.array_except(current, "rule_versions")) == 0)
         addressed = versions.withColumn("blob_id", F.sha2(text_or_empty(text_column), 256)).drop("secrets")
