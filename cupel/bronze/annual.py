@@ -7,7 +7,8 @@ from cupel.datasets import SALES
 from cupel.functions.dates import read_date
 from cupel.functions.numbers import total
 from cupel.sources import storage
-from cupel.sources.csv_files import READ_OPTIONS, csv_writer
+from cupel.sources.csv_files import csv_writer, parse_pieces
+from cupel.sources.csv_pieces import CsvFiles
 from cupel.sources.scratch import scratch_folder
 from cupel.sources.snapshots import SnapshotFolder
 
@@ -33,11 +34,9 @@ def split_by_order_year(sales: DataFrame, target: SnapshotFolder) -> str:
 
 def summarize_annual_folders(spark: SparkSession, parent: str) -> DataFrame:
     """Each annual folder's rows, units, and ``moved_rows``, which came in another year's file."""
-    rows = spark.read.options(**READ_OPTIONS).csv(storage.literal(parent), SALES.schema)
-    files = rows.groupBy(F.col("_metadata.file_path").alias("file_path"), "file_year").agg(
-        F.count("*").alias("rows"), F.sum("order_quantity").alias("units")
-    )
-    folder = F.element_at(F.split("file_path", "/"), -2)
+    rows = parse_pieces(CsvFiles.below(spark, [parent]).pieces(), SALES.schema, F.col("path"))
+    files = rows.groupBy("path", "file_year").agg(F.count("*").alias("rows"), F.sum("order_quantity").alias("units"))
+    folder = F.element_at(F.split("path", "/"), -2)
     stayed = F.substring_index(folder, "_", -1).try_cast("int").eqNullSafe(F.col("file_year"))
     return files.groupBy(folder.alias("folder")).agg(
         F.sum("rows").alias("row_count"),

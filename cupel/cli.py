@@ -29,7 +29,7 @@ _ASSIGNMENTS = {"type": _assignment, "action": "append", "default": [], "metavar
 
 # How each parameter of a command is given. One that has a default becomes an option.
 _PARAMETERS = {
-    "source": {"help": "folder that the manifest's addresses are relative to"},
+    "source": {"help": "location that the manifest's addresses are relative to"},
     "base_url": {"help": "URL that the manifest's addresses are relative to"},
     "manifest": {"help": "JSON manifest"},
     "bronze": {"help": "bronze location"},
@@ -51,6 +51,7 @@ _PARAMETERS = {
     "mode": {"choices": ("replace", "append"), "help": "default: %(default)s"},
     "strict_dates": {"action": "store_true", "help": "fail on an unreadable date instead of loading null"},
     "require_sources": {"action": "store_true", "help": "fail on a missing export instead of leaving it out"},
+    "open_folders": {"action": "store_true", "help": "keep new datasets as plain Parquet folders for other engines"},
     "only_absent": {"action": "store_true", "help": "keep the files that bronze already has"},
     "file_bytes": {"type": int, "help": "target file size (default: %(default)s)"},
     "every": {"help": "keep running and look for files this often, such as '1 minute'"},

@@ -8,6 +8,7 @@ from cupel.commands import inspection, loading, serving, streams, upkeep
 
 COMMANDS: dict[str, Callable[..., DataFrame]] = {
     "load": loading.load_command,
+    "daily": loading.daily_command,
     "land": loading.land_command,
     "fetch": loading.fetch_command,
     "infer": inspection.infer_command,

@@ -7,16 +7,17 @@ from pyspark.sql import DataFrame, SparkSession
 from cupel.bronze.landing import land_exports, landing_report
 from cupel.bronze.remote import WebHost, fetch_sources, require_transfers
 from cupel.bronze.uploads import read_upload_files
-from cupel.datasets import DATASETS, Dataset, only_served
+from cupel.datasets import DATASETS, SALES, Dataset, only_served
 from cupel.gold.views import GoldSchema
+from cupel.plans.daily_load import daily_load
 from cupel.plans.full_load import full_load
-from cupel.plans.releases import publish_release, serve_by_release
+from cupel.plans.releases import publish_release
 from cupel.plans.resumable_load import LoadProgress, progress_report, resume_load
 from cupel.silver.incremental import load_new_sales
 from cupel.silver.layer import SilverLayer, build_silver
 from cupel.silver.uploads import load_uploads
 from cupel.sources.manifest import read_manifest
-from cupel.sources.snapshots import WriteMode
+from cupel.sources.table_folders import WriteMode
 from cupel.sources.tables import small_frame
 
 
@@ -30,13 +31,32 @@ def load_command(
     mode: WriteMode = "replace",
     strict_dates: bool = False,
     require_sources: bool = False,
+    open_folders: bool = False,
 ) -> DataFrame:
     """Take the source exports through bronze and silver to the gold views.
 
-    The manifest is manifest.json in the source, unless given.
+    The source is a folder or a web address. The manifest is manifest.json in the folder, unless given.
     """
-    checks = {"strict_dates": strict_dates, "require_sources": require_sources}
-    return full_load(spark, source, bronze, silver, manifest=manifest, datasets=datasets, mode=mode, **checks).datasets
+    options = {"mode": mode, "strict_dates": strict_dates, "require_sources": require_sources, "open_folders": open_folders}
+    return full_load(spark, _origin(source), bronze, silver, manifest=manifest, datasets=datasets, **options).datasets
+
+
+def daily_command(
+    spark: SparkSession,
+    source: str,
+    bronze: str,
+    silver: str,
+    manifest: str | None = None,
+    datasets: Sequence[Dataset] = DATASETS,
+    open_folders: bool = False,
+) -> DataFrame:
+    """Take only what the source exports have gained through to the gold views, and merge the order lines."""
+    options = {"manifest": manifest, "datasets": datasets, "open_folders": open_folders}
+    return daily_load(spark, _origin(source), bronze, silver, **options)
+
+
+def _origin(source: str) -> str | WebHost:
+    return WebHost(source) if source.startswith(("http://", "https://")) else source
 
 
 def land_command(spark: SparkSession, manifest: str, source: str, bronze: str) -> DataFrame:
@@ -57,10 +77,17 @@ def fetch_command(
 
 
 def silver_command(
-    spark: SparkSession, bronze: str, silver: str, datasets: Sequence[Dataset] = DATASETS, mode: WriteMode = "replace"
+    spark: SparkSession,
+    bronze: str,
+    silver: str,
+    datasets: Sequence[Dataset] = DATASETS,
+    mode: WriteMode = "replace",
+    open_folders: bool = False,
 ) -> DataFrame:
-    """Build silver from all of bronze. The gold views move when it is published."""
-    return build_silver(spark, bronze, silver, mode, datasets)
+    """Build silver from all of bronze, and renew the gold views."""
+    report = build_silver(spark, bronze, silver, mode, datasets, open_folders)
+    GoldSchema(spark).publish(SilverLayer(spark, silver), datasets)
+    return report
 
 
 def resume_command(
@@ -75,13 +102,14 @@ def resume_command(
 def release_command(spark: SparkSession, bronze: str, silver: str, datasets: Sequence[Dataset] = DATASETS) -> DataFrame:
     """Rebuild an existing silver layer from bronze, and switch all gold views to it in one step."""
     layer, gold, served = SilverLayer(spark, silver), GoldSchema(spark), only_served(datasets)
-    serve_by_release(layer, gold, served)
     return gold.describe(list(publish_release(lambda each: each.bronze_rows(spark, bronze), layer, gold, served)))
 
 
-def increment_command(spark: SparkSession, bronze: str, target: str) -> DataFrame:
-    """Append the bronze sales files that no earlier run took, and count the rows of each run."""
-    return load_new_sales(spark, bronze, target).groupBy("load_no").count().orderBy("load_no")
+def increment_command(spark: SparkSession, bronze: str, silver: str) -> DataFrame:
+    """Append the bronze sales files that silver doesn't hold yet, and serve them in gold."""
+    layer, gold = SilverLayer(spark, silver), GoldSchema(spark)
+    load_new_sales(bronze, layer)
+    return gold.describe(gold.publish(layer, [SALES]))
 
 
 def uploads_command(spark: SparkSession, files: str, silver: str, mode: WriteMode = "replace") -> DataFrame:

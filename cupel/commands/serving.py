@@ -8,20 +8,30 @@ from pyspark.sql import DataFrame, SparkSession
 from cupel.datasets import DATASETS, Dataset
 from cupel.errors import CupelError
 from cupel.gold.analyst_sql import run_query
+from cupel.gold.net_order_lines import publish_order_lines
 from cupel.gold.views import GoldSchema
 from cupel.jobs import JOBS
 from cupel.silver.layer import SilverLayer
+from cupel.silver.order_lines import ORDER_LINES, order_lines_folder
 
 
 def publish_command(spark: SparkSession, silver: str, datasets: Sequence[Dataset] = DATASETS) -> DataFrame:
     """Point the gold views at what silver holds."""
-    gold = GoldSchema(spark)
-    return gold.describe(gold.publish(SilverLayer(spark, silver), datasets))
+    layer, gold = SilverLayer(spark, silver), GoldSchema(spark)
+    views = gold.publish(layer, datasets)
+    if order_lines_folder(layer).current():
+        publish_order_lines(layer, gold)
+        views.append(ORDER_LINES)
+    return gold.describe(views)
 
 
 def sql_command(spark: SparkSession, silver: str, statement: str, datasets: Sequence[Dataset] = DATASETS) -> DataFrame:
-    """Publish the gold views and answer one query on them."""
-    GoldSchema(spark).publish(SilverLayer(spark, silver), datasets)
+    """Answer one query on the gold views. Those that the catalog lacks are published, and the others left alone."""
+    layer, gold = SilverLayer(spark, silver), GoldSchema(spark)
+    if absent := [each for each in datasets if not gold.has(each.name) and layer.folder(each.name).exists()]:
+        gold.publish(layer, absent)
+    if not gold.has(ORDER_LINES) and order_lines_folder(layer).current():
+        publish_order_lines(layer, gold)
     return run_query(spark, statement)
 
 

@@ -20,7 +20,7 @@ def stream_command(spark: SparkSession, feed: str, inbox: str, target: str, ever
     """Take in the files that have arrived since the last run, or keep following them.
 
     The inbox holds Parquet updates for 'customers' and CSV files for 'uploads'. For the other feeds
-    it is the bronze location.
+    it is the bronze location. The target of 'sales' and 'customers' is the silver location.
     """
     query = STREAMS[feed](spark, inbox, target, every)
     query.awaitTermination()
@@ -28,8 +28,8 @@ def stream_command(spark: SparkSession, feed: str, inbox: str, target: str, ever
     return small_frame(spark, batches, "batch_no bigint, milliseconds bigint")
 
 
-def _follow_sales(spark: SparkSession, bronze: str, target: str, every: str | None) -> StreamingQuery:
-    return stream_to_silver(bronze_stream(spark, bronze, SALES), target, every)
+def _follow_sales(spark: SparkSession, bronze: str, silver: str, every: str | None) -> StreamingQuery:
+    return stream_to_silver(bronze_stream(spark, bronze, SALES), SilverLayer(spark, silver), every)
 
 
 def _follow_distinct_lines(spark: SparkSession, bronze: str, target: str, every: str | None) -> StreamingQuery:

@@ -5,29 +5,22 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from cupel.datasets import CUSTOMERS, DATASETS, SALES, Dataset, dataset_named
+from cupel.gold.net_order_lines import publish_order_lines
 from cupel.gold.views import GoldSchema
 from cupel.plans.rollback import roll_back
 from cupel.silver.customers import merge_updates, purge_closed_accounts
-from cupel.silver.layer import SilverLayer
-from cupel.silver.maintenance import (
-    ORDER_YEAR,
-    TARGET_FILE_BYTES,
-    Compaction,
-    backfill_year,
-    cluster,
-    compact,
-    load_sales_by_year,
-)
+from cupel.silver.layer import ORDER_YEAR, SilverLayer
+from cupel.silver.maintenance import TARGET_FILE_BYTES, Compaction, backfill_year, cluster, compact
 from cupel.silver.order_lines import merge_order_lines, read_order_lines
 from cupel.sources.csv_files import read_csv
-from cupel.sources.snapshots import SnapshotFolder
 from cupel.sources.tables import small_frame
 
 
 def merge_sales_command(spark: SparkSession, files: str, silver: str, batch_no: int) -> DataFrame:
-    """Merge a delivery of sales files into the silver order lines, and count the lines of each annual file."""
+    """Merge a delivery of sales files into the order lines, renew their view, and count those of each annual file."""
     layer = SilverLayer(spark, silver)
     merge_order_lines(read_csv(spark, [files], SALES.schema), batch_no, layer)
+    publish_order_lines(layer, GoldSchema(spark))
     return read_order_lines(layer).groupBy("file_year").count().orderBy("file_year")
 
 
@@ -47,18 +40,22 @@ def purge_command(spark: SparkSession, updates: str, silver: str) -> DataFrame:
     return report
 
 
-def backfill_command(spark: SparkSession, bronze: str, target: str, year: int | None = None) -> DataFrame:
-    """Load the sales divided by order year, or rebuild one year of such a load."""
-    sales, folder = SALES.bronze_rows(spark, bronze), SnapshotFolder(spark, target)
-    stored = load_sales_by_year(sales, folder) if year is None else backfill_year(sales, folder, year)
-    return stored.groupBy(ORDER_YEAR).count().orderBy(ORDER_YEAR)
+def backfill_command(spark: SparkSession, bronze: str, silver: str, year: int | None = None) -> DataFrame:
+    """Load the sales divided by order year, or rebuild one year of them, and renew their view."""
+    sales, layer = SALES.bronze_rows(spark, bronze), SilverLayer(spark, silver)
+    if year is None:
+        layer.load(SALES, sales, by_year=True)
+    else:
+        backfill_year(sales, layer, year)
+    GoldSchema(spark).publish(layer, [SALES])
+    return layer.read(SALES).groupBy(ORDER_YEAR).count().orderBy(ORDER_YEAR)
 
 
 def compact_command(spark: SparkSession, silver: str, dataset: str, file_bytes: int = TARGET_FILE_BYTES) -> DataFrame:
     """Rewrite a silver dataset into larger files, holding identical rows once, and renew its view."""
-    folder = SilverLayer(spark, silver).folder(dataset)
-    report = compact(folder, file_bytes)
-    GoldSchema(spark).serve_folder(dataset, folder.current())
+    layer = SilverLayer(spark, silver)
+    report = compact(layer.folder(dataset), file_bytes)
+    GoldSchema(spark).serve(layer, [dataset])
     return small_frame(spark, [report], ", ".join(f"{name} bigint" for name in Compaction._fields))
 
 
@@ -66,9 +63,9 @@ def cluster_command(
     spark: SparkSession, silver: str, dataset: str, columns: Sequence[str], file_bytes: int = TARGET_FILE_BYTES
 ) -> DataFrame:
     """Order a silver dataset's files by the columns that queries filter on, and renew its view."""
-    folder, gold = SilverLayer(spark, silver).folder(dataset), GoldSchema(spark)
-    cluster(folder, columns, file_bytes)
-    gold.serve_folder(dataset, folder.current())
+    layer, gold = SilverLayer(spark, silver), GoldSchema(spark)
+    cluster(layer.folder(dataset), columns, file_bytes)
+    gold.serve(layer, [dataset])
     return gold.describe([dataset])
 
 

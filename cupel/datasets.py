@@ -10,6 +10,7 @@ from dataclasses import dataclass
 from fnmatch import fnmatchcase
 from functools import partial
 from pathlib import Path
+from typing import Literal
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
@@ -18,7 +19,8 @@ from cupel.functions.dates import read_date
 from cupel.functions.text import column, empty_to_null
 from cupel.silver import transforms
 from cupel.sources import storage
-from cupel.sources.csv_files import read_csv
+from cupel.sources.csv_files import parse_pieces, read_csv
+from cupel.sources.csv_pieces import CsvFiles
 from cupel.sources.tables import read_table, small_frame, table_path
 
 
@@ -36,6 +38,8 @@ class Dataset:
         date_format: their Spark pattern; None for M/d/yyyy or yyyy-MM-dd.
         derive: the columns that silver adds or replaces.
         served: False if the standard load only reads the dataset.
+        grows: True if its export only gains records, so that a daily load appends them.
+        on_purge: whether a purged account's rows are removed, or only lose their ``customer_key``.
     """
 
     name: str
@@ -46,6 +50,8 @@ class Dataset:
     date_format: str | None = None
     derive: Callable[[], dict[str, Column]] = transforms.unchanged
     served: bool = True
+    grows: bool = False
+    on_purge: Literal["remove", "detach"] | None = None
 
     def date_text_columns(self, rows: DataFrame) -> list[str]:
         """The date columns of ``rows`` that are still text, with names matched ignoring case."""
@@ -79,6 +85,12 @@ class Dataset:
         """All of the dataset's folders under ``bronze`` as one frame, with its declared schema or an inferred one."""
         return read_csv(spark, [self.bronze_pattern(bronze)], self.schema, infer_types=True)
 
+    def file_rows(self, spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+        """The rows of the CSV files at or below exactly these ``paths``."""
+        if self.schema is None:
+            return read_csv(spark, [storage.literal(path) for path in paths], infer_types=True)
+        return parse_pieces(CsvFiles.below(spark, paths).pieces(), self.schema) if paths else self.no_rows(spark)
+
     def source_rows(self, spark: SparkSession, data_dir: str) -> DataFrame:
         """The dataset's rows as given: its Parquet table in ``data_dir``, or else its bronze folders there."""
         if storage.exists(spark, table_path(data_dir, self.table)):
@@ -112,6 +124,7 @@ CUSTOMERS = Dataset(
     ),
     dates=("birth_date",),
     derive=transforms.customer_columns,
+    on_purge="remove",
 )
 CATEGORIES = Dataset(
     name="categories",
@@ -146,6 +159,7 @@ RETURNS = Dataset(
         "order_number string, return_note string, exported_at timestamp_ntz"
     ),
     dates=("return_date",),
+    grows=True,
 )
 TERRITORIES = Dataset(
     name="territories",
@@ -172,6 +186,8 @@ SALES = Dataset(
     schema=", ".join([*map(" ".join, ORDER_LINE_COLUMNS.items()), "file_year int", "exported_at timestamp_ntz"]),
     dates=("order_date", "stock_date"),
     derive=transforms.sales_columns,
+    grows=True,
+    on_purge="detach",
 )
 
 DATASETS = (CALENDAR, CUSTOMERS, CATEGORIES, SUBCATEGORIES, PRODUCTS, RETURNS, TERRITORIES, SALES)

@@ -25,6 +25,10 @@ class MissingDatasetError(CupelError):
     """A dataset that a job needs hasn't been written."""
 
 
+class RewrittenSourceError(CupelError):
+    """An export changed in records that silver already holds, so adding its files would double rows."""
+
+
 class UnreadableDatesError(CupelError):
     """A strict load met text that is no date."""
 

@@ -1,7 +1,13 @@
-"""Strict splitting of one-line CSV records.
+"""The grammar of CSV records, as column expressions.
 
-Spark's CSV reader repairs stray quotes and needs one schema for all files. Uploaded files each
-bring their own header and a broken line must be set aside, so their lines are split here.
+Spark's own reader drops or changes text depending on whether it splits a file, repairs stray quotes,
+and needs one schema for all files. So records are split here, in one way for files of every size.
+
+A field that starts with a quote runs to the closing one, with inner quotes doubled, and keeps all
+line breaks. In exports, a quote elsewhere is an ordinary character, as in ``26" wheel``. In the
+stores' uploads it isn't allowed, and a record is one line.
+
+Possessive quantifiers keep matching linear and off the stack, however long the text.
 """
 
 from pyspark.sql import Column
@@ -9,16 +15,30 @@ from pyspark.sql import functions as F
 
 BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 
-# A field is wholly enclosed in quotes with inner ones doubled, or has no quote at all.
-# Possessive quantifiers keep matching linear and off the stack, however long the line.
-_FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^",]*+)'
-_RECORD = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
+_QUOTED_TEXT = r'[^"]*+(?:""[^"]*+)*+'
+UPLOAD_FIELD = rf'(?:"{_QUOTED_TEXT}"|[^",]*+)'
+EXPORT_FIELD = rf'(?:"{_QUOTED_TEXT}"|(?!")[^,]*+)'
+
+# Text up to the next line feed outside quotes, or up to a quote that opens a field and is never closed.
+_UP_TO_RECORD_END = rf'(?:[^"\n]++|(?<![^,\n])"{_QUOTED_TEXT}"|(?<=[^,\n])")*+'
+
+
+def records_in(text: Column) -> Column:
+    """The records of an export's ``text``, with their carriage returns. Empty ones may be among them."""
+    record = rf'(?s){_UP_TO_RECORD_END}(?:".*+)?'
+    return F.when(text.contains('"'), F.regexp_extract_all(text, F.lit(rf"({record})\n?"))).otherwise(F.split(text, "\n"))
+
+
+def ends_inside_quotes(line: Column, starts_inside: bool) -> Column:
+    """Whether a line of an export ends within a quoted field, so that its record goes on in the next line."""
+    closing = f'{_QUOTED_TEXT}"' if starts_inside else ""
+    return F.when(line.contains('"'), ~line.rlike(rf"\A{closing}{_UP_TO_RECORD_END}\z")).otherwise(starts_inside)
 
 
-def split_record(line: Column) -> Column:
+def split_record(line: Column, field: str = UPLOAD_FIELD) -> Column:
     """The fields of ``line`` as written, quotes included; null if its quoting is broken."""
-    quoted_fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_FIELD}),"), 1)
-    return F.when(~line.contains('"'), F.split(line, ",")).when(line.rlike(_RECORD), quoted_fields)
+    quoted_fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({field}),"), 1)
+    return F.when(~line.contains('"'), F.split(line, ",")).when(line.rlike(rf"\A{field}(?:,{field})*+\z"), quoted_fields)
 
 
 def unquote(field: Column) -> Column:
@@ -29,7 +49,7 @@ def unquote(field: Column) -> Column:
 
 def without_byte_order_mark(line: Column) -> Column:
     """``line`` less a leading byte order mark."""
-    return F.regexp_replace(line, rf"\A{BYTE_ORDER_MARK}", "")
+    return F.when(line.startswith(BYTE_ORDER_MARK), F.substr(line, F.lit(2))).otherwise(line)
 
 
 def without_carriage_return(line: Column) -> Column:

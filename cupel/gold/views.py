@@ -1,9 +1,12 @@
 """The gold schema: named SQL views over silver folders. No data is copied."""
 
+import hashlib
+import posixpath
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from cupel.datasets import SERVED, Dataset, only_served
 from cupel.functions.text import column, quote_name, quote_text
@@ -11,8 +14,11 @@ from cupel.session import run_concurrently
 from cupel.silver.layer import SilverLayer
 from cupel.sources import storage
 from cupel.sources.scratch import scratch_folder
+from cupel.sources.snapshots import SNAPSHOT_COLUMN
 from cupel.sources.tables import union_all
 
+LIVE_RELEASE = "live_release"
+
 
 class GoldSchema:
     """A schema of views in the session's catalog, created if it is absent."""
@@ -35,13 +41,23 @@ class GoldSchema:
 
     def define(self, view: str, query: str) -> None:
         """Create or redefine a view. Replacing would drop it for a moment, so an existing one is altered."""
-        verb = "ALTER" if self._has(view) else "CREATE"
+        verb = "ALTER" if self.has(view) else "CREATE"
         self.spark.sql(f"{verb} VIEW {self.identifier(view)} AS {query}")
 
     def serve_folder(self, view: str, path: str) -> None:
         """Serve every row and column of a Parquet folder, including files that are appended later."""
         self.define(view, f"SELECT * FROM {self.folder_scan(path)}")
 
+    def serve_folders(self, view: str, paths: Sequence[str], schema: StructType) -> None:
+        """Serve the columns ``schema`` of any number of Parquet folders on one store."""
+        if not paths:
+            nulls = ", ".join(f"CAST(NULL AS {each.dataType.simpleString()}) AS {quote_name(each.name)}" for each in schema)
+            self.define(view, f"SELECT {nulls} WHERE false")
+            return
+        parent = posixpath.commonprefix(paths).rpartition("/")[0]
+        choices = ",".join(path.removeprefix(f"{parent}/") for path in paths)
+        self.serve_folder(view, storage.join(storage.literal(parent), "{" + choices + "}"))
+
     def folder_scan(self, path: str) -> str:
         """SQL that names the Parquet folder ``path`` as a table."""
         return f"parquet.{quote_name(storage.qualified(self.spark, path))}"
@@ -53,7 +69,7 @@ class GoldSchema:
         """
         name = f"{view}_files"
         table, location = self.identifier(name), quote_text(storage.qualified(self.spark, path))
-        if self._has(name):
+        if self.has(name):
             self.spark.sql(f"ALTER TABLE {table} SET LOCATION {location}")
             declared = self.read(name).columns
             if new := [each for each in columns if each not in declared]:
@@ -66,14 +82,50 @@ class GoldSchema:
         self.spark.catalog.refreshTable(table)
         self.define(view, f"SELECT {', '.join(map(quote_name, columns))} FROM {table}")
 
-    def publish(self, silver: SilverLayer, datasets: Sequence[Dataset] = SERVED) -> list[str]:
-        """Point one view per served dataset at its current silver folder, and return the views' names.
+    def publish(self, silver: SilverLayer, datasets: Sequence[Dataset] = SERVED, by_release: bool = False) -> list[str]:
+        """``serve`` each served dataset, and return the views' names. Publish again after a dataset is replaced."""
+        names = [dataset.name for dataset in only_served(datasets)]
+        self.serve(silver, names, by_release)
+        return names
+
+    def serve(self, silver: SilverLayer, names: Sequence[str], by_release: bool = False) -> None:
+        """Let the views ``names`` show the current rows of their silver datasets. If one is missing, no view changes.
 
-        If a folder is missing, no view is changed. Publish again after a dataset is replaced.
+        Once a layer has been served ``by_release``, it always is, so that all its views move in one step.
+        If silver moves on meanwhile, the views are set again, so a slow caller leaves no stale one.
         """
-        paths = {dataset.name: silver.folder(dataset.name).current() for dataset in only_served(datasets)}
-        run_concurrently(self.spark, lambda view: self.serve_folder(view, paths[view]), paths)
-        return list(paths)
+        served = None
+        while True:
+            followers = self._followers(silver)
+            if (current := silver.current_snapshots(dict.fromkeys([*names, *followers]))) == served:
+                return
+            if by_release or followers:
+                self._follow_release(silver, current)
+            else:
+                run_concurrently(self.spark, lambda name: self.serve_folder(name, silver.folder(name).current()), names)
+            served = current
+
+    def _followers(self, silver: SilverLayer) -> list[str]:
+        """The views that follow a live release of ``silver``."""
+        names = self.read(LIVE_RELEASE).columns if self.has(LIVE_RELEASE) else []
+        return names[1:] if names[:1] == [self._layer_mark(silver)] else []
+
+    def _layer_mark(self, silver: SilverLayer) -> str:
+        return "layer_" + hashlib.sha256(storage.qualified(self.spark, silver.root).encode()).hexdigest()[:16]
+
+    def _follow_release(self, silver: SilverLayer, snapshots: dict[str, int]) -> None:
+        def follow(name: str) -> None:
+            folder = silver.folder(name)
+            folder.set_aside_other_layouts()
+            self.define(
+                name,
+                f"SELECT * EXCEPT ({SNAPSHOT_COLUMN}) FROM {self.folder_scan(folder.root)} "
+                f"WHERE {SNAPSHOT_COLUMN} = (SELECT {quote_name(name)} FROM {self.identifier(LIVE_RELEASE)})",
+            )
+
+        numbers = ", ".join(f"{number} AS {quote_name(name)}" for name, number in sorted(snapshots.items()))
+        self.define(LIVE_RELEASE, f"SELECT true AS {self._layer_mark(silver)}, {numbers}")
+        run_concurrently(self.spark, follow, snapshots)
 
     def describe(self, views: Sequence[str]) -> DataFrame:
         """Each view's full name, column names and row count, from one statement."""
@@ -101,7 +153,8 @@ class GoldSchema:
 
         return union_all(run_concurrently(self.spark, count_in, views))
 
-    def _has(self, name: str) -> bool:
+    def has(self, name: str) -> bool:
+        """Whether the schema has a view or table called ``name``."""
         # Looked up by its two names, a view isn't resolved, so its old folder may be gone.
         return self.spark._jsparkSession.catalog().tableExists(self.name, name)
 

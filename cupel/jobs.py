@@ -4,7 +4,7 @@ Each takes ``(spark, data_dir)``, where ``data_dir`` holds the sources as Parque
 """
 
 from cupel.bronze import annual, upload_checks, upload_landing
-from cupel.gold import all_sales, analyst_sql, star, views
+from cupel.gold import all_sales, analyst_sql, net_order_lines, star, views
 from cupel.models import demand, recommendations, repurchase, return_risk, segments
 from cupel.quality import arrivals, completeness, drift, keys, profile
 from cupel.reports import baskets, customers, estimates, products, revenue
@@ -51,6 +51,7 @@ JOBS = {
         uploads.uploads_to_silver,
         all_sales.gold_all_sales,
         analyst_sql.gold_adhoc_sql,
+        net_order_lines.gold_net_order_lines,
         star.gold_sales_star,
         views.gold_views_publish,
         arrivals.daily_volume_anomalies,

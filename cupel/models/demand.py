@@ -5,54 +5,58 @@ from pyspark.sql import functions as F
 
 from cupel.datasets import CATEGORIES
 from cupel.facts import categorized_products, dated_sales, product_totals
+from cupel.sources.scratch import materialize
 
 FORECAST_WEEKS = 26
 WEEKS_PER_YEAR = 52
 
-# The season is last year's level, averaged over this many weeks on either side to even out promotions.
+# The season is the level of all earlier years, averaged over this many weeks on either side to even out promotions.
 SMOOTHING_WEEKS = 3
 
-# The trend is the growth of these last weeks over the same weeks a year earlier.
+# The trend is the growth of these last weeks over the same weeks of all earlier years.
 TREND_WEEKS = 26
 
-# Beyond this factor either way, last year was another business, and the recent mean is used instead.
+# Beyond this factor either way, earlier years were another business, and the recent mean is used instead.
 PLAUSIBLE_GROWTH = 3
 
-HISTORY_WEEKS = WEEKS_PER_YEAR + TREND_WEEKS
-
 
 def forecast_weeks(weekly: DataFrame, series: str) -> DataFrame:
-    """Add ``forecast_units`` to gapless rows of ``series``, ``week`` and ``units``, and keep the weeks from 0.
+    """The rows of ``series``, ``week`` and ``units`` from week 0 on, with their ``forecast_units``.
 
-    Only weeks before 0 are read, as long as no week lies most of a year ahead.
+    Only weeks before 0 are read, all of them, and an absent week counts as none sold. The sums of
+    all earlier years are compared, so a year weighs as much as it sold, and stray dates hardly count.
     """
-    whole = Window.partitionBy(series)
+    past = weekly.where("week < 0")
+    in_year = F.pmod(F.col("week") + TREND_WEEKS, F.lit(WEEKS_PER_YEAR)) - TREND_WEEKS
 
-    def trend_weeks_before(end: int) -> Column:
-        return F.avg(F.when(F.col("week").between(end - TREND_WEEKS, end - 1), F.col("units"))).over(whole)
+    def mean_where(condition: Column) -> Column:
+        return F.sum(F.when(condition, F.col("units"))) / TREND_WEEKS
 
-    last_year = whole.orderBy("week").rangeBetween(-WEEKS_PER_YEAR - SMOOTHING_WEEKS, -WEEKS_PER_YEAR + SMOOTHING_WEEKS)
-    levels = weekly.withColumns(
-        {
-            "season": F.avg("units").over(last_year),
-            "recent": trend_weeks_before(0),
-            "year_earlier": trend_weeks_before(-WEEKS_PER_YEAR),
-        }
+    trends = past.where(in_year < 0).groupBy(series).agg(
+        mean_where(F.col("week") == in_year).alias("recent"),
+        mean_where(F.col("week") == in_year - WEEKS_PER_YEAR).alias("year_earlier"),
+        mean_where(F.col("week") < in_year).alias("all_earlier"),
     )
-    growth = F.try_divide("recent", "year_earlier")
-    comparable = growth.between(1 / PLAUSIBLE_GROWTH, PLAUSIBLE_GROWTH)
-    forecast = F.when(comparable, F.col("season") * growth).otherwise(F.col("recent"))
-    return levels.where("week >= 0").select(*weekly.columns, F.greatest(forecast, F.lit(0.0)).alias("forecast_units"))
+    nearby = F.explode(F.sequence(F.lit(-SMOOTHING_WEEKS), F.lit(SMOOTHING_WEEKS))).alias("offset")
+    in_season = F.pmod(F.col("week") + F.col("offset"), F.lit(WEEKS_PER_YEAR)).alias("week")
+    spread = past.select("*", nearby).where("week + offset < 0")
+    seasons = spread.groupBy(series, in_season).agg((F.sum("units") / (2 * SMOOTHING_WEEKS + 1)).alias("season"))
+
+    comparable = F.try_divide("recent", "year_earlier").between(1 / PLAUSIBLE_GROWTH, PLAUSIBLE_GROWTH)
+    seasonal = F.when(comparable, F.zeroifnull("season") * F.try_divide("recent", "all_earlier"))
+    forecast = F.greatest(F.coalesce(seasonal, "recent"), F.lit(0.0)).alias("forecast_units")
+    ahead = weekly.where("week >= 0").join(trends, series, "left").join(seasons, [series, "week"], "left")
+    return ahead.select(*weekly.columns, forecast)
 
 
 def weekly_demand_forecast(spark: SparkSession, data_dir: str, first_week: str = "2024-07-01") -> DataFrame:
     """Each category's forecast units for the 26 weeks from ``first_week``, beside what really sold."""
     start, category = F.lit(first_week).cast("date"), "product_category_key"
     week = F.floor(F.datediff("order_date", start) / 7).cast("int")
-    sales = dated_sales(spark, data_dir).where(week.between(-HISTORY_WEEKS, FORECAST_WEEKS - 1))
+    sales = dated_sales(spark, data_dir).where(week < FORECAST_WEEKS)
     sold = product_totals(sales, [week.alias("week")]).join(categorized_products(spark, data_dir), "product_key")
 
-    all_weeks = F.explode(F.sequence(F.lit(-HISTORY_WEEKS), F.lit(FORECAST_WEEKS - 1)))
+    all_weeks = F.explode(F.sequence(F.lit(0), F.lit(FORECAST_WEEKS - 1)))
     weekly = (
         CATEGORIES.source_rows(spark, data_dir)
         .select(category, all_weeks.alias("week"), F.lit(0).alias("units"))
@@ -60,7 +64,7 @@ def weekly_demand_forecast(spark: SparkSession, data_dir: str, first_week: str =
         .groupBy(category, "week")
         .agg(F.sum("units").alias("units"))
     )
-    return forecast_weeks(weekly, category).select(
+    return forecast_weeks(materialize(weekly, "weekly-units"), category).select(
         category,
         F.date_add(start, F.col("week") * 7).alias("week_start"),
         F.col("units").alias("actual_units"),

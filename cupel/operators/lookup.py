@@ -1,12 +1,13 @@
 """Joins from facts, of which one key may hold a large share, to a dimension of any size."""
 
+import json
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cupel.session import size_setting
-from cupel.sources.tables import small_frame
+from cupel.sources.tables import stored_bytes
 
 # The session setting for how many facts of one key may go to one task, and its default.
 ROWS_PER_SALT = "spark.cupel.rowsPerSalt", "100000"
@@ -20,8 +21,7 @@ PROBES_PER_SALT = 100
 
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether the size of ``rows``, as Spark derives it from their files, is within the session's broadcast limit."""
-    limit = size_setting(rows.sparkSession, "spark.sql.autoBroadcastJoinThreshold")
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
+    return stored_bytes(rows) <= size_setting(rows.sparkSession, "spark.sql.autoBroadcastJoinThreshold")
 
 
 def lookup(
@@ -45,7 +45,8 @@ def lookup(
         return facts.join(dimension, keys, "left")
 
     def with_salt_count(rows: DataFrame) -> DataFrame:
-        salts = small_frame(rows.sparkSession, hot_keys, "_key_hash bigint, _salts int")
+        pairs = rows.sparkSession.range(1).select(F.explode(F.from_json(F.lit(json.dumps(hot_keys)), "array<array<bigint>>")))
+        salts = pairs.selectExpr("col[0] AS _key_hash", "int(col[1]) AS _salts")
         return rows.join(F.broadcast(salts), key_hash == F.col("_key_hash"), "left")
 
     salt_count = F.coalesce("_salts", F.lit(1))

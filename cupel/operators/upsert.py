@@ -8,7 +8,7 @@ facts, whose changes fall in a few recent partitions. ``KeyedTable`` suits dimen
 are few but fall anywhere.
 """
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -18,29 +18,25 @@ from cupel.operators.latest import latest_rows
 from cupel.operators.lookup import fits_broadcast
 from cupel.sources import storage
 from cupel.sources.partitions import PartitionedFolder
-from cupel.sources.scratch import materialize
 from cupel.sources.snapshots import SnapshotFolder
-from cupel.sources.tables import union_all
 
 _KEY_HASH = "_key_hash"
 
 
 def merge_into_partitions(
-    target: PartitionedFolder, changes: DataFrame, key: Sequence[str], order_by: Sequence[str]
+    target: PartitionedFolder, changes: DataFrame, receiving: Collection[int], order_by: Sequence[str]
 ) -> None:
-    """Upsert ``changes``, rewriting only the partitions that receive a row or hold a changed key.
+    """Upsert stored ``changes``, rewriting only their ``receiving`` partitions and those that hold a changed key.
 
-    Of all other partitions only the keys are read. A small batch meets them without a shuffle.
+    A key can only lie in its own bucket. So only the keys of those buckets are searched, in the periods
+    that aren't rewritten anyway, and a small batch meets them without a shuffle.
     """
-    key_hash, partition = F.xxhash64(*key).alias(_KEY_HASH), target.partition.alias("partition")
-    changed = changes.groupBy(key_hash).count()
-    held = target.read(changes.schema).select(key_hash, partition).join(changed, _KEY_HASH, "semi")
-    contested = materialize(union_all([held, changed.where("count > 1").select(_KEY_HASH)]), "contested-keys")
-
-    partitions = changes.select(partition).union(contested.select("partition").dropna())
-    touched = {row.partition for row in partitions.distinct().collect()}
+    buckets, touched = set(map(target.bucket_of, receiving)), set(receiving)
+    if others := [part for part in target.current() if part not in touched and target.bucket_of(part) in buckets]:
+        held = target.read(changes.schema, others).join(changes.select(*target.key).distinct(), list(target.key), "semi")
+        touched |= {part for (part,) in held.select(target.partition).distinct().collect()}
     rows = changes.unionByName(target.read(changes.schema, touched))
-    target.replace(touched, _settled(rows, contested.select(_KEY_HASH), key, order_by))
+    target.replace(touched, latest_rows(rows, target.key, order_by))
 
 
 @dataclass(frozen=True)
@@ -67,7 +63,12 @@ class KeyedTable:
         winners.write.parquet(_pending_folder(snapshot), "append")
         pending, stored = storage.usage(spark, _pending_folder(snapshot)), storage.usage(spark, snapshot)
         if pending.bytes > self.max_pending_share * stored.bytes or pending.files > self.max_pending_files:
-            self.folder.replace(self.read())
+            self.settle()
+
+    def settle(self) -> DataFrame:
+        """Fold the pending changes into a new snapshot, so that no current file holds a superseded row."""
+        has_pending = storage.exists(self.folder.spark, _pending_folder(self.folder.current()))
+        return self.folder.replace(self.read()) if has_pending else self.read()
 
     def read(self) -> DataFrame:
         """One row per key."""

@@ -6,31 +6,21 @@ looks a view up once per query and folds the constant into a partition filter, s
 the files of exactly one release.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from cupel.datasets import SERVED, Dataset
-from cupel.functions.text import quote_name
+from cupel.errors import CupelError
 from cupel.gold.views import GoldSchema
 from cupel.session import run_concurrently
 from cupel.silver.layer import RowSource, SilverLayer
-from cupel.sources.csv_files import csv_errors_explained
-from cupel.sources.snapshots import SNAPSHOT_COLUMN
-
-LIVE_RELEASE = "live_release"
+from cupel.sources.table_folders import OpenFolder
 
 
 def serve_by_release(silver: SilverLayer, gold: GoldSchema, datasets: Sequence[Dataset] = SERVED) -> None:
-    """Define the views so that they follow the live release, starting with what silver holds now."""
-    _switch(gold, {dataset.name: silver.folder(dataset.name).current_number() for dataset in datasets})
-
-    def define(dataset: Dataset) -> None:
-        gold.define(
-            dataset.name,
-            f"SELECT * EXCEPT ({SNAPSHOT_COLUMN}) FROM {gold.folder_scan(silver.folder(dataset.name).root)} "
-            f"WHERE {SNAPSHOT_COLUMN} = (SELECT {quote_name(dataset.name)} FROM {gold.identifier(LIVE_RELEASE)})",
-        )
-
-    run_concurrently(gold.spark, define, datasets)
+    """Let the views follow the live release, starting with what silver holds now. Every later ``publish`` keeps them so."""
+    if opened := [dataset.name for dataset in datasets if isinstance(silver.folder(dataset.name), OpenFolder)]:
+        raise CupelError(f"a release needs snapshots, but {', '.join(opened)} are open folders")
+    gold.publish(silver, datasets, by_release=True)
 
 
 def publish_release(
@@ -38,22 +28,11 @@ def publish_release(
 ) -> dict[str, int]:
     """Write a new snapshot of every dataset, then switch all views in one step; return the snapshot numbers.
 
-    The views must come from ``serve_by_release``, and the datasets keep their columns. If any
-    write fails, nothing changes for readers.
+    The datasets keep their columns. If any write fails, nothing changes for readers.
     """
+    serve_by_release(silver, gold, datasets)
     numbers = {dataset.name: silver.folder(dataset.name).next_number() for dataset in datasets}
-
-    def write(dataset: Dataset) -> None:
-        with csv_errors_explained():
-            dataset.to_silver(source(dataset)).write.parquet(silver.folder(dataset.name).path(numbers[dataset.name]))
-
-    run_concurrently(silver.spark, write, datasets)
-    # The views move first, so that a snapshot never counts as superseded while they serve it.
-    _switch(gold, numbers)
-    for name, number in numbers.items():
-        silver.folder(name).publish(number)
+    run_concurrently(silver.spark, lambda each: silver.prepare(each, source(each), "replace", same_columns=True), datasets)
+    silver.record_release(numbers)
+    gold.publish(silver, datasets)
     return numbers
-
-
-def _switch(gold: GoldSchema, numbers: Mapping[str, int]) -> None:
-    gold.define(LIVE_RELEASE, "SELECT " + ", ".join(f"{n} AS {quote_name(name)}" for name, n in numbers.items()))

@@ -6,11 +6,9 @@ from pyspark.sql import functions as F
 from cupel.datasets import CUSTOMERS
 from cupel.operators.latest import latest_rows
 from cupel.operators.running import OrderedBlocks
-from cupel.silver.customers import KEY, UPDATE_ORDER, read_updates
+from cupel.silver.customers import CUSTOMER_HISTORY, KEY, UPDATE_ORDER, read_updates
 from cupel.silver.layer import SilverLayer
 
-CUSTOMER_HISTORY = "customer_history"
-
 TRACKED = ("full_name", "email_address", "annual_income", "occupation")
 
 

@@ -4,22 +4,33 @@ An update is the whole customer row after a change. Updates come twice, late and
 the one with the greatest ``changed_at``, then the greatest ``update_id``, decides.
 """
 
+from dataclasses import replace
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cupel.datasets import CUSTOMERS, SALES, Dataset
 from cupel.errors import ConsistencyError
 from cupel.operators.latest import latest_rows
-from cupel.operators.lookup import lookup
 from cupel.operators.upsert import KeyedTable
 from cupel.session import run_concurrently
-from cupel.silver.layer import SilverLayer
+from cupel.silver.layer import COPIES, CUSTOMER_KEY, PURGED_ACCOUNTS, SilverLayer
+from cupel.silver.order_lines import detach_purged_lines
+from cupel.silver.uploads import UPLOADED_SALES
+from cupel.sources import storage
 from cupel.sources.scratch import materialize
-from cupel.sources.tables import read_table
+from cupel.sources.snapshots import SnapshotFolder
+from cupel.sources.table_folders import Commit
+from cupel.sources.tables import read_table, union_all
 
 CUSTOMER_CHANGES = "customer_changes"
+CUSTOMER_HISTORY = "customer_history"
+
+# Further silver datasets that name customers, each with the dataset that it is purged like.
+_DERIVED = {CUSTOMER_HISTORY: CUSTOMERS, UPLOADED_SALES: SALES}
 
-KEY = "customer_key"
+KEY = CUSTOMER_KEY
 UPDATE_ORDER = ("changed_at", "update_id")
 UPDATES_TABLE = "customer_updates"
 UPDATES_SCHEMA = f"update_id bigint, changed_at timestamp_ntz, is_deleted boolean, {CUSTOMERS.schema}"
@@ -32,7 +43,7 @@ def read_updates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def deciding_changes(silver: SilverLayer) -> KeyedTable:
     """The stored table of the update that decides each changed customer's state."""
-    return KeyedTable(silver.folder(CUSTOMER_CHANGES), [KEY], UPDATE_ORDER)
+    return KeyedTable(SnapshotFolder(silver.spark, storage.join(silver.root, CUSTOMER_CHANGES)), [KEY], UPDATE_ORDER)
 
 
 def record_changes(updates: DataFrame, silver: SilverLayer) -> None:
@@ -49,41 +60,57 @@ def record_changes(updates: DataFrame, silver: SilverLayer) -> None:
 def merge_updates(updates: DataFrame, silver: SilverLayer) -> DataFrame:
     """Insert, update and remove silver customers as ``updates`` say, and return the customers as stored.
 
-    Both writes are idempotent, so a merge that stopped anywhere can simply be run again.
+    All writes are idempotent, so a merge that stopped anywhere can simply be run again.
     """
     record_changes(updates, silver)
     changes = deciding_changes(silver).read()
-    unchanged = silver.read(CUSTOMERS).join(changes, KEY, "anti")
-    unchanged = unchanged.withColumn("last_changed_at", F.lit(None).cast("timestamp_ntz"))
     changed = changes.where(~F.col("is_deleted")).withColumnRenamed("changed_at", "last_changed_at")
-    return silver.folder(CUSTOMERS.name).replace(unchanged.union(changed.select(*unchanged.columns)))
+    if (purged := silver.folder(PURGED_ACCOUNTS)).exists():
+        # Only an update that is newer than the closure decides, and that opens the account again.
+        purged.rewrite(lambda accounts: accounts.join(changed, KEY, "anti"))
+
+    def merged(customers: DataFrame) -> DataFrame:
+        unchanged = customers.join(changes, KEY, "anti").withColumn("last_changed_at", F.lit(None).cast("timestamp_ntz"))
+        return unchanged.unionByName(changed, allowMissingColumns=True).select(*unchanged.columns).fillna(_once(customers))
+
+    return silver.folder(CUSTOMERS.name).rewrite(merged)
+
+
+def _once(stored: DataFrame) -> dict[str, int]:
+    return {COPIES: 1} if COPIES in stored.columns else {}
 
 
 def purge_closed_accounts(updates: DataFrame, silver: SilverLayer) -> DataFrame:
-    """Remove closed accounts from silver customers and blank their key in silver sales, keeping every sale.
+    """Remove closed accounts from silver's customers and their history, and blank their key in its sales.
 
-    Each rewritten dataset is read back, and is published only if no closed key is left in it. The
+    The closures are recorded first, so neither an older update nor a later load brings an account back.
+    Each rewritten dataset is read back, and none is published if a closed key is left in any. The
     superseded snapshots hold the accounts until they expire. Returns what was done per account.
     """
-    deciding = latest_rows(updates.select(KEY, "is_deleted", *UPDATE_ORDER), [KEY], UPDATE_ORDER)
-    closed = materialize(deciding.where("is_deleted").select(KEY, F.col("changed_at").alias("closed_at")), "closed")
-    customers, sales = silver.read(CUSTOMERS), silver.read(SALES)
-    marked = lookup(sales, closed.select(KEY, F.lit(True).alias("is_closed")), KEY)
-    detached = marked.withColumn(KEY, F.when(F.col("is_closed").isNull(), F.col(KEY)))
-    purged = {CUSTOMERS: customers.join(closed, KEY, "anti"), SALES: detached.select(*sales.columns)}
-
-    def rewrite(dataset: Dataset) -> None:
-        with silver.folder(dataset.name).draft() as path:
-            purged[dataset].write.parquet(path)
-            keys = silver.spark.read.schema(purged[dataset].schema).parquet(path).select(KEY).distinct()
-            if left := keys.join(closed, KEY).count():
-                raise ConsistencyError(f"{left} closed accounts remain in {dataset.name}")
-
-    run_concurrently(silver.spark, rewrite, purged)
+    deciding = latest_rows(updates, [KEY], UPDATE_ORDER)
+    # Updates that reopen an account aren't applied here, but they do keep an earlier closure from counting.
+    record_changes(deciding.where("is_deleted"), silver)
+    recorded = deciding_changes(silver).settle()
+    states = union_all(each.select(KEY, "is_deleted", *UPDATE_ORDER) for each in (recorded, updates))
+    closures = latest_rows(states, [KEY], UPDATE_ORDER).where("is_deleted")
+    closed = silver.folder(PURGED_ACCOUNTS).replace(closures.select(KEY, F.col("changed_at").alias("closed_at")))
+
+    def rewrite(dataset: Dataset) -> Commit:
+        written, commit = silver.folder(dataset.name).prepare_rewrite(partial(silver.without_purged, dataset))
+        if left := written.select(KEY).distinct().join(closed, KEY).count():
+            raise ConsistencyError(f"{left} closed accounts remain in {dataset.name}")
+        return commit
+
     report = closed
-    for name, before in {"customer_rows_removed": customers, "sales_rows_detached": sales}.items():
-        counts = before.groupBy(KEY).agg(F.count("*").alias(name))
+    for name, dataset in {"customer_rows_removed": CUSTOMERS, "sales_rows_detached": SALES}.items():
+        counts = silver.read(dataset).groupBy(KEY).agg(F.count("*").alias(name))
         report = report.join(counts, KEY, "left").withColumn(name, F.zeroifnull(name))
+    report = materialize(report, "purged-accounts")
+
+    derived = [replace(like, name=name) for name, like in _DERIVED.items() if silver.folder(name).exists()]
+    for commit in run_concurrently(silver.spark, rewrite, [CUSTOMERS, SALES, *derived]):
+        commit()
+    detach_purged_lines(silver)
     return report
 
 

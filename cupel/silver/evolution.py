@@ -8,8 +8,9 @@ from cupel.functions.text import column, empty_to_null
 from cupel.gold.views import GoldSchema
 from cupel.silver.layer import SilverLayer
 from cupel.sources import storage
+from cupel.sources.scratch import transient_scratch
 from cupel.sources.snapshots import SnapshotFolder
-from cupel.sources.tables import small_frame
+from cupel.sources.tables import read_parquet, small_frame
 
 UPLOAD_FIELDS = "upload_fields"
 
@@ -35,18 +36,20 @@ class EvolvingUploads:
         recorded = self._record.read(_COLUMNS_SCHEMA).collect() if self._record.exists() else []
         return dict(sorted(recorded, key=lambda row: (row.first_load, row.column_name)))
 
-    def append(self, load_no: int, lines: DataFrame, headers: DataFrame) -> None:
-        """Load the sales files among ``headers`` and renew the view. Load numbers rise; a finished load is skipped."""
+    def append(self, load_no: int, classified: DataFrame, headers: DataFrame) -> None:
+        """Load the ``classified`` lines of the files with these ``headers``, and renew the view.
+
+        Load numbers rise, and a finished load is skipped.
+        """
         files, columns = headers.where(is_sales_file()), self.columns()
         names = files.select(F.explode("names").alias("name")).where(F.col("name").rlike(USABLE_NAME)).distinct()
         if load_no > self._record.progress() and (named := sorted(row.name for row in names.collect())):
-            loaded = records(classify_lines(lines, files)).where(is_sales_file())
-            values = loaded.select(*(field_named(name).alias(name) for name in named))
+            values = records(classified).select(*(field_named(name).alias(name) for name in named))
             values = values.withColumns({name: empty_to_null(column(name)) for name in named})
-            with storage.swapping_in(lines.sparkSession, self._root) as draft:
+            with storage.swapping_in(headers.sparkSession, self._root) as draft:
                 values.write.parquet(storage.join(draft, f"load-{load_no}"))
             columns |= {name: load_no for name in named if name not in columns}
-            self._record.replace(small_frame(lines.sparkSession, columns.items(), _COLUMNS_SCHEMA).coalesce(1), load_no)
+            self._record.replace(small_frame(headers.sparkSession, columns.items(), _COLUMNS_SCHEMA).coalesce(1), load_no)
         if columns:
             self._gold.serve_text_columns(self._name, self._root, list(columns))
 
@@ -54,9 +57,9 @@ class EvolvingUploads:
         """Each column with its first load and, counted through the view, the rows and its filled values."""
         columns, report = self.columns(), []
         if columns:
-            view = self._gold.read(self._name)
-            rows, *filled = view.agg(F.count("*"), *(F.count(column(name)) for name in columns)).first()
-            report = [(*recorded, rows, count) for recorded, count in zip(columns.items(), filled, strict=True)]
+            values = self._gold.read(self._name).selectExpr("posexplode(array(*))")
+            counts = {at: own for at, *own in values.groupBy("pos").agg(F.count("*"), F.count("col")).collect()}
+            report = [(*recorded, *counts.get(at, (0, 0))) for at, recorded in enumerate(columns.items())]
         return small_frame(self._record.spark, report, f"{_COLUMNS_SCHEMA}, row_count bigint, filled_count bigint")
 
 
@@ -65,6 +68,11 @@ def silver_schema_evolution(spark: SparkSession, data_dir: str, silver: str | No
     lines = read_upload_lines(spark, data_dir)
     headers = stored_headers(lines).withColumn("year", F.year("arrived_at"))
     dataset = EvolvingUploads(SilverLayer(spark, silver), GoldSchema(spark))
-    for year in sorted(row.year for row in headers.select("year").distinct().collect()):
-        dataset.append(year, lines.where(F.year("uploaded_at") >= year), headers.where(F.col("year") == year))
+    with transient_scratch(spark, "records") as by_year:
+        # Lines are split once, and each load then reads only its own year.
+        split = records(classify_lines(lines, headers)).select("kind", "names", "fields", "year")
+        split.write.partitionBy("year").parquet(by_year)
+        stored = read_parquet(spark, by_year, split.schema)
+        for year in sorted(row.year for row in headers.select("year").distinct().collect()):
+            dataset.append(year, *(rows.where(F.col("year") == year) for rows in (stored, headers)))
     return dataset.column_report().withColumnRenamed("first_load", "first_load_year")

@@ -1,26 +1,87 @@
-"""Scheduled loads that take only the sales files that are new in bronze."""
+"""Loads that take only the files that are new in bronze.
 
-from pyspark.sql import DataFrame, SparkSession
+Progress is kept by file, not by date, so an order is picked up however late it comes. It is stored
+with the rows themselves, so a stop doubles nothing, and full loads, streams and upkeep may come between.
+"""
+
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cupel.datasets import SALES
+from cupel.datasets import SALES, Dataset
+from cupel.errors import RewrittenSourceError
+from cupel.functions.dates import read_date
+from cupel.silver.layer import SilverLayer
 from cupel.sources import storage
-from cupel.sources.csv_files import csv_errors_explained
-from cupel.streaming.files import append_exactly_once, bronze_stream
+from cupel.sources.csv_files import csv_files
+from cupel.sources.tables import small_frame, union_all
+
+LOAD_NO = "load_no"
 
 _FINISHED = "_finished-load-"
 
 
-def load_new_sales(spark: SparkSession, bronze: str, target: str) -> DataFrame:
-    """Append the rows of all bronze sales files that no earlier run took, and return the whole dataset.
+def unloaded_rows(
+    dataset: Dataset, files: Sequence[str], silver: SilverLayer, read: Callable[[Sequence[str]], DataFrame] | None = None
+) -> DataFrame | None:
+    """The source rows of ``files`` that silver doesn't hold yet; None if it holds every file.
+
+    ``read`` gives the rows of some of the files, which by default are bronze CSV.
+    """
+    read = read or (lambda paths: dataset.file_rows(silver.spark, paths))
+    if not files or not silver.folder(dataset.name).exists():
+        return read(files) if files else None
+    offered = small_frame(silver.spark, [(path,) for path in files], "source string")
+    held = silver.folder(dataset.name).sources()
+    new = offered.join(held.where("only_partition IS NULL"), "source", "anti").join(held, "source", "left")
+    # A backfill has already taken its own year out of the files that it saw.
+    backfilled: dict[str, set[int]] = {}
+    for path, year in new.collect():
+        backfilled.setdefault(path, set()).update({year} - {None})
+
+    def without(years: frozenset[int]) -> DataFrame:
+        rows = read([path for path, own in backfilled.items() if own == years])
+        return rows.where(~F.zeroifnull(F.year(read_date("order_date"))).isin(*years)) if years else rows
+
+    return union_all(map(without, set(map(frozenset, backfilled.values())))) if backfilled else None
+
+
+def vanished_source(dataset: Dataset, files: Sequence[str], silver: SilverLayer) -> str | None:
+    """A file whose rows silver holds although it isn't among ``files``, if there is one."""
+    present = small_frame(silver.spark, [(path,) for path in files], "source string")
+    gone = silver.folder(dataset.name).sources().join(present, "source", "anti").first()
+    return gone and gone.source
+
+
+def refuse_rewritten_exports(dataset: Dataset, files: Sequence[str], silver: SilverLayer) -> None:
+    """Raise an error if one of ``files`` starts a copy of an export of which silver holds an earlier copy."""
+    first_delivery = r"\A(.*)/delivery-1/part-\d+-([0-9a-f-]{36})"
+
+    def copies(sources: DataFrame, name: str) -> DataFrame:
+        export, write = (F.regexp_extract("source", first_delivery, group) for group in (1, 2))
+        return sources.select(export.alias("export"), write.alias(name)).where("export != ''").distinct()
+
+    if (firsts := [(path,) for path in files if "/delivery-1/" in path]) and silver.folder(dataset.name).exists():
+        offered, held = small_frame(silver.spark, firsts, "source string"), silver.folder(dataset.name).sources()
+        if clash := copies(offered, "new").join(copies(held, "old"), "export").where("new != old").first():
+            raise RewrittenSourceError(f"{clash.export} was landed anew since it was loaded; replace {dataset.name}")
+
+
+def load_new_sales(bronze: str, silver: SilverLayer) -> DataFrame:
+    """Append the rows of all bronze sales files that silver doesn't hold, and return the whole dataset.
 
-    Progress is kept by file, not by date, so an order is picked up however late it comes. Each row
-    carries ``load_no``, the run that added it. A run that stopped keeps its number when restarted,
-    and Spark's commit log keeps it from adding anything twice.
+    If this job started the dataset, each row carries ``load_no``, the run that added it. A run that
+    stopped keeps its number when restarted.
     """
-    load_no = max(storage.numbered(spark, target, _FINISHED), default=0) + 1
-    rows = SALES.to_silver(bronze_stream(spark, bronze, SALES)).withColumn("load_no", F.lit(load_no))
-    with csv_errors_explained():
-        append_exactly_once(rows, target).awaitTermination()
-    storage.mark(spark, storage.join(target, f"{_FINISHED}{load_no}"))
-    return spark.read.schema(rows.schema).parquet(target)
+    spark, folder = silver.spark, silver.folder(SALES.name)
+    load_no = max(storage.numbered(spark, folder.root, _FINISHED), default=0) + 1
+    files = csv_files(spark, [SALES.bronze_pattern(bronze)])
+    refuse_rewritten_exports(SALES, files, silver)
+    rows, is_first = unloaded_rows(SALES, files, silver), not folder.exists()
+    if rows is not None or is_first:
+        rows = SALES.no_rows(spark) if rows is None else rows
+        is_numbered = is_first or LOAD_NO in folder.layout().schema.names
+        silver.load(SALES, rows, "append", further={LOAD_NO: F.lit(load_no)} if is_numbered else None)
+    storage.mark(spark, storage.join(folder.root, f"{_FINISHED}{load_no}"))
+    return silver.read(SALES)

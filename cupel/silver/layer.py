@@ -1,7 +1,8 @@
 """Loading datasets into their silver folders. A load is one pass over its input, without a shuffle."""
 
+import json
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -10,18 +11,28 @@ from pyspark.sql import functions as F
 from cupel.datasets import DATASETS, SERVED, Dataset
 from cupel.functions.dates import is_unreadable_date
 from cupel.functions.text import column
+from cupel.operators.lookup import lookup
 from cupel.session import run_concurrently
 from cupel.sources import storage
 from cupel.sources.csv_files import csv_errors_explained
 from cupel.sources.scratch import scratch_folder
-from cupel.sources.snapshots import SnapshotFolder, WriteMode
-from cupel.sources.tables import small_frame
+from cupel.sources.table_folders import Commit, OpenFolder, TableFolder, WriteMode, conformed
+from cupel.sources.tables import small_frame, source_files
 
 log = logging.getLogger(__name__)
 
 # Gives a dataset's rows in source form: from bronze, from a table or from anywhere else.
 RowSource = Callable[[Dataset], DataFrame]
 
+CUSTOMER_KEY = "customer_key"
+PURGED_ACCOUNTS = "purged_accounts"
+
+_RELEASE = "_release-"
+
+# Columns that upkeep adds to a dataset: how often a compacted row was held, and the year by which sales are divided.
+COPIES = "copies"
+ORDER_YEAR = "order_year"
+
 REPORT_SCHEMA = (
     "dataset string, bronze_rows bigint, silver_rows bigint, added_columns string, "
     "recoded_rows bigint, unreadable_dates bigint"
@@ -38,52 +49,128 @@ class LoadReport(NamedTuple):
 
 
 class SilverLayer:
-    """The silver folders under ``root``, one per dataset. Without ``root`` they lie in a new scratch folder."""
+    """The silver folders under ``root``, one per dataset. Without ``root`` they lie in a new scratch folder.
 
-    def __init__(self, spark: SparkSession, root: str | None = None):
+    New datasets are kept as snapshots, or with ``open_folders`` as plain Parquet folders for other
+    engines. A dataset that exists stays of its kind, and plain Parquet from another writer is adopted.
+    """
+
+    def __init__(self, spark: SparkSession, root: str | None = None, open_folders: bool = False):
         self.spark = spark
         self.root = root or scratch_folder(spark, "silver")
+        self._open_folders = open_folders
 
-    def folder(self, name: str) -> SnapshotFolder:
+    def folder(self, name: str) -> TableFolder:
         """The folder of the dataset ``name``, for its writers and its views alike."""
-        return SnapshotFolder(self.spark, storage.join(self.root, name))
+        folder = TableFolder(self.spark, storage.join(self.root, name))
+        is_open = OpenFolder.lies_at(folder) or (self._open_folders and folder.next_number() == 1)
+        return OpenFolder(self.spark, folder.root) if is_open else folder
 
     def read(self, dataset: Dataset) -> DataFrame:
         """The rows that ``dataset`` holds now."""
         return self.folder(dataset.name).read()
 
-    def load(self, dataset: Dataset, rows: DataFrame, mode: WriteMode = "replace") -> LoadReport:
+    def load(self, dataset: Dataset, rows: DataFrame, mode: WriteMode = "replace", **options) -> LoadReport:
         """Transform source ``rows`` and write them. Dates that can't be read become null and are counted."""
-        measures = Observation()
-        shaped = _measured_silver_form(dataset, rows, measures)
+        report, commit = self.prepare(dataset, rows, mode, **options)
+        commit()
+        return report
+
+    def prepare(
+        self,
+        dataset: Dataset,
+        rows: DataFrame,
+        mode: WriteMode,
+        *,
+        by_year: bool = False,
+        same_columns: bool = False,
+        further: dict[str, Column] | None = None,
+    ) -> tuple[LoadReport, Commit]:
+        """Write the files of a ``load``, with any ``further`` columns, without showing them yet.
+
+        Sales that are loaded ``by_year`` are divided by order year, and stay so through all later loads.
+        An append keeps the stored columns, and so does a replacement with ``same_columns``.
+        """
+        folder, measures = self.folder(dataset.name), Observation()
+        shaped = _measured_silver_form(dataset, self.without_purged(dataset, rows), measures)
+        added, partition_by = shaped.columns[len(rows.columns) :], [ORDER_YEAR] if by_year else []
+        shaped = shaped.withColumns(further) if further else shaped
+        if folder.exists():
+            stored = folder.layout()
+            partition_by = partition_by or stored.partition_by
+            if mode == "append" or same_columns:
+                is_compacted = COPIES in stored.schema.names and COPIES not in shaped.columns
+                shaped = conformed(shaped.withColumn(COPIES, F.lit(1)) if is_compacted else shaped, stored.schema)
+        if ORDER_YEAR in partition_by:
+            shaped = shaped.withColumn(ORDER_YEAR, F.year("order_date"))
         with csv_errors_explained():
-            self.folder(dataset.name).write(shaped, mode)
-        report = LoadReport(added_columns=shaped.columns[len(rows.columns) :], **measures.get)
+            commit = folder.prepare(shaped, mode, partition_by, source_files(rows))
+        report = LoadReport(added_columns=added, **measures.get)
         log.info("silver %s (%s): %s", dataset.name, mode, report)
-        return report
+        return report, commit
+
+    def without_purged(self, dataset: Dataset, rows: DataFrame) -> DataFrame:
+        """``rows`` of ``dataset`` as a purge would leave them, so that no later load brings a purged account back."""
+        if dataset.on_purge is None or not (purged := self.folder(PURGED_ACCOUNTS)).exists():
+            return rows
+        marked = lookup(rows, purged.read().select(CUSTOMER_KEY, F.lit(True).alias("_purged")), CUSTOMER_KEY)
+        is_kept = F.col("_purged").isNull()
+        if dataset.on_purge == "remove":
+            return marked.where(is_kept).select(*map(column, rows.columns))
+        return marked.withColumn(CUSTOMER_KEY, F.when(is_kept, F.col(CUSTOMER_KEY))).select(*map(column, rows.columns))
+
+    def record_release(self, snapshots: dict[str, int]) -> None:
+        """In one step, make the completely written ``snapshots`` of several datasets count together."""
+        number = len(storage.numbered(self.spark, self.root, _RELEASE)) + 1
+        storage.write_text(self.spark, storage.join(self.root, f"{_RELEASE}{number}"), json.dumps(snapshots))
+
+    def current_snapshots(self, names: Iterable[str]) -> dict[str, int]:
+        """The current snapshot of each dataset. Those of the last recorded release are published first."""
+        for number in storage.numbered(self.spark, self.root, _RELEASE)[-1:]:
+            released = json.loads(storage.read_text(self.spark, storage.join(self.root, f"{_RELEASE}{number}")))
+            for name, snapshot in released.items():
+                self.folder(name).publish(snapshot)
+        return {name: self.folder(name).current_number() for name in names}
 
     def load_tables(self, data_dir: str, datasets: Sequence[Dataset] = SERVED) -> None:
         """Replace ``datasets`` by their source rows in ``data_dir``."""
         run_concurrently(self.spark, lambda each: self.load(each, each.source_rows(self.spark, data_dir)), datasets)
 
     def build(self, source: RowSource, datasets: Sequence[Dataset], mode: WriteMode) -> DataFrame:
-        """Load the served ``datasets`` side by side, only count the others, and report on each."""
+        """Load the served ``datasets`` side by side, only count the others, and report on each.
+
+        None is changed until all are written, so a load that fails leaves silver as it was.
+        """
 
-        def build_one(dataset: Dataset) -> tuple:
+        def write(dataset: Dataset) -> Callable[[], tuple]:
             if not dataset.served:
-                return dataset.name, source(dataset).count(), None, "", 0, 0
-            loaded = self.load(dataset, source(dataset), mode)
-            held, added = self.read(dataset).count(), ",".join(loaded.added_columns)
-            return dataset.name, loaded.rows, held, added, loaded.recoded_rows, loaded.unreadable_dates
+                counted = source(dataset).count()
+                return lambda: (dataset.name, counted, None, "", 0, 0)
+            before = self.read(dataset).count() if mode == "append" and self.folder(dataset.name).exists() else 0
+            (rows, added, *findings), commit = self.prepare(dataset, source(dataset), mode)
+
+            def finish() -> tuple:
+                commit()
+                return dataset.name, rows, before + rows, ",".join(added), *findings
 
-        return small_frame(self.spark, run_concurrently(self.spark, build_one, datasets), REPORT_SCHEMA)
+            return finish
+
+        with csv_errors_explained():
+            written = run_concurrently(self.spark, write, datasets)
+        return small_frame(self.spark, [finish() for finish in written], REPORT_SCHEMA)
 
 
 def build_silver(
-    spark: SparkSession, bronze: str, silver: str, mode: WriteMode = "append", datasets: Sequence[Dataset] = DATASETS
+    spark: SparkSession,
+    bronze: str,
+    silver: str,
+    mode: WriteMode = "append",
+    datasets: Sequence[Dataset] = DATASETS,
+    open_folders: bool = False,
 ) -> DataFrame:
     """The whole bronze-to-silver step. All of bronze is read, so appending it again doubles its rows."""
-    return SilverLayer(spark, silver).build(lambda dataset: dataset.bronze_rows(spark, bronze), datasets, mode)
+    layer = SilverLayer(spark, silver, open_folders)
+    return layer.build(lambda dataset: dataset.bronze_rows(spark, bronze), datasets, mode)
 
 
 def _measured_silver_form(dataset: Dataset, rows: DataFrame, measures: Observation) -> DataFrame:

@@ -1,4 +1,7 @@
-"""Upkeep of silver folders: compacting appended files, ordering them for filters, and rebuilding one year of sales."""
+"""Upkeep of silver folders: compacting appended files, ordering them for filters, and rebuilding one year of sales.
+
+Each job keeps a dataset's partitioning and columns, so they may follow each other, and loads, in any order.
+"""
 
 import logging
 import math
@@ -7,19 +10,18 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
 
 from cupel.datasets import SALES
 from cupel.errors import MissingDatasetError
 from cupel.functions.text import column
+from cupel.silver.layer import COPIES, ORDER_YEAR, SilverLayer
 from cupel.sources import storage
-from cupel.sources.snapshots import SnapshotFolder
+from cupel.sources.table_folders import TableFolder, conformed
+from cupel.sources.tables import source_files, stored_bytes
 
 log = logging.getLogger(__name__)
 
 TARGET_FILE_BYTES = 128 << 20
-COPIES = "copies"
-ORDER_YEAR = "order_year"
 
 
 class Compaction(NamedTuple):
@@ -31,68 +33,69 @@ class Compaction(NamedTuple):
     files_after: int
 
 
-def compact(folder: SnapshotFolder, target_file_bytes: int = TARGET_FILE_BYTES) -> Compaction:
+def compact(folder: TableFolder, target_file_bytes: int = TARGET_FILE_BYTES) -> Compaction:
     """Rewrite a dataset into files of about ``target_file_bytes``, holding identical rows once.
 
     The column ``copies`` keeps how often each row was loaded, across repeated compactions. Readers
     see the old files until the new ones are complete.
     """
-    values = folder.read().drop(COPIES).schema
-    stored = folder.read(StructType([*values, StructField(COPIES, LongType())]))
+    stored = folder.read()
     rows_before, files_before = stored.count(), len(stored.inputFiles())
-    file_count = _file_count(folder, target_file_bytes)
-
-    distinct = stored.groupBy(*map(column, values.names)).agg(F.sum(F.coalesce(COPIES, F.lit(1))).alias(COPIES))
-    # The one shuffle both finds the copies and, coalesced, lays out the files. Should it have too
-    # few partitions, the row limit cuts them; its slack keeps even ones from leaving a tiny rest.
-    rows_per_file = math.ceil(1.25 * rows_before / file_count)
-    with folder.draft() as path:
-        distinct.coalesce(file_count).write.option("maxRecordsPerFile", rows_per_file).parquet(path)
-
-    rewritten = folder.read(stored.schema)
+    file_count, partition_by = _file_count(stored, target_file_bytes), folder.layout().partition_by
+
+    def held_once(rows: DataFrame) -> DataFrame:
+        values = [column(name) for name in rows.columns if name != COPIES]
+        distinct = rows.groupBy(*values).agg(F.sum(COPIES if COPIES in rows.columns else F.lit(1)).alias(COPIES))
+        # Undivided, the one shuffle both finds the copies and, coalesced, lays out the files.
+        if not partition_by:
+            return distinct.coalesce(file_count)
+        return distinct.repartitionByRange(file_count, *map(column, partition_by), F.xxhash64(*values))
+
+    # Should the shuffle have too few partitions, the row limit cuts them. Its slack spares even ones a tiny rest.
+    rewritten = folder.rewrite(held_once, rows_per_file=math.ceil(1.25 * rows_before / file_count))
     report = Compaction(rows_before, files_before, rewritten.count(), len(rewritten.inputFiles()))
     log.info("compacted %s: %s", folder.root, report)
     return report
 
 
-def cluster(folder: SnapshotFolder, by: Sequence[str], target_file_bytes: int = TARGET_FILE_BYTES) -> DataFrame:
+def cluster(folder: TableFolder, by: Sequence[str], target_file_bytes: int = TARGET_FILE_BYTES) -> DataFrame:
     """Rewrite a dataset in the order of the columns ``by``, and return it as stored. Its rows stay the same.
 
     Late rows give every appended file a wide range of dates. Once ordered, a file covers a narrow
     range, and a filter on the first of the columns skips most files by their statistics.
     """
-    rows, order = folder.read(), [column(name) for name in by]
-    # A row's old place breaks ties, so that a value with more rows than fit one file is spread over several.
-    placed = rows.withColumn("_old_place", F.xxhash64("_metadata.file_path", "_metadata.row_index"))
-    ranges = placed.repartitionByRange(_file_count(folder, target_file_bytes), *order, "_old_place")
-    return folder.replace(ranges.drop("_old_place").sortWithinPartitions(*order))
+    order = [column(name) for name in (*folder.layout().partition_by, *by)]
 
+    def ordered(rows: DataFrame) -> DataFrame:
+        # A row's old place breaks ties, so that a value with more rows than fit one file is spread over several.
+        placed = rows.withColumn("_old_place", F.xxhash64("_metadata.file_path", "_metadata.row_index"))
+        ranges = placed.repartitionByRange(_file_count(rows, target_file_bytes), *order, "_old_place")
+        return ranges.drop("_old_place").sortWithinPartitions(*order)
 
-def load_sales_by_year(sales: DataFrame, folder: SnapshotFolder) -> DataFrame:
-    """Replace ``folder`` by source ``sales`` in silver form, partitioned by order year, and return them as stored."""
-    rows = _with_order_year(sales)
-    with folder.draft() as path:
-        rows.write.partitionBy(ORDER_YEAR).parquet(path)
-    return folder.read(rows.schema)
+    return folder.rewrite(ordered)
 
 
-def backfill_year(sales: DataFrame, folder: SnapshotFolder, year: int) -> DataFrame:
+def backfill_year(sales: DataFrame, silver: SilverLayer, year: int) -> DataFrame:
     """Replace one order year by the source ``sales`` of that year, and return the whole dataset as stored.
 
-    The year's folder is exchanged once the new one is complete. Those of other years aren't touched.
+    The year's folder is exchanged once the new one is complete. Those of other years aren't touched,
+    except that sales which aren't yet divided by year are divided first.
     """
-    rows, written = _with_order_year(sales).where(F.col(ORDER_YEAR) == year), Observation()
-    partition = f"{ORDER_YEAR}={year:d}"
+    folder, order_year = silver.folder(SALES.name), F.year("order_date")
+    folder.finish_appends()
+    if folder.layout().partition_by != (ORDER_YEAR,):
+        folder.rewrite(lambda stored: stored.withColumn(ORDER_YEAR, order_year), partition_by=[ORDER_YEAR])
+    stored, written = folder.read(), Observation()
+    rows = silver.without_purged(SALES, SALES.to_silver(sales).where(order_year == year))
+    rows = rows.withColumn(COPIES, F.lit(1)) if COPIES in stored.columns else rows
+    rows = conformed(rows, stored.drop(ORDER_YEAR).schema).observe(written, F.count("*").alias("rows"))
     with storage.swapping_in(folder.spark, folder.current()) as draft:
-        rows.drop(ORDER_YEAR).observe(written, F.count("*").alias("rows")).write.parquet(storage.join(draft, partition))
-        if written.get["rows"] == 0 and not folder.read(rows.schema).where(F.col(ORDER_YEAR) == year).isEmpty():
+        rows.write.parquet(storage.join(draft, f"{ORDER_YEAR}={year:d}"))
+        if written.get["rows"] == 0 and not stored.where(F.col(ORDER_YEAR) == year).isEmpty():
             raise MissingDatasetError(f"the source has no sales ordered in {year}, so the stored year was kept")
-    return folder.read(rows.schema)
-
-
-def _file_count(folder: SnapshotFolder, target_file_bytes: int) -> int:
-    return max(1, math.ceil(storage.usage(folder.spark, folder.current()).bytes / target_file_bytes))
+    folder.note_partition_sources(source_files(sales), year)
+    return folder.read()
 
 
-def _with_order_year(sales: DataFrame) -> DataFrame:
-    return SALES.to_silver(sales).withColumn(ORDER_YEAR, F.year("order_date"))
+def _file_count(stored: DataFrame, target_file_bytes: int) -> int:
+    return max(1, math.ceil(stored_bytes(stored) / target_file_bytes))

@@ -1,5 +1,7 @@
 """Silver sales with each order line held once, in its latest version."""
 
+import json
+from collections.abc import Sequence
 from functools import partial
 from operator import call
 
@@ -8,17 +10,21 @@ from pyspark.sql import functions as F
 
 from cupel.datasets import SALES
 from cupel.facts import lacks_line_key
+from cupel.operators.latest import latest_rows
 from cupel.operators.upsert import merge_into_partitions
 from cupel.session import run_concurrently
 from cupel.silver.layer import SilverLayer
 from cupel.sources import storage
 from cupel.sources.batches import BatchFolder
 from cupel.sources.partitions import PartitionedFolder
+from cupel.sources.scratch import materialize_measured
 from cupel.sources.tables import in_few_files
 
 ORDER_LINES = "order_lines"
 KEYLESS_LINES = "order_lines_quarantine"
 
+_MERGED = "_merged-files-"
+
 # The recoded order number would merge 'SO1' with 'TO1', so the key is the number as given.
 LINE_KEY = ("source_order_number", "order_line_item")
 
@@ -34,24 +40,48 @@ PRECEDENCE = (
     "file_year",
 )
 
+# The session setting for how many buckets of keys a new dataset gets. It should bring a quarter's to about 1 GB each.
+KEY_BUCKETS = "spark.cupel.keyBuckets", "2"
+
 
 def order_lines_folder(silver: SilverLayer) -> PartitionedFolder:
-    """The stored lines, divided by the quarter of their export. Corrections come within months, and so touch few."""
-    quarter = F.year("exported_at") * 10 + F.quarter("exported_at")
-    return PartitionedFolder(silver.spark, storage.join(silver.root, ORDER_LINES), quarter)
+    """The stored lines, divided by the quarter of their export and by key. Corrections come within months."""
+    quarter, buckets = F.year("exported_at") * 10 + F.quarter("exported_at"), int(silver.spark.conf.get(*KEY_BUCKETS))
+    return PartitionedFolder(silver.spark, storage.join(silver.root, ORDER_LINES), quarter, LINE_KEY, buckets)
 
 
-def merge_order_lines(batch: DataFrame, batch_no: int, silver: SilverLayer) -> None:
-    """Merge source sales rows into the stored order lines.
+def merge_order_lines(batch: DataFrame, batch_no: int, silver: SilverLayer, anew: bool = False) -> None:
+    """Merge source sales rows into the stored order lines, or ``anew`` in their place. They are read only once.
 
     Rows without a key go to a quarantine under ``batch_no``. A batch may be replayed, also after a stop.
     """
-    quarantine = BatchFolder(silver.spark, storage.join(silver.root, KEYLESS_LINES))
-    steps = [
-        partial(merge_into_partitions, order_lines_folder(silver), keyed_lines(batch), LINE_KEY, PRECEDENCE),
-        partial(quarantine.write, batch_no, in_few_files(batch.where(lacks_line_key()))),
-    ]
-    run_concurrently(silver.spark, call, steps)
+    target, quarantine = order_lines_folder(silver), BatchFolder(silver.spark, storage.join(silver.root, KEYLESS_LINES))
+    parts = F.collect_set(F.when(~lacks_line_key(), target.partition))
+    stored, measured = materialize_measured(_with_source_number(batch), "sales-batch", parts=parts)
+    lines = silver.without_purged(SALES, SALES.to_silver(stored.where(~lacks_line_key())))
+    if anew:
+        merge = partial(target.replace, target.current(), latest_rows(lines, LINE_KEY, PRECEDENCE))
+    else:
+        merge = partial(merge_into_partitions, target, lines, measured["parts"], PRECEDENCE)
+    keyless = in_few_files(stored.where(lacks_line_key()).select(*batch.columns))
+    run_concurrently(silver.spark, call, [merge, partial(quarantine.write, batch_no, keyless)])
+
+
+def merge_new_files(files: Sequence[str], silver: SilverLayer) -> None:
+    """Bring the order lines up to date with the bronze sales ``files``. If a merged file is gone, they start anew."""
+    spark, record = silver.spark, storage.join(silver.root, ORDER_LINES, _MERGED)
+    last = max(storage.numbered(spark, storage.join(silver.root, ORDER_LINES), _MERGED), default=0)
+    merged = set(json.loads(storage.read_text(spark, f"{record}{last}"))) if last else set()
+    if merged != set(files):
+        anew = not merged.issubset(files)
+        merge_order_lines(SALES.file_rows(spark, [each for each in files if anew or each not in merged]), last + 1, silver, anew)
+        storage.write_text(spark, f"{record}{last + 1}", json.dumps(files))
+
+
+def detach_purged_lines(silver: SilverLayer) -> None:
+    """Blank the keys of purged accounts in the stored order lines, if there are any."""
+    if parts := order_lines_folder(silver).current():
+        order_lines_folder(silver).replace(parts, silver.without_purged(SALES, read_order_lines(silver)))
 
 
 def read_order_lines(silver: SilverLayer) -> DataFrame:
@@ -61,8 +91,11 @@ def read_order_lines(silver: SilverLayer) -> DataFrame:
 
 def keyed_lines(sales: DataFrame) -> DataFrame:
     """The source sales rows that have a ``LINE_KEY``, in silver form."""
-    keyed = sales.where(~lacks_line_key())
-    return SALES.to_silver(keyed.select(F.col("order_number").alias("source_order_number"), "*"))
+    return SALES.to_silver(_with_source_number(sales.where(~lacks_line_key())))
+
+
+def _with_source_number(sales: DataFrame) -> DataFrame:
+    return sales.select(F.col("order_number").alias("source_order_number"), "*")
 
 
 def file_years(sales: DataFrame) -> list[int]:

@@ -19,7 +19,7 @@ from cupel.functions.numbers import read_integer
 from cupel.silver.layer import SilverLayer
 from cupel.sources import storage
 from cupel.sources.scratch import scratch_folder
-from cupel.sources.snapshots import WriteMode
+from cupel.sources.table_folders import WriteMode
 
 log = logging.getLogger(__name__)
 

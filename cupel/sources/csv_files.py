@@ -1,41 +1,36 @@
 """Header CSV that keeps every value: commas, quotes, backslashes, line breaks and edge spaces.
 
-A quoted line break stops Spark from splitting a file, so ordinary files are read one to a task
-and are written in parts of bounded size. Oversized files from elsewhere are still read in splits.
+Files of every size become pieces of whole records first, and all pieces are parsed alike. So the
+size of a file decides how many tasks read it, and never which rows it gives.
 """
 
 import re
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
+from functools import cache
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from cupel.errors import HeaderMismatchError, MalformedRecordError, MissingDatasetError
-from cupel.functions.csv_records import split_record, unquote, without_byte_order_mark, without_carriage_return
-from cupel.functions.text import column, quote_name
-from cupel.session import size_setting
+from cupel.functions.csv_records import (
+    EXPORT_FIELD,
+    records_in,
+    split_record,
+    unquote,
+    without_byte_order_mark,
+    without_carriage_return,
+)
+from cupel.functions.evaluation import computed_once
+from cupel.functions.text import column, empty_to_null, quote_name
 from cupel.sources import storage
-from cupel.sources.lines import NAMED_AS_COMPRESSED, in_file_order, read_lines
-from cupel.sources.scratch import scratch_folder
-
-ROWS_PER_PART = 1_000_000
-
-# Quotes are escaped by doubling them, and a record that doesn't fit its schema is an error.
-# Left unset, the second escape character is NUL, which the parser would then drop from quoted text.
-_RECORD_OPTIONS = {"escape": '"', "charToEscapeQuoteEscaping": '"', "mode": "FAILFAST"}
+from cupel.sources.csv_pieces import MAX_RECORD_BYTES, CsvFiles
+from cupel.sources.tables import source_files
 
-# With enforceSchema off, Spark compares every file's header with the schema, ignoring case.
-READ_OPTIONS = {
-    **_RECORD_OPTIONS,
-    "header": "true",
-    "enforceSchema": "false",
-    "multiLine": "true",
-    "recursiveFileLookup": "true",
-}
+ROWS_PER_PART = 200_000
 
 _WRITE_OPTIONS = {
     "escape": '"',
@@ -44,12 +39,21 @@ _WRITE_OPTIONS = {
     "ignoreTrailingWhiteSpace": "false",
 }
 
-_TIME_WITHOUT_ZONE = "yyyy-MM-dd[ ]['T']HH:mm[:ss][.SSSSSS]"
+# The types that inference tries, narrowest first, and how their values are written. A time with a zone is text.
+_SPELLINGS = {
+    "int": r"[+-]?\d+",
+    "bigint": r"[+-]?\d+",
+    "decimal(38,0)": r"[+-]?\d+",
+    "double": r"[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d+)?",
+    "date": r"\d{4}-\d\d-\d\d",
+    "timestamp_ntz": r"\d{4}-\d\d-\d\d(?:[ T]\d\d:\d\d(?::\d\d(?:\.\d{1,6})?)?)?",
+    "boolean": "(?i:true|false)",
+}
 
-_HEADER_COMPLAINT = re.compile(
-    r"(CSV header does not conform|Number of column in CSV header).*?CSV file: \S+", re.DOTALL
-)
-_RECORD_COMPLAINT = re.compile(r"while reading file (\S+)\..*?MALFORMED_RECORD", re.DOTALL)
+_COMPLAINTS = {
+    HeaderMismatchError: "this file's header doesn't name the columns of its dataset: ",
+    MalformedRecordError: "a record of this file doesn't fit the columns or their types: ",
+}
 
 
 def read_csv(
@@ -63,100 +67,94 @@ def read_csv(
     paths = [path for pattern in patterns for path in storage.matching(spark, pattern)]
     if not paths:
         raise MissingDatasetError(f"no CSV files at {', '.join(patterns)}")
+    pieces = CsvFiles.below(spark, paths).pieces()
     if schema is None:
-        schema = _inferred_schema(spark, paths) if infer_types else _text_schema(spark, paths)
-    return _read_paths(spark, paths, schema)
-
+        schema = _text_schema(pieces)
+        schema = _inferred_schema(parse_pieces(pieces, schema)) if infer_types else schema
+    return parse_pieces(pieces, schema)
 
-def _read_paths(spark: SparkSession, paths: Sequence[str], schema: str) -> DataFrame:
-    rows = spark.read.options(**READ_OPTIONS).csv(_as_patterns(paths), schema)
-    oversized = _oversized_files(spark, paths)
-    if not oversized:
-        return rows
-    # This opens each oversized file for one record, so a wrong header is reported before a later split fails on it.
-    with csv_errors_explained():
-        rows.where(oversized).limit(1).count()
-    return rows.where(f"NOT {oversized}").union(_read_in_splits(spark, _as_patterns(paths), rows.schema, oversized))
 
-
-def _as_patterns(paths: Sequence[str]) -> list[str]:
-    return [storage.literal(path) for path in paths]
+def csv_files(spark: SparkSession, patterns: Sequence[str]) -> list[str]:
+    """The paths of the files that ``read_csv`` would read; none if nothing matches."""
+    paths = [path for pattern in patterns for path in storage.matching(spark, pattern)]
+    return source_files(CsvFiles.below(spark, paths).listing) if paths else []
 
 
-def _split_bytes(spark: SparkSession) -> int:
-    return size_setting(spark, "spark.sql.files.maxPartitionBytes")
+def parse_pieces(pieces: DataFrame, schema: str, *further: Column) -> DataFrame:
+    """The rows of ``CsvFiles.pieces``, and ``further`` expressions over their ``path``.
 
+    Records end with LF or CRLF, empty lines are skipped, and bytes that aren't UTF-8 read as U+FFFD.
+    """
+    is_data, values = _parsing(schema)
+    return _records(pieces).where(is_data).select(*values, *further)
+
+
+@cache
+def _record_columns() -> tuple[Column, Column, Column]:
+    """Building expressions takes longer than reading a small file, so they are kept."""
+    text = without_byte_order_mark(F.make_valid_utf8(F.concat("header", "content").cast("string")))
+    record = without_carriage_return(F.col("record"))
+    fields = F.when(F.octet_length("record") < MAX_RECORD_BYTES, split_record(record, EXPORT_FIELD))
+    return (
+        computed_once(text).alias("text"),
+        F.posexplode(records_in(F.col("text"))).alias("number", "record"),
+        computed_once(fields).alias("fields"),
+    )
 
-def _oversized_files(spark: SparkSession, paths: Sequence[str]) -> str | None:
-    """The condition that picks the files too large for one task; None if there are no such files below ``paths``."""
-    size_limit = 2 * _split_bytes(spark)
-    if all(storage.usage(spark, path).bytes <= size_limit for path in paths):
-        return None
-    condition = f"(_metadata.file_size > {size_limit} AND NOT {NAMED_AS_COMPRESSED})"
-    files = spark.read.load(_as_patterns(paths), "binaryFile", recursiveFileLookup=True)
-    return None if files.where(condition).isEmpty() else condition
 
+def _records(pieces: DataFrame) -> DataFrame:
+    """The ``fields`` of each record, and its ``number`` in its piece, where the header has 0."""
+    text, records, fields = _record_columns()
+    numbered = pieces.select("path", text).select("path", records)
+    return numbered.where("record NOT IN ('', '\\r')").select("path", "number", fields)
 
-def _text_schema(spark: SparkSession, paths: Sequence[str]) -> str:
-    """The header's names as text columns."""
-    return spark.read.options(**READ_OPTIONS).csv(_as_patterns(paths), multiLine=False).schema.toDDL()
 
+@cache
+def _parsing(schema: str) -> tuple[Column, list[Column]]:
+    """The condition that picks the data records and refuses wrong ones, and the typed value of each column."""
+    columns = StructType.fromDDL(schema)
+    wrong_header, malformed = (F.raise_error(F.concat(F.lit(each), "path", F.lit("\n"))) for each in _COMPLAINTS.values())
+    is_expected = F.lower(F.replace(F.array_join("fields", "\n"), F.lit('"'))) == "\n".join(columns.names).replace('"', "").lower()
+    fits = F.size("fields") == len(columns)
+    is_data = (
+        F.when(F.col("number") == 0, F.when(fits & is_expected, False).otherwise(wrong_header))
+        .when(fits, True)
+        .otherwise(malformed)
+    )
 
-def _inferred_schema(spark: SparkSession, paths: Sequence[str]) -> str:
-    """Spark's inference, except that a time without a zone stays without one, and a time with a zone is text."""
-    # Spark infers from a whole file per task, and takes each file's path for a pattern. Where either
-    # would hurt, it is given a copy in ordinary parts.
-    if _oversized_files(spark, paths) or any(map(storage.has_pattern_characters, paths)):
-        parts = scratch_folder(spark, "csv-parts")
-        csv_writer(_read_paths(spark, paths, _text_schema(spark, paths))).save(parts)
-        paths = [parts]
-    reader = spark.read.options(**READ_OPTIONS, inferSchema=True, timestampFormat=_TIME_WITHOUT_ZONE)
-    inferred = reader.csv(_as_patterns(paths)).dtypes
-    types = {name: "timestamp_ntz" if data_type == "timestamp" else data_type for name, data_type in inferred}
-    return ", ".join(f"{quote_name(name)} {data_type}" for name, data_type in types.items())
+    def value(place: int, field: StructField) -> Column:
+        text = empty_to_null(unquote(F.get("fields", place)))
+        if field.dataType == StringType():
+            return text.alias(field.name)
+        return F.when(text.isNotNull(), F.coalesce(text.try_cast(field.dataType), malformed)).alias(field.name)
 
+    return is_data, [value(place, field) for place, field in enumerate(columns)]
 
-def _read_in_splits(spark: SparkSession, patterns: list[str], schema: StructType, files_where: str) -> DataFrame:
-    """Read files on many tasks: by Spark's own splitting if no quote spans lines, else by joining lines to records."""
-    physical_lines = spark.read.text(patterns, recursiveFileLookup=True).where(files_where)
-    if physical_lines.where(_has_odd_quotes(F.col("value"))).isEmpty():
-        return spark.read.options(**READ_OPTIONS).csv(patterns, schema, multiLine=False).where(files_where)
 
-    records = _join_lines_to_records(read_lines(spark, patterns, files_where))
-    header = F.transform(split_record(without_byte_order_mark(F.col("text"))), lambda field: F.lower(unquote(field)))
-    complaint = F.format_string("CSV header does not conform to the schema: %s\nCSV file: %s", "text", "file_path")
-    is_data = (
-        F.when(~F.col("is_first"), F.col("text") != "")
-        .when(header == F.lit([name.lower() for name in schema.names]), False)
-        .otherwise(F.raise_error(complaint))
-    )
-    parsed = F.from_csv("text", schema.toDDL(), _RECORD_OPTIONS)
-    return records.where(is_data).select(F.inline(F.array(parsed)))
+def _text_schema(pieces: DataFrame) -> str:
+    """The names in the first file's header, as text columns."""
+    header = _records(pieces).where("number = 0").select(F.transform("fields", unquote), "path").first()
+    if header is None:
+        raise MissingDatasetError("the CSV files are empty, so their columns aren't known")
+    if header[0] is None:
+        raise HeaderMismatchError(f"the header of {header.path} has broken quoting")
+    folded = [name.lower() for name in header[0]]
+    names = (name if name and folded.count(name.lower()) == 1 else f"{name or '_c'}{at}" for at, name in enumerate(header[0]))
+    return ", ".join(f"{quote_name(name)} string" for name in names)
 
 
-def _join_lines_to_records(lines: DataFrame) -> DataFrame:
-    """The ``text`` of each record of each ``file_path``, and whether it ``is_first`` there.
+def _inferred_schema(texts: DataFrame) -> str:
+    """For each column the first type that takes all its values. A column without values is text."""
 
-    Lines with an odd number of quotes take turns to open and close a record of several lines. Only
-    the lines of such records are grouped.
-    """
-    marked = in_file_order(lines.withColumn("odd", _has_odd_quotes(F.col("text")).cast("int")))
-    placed = marked.with_preceding(odd_before=(F.sum, "odd")).rows.withColumn("is_first", F.col("odd_before").isNull())
-    odd_before = F.zeroifnull("odd_before")
-    is_whole = (F.col("odd") == 0) & (odd_before % 2 == 0)
-
-    in_order = F.sort_array(F.collect_list(F.struct("split_start", "position", "text")))
-    joined = (
-        placed.where(~is_whole)
-        .groupBy("file_path", F.floor(odd_before / 2))
-        .agg(F.max("is_first").alias("is_first"), F.array_join(in_order["text"], "\n").alias("text"))
-    )
-    columns = ["file_path", "is_first", without_carriage_return(F.col("text")).alias("text")]
-    return placed.where(is_whole).select(*columns).union(joined.select(*columns))
+    def type_of(text: Column) -> Column:
+        def takes_all(kind: str, spelling: str) -> Column:
+            return F.bool_and(F.when(~text.rlike(rf"\A{spelling}\z"), False).when(text != "", text.try_cast(kind).isNotNull()))
 
+        return F.coalesce(*(F.when(takes_all(*each), each[0]) for each in _SPELLINGS.items()), F.lit("string"))
 
-def _has_odd_quotes(text: Column) -> Column:
-    return (F.octet_length(text) - F.octet_length(F.replace(text, F.lit('"')))) % 2 == 1
+    values = texts.select(F.posexplode(F.array(*map(column, texts.columns))))
+    types = dict(values.groupBy("pos").agg(type_of(F.col("col"))).collect())
+    return ", ".join(f"{quote_name(name)} {types.get(at, 'string')}" for at, name in enumerate(texts.columns))
 
 
 @contextmanager
@@ -167,10 +165,9 @@ def csv_errors_explained() -> Iterator[None]:
     except (Py4JJavaError, PySparkException) as error:
         # A stream's error leaves out its causes, which only the Java error behind it lists.
         trace = f"{error}\n{error.__context__}"
-        if complaint := _HEADER_COMPLAINT.search(trace):
-            raise HeaderMismatchError(complaint.group()) from error
-        if complaint := _RECORD_COMPLAINT.search(trace):
-            raise MalformedRecordError(f"a record of {complaint[1]} doesn't fit the columns or their types") from error
+        for kind, complaint in _COMPLAINTS.items():
+            if found := re.search(rf"USER_RAISED_EXCEPTION\] ({complaint}.*)", trace):
+                raise kind(found[1]) from error
         raise
 
 
@@ -187,20 +184,9 @@ def csv_writer(
     return writer.options(**_WRITE_OPTIONS, maxRecordsPerFile=rows_per_part)
 
 
-def copy_csv(spark: SparkSession, origin: str, sink: str) -> None:
-    """Make the new folder ``sink`` a copy of the header CSV at ``origin``, which is a file or a folder of files.
-
-    Files well within the size of a task are copied unparsed, each to a part of its own. If any is
-    larger, or compressed, the records are cut into new parts instead, so that later reads are parallel.
-    """
-    pattern = storage.literal(origin)
-    files = spark.read.load(pattern, "binaryFile", recursiveFileLookup=True)
-    if files.where(f"_metadata.file_size > {_split_bytes(spark) // 2} OR {NAMED_AS_COMPRESSED}").isEmpty():
-        # The text writer ends each value with a line feed, so the file's own last one is left to it.
-        length = F.col("length") - F.endswith("content", F.lit(b"\n")).cast("int")
-        texts = files.select(F.substring("content", 1, length.cast("int")).cast("string"))
-        writer = texts.write.format("text").option("maxRecordsPerFile", 1)
-    else:
-        writer = csv_writer(read_csv(spark, [pattern]))
-    with csv_errors_explained():
-        writer.save(sink)
+def write_pieces(pieces: DataFrame, sink: str) -> None:
+    """Write each piece as a header CSV file of the new folder ``sink``. Nothing is decoded or checked."""
+    # The text writer ends each value with a line feed, so the piece's own last one is left to it.
+    length = F.length("content") - F.endswith("content", F.lit(b"\n")).cast("int")
+    texts = pieces.select(F.concat("header", F.substring("content", 1, length)).cast("string"))
+    texts.write.option("maxRecordsPerFile", 1).text(sink)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from cupel.operators.running import BLOCK, OrderedBlocks
 from cupel.sources import storage
 from cupel.sources.scratch import materialize
-from cupel.sources.tables import small_frame
+from cupel.sources.tables import small_frame, union_all
 
 SCHEMA = "file_path string, modified_at timestamp, split_start bigint, text string, position bigint"
 
@@ -34,9 +34,18 @@ def read_lines(spark: SparkSession, patterns: Sequence[str], files_where: str =
     # Only the binary reader, which takes a file at a time, leaves misnamed plain text as it is.
     texts = F.split(F.regexp_replace(F.col("content").cast("string"), r"\n\z", ""), "\n")
     misnamed = files("binaryFile").where(NAMED_AS_COMPRESSED)
-    return with_positions(plain).unionByName(
-        misnamed.select(*origin_columns(), F.posexplode(texts).alias("position", "text"))
-    )
+    whole = [misnamed.select(*origin_columns(), "content"), *_named_as_unfinished(spark, present)]
+    lines = union_all(whole).select("*", F.posexplode(texts).alias("position", "text")).drop("content")
+    return with_positions(plain).unionByName(lines)
+
+
+def _named_as_unfinished(spark: SparkSession, patterns: Sequence[str]) -> list[DataFrame]:
+    """The files that DataFrame readers pass over, as Hadoop's shell gives that ending to a copy in progress."""
+    paths = [path for pattern in patterns for path in storage.matching(spark, storage.join(pattern, "[^_.]*._COPYING_"))]
+    if not paths:
+        return []
+    files = spark.sparkContext.binaryFiles(",".join(map(storage.literal, paths))).toDF("file_path string, content binary")
+    return [files.selectExpr("*", "current_timestamp() AS modified_at", "0L AS split_start")]
 
 
 def origin_columns() -> list[Column]:

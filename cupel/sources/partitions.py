@@ -4,31 +4,46 @@ Spark's dynamic partition overwrite deletes a partition before it moves the new
 that stops there has lost its own input. Here a snapshot holds only the partitions that it rewrote,
 and each partition is read from the newest published snapshot that has it::
 
-    order_lines/partitions/snapshot=1/part=20223/   current
-    order_lines/partitions/snapshot=1/part=20224/   superseded
-    order_lines/partitions/snapshot=2/part=20224/   current
+    order_lines/partitions/snapshot=1/part=2022400000/   current
+    order_lines/partitions/snapshot=1/part=2022400001/   superseded
+    order_lines/partitions/snapshot=2/part=2022400001/   current
+
+A partition is one bucket of keys within one period, and the bucket gives its last five digits.
 """
 
-from collections.abc import Collection, Iterator
+from collections.abc import Collection, Iterator, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cupel.sources import storage
 from cupel.sources.snapshots import SnapshotFolder
-from cupel.sources.tables import small_frame
+from cupel.sources.tables import read_parquet_files
 
 _PART = "part"
+_BUCKETS = "_buckets-"
+MAX_BUCKETS = 100_000
 
 
 class PartitionedFolder:
-    """A dataset under ``root`` that is divided by ``partition``, an integer expression that is never null."""
+    """A dataset under ``root``, divided by ``period``, an integer that is never null, and by a hash of ``key``.
+
+    The first write fixes the number of ``buckets``.
+    """
 
-    def __init__(self, spark: SparkSession, root: str, partition: Column):
-        self._spark = spark
+    def __init__(self, spark: SparkSession, root: str, period: Column, key: Sequence[str], buckets: int = 1):
+        self._spark, self._root, self.key = spark, root, key
         # One level down, these partial snapshots can't be mistaken for whole ones.
         self._snapshots = SnapshotFolder(spark, storage.join(root, "partitions"))
-        self.partition = partition
+        self._buckets = min(storage.numbered(spark, root, _BUCKETS), default=min(buckets, MAX_BUCKETS))
+        # This is the hash of Spark's shuffles, so a task that has merged some keys writes to few buckets.
+        self.partition = period.cast("bigint") * MAX_BUCKETS + F.pmod(F.hash(*key), F.lit(self._buckets))
+
+    @staticmethod
+    def bucket_of(partition: int) -> int:
+        """The bucket of keys that a partition belongs to."""
+        return partition % MAX_BUCKETS
 
     def current(self) -> dict[int, str]:
         """The folder that readers should see of each partition."""
@@ -42,10 +57,12 @@ class PartitionedFolder:
     def read(self, schema: StructType, only: Collection[int] | None = None) -> DataFrame:
         """The current rows, of all partitions or ``only`` of some."""
         paths = [path for number, path in self.current().items() if only is None or number in only]
-        return self._spark.read.schema(schema).parquet(*paths) if paths else small_frame(self._spark, [], schema)
+        return read_parquet_files(self._spark, paths, schema)
 
     def replace(self, partitions: Collection[int], rows: DataFrame) -> None:
         """In one step, let ``rows`` take the place of ``partitions`` and of any others that they fall in."""
+        if not storage.numbered(self._spark, self._root, _BUCKETS):
+            storage.mark(self._spark, storage.join(self._root, f"{_BUCKETS}{self._buckets}"))
         with self._snapshots.draft() as path:
             rows.withColumn(_PART, self.partition).write.partitionBy(_PART).parquet(path)
             # A partition that lost all its rows needs a folder too, or its older one would stay current.

@@ -68,9 +68,10 @@ def _shared_folder(spark: SparkSession) -> str:
         return shared
     if not spark.sparkContext.master.startswith("local"):
         raise CupelError("set spark.checkpoint.dir to a folder that all executors share")
-    return _single_machine_folder()
+    return _single_machine_folder().name
 
 
 @cache
-def _single_machine_folder() -> str:
-    return tempfile.mkdtemp(prefix="cupel-")
+def _single_machine_folder() -> tempfile.TemporaryDirectory:
+    """Removed when the process ends."""
+    return tempfile.TemporaryDirectory(prefix="cupel-", ignore_cleanup_errors=True)

@@ -13,7 +13,6 @@ the owner's retention policy may expire.
 
 from collections.abc import Iterator
 from contextlib import contextmanager
-from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -22,10 +21,7 @@ from cupel.errors import MissingDatasetError
 from cupel.sources import storage
 from cupel.sources.tables import read_parquet
 
-WriteMode = Literal["append", "replace"]
-
 SNAPSHOT_COLUMN = "snapshot"
-_PREFIX = f"{SNAPSHOT_COLUMN}="
 _MARKER = "_published-"
 _WITHDRAWN = "_withdrawn"
 
@@ -33,13 +29,20 @@ _WITHDRAWN = "_withdrawn"
 class SnapshotFolder:
     """The snapshots of one dataset under ``root``."""
 
+    PREFIX = f"{SNAPSHOT_COLUMN}="
+
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root
 
+    @property
+    def snapshots_root(self) -> str:
+        """The parent of the snapshots' folders."""
+        return self.root
+
     def path(self, number: int) -> str:
         """The folder of snapshot ``number``."""
-        return storage.join(self.root, f"{_PREFIX}{number}")
+        return storage.join(self.snapshots_root, f"{self.PREFIX}{number}")
 
     def next_number(self) -> int:
         """The least number above all snapshots, finished or not."""
@@ -96,7 +99,7 @@ class SnapshotFolder:
     def roll_back(self) -> str:
         """Withdraw the current snapshot, copying and removing no data, and return the folder that takes its place."""
         previous = self.previous()
-        storage.mark(self.spark, storage.join(self.current(), _WITHDRAWN))
+        storage.mark(self.spark, storage.join(self.path(self.current_number()), _WITHDRAWN))
         return previous
 
     @contextmanager
@@ -112,17 +115,8 @@ class SnapshotFolder:
             rows.write.parquet(path)
         return read_parquet(self.spark, path, rows.schema)
 
-    def write(self, rows: DataFrame, mode: WriteMode) -> None:
-        """Add ``rows`` to the dataset as new files, or replace the dataset by them."""
-        if mode not in ("append", "replace"):
-            raise ValueError(f"mode must be 'append' or 'replace', not {mode!r}")
-        if mode == "append" and self.exists():
-            rows.write.mode("append").parquet(self.current())
-        else:
-            self.replace(rows)
-
     def _numbers(self) -> list[int]:
-        return storage.numbered(self.spark, self.root, _PREFIX)
+        return storage.numbered(self.spark, self.snapshots_root, self.PREFIX)
 
     def _progress_of(self, number: int) -> int | None:
         """The progress that a snapshot was published with; None if it is unfinished or withdrawn."""

@@ -1,15 +1,16 @@
 """File operations on any file system that the session can reach (HDFS, S3, ABFS, GCS, local).
 
-Only names, sizes and marker files pass through here. The one thing that is ever deleted is a
+Only names, sizes, markers and small records pass through here. The one thing that is ever deleted is a
 ``transient_folder``, by the block that made it.
 """
 
 import re
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 from functools import lru_cache
 from typing import NamedTuple
+from urllib.parse import unquote
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
@@ -48,6 +49,16 @@ def qualified(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(location).toString()
 
 
+def as_uri(spark: SparkSession, path: str) -> str:
+    """The full address ``path`` with its special characters escaped, as Spark reports the files that it reads."""
+    return _hadoop_path(spark, path).toUri().toString()
+
+
+def from_uri(uri: str) -> str:
+    """The path that Spark reports as ``uri``, in one spelling."""
+    return unquote(uri).replace(":///", ":/", 1)
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder lies at exactly ``path``."""
     file_system, location = _locate(spark, path)
@@ -90,9 +101,40 @@ def move(spark: SparkSession, source: str, target: str) -> None:
 
 
 def mark(spark: SparkSession, path: str) -> None:
-    """Create the empty file ``path``, and fail if it exists. Having no content, it can't be half-written."""
+    """Make sure that the empty file ``path`` exists. Having no content, it can't be half-written."""
     file_system, location = _locate(spark, path)
-    file_system.create(location, False).close()
+    if not file_system.exists(location):
+        file_system.create(location, True).close()
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create the small file ``path``, and fail if it exists. It gets its name only when it is whole."""
+    draft = join(path.rpartition("/")[0], f"_incoming-{uuid.uuid4().hex}")
+    file_system, location = _locate(spark, draft)
+    with closing(file_system.create(location, False)) as stream:
+        stream.write(text.encode())
+    move(spark, draft, path)
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of the small file ``path``."""
+    return first_bytes(spark, path, (1 << 31) - 1).decode()
+
+
+def first_bytes(spark: SparkSession, path: str, count: int) -> bytes:
+    """The first ``count`` bytes of a file, or all of a shorter one."""
+    file_system, location = _locate(spark, path)
+    with closing(file_system.open(location)) as stream:
+        return bytes(stream.readNBytes(count))
+
+
+def move_files(spark: SparkSession, source: str, target: str) -> None:
+    """Move what ``source`` visibly holds into ``target``, merging subfolders. After a stop it can be run again."""
+    for name in children(spark, source):
+        if exists(spark, join(target, name)):
+            move_files(spark, join(source, name), join(target, name))
+        else:
+            move(spark, join(source, name), join(target, name))
 
 
 @contextmanager

@@ -26,6 +26,21 @@ def read_parquet(spark: SparkSession, path: str, schema: StructType | str | None
     return (spark.read if schema is None else spark.read.schema(schema)).parquet(path)
 
 
+def read_parquet_files(spark: SparkSession, paths: Sequence[str], schema: StructType | str) -> DataFrame:
+    """The Parquet files or folders at exactly these ``paths``, of which there may be none."""
+    return spark.read.schema(schema).parquet(*map(storage.literal, paths)) if paths else small_frame(spark, [], schema)
+
+
+def source_files(rows: DataFrame) -> list[str]:
+    """The paths of the files that ``rows`` are read from."""
+    return sorted(map(storage.from_uri, rows.inputFiles()))
+
+
+def stored_bytes(rows: DataFrame) -> int:
+    """The size of ``rows`` as Spark derives it from their files."""
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
 def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str | StructType) -> DataFrame:
     """A few rows that a job reports, as a DataFrame that needs no task to be read."""
     struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema

@@ -7,16 +7,16 @@ from cupel.silver.customer_history import TRACKED
 from cupel.silver.customers import KEY, UPDATES_SCHEMA, UPDATES_TABLE, deciding_changes, record_changes
 from cupel.silver.layer import SilverLayer
 from cupel.sources.tables import table_path
-from cupel.streaming.files import for_each_batch, parquet_stream
+from cupel.streaming.files import Arrivals, for_each_batch, parquet_stream
 
 
-def stream_customer_changes(updates: DataFrame, silver: SilverLayer, every: str | None = None) -> StreamingQuery:
+def stream_customer_changes(updates: Arrivals, silver: SilverLayer, every: str | None = None) -> StreamingQuery:
     """Upsert each customer's deciding update into silver. An older update never wins, however late it comes."""
 
     def store(batch: DataFrame, _batch_no: int) -> None:
         record_changes(batch, silver)
 
-    return for_each_batch(updates, store, deciding_changes(silver).folder.root, every)
+    return for_each_batch([updates], store, deciding_changes(silver).folder.root, every)
 
 
 def read_customer_states(silver: SilverLayer) -> DataFrame:

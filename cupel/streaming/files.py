@@ -1,74 +1,90 @@
-"""File streams, and the two ways the library's jobs write them out.
+"""Following files as they arrive.
+
+Spark's file streams give a CSV file to one task, however large it is. So what is streamed here is the
+files themselves, and each micro-batch reads its files with the same readers as a batch load.
 
 Every job takes ``every``, a trigger interval such as '1 minute'. Without it the job takes in what
 has arrived and stops, which suits a scheduler. Either way it resumes from its checkpoint.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from cupel.datasets import Dataset
 from cupel.sources import storage
-from cupel.sources.csv_files import READ_OPTIONS
-from cupel.sources.lines import origin_columns
+from cupel.sources.lines import read_lines
 from cupel.sources.scratch import disposable_scratch
-from cupel.sources.tables import table_path
+from cupel.sources.tables import read_parquet_files, table_path, union_all
 
-# A backlog is worked off in batches of this size, so that a failure costs one batch and not the whole run.
+# A backlog is worked off in batches of whole files of this size, so that a failure costs one batch and not the run.
 BATCH_BYTES = 256 << 30
 
-# By default Spark passes over a new file whose modification time is a week behind the newest.
-_SOURCE_OPTIONS = {"maxFileAge": "36500d", "recursiveFileLookup": "true", "maxBytesPerTrigger": BATCH_BYTES}
+_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+
+
+class Arrivals(NamedTuple):
+    """A stream of the ``path`` of each new file, and how to ``read`` the rows of any number of such files."""
 
+    files: DataFrame
+    read: Callable[[SparkSession, Sequence[str]], DataFrame]
 
-def source_stream(spark: SparkSession, data_dir: str, dataset: Dataset) -> DataFrame:
-    """``Dataset.source_rows`` as a stream, from the dataset's Parquet table or else its bronze folders."""
+
+def source_stream(spark: SparkSession, data_dir: str, dataset: Dataset) -> Arrivals:
+    """``Dataset.source_rows`` as they arrive, in the dataset's Parquet table or else its bronze folders."""
     if storage.exists(spark, table_path(data_dir, dataset.table)):
         return parquet_stream(spark, table_path(data_dir, dataset.table), dataset.schema)
     return bronze_stream(spark, data_dir, dataset)
 
 
-def bronze_stream(spark: SparkSession, bronze: str, dataset: Dataset) -> DataFrame:
+def bronze_stream(spark: SparkSession, bronze: str, dataset: Dataset) -> Arrivals:
     """The rows of CSV files as they land in the dataset's bronze folders, new folders included."""
-    reader = spark.readStream.options(**READ_OPTIONS | _SOURCE_OPTIONS)
-    return reader.csv(dataset.bronze_pattern(bronze), dataset.schema)
+    return Arrivals(_new_files(spark, dataset.bronze_pattern(bronze)), dataset.file_rows)
 
 
-def parquet_stream(spark: SparkSession, path: str, schema: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
+def parquet_stream(spark: SparkSession, path: str, schema: str, batch_bytes: int = BATCH_BYTES) -> Arrivals:
     """The rows of the Parquet file ``path``, or of the files that arrive anywhere below the folder ``path``."""
     # Spark takes a plain path for a folder that exists. A pattern may also match a file, or nothing yet.
     parent, _, name = storage.qualified(spark, path).rpartition("/")
     pattern = storage.join(storage.literal(parent), "{" + storage.literal(name) + "}")
-    reader = spark.readStream.schema(schema).options(**_SOURCE_OPTIONS | {"maxBytesPerTrigger": batch_bytes})
-    return reader.parquet(pattern)
+    return Arrivals(_new_files(spark, pattern, batch_bytes), partial(read_parquet_files, schema=schema))
+
 
+def text_stream(spark: SparkSession, inbox: str) -> Arrivals:
+    """The lines of text files as they arrive below ``inbox``, as ``read_lines`` gives them."""
+    return Arrivals(_new_files(spark, inbox), lambda session, paths: read_lines(session, [*map(storage.literal, paths)]))
 
-def text_stream(spark: SparkSession, inbox: str) -> DataFrame:
-    """The lines of text files as they arrive below ``inbox``, with their ``text`` and ``origin_columns``."""
-    lines = spark.readStream.options(**_SOURCE_OPTIONS).text(inbox, lineSep="\n")
-    return lines.select(*origin_columns(), lines["value"].alias("text"))
 
+def for_each_batch(feeds: Sequence[Arrivals], store: Callable, target: str, every: str | None = None) -> StreamingQuery:
+    """Call ``store`` with each feed's rows in a micro-batch and its number. It must tolerate getting the last again."""
 
-def append_exactly_once(rows: DataFrame, target: str, every: str | None = None) -> StreamingQuery:
-    """Append a stream to the Parquet folder ``target``. Spark's readers see only the files of committed batches."""
-    return _start(rows.writeStream.format("parquet").option("path", target), target, every)
+    def store_rows(spark: SparkSession, files: list[list[str]], batch_no: int) -> None:
+        store(*(feed.read(spark, paths) for feed, paths in zip(feeds, files, strict=True)), batch_no)
 
+    return for_each_delivery(feeds, store_rows, target, every)
 
-def for_each_batch(
-    rows: DataFrame, store: Callable[[DataFrame, int], None], target: str, every: str | None = None
+
+def for_each_delivery(
+    feeds: Sequence[Arrivals], store: Callable[[SparkSession, list[list[str]], int], None], target: str, every: str | None
 ) -> StreamingQuery:
-    """Hand each micro-batch and its number to ``store``, which must tolerate getting the last one again."""
+    """``for_each_batch`` for a ``store`` that takes the batch's session and each feed's files instead of rows."""
 
     def store_and_tidy(batch: DataFrame, batch_no: int) -> None:
+        arrived = sorted(batch.collect())
         with disposable_scratch(batch.sparkSession):
-            store(batch, batch_no)
-
-    return _start(rows.writeStream.foreachBatch(store_and_tidy), target, every)
-
+            store(batch.sparkSession, [[path for at, path in arrived if at == n] for n in range(len(feeds))], batch_no)
 
-def _start(writer: DataStreamWriter, target: str, every: str | None) -> StreamingQuery:
+    files = union_all(feed.files.select(F.lit(number).alias("feed"), "path") for number, feed in enumerate(feeds))
     # Progress lies hidden in the folder that it describes, so the two are moved or dropped together.
-    writer = writer.option("checkpointLocation", storage.join(target, "_checkpoint"))
+    writer = files.writeStream.foreachBatch(store_and_tidy).option("checkpointLocation", storage.join(target, "_checkpoint"))
     return (writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)).start()
+
+
+def _new_files(spark: SparkSession, pattern: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
+    # By default Spark passes over a new file whose modification time is a week behind the newest.
+    options = {"maxFileAge": "36500d", "recursiveFileLookup": "true", "maxBytesPerTrigger": batch_bytes}
+    return spark.readStream.load(pattern, "binaryFile", _FILE_SCHEMA, **options).select("path")

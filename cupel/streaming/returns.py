@@ -1,14 +1,18 @@
 """Pairing a stream of returns with the stream of sales lines that they cite."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from cupel.datasets import RETURNS, SALES
 from cupel.sources import storage
 from cupel.sources.batches import BatchFolder
-from cupel.sources.scratch import materialize, scratch_folder
-from cupel.streaming.files import for_each_batch, source_stream
+from cupel.sources.scratch import scratch_folder
+from cupel.sources.tables import read_parquet_files, union_all
+from cupel.streaming.files import Arrivals, for_each_batch, source_stream
 
 # A return's export may lie this many days before, or after, that of its sale.
 DAYS_BEFORE_SALE = 7
@@ -22,63 +26,78 @@ PAIR_SCHEMA = (
     "sale_exported_at timestamp_ntz, return_quantity int, return_exported_at timestamp_ntz"
 )
 
+# Export times are divided into periods of this length, so the sales that a return can match lie in two of them.
+PERIOD_DAYS = DAYS_BEFORE_SALE + DAYS_AFTER_SALE + 1
+
 
-def stream_return_pairs(returns: DataFrame, sales: DataFrame, target: str, every: str | None = None) -> StreamingQuery:
+def stream_return_pairs(returns: Arrivals, sales: Arrivals, target: str, every: str | None = None) -> StreamingQuery:
     """Append every matching pair of a return and a sales row to ``target``, whichever of the two comes first.
 
     A watermark would drop a delivery that comes late, so both streams are kept in a Parquet history
     instead of join state. A pair is written by the batch that brings its later half, and a batch
-    reads only the stretch of history that its own export times can match.
+    lists and reads only the periods of history that its own export times can match.
     """
 
-    def store(batch: DataFrame, batch_no: int) -> None:
-        history = BatchFolder(batch.sparkSession, storage.join(target, "_history"))
-        new = history.write(batch_no, batch)
-        # Stored apart, the few returns have a size of their own and can be broadcast to the many sales.
-        new_sales, new_returns = _sales_in(new), materialize(_returns_in(new), "new-returns")
-        pairs = match_returns(new_returns, new_sales)
-        if batch_no > 0:
-            earlier = history.read_before(batch_no, batch.schema)
-            pairs = pairs.union(_pairs_with_earlier(new_returns, new_sales, earlier))
-        BatchFolder(batch.sparkSession, target).write(batch_no, pairs)
+    def store(returned: DataFrame, sold: DataFrame, batch_no: int) -> None:
+        past_returns, past_sales = (_History(sold.sparkSession, target, name) for name in ("return", "sale"))
+        new_returns, return_periods = past_returns.add(batch_no, returned, RETURN_COLUMNS)
+        new_sales, sale_periods = past_sales.add(batch_no, sold, SALE_COLUMNS)
+        # Each join has one side from the new batch alone, so a small batch is broadcast and the history only scanned.
+        pairs = [
+            match_returns(new_returns, past_sales.around(return_periods, batch_no, new_sales.schema)),
+            match_returns(past_returns.around(sale_periods, batch_no - 1, new_returns.schema), new_sales),
+        ]
+        BatchFolder(sold.sparkSession, target).write(batch_no, union_all(pairs))
+
+    return for_each_batch([returns, sales], store, target, every)
 
-    sold = sales.withColumnRenamed("exported_at", "sale_exported_at").select(*KEY, *SALE_COLUMNS)
-    returned = returns.withColumnRenamed("exported_at", "return_exported_at").select(*KEY, *RETURN_COLUMNS)
-    both = sold.unionByName(returned, allowMissingColumns=True).where("order_number != '' AND product_key IS NOT NULL")
-    return for_each_batch(both, store, target, every)
 
+class _History:
+    """The sales or returns of all batches so far, by the period of their export and then by batch."""
 
-def _sales_in(both: DataFrame) -> DataFrame:
-    return both.where("sale_exported_at IS NOT NULL").select(*KEY, *SALE_COLUMNS)
+    def __init__(self, spark: SparkSession, target: str, side: str):
+        self._spark, self._root, self._time = spark, storage.join(target, "_history", side), f"{side}_exported_at"
 
+    def add(self, batch_no: int, rows: DataFrame, columns: Sequence[str]) -> tuple[DataFrame, list[int]]:
+        """Store the ``rows`` that could match. Returns them as stored, and their periods. A replay takes its own place."""
+        rows = rows.withColumnRenamed("exported_at", self._time).select(*KEY, *columns)
+        keyed = rows.where("order_number != '' AND product_key IS NOT NULL").dropna(subset=self._time)
+        with storage.transient_folder(self._spark, self._root, "_incoming") as written:
+            keyed.withColumn("period", _period(self._time)).write.partitionBy("period").parquet(written)
+            for period in (periods := storage.numbered(self._spark, written, "period=")):
+                with storage.swapping_in(self._spark, self._folder(period)) as draft:
+                    storage.move(self._spark, storage.join(written, f"period={period}"), f"{draft}/batch-{batch_no}")
+        return self._read([f"{self._folder(period)}/batch-{batch_no}" for period in periods], rows.schema), periods
 
-def _returns_in(both: DataFrame) -> DataFrame:
-    return both.where("return_exported_at IS NOT NULL").select(*KEY, *RETURN_COLUMNS)
+    def around(self, periods: Sequence[int], last_batch: int, schema: StructType) -> DataFrame:
+        """The rows of ``periods`` and their neighbours, from the batches up to ``last_batch``."""
+        folders = {self._folder(period + step) for period in periods for step in (-1, 0, 1)}
+        batches = ((folder, number) for folder in folders for number in storage.numbered(self._spark, folder, "batch-"))
+        return self._read([f"{folder}/batch-{number}" for folder, number in batches if number <= last_batch], schema)
 
+    def _folder(self, period: int) -> str:
+        return storage.join(self._root, f"period-{period}")
 
-def _pairs_with_earlier(new_returns: DataFrame, new_sales: DataFrame, earlier: DataFrame) -> DataFrame:
-    """Each join has one side from the new batch alone, so a small batch is broadcast and the history only scanned."""
-    near_new_returns = _near(new_returns, "return_exported_at", "sale_exported_at", DAYS_AFTER_SALE, DAYS_BEFORE_SALE)
-    near_new_sales = _near(new_sales, "sale_exported_at", "return_exported_at", DAYS_BEFORE_SALE, DAYS_AFTER_SALE)
-    with_earlier_sales = match_returns(new_returns, _sales_in(earlier).where(near_new_returns))
-    return with_earlier_sales.union(match_returns(_returns_in(earlier).where(near_new_sales), new_sales))
+    def _read(self, paths: Sequence[str], schema: StructType) -> DataFrame:
+        return read_parquet_files(self._spark, paths, schema)
 
 
-def _near(rows: DataFrame, their_time: str, own_time: str, days_before: int, days_after: int) -> Column:
-    """A filter that reaches the scan: ``own_time`` is within so many days of the span of ``rows``' ``their_time``."""
-    day = F.unix_date(F.to_date(their_time))
-    first, last = rows.agg(F.min(day) - days_before, F.max(day) + days_after + 1).first()
-    moments = (F.date_from_unix_date(F.lit(bound).cast("int")).cast("timestamp_ntz") for bound in (first, last))
-    return F.col(own_time).between(*moments)
+def _period(time: str, days_later: int = 0) -> Column:
+    return F.floor((F.unix_date(F.to_date(time)) + days_later) / PERIOD_DAYS)
 
 
 def match_returns(returns: DataFrame, sales: DataFrame) -> DataFrame:
-    """The pairs with the same order and product whose export times are close enough."""
+    """The pairs with the same order and product whose export times are close enough.
+
+    The period is part of the join key, so an item that is sold all the time meets only its neighbours in time.
+    """
     in_time = F.expr(
         f"return_exported_at BETWEEN sale_exported_at - INTERVAL {DAYS_BEFORE_SALE} DAYS "
         f"AND sale_exported_at + INTERVAL {DAYS_AFTER_SALE} DAYS"
     )
-    return sales.join(returns, KEY).where(in_time)
+    possible = F.sequence(*(_period("return_exported_at", days) for days in (-DAYS_AFTER_SALE, DAYS_BEFORE_SALE)))
+    sales, returns = sales.withColumn("period", _period("sale_exported_at")), returns.withColumn("period", F.explode(possible))
+    return sales.join(returns, [*KEY, "period"]).where(in_time).drop("period")
 
 
 def read_return_pairs(spark: SparkSession, target: str) -> DataFrame:

@@ -4,6 +4,8 @@ A row may be months late and must still count, so no watermark could ever releas
 these jobs remember is therefore the Parquet that they write, of which a batch reads only its part.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -13,11 +15,13 @@ from cupel.facts import dated, revenue_by, with_places
 from cupel.functions.dates import is_among_days
 from cupel.gold.views import GoldSchema
 from cupel.operators.lookup import fits_broadcast
+from cupel.silver.incremental import refuse_rewritten_exports, unloaded_rows
+from cupel.silver.layer import SilverLayer
 from cupel.sources.batches import BatchFolder
 from cupel.sources.scratch import materialize_measured, scratch_folder
 from cupel.sources.snapshots import SnapshotFolder
 from cupel.sources.tables import small_frame
-from cupel.streaming.files import append_exactly_once, for_each_batch, source_stream
+from cupel.streaming.files import Arrivals, for_each_batch, for_each_delivery, source_stream
 
 # These say when and how a row was delivered, not what was sold.
 DELIVERY_COLUMNS = ("file_year", "exported_at")
@@ -28,17 +32,18 @@ DAILY_REVENUE_VIEW = "daily_country_revenue"
 DAILY_TOTALS_SCHEMA = "order_date date, country string, line_count bigint, units bigint, revenue decimal(38,2)"
 
 
-def stream_to_silver(sales: DataFrame, target: str, every: str | None = None) -> StreamingQuery:
-    """Append each arriving row, in silver form, to ``target`` exactly once."""
-    return append_exactly_once(SALES.to_silver(sales), target, every)
+def stream_to_silver(sales: Arrivals, silver: SilverLayer, every: str | None = None) -> StreamingQuery:
+    """Append each arriving row to silver's sales exactly once. Files that a load has already taken are passed over."""
 
+    def store(_spark: SparkSession, files: list[list[str]], _batch_no: int) -> None:
+        refuse_rewritten_exports(SALES, files[0], silver)
+        if (rows := unloaded_rows(SALES, files[0], silver, partial(sales.read, silver.spark))) is not None:
+            silver.load(SALES, rows, "append")
 
-def read_streamed_sales(spark: SparkSession, target: str) -> DataFrame:
-    """The rows that ``stream_to_silver`` has stored."""
-    return spark.read.schema(SALES.to_silver(SALES.no_rows(spark)).schema).parquet(target)
+    return for_each_delivery([sales], store, silver.folder(SALES.name).root, every)
 
 
-def stream_distinct_lines(sales: DataFrame, target: str, every: str | None = None) -> StreamingQuery:
+def stream_distinct_lines(sales: Arrivals, target: str, every: str | None = None) -> StreamingQuery:
     """Append each silver row to ``target`` the first time that it is seen. A corrected line is another row."""
 
     def store(batch: DataFrame, batch_no: int) -> None:
@@ -47,7 +52,7 @@ def stream_distinct_lines(sales: DataFrame, target: str, every: str | None = Non
             arrived = _unseen(arrived, folder.read_before(batch_no, arrived.schema))
         folder.write(batch_no, arrived.sortWithinPartitions("order_date"))
 
-    return for_each_batch(sales, store, target, every)
+    return for_each_batch([sales], store, target, every)
 
 
 def _unseen(arrived: DataFrame, stored: DataFrame) -> DataFrame:
@@ -68,7 +73,7 @@ def _line_values(sales: DataFrame) -> DataFrame:
 
 
 def stream_daily_revenue(
-    sales: DataFrame, products: DataFrame, territories: DataFrame, target: str, every: str | None = None
+    sales: Arrivals, products: DataFrame, territories: DataFrame, target: str, every: str | None = None
 ) -> StreamingQuery:
     """Keep lines, units and revenue per order day and country current at ``target``, and serve them as a gold view.
 
@@ -78,12 +83,11 @@ def stream_daily_revenue(
     def store(batch: DataFrame, batch_no: int) -> None:
         table = SnapshotFolder(batch.sparkSession, target)
         if table.progress() <= batch_no:
-            added = with_places(revenue_by(batch, products, ["order_date", "territory_key"]), territories)
+            added = with_places(revenue_by(dated(batch), products, ["order_date", "territory_key"]), territories)
             table.replace(_summed_by_day(added, table), progress=batch_no + 1)
         GoldSchema(batch.sparkSession).serve_folder(DAILY_REVENUE_VIEW, table.current())
 
-    needed = dated(sales).select("order_date", "territory_key", "product_key", "order_quantity")
-    return for_each_batch(needed, store, target, every)
+    return for_each_batch([sales], store, target, every)
 
 
 def _summed_by_day(added: DataFrame, table: SnapshotFolder) -> DataFrame:

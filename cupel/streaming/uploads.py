@@ -1,28 +1,26 @@
 """Taking in the stores' uploads as they arrive."""
 
-import sys
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cupel.bronze import uploads
 from cupel.bronze.uploads import as_upload_lines, classify_lines, is_sales_file, rejected_lines, stored_headers
+from cupel.operators.lookup import keep_matching
 from cupel.session import run_concurrently
 from cupel.silver.uploads import uploaded_sales
 from cupel.sources import storage
 from cupel.sources.batches import BatchFolder
-from cupel.sources.lines import with_positions
-from cupel.sources.scratch import scratch_folder
+from cupel.sources.scratch import materialize, scratch_folder
 from cupel.sources.tables import table_path
-from cupel.streaming.files import for_each_batch, parquet_stream, text_stream
+from cupel.streaming.files import BATCH_BYTES, Arrivals, for_each_batch, parquet_stream, text_stream
 
 ACCEPTED, QUARANTINE, RECEIPTS = "uploaded_sales", "quarantine", "receipts"
 
 RECEIPT_SCHEMA = "file_url string, accepted_lines bigint, rejected_lines bigint, status string"
 
 
-def stream_uploads(lines: DataFrame, target: str, every: str | None = None) -> StreamingQuery:
+def stream_uploads(lines: Arrivals, target: str, every: str | None = None) -> StreamingQuery:
     """Below ``target``, append good lines as silver sales, bad lines to a quarantine, and a receipt per file.
 
     Files must arrive whole, so that all lines of one are in the same micro-batch.
@@ -31,16 +29,16 @@ def stream_uploads(lines: DataFrame, target: str, every: str | None = None) -> S
     def store(batch: DataFrame, batch_no: int) -> None:
         _take_in(batch, batch_no, target)
 
-    return for_each_batch(lines, store, target, every)
+    return for_each_batch([lines], store, target, every)
 
 
 def stream_upload_files(spark: SparkSession, inbox: str, target: str, every: str | None = None) -> StreamingQuery:
     """``stream_uploads`` for CSV files that the stores drop below ``inbox``."""
 
     def store(batch: DataFrame, batch_no: int) -> None:
-        _take_in(as_upload_lines(with_positions(batch)), batch_no, target)
+        _take_in(as_upload_lines(batch), batch_no, target)
 
-    return for_each_batch(text_stream(spark, inbox), store, target, every)
+    return for_each_batch([text_stream(spark, inbox)], store, target, every)
 
 
 def _take_in(lines: DataFrame, batch_no: int, target: str) -> None:
@@ -72,10 +70,20 @@ def read_receipts(spark: SparkSession, target: str) -> DataFrame:
     return BatchFolder(spark, storage.join(target, RECEIPTS)).read(RECEIPT_SCHEMA)
 
 
-def stream_upload_intake(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Take in the uploads that have arrived since the last run on ``target``, and give all receipts so far."""
+def stream_upload_intake(
+    spark: SparkSession, data_dir: str, target: str | None = None, batch_bytes: int = BATCH_BYTES
+) -> DataFrame:
+    """Take in the uploads that have arrived since the last run on ``target``, and give all receipts so far.
+
+    An upload's lines may lie in any of the table's files. The first batch that meets one of them takes them all.
+    """
     target = target or scratch_folder(spark, "upload-intake")
-    # An upload's lines may lie in any of the table's files, so a batch takes all that have arrived.
-    lines = parquet_stream(spark, table_path(data_dir, uploads.TABLE), uploads.SCHEMA, batch_bytes=sys.maxsize)
-    stream_uploads(lines, target).awaitTermination()
+
+    def store(batch: DataFrame, batch_no: int) -> None:
+        taken = BatchFolder(batch.sparkSession, storage.join(target, RECEIPTS)).read_before(batch_no, RECEIPT_SCHEMA)
+        met = materialize(batch.select("file_url").distinct().join(taken, "file_url", "anti"), "new-uploads")
+        _take_in(keep_matching(uploads.read_upload_lines(batch.sparkSession, data_dir), met, "file_url"), batch_no, target)
+
+    lines = parquet_stream(spark, table_path(data_dir, uploads.TABLE), uploads.SCHEMA, batch_bytes)
+    for_each_batch([lines], store, target).awaitTermination()
     return read_receipts(spark, target)

@@ -18,22 +18,24 @@ def selected_names(request: pytest.FixtureRequest) -> set[str]:
     return {each["name"] for each in parameters if each.get(request.fixturename) == request.param}
 
 
-def compare_side_by_side(jobs: Iterable[Callable], spark: SparkSession, data_dir: str) -> dict[str, Future]:
+def compare_side_by_side(
+    jobs: Iterable[Callable], spark: SparkSession, data_dir: str, statement_of: Callable = specification
+) -> dict[str, Future]:
     """The finished comparison of each job, by name. A small job mostly plans on one core, so several run at once."""
     with ThreadPoolExecutor(4) as together, ThreadPoolExecutor(1) as in_turn:
 
         def submit(job: Callable) -> Future:
             may_define_views = hasattr(inspect.getmodule(job), "GoldSchema")
             pool = in_turn if may_define_views else together
-            return pool.submit(assert_matches_specification, job, spark, data_dir)
+            return pool.submit(assert_matches_specification, job, statement_of(job), spark, data_dir)
 
         return {job.__name__: submit(job) for job in jobs}
 
 
-def assert_matches_specification(job: Callable, spark: SparkSession, data_dir: str) -> None:
+def assert_matches_specification(job: Callable, statement: str, spark: SparkSession, data_dir: str) -> None:
     """The job's result has the columns, types and rows of its SQL statement."""
     actual = job(spark, data_dir).toArrow()
-    expected = database(data_dir).sql(specification(job)).to_arrow_table()
+    expected = database(data_dir).sql(statement).to_arrow_table()
     assert [(field.name, field.type) for field in actual.schema] == [(f.name, f.type) for f in expected.schema]
     assert actual.num_rows == expected.num_rows
     got, wanted = (ordered(zip(*table.to_pydict().values(), strict=True)) for table in (actual, expected))

@@ -1,5 +1,7 @@
 """Landing exports, uploads and remote files."""
 
+import csv
+import gzip
 import io
 import os
 import re
@@ -12,14 +14,16 @@ import pytest
 
 from cupel.bronze import uploads
 from cupel.bronze.annual import split_by_order_year
+from cupel.bronze.deliveries import deliver
 from cupel.bronze.landing import land_exports, landing_report
 from cupel.bronze.remote import WebHost, fetch_sources, require_transfers
 from cupel.bronze.scans import compare_inferred_types, summarize_folders
 from cupel.bronze.upload_landing import land_uploads
 from cupel.datasets import CATEGORIES, SALES
-from cupel.errors import MalformedRecordError, TransferError
+from cupel.errors import TransferError
 from cupel.functions.csv_records import BYTE_ORDER_MARK
 from cupel.sources import manifest
+from cupel.sources.csv_files import read_csv
 from cupel.sources.snapshots import SnapshotFolder
 from cupel.sources.tables import small_frame
 from tests.helpers import ordered, rows_of, sale, sales_frame, write_manifest, write_sales_csv, write_text
@@ -46,18 +50,56 @@ def test_landing_replaces_its_own_entries_and_passes_a_missing_source(spark, tmp
     assert sorted(landed_files(bronze).values()) == [b"kept\n", text.encode()]
 
 
-def test_a_landing_that_fails_keeps_the_last_one(spark, like_a_cluster, tmp_path):
+def test_a_landing_that_fails_keeps_the_last_one(spark, tmp_path):
     source, bronze = tmp_path / "source", tmp_path / "bronze"
-    path = write_manifest(source, [("a.csv", "Lists", "a.csv")])
-    write_text(source / "a.csv", "key,note\n1,a\n")
+    path = write_manifest(source, [("a.gz", "Lists", "a.csv")])
+    write_text(source / "a.gz", "key,note\n1,a\n")
     land_exports(spark, path, str(source), str(bronze))
-    # An export large enough to be cut into parts, with a broken record made up for the test.
-    write_text(source / "a.csv", "key,note\n" + "2,b\n" * 3000 + "3,c,surplus\n")
-    with pytest.raises(MalformedRecordError):
+    # An archive that is cut short, made up for the test.
+    (source / "a.gz").write_bytes(gzip.compress(b"key,note\n" + b"2,b\n" * 3000)[:-20])
+    with pytest.raises(Exception, match="a.gz"):
         land_exports(spark, path, str(source), str(bronze))
     assert list(landed_files(bronze).values()) == [b"key,note\n1,a\n"]
 
 
+@pytest.mark.parametrize("repeats", [1, 3_000])
+def test_ragged_and_undecodable_records_land_unchanged_at_any_size(spark, like_a_cluster, tmp_path, repeats):
+    # Broken records, made up for the test.
+    header, records = b"key,note\r\n", [b"1\r\n", b"2,caf\xe9\r\n", b'3,26" wheel,surplus\n'] * repeats
+    (tmp_path / "a.csv").write_bytes(header + b"".join(records))
+    deliver(spark, f"{tmp_path}/a.csv", f"{tmp_path}/bronze", "a.csv")
+    parts = [part.splitlines(keepends=True) for part in landed_files(tmp_path / "bronze").values()]
+    assert {part[0] for part in parts} == {header}
+    assert sorted(line for part in parts for line in part[1:]) == sorted(records)
+    assert (len(parts) > 1) == (repeats > 1)
+
+
+@pytest.mark.parametrize("repeats", [1, 2_000])
+def test_only_what_an_export_has_gained_is_landed_again(spark, like_a_cluster, tmp_path, repeats):
+    first = f"{BYTE_ORDER_MARK}key,note\r\n" + '1,"two\nlines"\r\n' * repeats + "2,b"
+    versions = [
+        (first, "new"),
+        (first, "unchanged"),
+        (first + "\r\n3,c\r\n", "grown"),
+        (first + "\r\n3,c\r\n3,c", "grown"),
+        (first + "\r\n3,c\r\n3,cd\r\n", "rewritten"),
+        (first + "\r\n9,c\r\n3,cd\r\n4,e\r\n", "rewritten"),
+    ]
+    for text, change in versions:
+        before = landed_files(tmp_path / "bronze")
+        write_text(tmp_path / "an export.csv", text)
+        assert deliver(spark, f"{tmp_path}/an export.csv", f"{tmp_path}/bronze", "a.csv") == change
+        landed = read_csv(spark, [f"{tmp_path}/bronze"], "key string, note string")
+        assert rows_of(landed) == ordered(list(csv.reader(io.StringIO(text, newline="")))[1:])
+        assert (before.items() <= landed_files(tmp_path / "bronze").items()) == (change != "rewritten")
+
+
+def test_a_file_that_is_named_like_an_unfinished_copy_is_scanned(spark, tmp_path):
+    for name in ("a.csv", "a._COPYING_"):
+        write_text(tmp_path / "Sales_1" / name, "header\n1\n2\n")
+    assert rows_of(summarize_folders(spark, str(tmp_path), "Sales")) == [("Sales_1", 2, 1, 4)]
+
+
 def test_annual_folders_are_read_as_one_whatever_their_endings(spark, tmp_path):
     for name in ("Sales_2022/a.csv", "Sales_2023/b.cvs", "Sales_2024/c", "sales_2024/d.csv", "Old_Sales_2021/e.csv"):
         write_sales_csv(tmp_path / name, sale(order_number=name))

@@ -90,9 +90,10 @@ def test_the_steps_can_be_run_one_by_one(cupel):
     assert len(cupel("preview @silver --datasets @datasets.json")) == 3
 
 
-def test_increments_count_the_rows_of_each_run(cupel, tmp_path):
+def test_increments_are_served_in_gold(cupel, tmp_path):
     write_sales_csv(tmp_path / "bronze/Sales_2023/a.csv", sale(), sale())
-    assert cupel("increment @bronze @sales") == cupel("increment @bronze @sales") == [(1, 2)]
+    assert cupel("increment @bronze @silver") == cupel("increment @bronze @silver")
+    assert cupel("sql @silver", "SELECT load_no, count(*) AS lines FROM gold.sales GROUP BY ALL") == [(1, 2)]
 
 
 def test_a_release_can_be_rolled_back(cupel, tmp_path):

@@ -106,7 +106,8 @@ def test_the_view_widens_with_new_columns_and_old_files_stay(spark, silver, gold
     def append(load_no: int, *texts: str) -> None:
         rows = [(f"{load_no}.csv", at, text, datetime(2023, 1, 1)) for at, text in enumerate(texts)]
         lines = small_frame(spark, rows, uploads.SCHEMA)
-        EvolvingUploads(silver, gold).append(load_no, lines, uploads.read_headers(lines))
+        headers = uploads.read_headers(lines)
+        EvolvingUploads(silver, gold).append(load_no, uploads.classify_lines(lines, headers), headers)
 
     append(1, "order_number,size", "SO1,L")
     first_files = data_files(silver.root)

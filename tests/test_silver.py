@@ -16,17 +16,17 @@ from cupel.silver.customers import merge_updates, purge_closed_accounts, read_up
 from cupel.silver.gates import check_dates, load_strictly, load_valid_sales
 from cupel.silver.incremental import load_new_sales
 from cupel.silver.layer import SilverLayer, build_silver
-from cupel.silver.maintenance import backfill_year, cluster, compact, load_sales_by_year
+from cupel.silver.maintenance import backfill_year, cluster, compact
 from cupel.silver.order_lines import KEYLESS_LINES, merge_order_lines, read_order_lines, silver_sales_upsert
 from cupel.silver.preview import dataset_preview
 from cupel.silver.repair import repair_from_order
 from cupel.silver.uploads import load_uploads
+from cupel.sources import storage
 from cupel.sources.tables import read_table, small_frame
 from tests.awkward_tables import awkward_tables
 from tests.helpers import (
     SILVER_TERMS,
     data_files,
-    interrupt_last_batch,
     ordered,
     query,
     rows_of,
@@ -111,18 +111,22 @@ def test_valid_sales_go_to_silver_and_the_rest_to_quarantine(spark, silver):
     assert rows_of(silver.read(SALES)) == rows_of(SALES.to_silver(sales_frame(spark, sale())))
 
 
-def test_incremental_loads_take_late_files_once_even_after_a_stop(spark, tmp_path):
-    bronze, target = tmp_path / "bronze", tmp_path / "sales"
-    write_sales_csv(bronze / "Sales_2023/a.csv", sale(order_number="1"), sale(order_number="1"))
-    load_new_sales(spark, str(bronze), str(target))
-    write_sales_csv(bronze / "Sales_2023/late.csv", sale(order_number="2", order_date="1/1/2000"))
-    load_new_sales(spark, str(bronze), str(target))
+def test_incremental_loads_take_late_files_once_even_after_a_stop(silver, tmp_path, monkeypatch):
+    def stop(*_) -> None:
+        raise InterruptedError
 
-    interrupt_last_batch(target)
-    (target / "_finished-load-2").unlink()
-    load_new_sales(spark, str(bronze), str(target))
+    bronze = tmp_path / "bronze"
+    write_sales_csv(bronze / "Sales_2023/a b.csv", sale(order_number="1"), sale(order_number="1"))
+    load_new_sales(str(bronze), silver)
+    write_sales_csv(bronze / "Sales_2023/late.csv", sale(order_number="2", order_date="1/1/2000"))
+    # The run stops before its rows count, then before they are in place, then before it is recorded.
+    for step in ("write_text", "move_files", "mark"):
+        with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+            patch.setattr(storage, step, stop)
+            load_new_sales(str(bronze), silver)
+    load_new_sales(str(bronze), silver)
     write_sales_csv(bronze / "Sales_2024/b.csv", sale(order_number="3"))
-    loaded = load_new_sales(spark, str(bronze), str(target))
+    loaded = load_new_sales(str(bronze), silver)
     assert rows_of(loaded.select("order_number", "load_no")) == [("1", 1), ("1", 1), ("2", 2), ("3", 3)]
 
 
@@ -165,19 +169,19 @@ def test_clustering_keeps_all_rows_and_gives_each_file_its_own_range(spark, silv
 def test_a_backfill_exchanges_one_year_and_touches_no_other_file(spark, silver):
     folder = silver.folder(SALES.name)
     rows = [sale(order_date=day) for day in ("1/1/2022", "1/1/2023", None)]
-    load_sales_by_year(sales_frame(spark, *rows), folder)
+    silver.load(SALES, sales_frame(spark, *rows), by_year=True)
 
     def other_years() -> dict:
         return {path: at for path, at in data_files(folder.root).items() if path.parent.name != "order_year=2023"}
 
     before = other_years()
     for _ in range(2):
-        stored = backfill_year(sales_frame(spark, *rows * 3), folder, 2023)
+        stored = backfill_year(sales_frame(spark, *rows * 3), silver, 2023)
     assert rows_of(stored.groupBy("order_year").count()) == [(None, 1), (2022, 1), (2023, 3)]
     assert other_years() == before
 
     with pytest.raises(MissingDatasetError, match="2022"):
-        backfill_year(sales_frame(spark, rows[1]), folder, 2022)
+        backfill_year(sales_frame(spark, rows[1]), silver, 2022)
 
 
 def test_customer_updates_merge_alike_however_they_are_batched(spark, awkward_dir, silver):

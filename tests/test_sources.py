@@ -16,11 +16,13 @@ from cupel.functions.csv_records import BYTE_ORDER_MARK
 from cupel.session import size_setting
 from cupel.silver.changes import last_changes
 from cupel.sources.batches import BatchFolder
-from cupel.sources.csv_files import copy_csv, csv_errors_explained, csv_writer, read_csv
+from cupel.sources.csv_files import csv_errors_explained, csv_writer, parse_pieces, read_csv, write_pieces
+from cupel.sources.csv_pieces import CsvFiles
 from cupel.sources.manifest import SCHEMA, judge_entries, read_copy_orders
 from cupel.sources.scratch import disposable_scratch, materialize
 from cupel.sources.snapshots import SnapshotFolder
 from cupel.sources.storage import literal
+from cupel.sources.table_folders import TableFolder
 from cupel.sources.tables import small_frame
 from tests.awkward_tables import TEXTS
 from tests.helpers import data_files, ordered, rows_of, settings, write_csv, write_manifest, write_text
@@ -53,6 +55,53 @@ def test_an_oversized_file_is_read_in_splits_beside_small_ones(spark, tmp_path,
         assert rows_of(read) == [(number, text or None) for number, text in rows]
 
 
+# Fields as they are written, and their values.
+FIELDS = {
+    "": None,
+    '""': None,
+    " ": " ",
+    '26" wheel': '26" wheel',
+    ' "a"': ' "a"',
+    '"a\r\nb"': "a\r\nb",
+    '"\n"': "\n",
+    '"a\r"': "a\r",
+    '""",\n"""': '",\n"',
+    '"' + "long,\n\n" * 60 + '"': "long,\n\n" * 60,
+    "é\\": "é\\",
+}
+
+
+@examples(max_examples=8, deadline=None, database=None)
+@given(st.randoms(use_true_random=True), st.sampled_from([1, 3]), st.sampled_from(["\n", "\r\n"]), st.booleans())
+def test_the_same_bytes_give_the_same_rows_and_pieces_at_every_split_size(
+    spark, tmp_path_factory, random, width, line_end, is_marked
+):
+    records = [random.choices(list(FIELDS), k=width) for _ in range(60)]
+    lines = [BYTE_ORDER_MARK * is_marked + ",".join("abc"[:width]), *map(",".join, records)]
+    write_text(path := tmp_path_factory.mktemp("csv") / "a b.csv", line_end.join(lines) + line_end * is_marked)
+    expected = ordered(map(FIELDS.get, record) for record in records if record != [""])
+    for split_bytes in (1 << 20, random.randrange(40, 400)):
+        with settings(spark, {"spark.sql.files.maxPartitionBytes": str(split_bytes)}):
+            pieces = materialize(CsvFiles.below(spark, [str(path)]).pieces().coalesce(2), "pieces")
+        assert rows_of(parse_pieces(pieces, ", ".join(f"{name} string" for name in "abc"[:width]))) == expected
+        assert b"".join(row[-1] for row in rows_of(pieces)).rstrip(b"\n") == path.read_bytes().rstrip(b"\n")
+
+
+@pytest.mark.parametrize("session_settings", [{}, SMALL_SPLITS], ids=["whole", "split"])
+@pytest.mark.parametrize("broken", ['1,"never closed', '1,"closed"early', "1"])
+def test_a_broken_record_is_the_same_error_at_every_split_size(spark, tmp_path, broken, session_settings):
+    # The broken records are made up for the test.
+    write_text(tmp_path / "odd.csv", "a,b\n" + "1,x\n" * 100 + f"{broken}\n" + "2,y\n" * 200)
+    with settings(spark, session_settings), pytest.raises(MalformedRecordError, match="odd.csv"), csv_errors_explained():
+        read_csv(spark, [str(tmp_path)], "a int, b string").collect()
+
+
+def test_a_plain_file_that_is_named_as_compressed_is_read(spark, tmp_path):
+    write_text(tmp_path / "plain [1].gz", "a\n1\n")
+    (tmp_path / "packed.gz").write_bytes(gzip.compress(b"a\n2\n"))
+    assert rows_of(read_csv(spark, [str(tmp_path)], "a int")) == [(1,), (2,)]
+
+
 @pytest.mark.parametrize(("rows", "note"), [(1, "x"), (200, "x"), (200, "x\ny")])
 @pytest.mark.parametrize("header", [("b", "a"), ("a", "b", "c")])
 def test_a_file_with_another_header_is_refused_by_name(spark, tmp_path, header, rows, note):
@@ -62,12 +111,12 @@ def test_a_file_with_another_header_is_refused_by_name(spark, tmp_path, header,
         read_csv(spark, [str(tmp_path)], "a string, b string").collect()
 
 
-def test_the_header_of_every_oversized_file_is_checked_before_any_is_read(spark, tmp_path):
+def test_the_header_of_every_oversized_file_is_checked(spark, tmp_path):
     for number in range(6):
         write_csv(tmp_path / f"{number}.csv", [("a", "b"), *[("1", "2")] * 300])
     write_csv(tmp_path / "smallest.csv", [("b", "a"), *[("1", "2")] * 200])
-    with settings(spark, SMALL_SPLITS), pytest.raises(HeaderMismatchError, match="smallest.csv"):
-        read_csv(spark, [str(tmp_path)], "a string, b string")
+    with settings(spark, SMALL_SPLITS), pytest.raises(HeaderMismatchError, match="smallest"), csv_errors_explained():
+        read_csv(spark, [str(tmp_path)], "a string, b string").count()
 
 
 @pytest.mark.parametrize("record", ["1", "1,2,3", "x,2"])
@@ -83,7 +132,7 @@ def test_small_files_are_copied_byte_for_byte(spark, tmp_path):
     (tmp_path / "in").mkdir()
     for number, content in enumerate([*files, b"a,b\n1,2"]):
         (tmp_path / "in" / f"{number}.csv").write_bytes(content)
-    copy_csv(spark, f"{tmp_path}/in", f"{tmp_path}/out")
+    write_pieces(CsvFiles.below(spark, [f"{tmp_path}/in"]).pieces(), f"{tmp_path}/out")
     assert sorted(part.read_bytes() for part in tmp_path.glob("out/part-*")) == sorted([*files, b"a,b\n1,2\n"])
 
 
@@ -94,7 +143,7 @@ def test_large_and_compressed_files_are_copied_record_by_record(spark, tmp_path,
     if name.endswith(".gz"):
         origin.write_bytes(gzip.compress(origin.read_bytes()))
     with settings(spark, SMALL_SPLITS):
-        copy_csv(spark, str(origin), f"{tmp_path}/out")
+        write_pieces(CsvFiles.below(spark, [str(origin)]).pieces(), f"{tmp_path}/out")
     assert rows_of(read_csv(spark, [f"{tmp_path}/out"])) == ordered(rows)
 
 
@@ -179,7 +228,7 @@ def test_rolling_back_returns_to_the_last_finished_snapshot_and_its_progress(spa
 
 
 def test_appending_adds_files_and_touches_none(spark, tmp_path):
-    folder = SnapshotFolder(spark, str(tmp_path))
+    folder = TableFolder(spark, str(tmp_path))
     folder.write(spark.range(4), "append")
     before = data_files(tmp_path)
     folder.write(spark.range(4), "append")

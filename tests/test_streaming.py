@@ -2,40 +2,46 @@
 
 import os
 from collections.abc import Callable, Iterator
+from datetime import datetime
 from functools import partial
 from pathlib import Path
 
 import pytest
-from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cupel.bronze.upload_checks import uploads_malformed_lines
-from cupel.datasets import PRODUCTS, SALES, TERRITORIES
+from cupel.datasets import PRODUCTS, RETURNS, SALES, TERRITORIES
 from cupel.silver.customers import CUSTOMER_CHANGES
 from cupel.silver.uploads import uploads_to_silver
 from cupel.sources.batches import BatchFolder
-from cupel.sources.tables import read_table
+from cupel.sources.tables import read_table, small_frame
 from cupel.streaming.customers import read_customer_states, stream_customer_changes
-from cupel.streaming.files import bronze_stream, parquet_stream
+from cupel.streaming.files import Arrivals, bronze_stream, parquet_stream
 from cupel.streaming.returns import read_return_pairs, stream_return_pairs
 from cupel.streaming.sales import (
     DAILY_REVENUE_VIEW,
     read_daily_revenue,
     read_distinct_lines,
-    read_streamed_sales,
     stream_daily_country_revenue,
     stream_daily_revenue,
     stream_distinct_lines,
     stream_sales_dedup,
     stream_to_silver,
 )
-from cupel.streaming.uploads import ACCEPTED, QUARANTINE, read_receipts, stream_upload_files, stream_uploads
+from cupel.streaming.uploads import (
+    ACCEPTED,
+    QUARANTINE,
+    read_receipts,
+    stream_upload_files,
+    stream_upload_intake,
+    stream_uploads,
+)
 from tests.awkward_tables import SCHEMAS, awkward_tables
 from tests.helpers import interrupt_last_batch, ordered, query, rows_of, sale, write_bronze, write_sales_csv, write_text
 
 
-def arrivals(spark, data_dir: str, table: str, folder: Path, whole: str | None = None) -> Iterator[DataFrame]:
+def arrivals(spark, data_dir: str, table: str, folder: Path, whole: str | None = None) -> Iterator[Arrivals]:
     """Deliver a table in three unordered waves and give its stream after each. Each ``whole`` stays together."""
     unit = F.col(whole) if whole else F.col("_metadata.row_index")
     rows = read_table(spark, data_dir, table).withColumn("wave", F.pmod(F.xxhash64(unit), 3))
@@ -51,20 +57,20 @@ def run_with_a_stop(start: Callable[[], StreamingQuery], target: Path | str) ->
     start().awaitTermination()
 
 
-def test_bronze_files_reach_silver_exactly_once(spark, awkward_dir, tmp_path):
-    bronze, target, sales = tmp_path / "bronze", str(tmp_path / "sales"), awkward_tables()["raw_sales"]
+def test_bronze_files_reach_silver_exactly_once(spark, awkward_dir, silver, tmp_path):
+    bronze, target, sales = tmp_path / "bronze", silver.folder("sales").root, awkward_tables()["raw_sales"]
     for year, name in ((2024, "a.csv"), (2022, "b.cvs"), (2023, "c")):
         write_sales_csv(file := bronze / f"Sales_{year}" / name, *(row for row in sales if row[8] == year))
         if year == 2022:
             os.utime(file, (1, 1))
-        run_with_a_stop(lambda: stream_to_silver(bronze_stream(spark, str(bronze), SALES), target), target)
-    assert rows_of(read_streamed_sales(spark, target)) == ordered(query(awkward_dir, "FROM silver_sales"))
+        run_with_a_stop(lambda: stream_to_silver(bronze_stream(spark, str(bronze), SALES), silver), target)
+    assert rows_of(silver.read(SALES)) == ordered(query(awkward_dir, "FROM silver_sales"))
 
 
-def test_a_running_stream_picks_up_a_new_annual_folder(spark, tmp_path):
-    bronze, target = tmp_path / "bronze", str(tmp_path / "sales")
+def test_a_running_stream_picks_up_a_new_annual_folder(spark, silver, tmp_path):
+    bronze = tmp_path / "bronze"
     bronze.mkdir()
-    stream = stream_to_silver(bronze_stream(spark, str(bronze), SALES), target, every="100 milliseconds")
+    stream = stream_to_silver(bronze_stream(spark, str(bronze), SALES), silver, every="100 milliseconds")
     try:
         for year in (2023, 2024):
             write_sales_csv(tmp_path / "arriving" / "a.csv", sale(file_year=year))
@@ -74,7 +80,7 @@ def test_a_running_stream_picks_up_a_new_annual_folder(spark, tmp_path):
             stream.processAllAvailable()
     finally:
         stream.stop()
-    assert rows_of(read_streamed_sales(spark, target).select("file_year")) == [(2023,), (2024,)]
+    assert rows_of(silver.read(SALES).select("file_year")) == [(2023,), (2024,)]
 
 
 def test_each_distinct_line_is_kept_once(spark, awkward_dir, tmp_path):
@@ -143,6 +149,21 @@ def test_returns_meet_their_sales_whichever_comes_first(spark, awkward_dir, like
     assert rows_of(read_return_pairs(spark, target)) == ordered(query(awkward_dir, expected)) != []
 
 
+def test_pairing_reads_only_the_history_that_is_near_in_time(spark, tmp_path):
+    def run(sales: list, returns: list) -> None:
+        feeds = []
+        for dataset, rows in ((RETURNS, returns), (SALES, sales)):
+            small_frame(spark, rows, dataset.schema).write.parquet(f"{tmp_path}/{dataset.name}", "append")
+            feeds.append(parquet_stream(spark, f"{tmp_path}/{dataset.name}", dataset.schema))
+        stream_return_pairs(*feeds, f"{tmp_path}/pairs").awaitTermination()
+
+    run([sale(exported_at=datetime(year, 6, 1)) for year in (2022, 2024)], [])
+    # The older sale's file is spoiled on purpose: reading it would fail.
+    min(tmp_path.glob("pairs/_history/sale/period-*/*/*.parquet")).write_text("spoiled")
+    run([], [("6/9/2024", 1, 1, 1, "SO1", None, datetime(2024, 6, 9))])
+    assert rows_of(read_return_pairs(spark, f"{tmp_path}/pairs").select("sale_exported_at")) == [(datetime(2024, 6, 1),)]
+
+
 def test_uploads_are_divided_as_in_a_batch_load_and_each_gets_a_receipt(spark, awkward_dir, tmp_path):
     target = str(tmp_path / "intake")
     for lines in arrivals(spark, awkward_dir, "upload_lines", tmp_path, whole="file_url"):
@@ -159,6 +180,13 @@ def test_uploads_are_divided_as_in_a_batch_load_and_each_gets_a_receipt(spark, a
     assert rows_of(read_receipts(spark, target)) == ordered(query(awkward_dir, receipts))
 
 
+def test_bounded_batches_take_each_upload_whole_wherever_its_lines_lie(spark, awkward_dir, tmp_path):
+    read_table(spark, awkward_dir, "upload_lines").repartition(2).write.parquet(f"{tmp_path}/upload_lines.parquet")
+    receipts = stream_upload_intake(spark, str(tmp_path), f"{tmp_path}/intake", batch_bytes=1)
+    assert rows_of(receipts) == rows_of(stream_upload_intake(spark, awkward_dir))
+    assert len(list(tmp_path.glob("intake/receipts/batch_no=*"))) == 2
+
+
 def test_dropped_csv_files_are_taken_in_once_by_their_own_headers(spark, like_a_cluster, tmp_path):
     inbox, target = tmp_path / "inbox", str(tmp_path / "intake")
     # The broken line and the file without a header are made up for the test.

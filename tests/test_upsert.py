@@ -18,10 +18,10 @@ def keyed_table(spark, tmp_path, **limits) -> KeyedTable:
     return KeyedTable(SnapshotFolder(spark, str(tmp_path)), ["key"], ["at"], **limits)
 
 
-def merge_by_tens(spark, tmp_path, changes) -> list[tuple]:
+def merge_by_tens(spark, tmp_path, changes, buckets=1) -> list[tuple]:
     """Merge into a dataset that is divided by the tens of ``at``, and give all its rows."""
-    target = PartitionedFolder(spark, str(tmp_path), F.floor(F.col("at") / 10))
-    merge_into_partitions(target, changes, ["key"], ["at"])
+    target = PartitionedFolder(spark, str(tmp_path), F.floor(F.col("at") / 10), ["key"], buckets)
+    merge_into_partitions(target, changes, {part for (part,) in changes.select(target.partition).collect()}, ["at"])
     return rows_of(target.read(changes.schema))
 
 
@@ -54,9 +54,16 @@ def test_only_partitions_with_a_new_row_or_a_changed_key_are_rewritten(spark, tm
 
     assert merged == [(1, 36, "moved"), (2, 15, "b"), (3, 25, "c"), (4, 35, "d"), (5, 45, "new")]
     assert before.items() < data_files(tmp_path).items()
-    assert {path.parent.name for path in data_files(tmp_path) if path not in before} == {"part=3", "part=4"}
-    superseded = PartitionedFolder(spark, str(tmp_path), F.col("at")).superseded()
-    assert [path.partition("/partitions/")[2] for path in superseded] == ["snapshot=1/part=-1", "snapshot=1/part=3"]
+    assert {path.parent.name for path in data_files(tmp_path) if path not in before} == {"part=300000", "part=400000"}
+    superseded = PartitionedFolder(spark, str(tmp_path), F.col("at"), ["key"]).superseded()
+    assert [path.partition("/snapshot=1/")[2] for path in superseded] == ["part=-100000", "part=300000"]
+
+
+def test_one_correction_rewrites_one_bucket(spark, tmp_path):
+    rows = [(key, 5, "old") for key in range(100)]
+    merge_by_tens(spark, tmp_path, small_frame(spark, rows, SCHEMA), buckets=8)
+    assert merge_by_tens(spark, tmp_path, small_frame(spark, [(0, 6, "new")], SCHEMA)) == [(0, 6, "new"), *rows[1:]]
+    assert [len(list(tmp_path.glob(f"partitions/snapshot={number}/part=*"))) for number in (1, 2)] == [8, 1]
 
 
 def test_a_merge_that_stops_before_publishing_changes_nothing_and_can_be_rerun(spark, tmp_path, monkeypatch):
@@ -74,4 +81,4 @@ def test_random_batches_merge_as_they_would_in_a_dictionary(spark, like_a_cluste
         batch = [(draw.randrange(15), draw.randrange(-20, 60), draw.choice("ab")) for _ in range(size)]
         for row in batch:
             latest[row[0]] = max(row, latest.get(row[0], row))
-        assert merge_by_tens(spark, tmp_path, small_frame(spark, batch, SCHEMA)) == ordered(latest.values())
+        assert merge_by_tens(spark, tmp_path, small_frame(spark, batch, SCHEMA), buckets=3) == ordered(latest.values())
