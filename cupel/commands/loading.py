@@ -37,7 +37,8 @@ def load_command(
 
     The source is a folder or a web address. The manifest is manifest.json in the folder, unless given.
     """
-    options = {"mode": mode, "strict_dates": strict_dates, "require_sources": require_sources, "open_folders": open_folders}
+    checks = {"strict_dates": strict_dates, "require_sources": require_sources}
+    options = {"mode": mode, "open_folders": open_folders, **checks}
     return full_load(spark, _origin(source), bronze, silver, manifest=manifest, datasets=datasets, **options).datasets
 
 

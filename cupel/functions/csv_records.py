@@ -26,7 +26,8 @@ _UP_TO_RECORD_END = rf'(?:[^"\n]++|(?<![^,\n])"{_QUOTED_TEXT}"|(?<=[^,\n])")*+'
 def records_in(text: Column) -> Column:
     """The records of an export's ``text``, with their carriage returns. Empty ones may be among them."""
     record = rf'(?s){_UP_TO_RECORD_END}(?:".*+)?'
-    return F.when(text.contains('"'), F.regexp_extract_all(text, F.lit(rf"({record})\n?"))).otherwise(F.split(text, "\n"))
+    respecting_quotes = F.regexp_extract_all(text, F.lit(rf"({record})\n?"))
+    return F.when(text.contains('"'), respecting_quotes).otherwise(F.split(text, "\n"))
 
 
 def ends_inside_quotes(line: Column, starts_inside: bool) -> Column:
@@ -38,7 +39,8 @@ def ends_inside_quotes(line: Column, starts_inside: bool) -> Column:
 def split_record(line: Column, field: str = UPLOAD_FIELD) -> Column:
     """The fields of ``line`` as written, quotes included; null if its quoting is broken."""
     quoted_fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({field}),"), 1)
-    return F.when(~line.contains('"'), F.split(line, ",")).when(line.rlike(rf"\A{field}(?:,{field})*+\z"), quoted_fields)
+    is_whole = line.rlike(rf"\A{field}(?:,{field})*+\z")
+    return F.when(~line.contains('"'), F.split(line, ",")).when(is_whole, quoted_fields)
 
 
 def unquote(field: Column) -> Column:

@@ -21,10 +21,13 @@ _LINE = ["source_order_number", "order_line_item", "order_date", "product_key",
 
 def publish_order_lines(silver: SilverLayer, gold: GoldSchema) -> None:
     """Serve the merged order lines as they are now. Publish again after a merge."""
-    gold.serve_folders(ORDER_LINES, list(order_lines_folder(silver).current().values()), read_order_lines(silver).schema)
+    partitions = list(order_lines_folder(silver).current().values())
+    gold.serve_folders(ORDER_LINES, partitions, read_order_lines(silver).schema)
 
 
-def publish_net_order_lines(returns: DataFrame, products: DataFrame, silver: SilverLayer, gold: GoldSchema) -> DataFrame:
+def publish_net_order_lines(
+    returns: DataFrame, products: DataFrame, silver: SilverLayer, gold: GoldSchema
+) -> DataFrame:
     """Store and serve silver's order lines with their returned units, net units and net revenue.
 
     The units returned of one order and product fill its lines in order, each up to its quantity.

@@ -51,7 +51,7 @@ class GoldSchema:
     def serve_folders(self, view: str, paths: Sequence[str], schema: StructType) -> None:
         """Serve the columns ``schema`` of any number of Parquet folders on one store."""
         if not paths:
-            nulls = ", ".join(f"CAST(NULL AS {each.dataType.simpleString()}) AS {quote_name(each.name)}" for each in schema)
+            nulls = ", ".join(f"NULL::{each.dataType.simpleString()} AS {quote_name(each.name)}" for each in schema)
             self.define(view, f"SELECT {nulls} WHERE false")
             return
         parent = posixpath.commonprefix(paths).rpartition("/")[0]

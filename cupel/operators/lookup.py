@@ -45,7 +45,8 @@ def lookup(
         return facts.join(dimension, keys, "left")
 
     def with_salt_count(rows: DataFrame) -> DataFrame:
-        pairs = rows.sparkSession.range(1).select(F.explode(F.from_json(F.lit(json.dumps(hot_keys)), "array<array<bigint>>")))
+        listed = F.from_json(F.lit(json.dumps(hot_keys)), "array<array<bigint>>")
+        pairs = rows.sparkSession.range(1).select(F.explode(listed))
         salts = pairs.selectExpr("col[0] AS _key_hash", "int(col[1]) AS _salts")
         return rows.join(F.broadcast(salts), key_hash == F.col("_key_hash"), "left")
 

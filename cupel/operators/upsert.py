@@ -33,7 +33,8 @@ def merge_into_partitions(
     """
     buckets, touched = set(map(target.bucket_of, receiving)), set(receiving)
     if others := [part for part in target.current() if part not in touched and target.bucket_of(part) in buckets]:
-        held = target.read(changes.schema, others).join(changes.select(*target.key).distinct(), list(target.key), "semi")
+        changed = changes.select(*target.key).distinct()
+        held = target.read(changes.schema, others).join(changed, list(target.key), "semi")
         touched |= {part for (part,) in held.select(target.partition).distinct().collect()}
     rows = changes.unionByName(target.read(changes.schema, touched))
     target.replace(touched, latest_rows(rows, target.key, order_by))

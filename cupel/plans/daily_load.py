@@ -43,7 +43,8 @@ def daily_load(
     was rewritten or is gone. What is new is judged by what silver holds, so a stopped run can be run again.
     """
     landings = land_sources(spark, source, bronze, manifest)
-    layer, gold, served = SilverLayer(spark, silver, open_folders), GoldSchema(spark, gold_schema), only_served(datasets)
+    layer, gold = SilverLayer(spark, silver, open_folders), GoldSchema(spark, gold_schema)
+    served = only_served(datasets)
 
     def files_of(dataset: Dataset) -> list[str]:
         return csv_files(spark, [storage.literal(path) for path in landed_paths(dataset, landings)])

@@ -17,7 +17,7 @@ from cupel.sources.table_folders import OpenFolder
 
 
 def serve_by_release(silver: SilverLayer, gold: GoldSchema, datasets: Sequence[Dataset] = SERVED) -> None:
-    """Let the views follow the live release, starting with what silver holds now. Every later ``publish`` keeps them so."""
+    """Let the views follow the live release, starting with what silver holds now. Later publishing keeps them so."""
     if opened := [dataset.name for dataset in datasets if isinstance(silver.folder(dataset.name), OpenFolder)]:
         raise CupelError(f"a release needs snapshots, but {', '.join(opened)} are open folders")
     gold.publish(silver, datasets, by_release=True)
@@ -32,7 +32,11 @@ def publish_release(
     """
     serve_by_release(silver, gold, datasets)
     numbers = {dataset.name: silver.folder(dataset.name).next_number() for dataset in datasets}
-    run_concurrently(silver.spark, lambda each: silver.prepare(each, source(each), "replace", same_columns=True), datasets)
+
+    def write(dataset: Dataset) -> None:
+        silver.prepare(dataset, source(dataset), "replace", same_columns=True)
+
+    run_concurrently(silver.spark, write, datasets)
     silver.record_release(numbers)
     gold.publish(silver, datasets)
     return numbers

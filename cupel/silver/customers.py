@@ -70,16 +70,14 @@ def merge_updates(updates: DataFrame, silver: SilverLayer) -> DataFrame:
         purged.rewrite(lambda accounts: accounts.join(changed, KEY, "anti"))
 
     def merged(customers: DataFrame) -> DataFrame:
-        unchanged = customers.join(changes, KEY, "anti").withColumn("last_changed_at", F.lit(None).cast("timestamp_ntz"))
-        return unchanged.unionByName(changed, allowMissingColumns=True).select(*unchanged.columns).fillna(_once(customers))
+        never = F.lit(None).cast("timestamp_ntz")
+        unchanged = customers.join(changes, KEY, "anti").withColumn("last_changed_at", never)
+        both = unchanged.unionByName(changed.withColumn(COPIES, F.lit(1)), allowMissingColumns=True)
+        return both.select(*unchanged.columns)
 
     return silver.folder(CUSTOMERS.name).rewrite(merged)
 
 
-def _once(stored: DataFrame) -> dict[str, int]:
-    return {COPIES: 1} if COPIES in stored.columns else {}
-
-
 def purge_closed_accounts(updates: DataFrame, silver: SilverLayer) -> DataFrame:
     """Remove closed accounts from silver's customers and their history, and blank their key in its sales.
 

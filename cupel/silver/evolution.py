@@ -49,7 +49,8 @@ class EvolvingUploads:
             with storage.swapping_in(headers.sparkSession, self._root) as draft:
                 values.write.parquet(storage.join(draft, f"load-{load_no}"))
             columns |= {name: load_no for name in named if name not in columns}
-            self._record.replace(small_frame(headers.sparkSession, columns.items(), _COLUMNS_SCHEMA).coalesce(1), load_no)
+            record = small_frame(headers.sparkSession, columns.items(), _COLUMNS_SCHEMA)
+            self._record.replace(record.coalesce(1), load_no)
         if columns:
             self._gold.serve_text_columns(self._name, self._root, list(columns))
 

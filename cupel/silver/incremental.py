@@ -23,7 +23,7 @@ _FINISHED = "_finished-load-"
 
 
 def unloaded_rows(
-    dataset: Dataset, files: Sequence[str], silver: SilverLayer, read: Callable[[Sequence[str]], DataFrame] | None = None
+    dataset: Dataset, files: Sequence[str], silver: SilverLayer, read: Callable[..., DataFrame] | None = None
 ) -> DataFrame | None:
     """The source rows of ``files`` that silver doesn't hold yet; None if it holds every file.
 

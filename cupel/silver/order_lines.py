@@ -74,7 +74,8 @@ def merge_new_files(files: Sequence[str], silver: SilverLayer) -> None:
     merged = set(json.loads(storage.read_text(spark, f"{record}{last}"))) if last else set()
     if merged != set(files):
         anew = not merged.issubset(files)
-        merge_order_lines(SALES.file_rows(spark, [each for each in files if anew or each not in merged]), last + 1, silver, anew)
+        due = [path for path in files if anew or path not in merged]
+        merge_order_lines(SALES.file_rows(spark, due), last + 1, silver, anew)
         storage.write_text(spark, f"{record}{last + 1}", json.dumps(files))
 
 

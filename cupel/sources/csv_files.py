@@ -5,6 +5,7 @@ size of a file decides how many tasks read it, and never which rows it gives.
 """
 
 import re
+from collections import Counter
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from functools import cache
@@ -113,8 +114,11 @@ def _records(pieces: DataFrame) -> DataFrame:
 def _parsing(schema: str) -> tuple[Column, list[Column]]:
     """The condition that picks the data records and refuses wrong ones, and the typed value of each column."""
     columns = StructType.fromDDL(schema)
-    wrong_header, malformed = (F.raise_error(F.concat(F.lit(each), "path", F.lit("\n"))) for each in _COMPLAINTS.values())
-    is_expected = F.lower(F.replace(F.array_join("fields", "\n"), F.lit('"'))) == "\n".join(columns.names).replace('"', "").lower()
+    messages = (F.concat(F.lit(complaint), "path", F.lit("\n")) for complaint in _COMPLAINTS.values())
+    wrong_header, malformed = map(F.raise_error, messages)
+    # Quotes are left out on both sides, as a lambda over the fields would keep the whole scan from being compiled.
+    expected = "\n".join(columns.names).replace('"', "")
+    is_expected = F.lower(F.replace(F.array_join("fields", "\n"), F.lit('"'))) == F.lower(F.lit(expected))
     fits = F.size("fields") == len(columns)
     is_data = (
         F.when(F.col("number") == 0, F.when(fits & is_expected, False).otherwise(wrong_header))
@@ -138,9 +142,12 @@ def _text_schema(pieces: DataFrame) -> str:
         raise MissingDatasetError("the CSV files are empty, so their columns aren't known")
     if header[0] is None:
         raise HeaderMismatchError(f"the header of {header.path} has broken quoting")
-    folded = [name.lower() for name in header[0]]
-    names = (name if name and folded.count(name.lower()) == 1 else f"{name or '_c'}{at}" for at, name in enumerate(header[0]))
-    return ", ".join(f"{quote_name(name)} string" for name in names)
+    uses = Counter(name.lower() for name in header[0])
+
+    def unique(place: int, name: str) -> str:
+        return name if name and uses[name.lower()] == 1 else f"{name or '_c'}{place}"
+
+    return ", ".join(f"{quote_name(unique(place, name))} string" for place, name in enumerate(header[0]))
 
 
 def _inferred_schema(texts: DataFrame) -> str:
@@ -148,7 +155,8 @@ def _inferred_schema(texts: DataFrame) -> str:
 
     def type_of(text: Column) -> Column:
         def takes_all(kind: str, spelling: str) -> Column:
-            return F.bool_and(F.when(~text.rlike(rf"\A{spelling}\z"), False).when(text != "", text.try_cast(kind).isNotNull()))
+            fits = F.when(~text.rlike(rf"\A{spelling}\z"), False).when(text != "", text.try_cast(kind).isNotNull())
+            return F.bool_and(fits)
 
         return F.coalesce(*(F.when(takes_all(*each), each[0]) for each in _SPELLINGS.items()), F.lit("string"))
 

@@ -106,7 +106,9 @@ def _cut(spark: SparkSession, files: dict[str, tuple[bytes, int | None]], piece_
     named = CsvFiles.below(spark, files).listing.select(F.xxhash64("_metadata.file_path"), "path")
     splits = _chained(summaries, dict(named.collect()), files)
 
-    cut = partial(_cut_splits, spark.sparkContext.broadcast({key: tuple(each) for key, each in splits.items()}), piece_bytes)
+    # One entry per split, as in the list of splits that Spark itself keeps for the scan.
+    shared = spark.sparkContext.broadcast({key: tuple(each) for key, each in splits.items()})
+    cut = partial(_cut_splits, shared, piece_bytes)
     whole_records = lines.mapInArrow(cut, _CUT).where("record_start IS NULL").drop("record_start")
     crossed = {start for (_, start), each in splits.items() if (each.continues, each.leaves_open) != (None, None)}
     if not crossed:
@@ -133,8 +135,8 @@ def _chained(summaries: list[Row], paths: dict[int, str], files: dict) -> dict[t
             is_inside, continues = open_record is not None, open_record
             if summary.last_ends[is_inside] or not is_inside:
                 open_record = start + summary.last_ends[is_inside] if summary.exits_inside[is_inside] else None
-            prefix = mark * (summary.split == 0)
-            splits[file, summary.split] = _Split(paths[file], header, start, summary.size, continues, open_record, prefix)
+            place = start, summary.size, continues, open_record
+            splits[file, summary.split] = _Split(paths[file], header, *place, prefix=mark * (summary.split == 0))
             start += summary.size
         if length is not None and start - length not in (0, 1):
             raise CupelError(f"{paths[file]} changed while it was being read")
@@ -186,14 +188,15 @@ def _cut_splits(splits: Broadcast, piece_bytes: int, batches: Iterator[pa.Record
     for key, runs in _by_split(batches):
         split, size = _Split(*splits.value[key]) if key in splits.value else None, 0
         for start, content, record_start in _cut_split(split, runs, piece_bytes) if split else ():
-            piece = {"path": [split.path], "start": [start], "header": [split.header * (start > 0)], "content": [content]}
+            header = split.header if start else b""
+            piece = {"path": [split.path], "start": [start], "header": [header], "content": [content]}
             yield pa.record_batch(piece | {"record_start": pa.array([record_start], pa.int64())})
             size += len(content)
         if not split or size != len(split.prefix) + split.size:
             raise CupelError("a file or its splits changed between two readings; set spark.sql.files.minPartitionNum")
 
 
-def _cut_split(split: _Split, runs: Iterator[pa.RecordBatch], piece_bytes: int) -> Iterator[tuple[int, bytes, int | None]]:
+def _cut_split(split: _Split, runs: Iterator[pa.RecordBatch], piece_bytes: int) -> Iterator[tuple]:
     """The split's bytes in stretches, each with its start, and with that of its record if it is only part of one."""
     start, held, continues = split.start - len(split.prefix), bytearray(split.prefix), split.continues
     is_inside, ends = continues is not None, np.empty(0, np.int64)

@@ -41,10 +41,12 @@ def read_lines(spark: SparkSession, patterns: Sequence[str], files_where: str =
 
 def _named_as_unfinished(spark: SparkSession, patterns: Sequence[str]) -> list[DataFrame]:
     """The files that DataFrame readers pass over, as Hadoop's shell gives that ending to a copy in progress."""
-    paths = [path for pattern in patterns for path in storage.matching(spark, storage.join(pattern, "[^_.]*._COPYING_"))]
+    unfinished = (storage.join(pattern, "[^_.]*._COPYING_") for pattern in patterns)
+    paths = [path for pattern in unfinished for path in storage.matching(spark, pattern)]
     if not paths:
         return []
-    files = spark.sparkContext.binaryFiles(",".join(map(storage.literal, paths))).toDF("file_path string, content binary")
+    contents = spark.sparkContext.binaryFiles(",".join(map(storage.literal, paths)))
+    files = contents.toDF("file_path string, content binary")
     return [files.selectExpr("*", "current_timestamp() AS modified_at", "0L AS split_start")]
 
 

@@ -38,11 +38,6 @@ def literal(path: str) -> str:
     return re.sub(r"([\\*?\[\]{},])", r"\\\1", path)
 
 
-def has_pattern_characters(path: str) -> bool:
-    """Whether ``path`` could mean something else when taken for a name pattern."""
-    return literal(path) != path
-
-
 def qualified(spark: SparkSession, path: str) -> str:
     """``path`` as a full address, which means the same on every machine."""
     file_system, location = _locate(spark, path)

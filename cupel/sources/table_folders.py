@@ -10,7 +10,7 @@ from collections.abc import Callable, Sequence
 from functools import partial
 from typing import Literal, NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -132,7 +132,8 @@ class TableFolder(SnapshotFolder):
             rows.limit(0).drop(*partition_by).write.parquet(storage.join(path, *(f"{each}=0" for each in partition_by)))
         fields = sorted(rows.schema.toNullable(), key=lambda field: field.name in partition_by)
         layout = Layout(StructType(fields), tuple(partition_by))
-        storage.write_text(self.spark, storage.join(path, _LAYOUT), json.dumps([layout.schema.jsonValue(), partition_by]))
+        record = json.dumps([layout.schema.jsonValue(), partition_by])
+        storage.write_text(self.spark, storage.join(path, _LAYOUT), record)
         return layout
 
     def set_aside_other_layouts(self) -> None:
@@ -217,5 +218,8 @@ def conformed(rows: DataFrame, schema: StructType) -> DataFrame:
         raise ConsistencyError(f"nothing was written, because the stored dataset has no column {', '.join(unknown)}")
     if rows.columns == schema.names and given == stored:
         return rows
-    values = (column(field.name) if field.name.lower() in given else F.lit(None) for field in schema)
-    return rows.select(*(value.cast(field.dataType).alias(field.name) for value, field in zip(values, schema, strict=True)))
+
+    def value(name: str) -> Column:
+        return column(name) if name.lower() in given else F.lit(None)
+
+    return rows.select(*(value(field.name).cast(field.dataType).alias(field.name) for field in schema))

@@ -56,7 +56,11 @@ def parquet_stream(spark: SparkSession, path: str, schema: str, batch_bytes: int
 
 def text_stream(spark: SparkSession, inbox: str) -> Arrivals:
     """The lines of text files as they arrive below ``inbox``, as ``read_lines`` gives them."""
-    return Arrivals(_new_files(spark, inbox), lambda session, paths: read_lines(session, [*map(storage.literal, paths)]))
+
+    def read(session: SparkSession, paths: Sequence[str]) -> DataFrame:
+        return read_lines(session, [storage.literal(path) for path in paths])
+
+    return Arrivals(_new_files(spark, inbox), read)
 
 
 def for_each_batch(feeds: Sequence[Arrivals], store: Callable, target: str, every: str | None = None) -> StreamingQuery:
@@ -68,9 +72,7 @@ def for_each_batch(feeds: Sequence[Arrivals], store: Callable, target: str, ever
     return for_each_delivery(feeds, store_rows, target, every)
 
 
-def for_each_delivery(
-    feeds: Sequence[Arrivals], store: Callable[[SparkSession, list[list[str]], int], None], target: str, every: str | None
-) -> StreamingQuery:
+def for_each_delivery(feeds: Sequence[Arrivals], store: Callable, target: str, every: str | None) -> StreamingQuery:
     """``for_each_batch`` for a ``store`` that takes the batch's session and each feed's files instead of rows."""
 
     def store_and_tidy(batch: DataFrame, batch_no: int) -> None:
@@ -80,7 +82,8 @@ def for_each_delivery(
 
     files = union_all(feed.files.select(F.lit(number).alias("feed"), "path") for number, feed in enumerate(feeds))
     # Progress lies hidden in the folder that it describes, so the two are moved or dropped together.
-    writer = files.writeStream.foreachBatch(store_and_tidy).option("checkpointLocation", storage.join(target, "_checkpoint"))
+    checkpoint = storage.join(target, "_checkpoint")
+    writer = files.writeStream.foreachBatch(store_and_tidy).option("checkpointLocation", checkpoint)
     return (writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)).start()
 
 

@@ -59,7 +59,7 @@ class _History:
         self._spark, self._root, self._time = spark, storage.join(target, "_history", side), f"{side}_exported_at"
 
     def add(self, batch_no: int, rows: DataFrame, columns: Sequence[str]) -> tuple[DataFrame, list[int]]:
-        """Store the ``rows`` that could match. Returns them as stored, and their periods. A replay takes its own place."""
+        """Store the ``rows`` that could match, in place of an earlier try. Gives them as stored, and their periods."""
         rows = rows.withColumnRenamed("exported_at", self._time).select(*KEY, *columns)
         keyed = rows.where("order_number != '' AND product_key IS NOT NULL").dropna(subset=self._time)
         with storage.transient_folder(self._spark, self._root, "_incoming") as written:
@@ -96,7 +96,8 @@ def match_returns(returns: DataFrame, sales: DataFrame) -> DataFrame:
         f"AND sale_exported_at + INTERVAL {DAYS_AFTER_SALE} DAYS"
     )
     possible = F.sequence(*(_period("return_exported_at", days) for days in (-DAYS_AFTER_SALE, DAYS_BEFORE_SALE)))
-    sales, returns = sales.withColumn("period", _period("sale_exported_at")), returns.withColumn("period", F.explode(possible))
+    sales = sales.withColumn("period", _period("sale_exported_at"))
+    returns = returns.withColumn("period", F.explode(possible))
     return sales.join(returns, [*KEY, "period"]).where(in_time).drop("period")
 
 

@@ -82,7 +82,8 @@ def stream_upload_intake(
     def store(batch: DataFrame, batch_no: int) -> None:
         taken = BatchFolder(batch.sparkSession, storage.join(target, RECEIPTS)).read_before(batch_no, RECEIPT_SCHEMA)
         met = materialize(batch.select("file_url").distinct().join(taken, "file_url", "anti"), "new-uploads")
-        _take_in(keep_matching(uploads.read_upload_lines(batch.sparkSession, data_dir), met, "file_url"), batch_no, target)
+        all_lines = uploads.read_upload_lines(batch.sparkSession, data_dir)
+        _take_in(keep_matching(all_lines, met, "file_url"), batch_no, target)
 
     lines = parquet_stream(spark, table_path(data_dir, uploads.TABLE), uploads.SCHEMA, batch_bytes)
     for_each_batch([lines], store, target).awaitTermination()

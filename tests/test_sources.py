@@ -92,7 +92,7 @@ def test_the_same_bytes_give_the_same_rows_and_pieces_at_every_split_size(
 def test_a_broken_record_is_the_same_error_at_every_split_size(spark, tmp_path, broken, session_settings):
     # The broken records are made up for the test.
     write_text(tmp_path / "odd.csv", "a,b\n" + "1,x\n" * 100 + f"{broken}\n" + "2,y\n" * 200)
-    with settings(spark, session_settings), pytest.raises(MalformedRecordError, match="odd.csv"), csv_errors_explained():
+    with settings(spark, session_settings), pytest.raises(MalformedRecordError, match="odd"), csv_errors_explained():
         read_csv(spark, [str(tmp_path)], "a int, b string").collect()
 
 

@@ -161,7 +161,8 @@ def test_pairing_reads_only_the_history_that_is_near_in_time(spark, tmp_path):
     # The older sale's file is spoiled on purpose: reading it would fail.
     min(tmp_path.glob("pairs/_history/sale/period-*/*/*.parquet")).write_text("spoiled")
     run([], [("6/9/2024", 1, 1, 1, "SO1", None, datetime(2024, 6, 9))])
-    assert rows_of(read_return_pairs(spark, f"{tmp_path}/pairs").select("sale_exported_at")) == [(datetime(2024, 6, 1),)]
+    pairs = read_return_pairs(spark, f"{tmp_path}/pairs")
+    assert rows_of(pairs.select("sale_exported_at")) == [(datetime(2024, 6, 1),)]
 
 
 def test_uploads_are_divided_as_in_a_batch_load_and_each_gets_a_receipt(spark, awkward_dir, tmp_path):
