@@ -45,7 +45,9 @@ def logistic(log_odds: np.ndarray) -> np.ndarray:
     return (1 + np.tanh(log_odds / 2)) / 2
 
 
-def fit_trees(features: np.ndarray, labels: np.ndarray, trees: int = 60, depth: int = 4, rate: float = 0.3) -> BoostedTrees:
+def fit_trees(
+    features: np.ndarray, labels: np.ndarray, trees: int = 60, depth: int = 4, rate: float = 0.3
+) -> BoostedTrees:
     """Fit each tree to the Newton step that the logistic loss of the earlier ones asks for."""
     columns = [np.unique(column, return_inverse=True) for column in features.T]
     grown, log_odds = [], np.zeros(len(labels))

@@ -81,7 +81,7 @@ class _Page:
             lambda: f"<blockquote>{self._block('p')}</blockquote>",
             lambda: f"<figure><img>{self._block('figcaption', 15)}</figure>",
             lambda: f"<ul>{self._times(1, 5, lambda: self._block('li', 25))}</ul>",
-            lambda: f"<table>{self._times(1, 3, lambda: '<tr>' + self._times(1, 3, lambda: self._block('td', 9)))}</table>",
+            lambda: f"<table>{self._times(1, 3, self._table_row)}</table>",
         ]
         intruders = [self._advert, self._advert, self._related, self._form, self._sidebar, self._notice]
         richness, clutter = self._random.choice([0, 0.1, 0.4]), self._random.choice([0, 0.1, 0.3])
@@ -92,6 +92,9 @@ class _Page:
 
         return self._times(1, self._random.choice([1, 4, 14]), paragraph)
 
+    def _table_row(self) -> str:
+        return "<tr>" + self._times(1, 3, lambda: self._block("td", 9))
+
     def _block(self, tag: str, longest: int | None = None) -> str:
         """An element of the article, whose text is noted as a line of the main text."""
         text = self._text(1, longest or self._longest)

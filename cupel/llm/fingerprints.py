@@ -132,7 +132,8 @@ def _occurrences(kmers: Column) -> Column:
 
 def _counting_within_runs(ends: Column) -> Column:
     """1, 2, 3 and so on, starting anew after each of ``ends``."""
-    return F.flatten(F.transform(ends, lambda end, at: F.sequence(F.lit(1), end - F.nvl(F.get(ends, at - 1), F.lit(0)))))
+    lengths = F.transform(ends, lambda end, at: end - F.nvl(F.get(ends, at - 1), F.lit(0)))
+    return F.flatten(F.transform(lengths, lambda length: F.sequence(F.lit(1), length)))
 
 
 def fingerprint_documents(

@@ -19,7 +19,7 @@ from cupel.llm.batches import annotate, packed_bytes
 from cupel.llm.columns import text_or_empty
 from cupel.llm.sampling import ample_share, draw
 from cupel.llm.svm import fit_svm
-from cupel.llm.terms import frequencies, pack_vectors, unit_rows, unpack_vectors
+from cupel.llm.terms import frequencies, pack_vectors, unit_rows, unpack_vectors, with_terms
 from cupel.sources.scratch import materialize
 from cupel.sources.tables import small_frame
 
@@ -125,14 +125,13 @@ def _has_letter(text: Column) -> Column:
 
 def _examples(labelled: DataFrame, limit: int) -> DataFrame:
     """The term vectors of each language's sample, with their ``rank`` in it."""
-    shares = [(language, ample_share(limit, count)) for language, count in labelled.groupBy("language").count().collect()]
+    counts = labelled.groupBy("language").count().collect()
+    shares = [(language, ample_share(limit, count)) for language, count in counts]
     quotas = small_frame(labelled.sparkSession, shares, "language string, share double")
     lots = labelled.where(_has_letter(F.col("text"))).withColumn("lot", draw("id", "text"))
     drawn = lots.join(F.broadcast(quotas), "language").where("lot < share").distinct()
-    text = F.make_valid_utf8("text")
-    vectors = annotate(drawn, lambda block: {"terms": pack_vectors(gram_vectors(block))}, "terms binary", text)
     rank = F.row_number().over(Window.partitionBy("language").orderBy("lot"))
-    ranked = vectors.select("language", "terms", rank.alias("rank"))
+    ranked = with_terms(drawn, gram_vectors).select("language", "terms", rank.alias("rank"))
     return materialize(ranked.where(F.col("rank") <= limit), "language-examples")
 
 
@@ -153,7 +152,8 @@ def _fit_machines(examples: DataFrame, pairs: list[tuple[list[str], list[str]]],
 
     entered = examples.join(F.broadcast(roster), "language").where("rank <= quota")
     apart = entered.repartitionById(max(len(pairs), 1), "pair").groupBy("pair")
-    return unpack_vectors(apart.applyInArrow(fit, "pair int, weights binary").toArrow().sort_by("pair")["weights"], TERMS)
+    fitted = apart.applyInArrow(fit, "pair int, weights binary").toArrow()
+    return unpack_vectors(fitted.sort_by("pair")["weights"], TERMS)
 
 
 def _predictions(vectors: np.ndarray, has_letter: np.ndarray, model: LanguageModel) -> dict:

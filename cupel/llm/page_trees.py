@@ -1,4 +1,4 @@
-"""The block structure of web pages as trees, whose leaves are runs of text. Broken markup is read as browsers read it."""
+"""The blocks of web pages as trees, whose leaves are runs of text. Broken markup is read much as browsers read it."""
 
 import html
 import re
@@ -159,7 +159,8 @@ class _Builder:
                 self._end_run()
                 node = self._add_node(role or _ROLE_OF_TAG[tag], cues)
             block_tag = tag
-        self._open.append(_Open(tag, node, block_tag, is_link or (tag == "a" and "href" in attributes.lower()), is_unread))
+        is_link = is_link or (tag == "a" and "href" in attributes.lower())
+        self._open.append(_Open(tag, node, block_tag, is_link, is_unread))
         self._open_tags[tag] += 1
 
     def _end(self, tag: str) -> None:

@@ -43,9 +43,8 @@ def fit_span_model(labelled: DataFrame, *, max_candidates: int = 50_000, miss_co
     """
     text = text_or_empty("text")
     proposed = labelled.select("spans", F.xxhash64(text).alias("source"), F.inline(_candidates(text)))
-    is_true = F.exists(
-        "spans", lambda true: (true.kind == _name_of(F.col("kind"))) & (true.start == F.col("start")) & (true.end == F.col("end"))
-    )
+    place = record(kind=_name_of(F.col("kind")), start=F.col("start"), end=F.col("end"))
+    is_true = F.exists("spans", lambda true: record(kind=true.kind, start=true.start, end=true.end) == place)
     judged = proposed.select("source", "start", "kind", "features", F.nvl(is_true, F.lit(False)).alias("is_true"))
     sample = bounded_sample(judged, max_candidates).collect()
     if not sample:
@@ -116,7 +115,8 @@ def _candidates(text: Column) -> Column:
 
     def describe(proposal: Column, points: Column) -> Column:
         start, end = proposal.match.start, proposal.match.end
-        before, after = excerpt(points, start - CONTEXT_CHARACTERS, start), excerpt(points, end, end + CONTEXT_CHARACTERS)
+        before = excerpt(points, start - CONTEXT_CHARACTERS, start)
+        after = excerpt(points, end, end + CONTEXT_CHARACTERS)
         features = let(
             F.array(before, after),
             lambda sides: candidate_features(proposal.generator, proposal.match.value, sides[0], sides[1]),
@@ -132,9 +132,14 @@ def _candidates(text: Column) -> Column:
 
 def _accepted(candidates: Column, model: SpanModel) -> Column:
     probability = model.trees.probability_sql([f"candidate.features[{at}]" for at in range(model.feature_count)])
-    judged = F.call_function("transform", candidates, F.expr(f"candidate -> (candidate AS span, {probability} AS chance)"))
+    judge = F.expr(f"candidate -> (candidate AS span, {probability} AS chance)")
+    judged = F.call_function("transform", candidates, judge)
     likely = F.filter(judged, lambda each: each.chance >= F.lit(list(model.thresholds))[each.span.kind])
-    return F.transform(likely, lambda each: _sortable(each.span.start, each.span.end, each.span.kind, each.chance, False))
+
+    def sortable(each: Column) -> Column:
+        return _sortable(each.span.start, each.span.end, each.span.kind, each.chance, False)
+
+    return F.transform(likely, sortable)
 
 
 def _without_nested_candidates(ordered: Column) -> Column:

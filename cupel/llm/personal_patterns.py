@@ -21,7 +21,9 @@ _OCTET = "0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
 
 # Words that announce a way to reach or charge a person, and words that announce some other number.
 _PERSONAL_CUES = "amex call card cell client contact fax host ip mail mastercard mobile paid phone tel telefon visa"
-_OTHER_CUES = "build code id invoice isbn item order part ref release serial sku ticket timestamp total tracking version"
+_OTHER_CUES = (
+    "build code id invoice isbn item order part ref release serial sku ticket timestamp total tracking version"
+)
 _UNITS = "bytes eur kg km ms people units usd views"
 
 

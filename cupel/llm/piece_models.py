@@ -41,7 +41,7 @@ def read_piece_model(path: str | None = None) -> PieceModel:
     model_kind, kinds = training.get(3, _UNIGRAM), [entry.get(3, NORMAL) for entry in entries]
     marks_spaces_as_prefix = normalizing.get(5, 1) and not training.get(24)
     if model_kind not in (_UNIGRAM, _BPE) or {USER_DEFINED, UNUSED} & set(kinds) or not marks_spaces_as_prefix:
-        raise ValueError("only unigram and BPE models with leading spaces and no user-defined or unused pieces are read")
+        raise ValueError("the model must be unigram or BPE, with leading spaces and no user-defined or unused pieces")
     return PieceModel(
         pieces=[entry[1].decode().replace(SPACE_MARK, " ") for entry in entries],
         scores=[struct.unpack("<f", entry.get(2, bytes(4)))[0] for entry in entries],

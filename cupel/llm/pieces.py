@@ -32,7 +32,8 @@ def encode_documents(documents: DataFrame, model: PieceModel, *, text_column: st
         ids = _built_once(shared, Encoder).encode(texts)
         return {"token_ids": ids, "n_tokens": ids.value_lengths().cast(pa.int64())}
 
-    return annotate(documents, encode, "token_ids array<int>, n_tokens bigint", F.make_valid_utf8(text_or_empty(text_column)))
+    text = F.make_valid_utf8(text_or_empty(text_column))
+    return annotate(documents, encode, "token_ids array<int>, n_tokens bigint", text)
 
 
 def decode_documents(
@@ -44,8 +45,11 @@ def decode_documents(
     the vocabulary reads as the unknown piece, and bytes that aren't UTF-8 as U+FFFD. Every row stays.
     """
     shared = _broadcast(documents, model)
-    ids = F.coalesce(F.col(ids_column), F.array())
-    decoded = annotate(documents, lambda block: {into: _built_once(shared, Decoder).decode(block)}, f"`{into}` binary", ids)
+
+    def decode(ids: pa.ListArray) -> dict:
+        return {into: _built_once(shared, Decoder).decode(ids)}
+
+    decoded = annotate(documents, decode, f"`{into}` binary", F.coalesce(F.col(ids_column), F.array()))
     return decoded.withColumn(into, F.make_valid_utf8(F.col(f"`{into}`").cast("string")))
 
 

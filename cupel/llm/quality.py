@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from cupel.llm.batches import annotate, numbered, packed_bytes
 from cupel.llm.columns import text_or_empty
 from cupel.llm.sampling import bounded_sample
-from cupel.llm.terms import frequencies, pack_vectors, unit_rows, unpack_vectors
+from cupel.llm.terms import frequencies, unit_rows, unpack_vectors, with_terms
 from cupel.llm.words import Words, rolling_hashes, salted
 
 WORD_TERMS = 512
@@ -60,7 +60,7 @@ def fit_quality_model(
     usable = labels.select(F.col(id_column).alias("id"), F.col(label_column).cast("int").alias("label"))
     picked = bounded_sample(usable.where("label IN (0, 1)").join(texts, "id", "left_semi"), max_examples)
     labelled = texts.join(F.broadcast(picked), "id").distinct()
-    vectors = annotate(labelled, lambda block: {"terms": pack_vectors(term_vectors(block))}, "terms binary", F.col("text"))
+    vectors = with_terms(labelled, term_vectors)
     sample = vectors.select("id", "label", "terms").orderBy("id", "label", "terms").limit(max_examples).toArrow()
 
     terms = unpack_vectors(sample["terms"], TERMS)
@@ -70,7 +70,12 @@ def fit_quality_model(
 
 
 def score_quality(
-    documents: DataFrame, model: QualityModel, *, neighbours: int = 15, threshold: float = 0.3, text_column: str = "text"
+    documents: DataFrame,
+    model: QualityModel,
+    *,
+    neighbours: int = 15,
+    threshold: float = 0.3,
+    text_column: str = "text",
 ) -> DataFrame:
     """``documents`` with ``score``, the similarity-weighted share of label 1 among each text's nearest examples.
 

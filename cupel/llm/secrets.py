@@ -44,8 +44,9 @@ class Rule:
         """Where the rule's secrets stand in ``text``. The secrets themselves are never stored."""
 
         def is_long_enough(match: Column) -> Column:
-            secret = F.regexp_extract(match.value, self.pattern, self.secret_group) if self.secret_group else match.value
-            return F.length(secret) >= self.min_length
+            if not self.secret_group:
+                return F.length(match.value) >= self.min_length
+            return F.length(F.regexp_extract(match.value, self.pattern, self.secret_group)) >= self.min_length
 
         def finding(match: Column) -> Column:
             return record(rule_version=F.lit(self.version), start=match.start, end=match.end)
@@ -68,7 +69,7 @@ BASE_RULES = (
 
 # Credentials that are known by a published format.
 FORMAT_RULES = (
-    Rule("private_key", r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----[A-Za-z0-9+/=\s]*+(?:-----END [A-Z ]++-----)?", "-----"),
+    Rule("private_key", r"-{5}BEGIN [A-Z ]{0,20}PRIVATE KEY-{5}[A-Za-z0-9+/=\s]*+(?:-{5}END [A-Z ]++-{5})?", "-----"),
     Rule("web_token", r"(?<![\w-])eyJ[\w-]{8,}+\.eyJ[\w-]{8,}+\.[\w-]{8,}+", ".eyJ"),
     Rule("url_password", r"(?<=://)[^\s/:@]{1,128}+:[^\s/@]{3,128}+(?=@)", "://"),
     Rule("bearer", r"\bBearer [A-Za-z0-9+/_.~=-]{20,}+", "Bearer "),

@@ -48,7 +48,7 @@ class Segmenter:
         self._piece_at[state] = number
 
     def _link_states(self) -> None:
-        """A failure link leads to a state's longest proper suffix, and an output link to the longest that is a piece."""
+        """A failure link leads to a state's longest proper suffix, an output link to the longest that is a piece."""
         self._failure, self._output = [0] * len(self._children), [0] * len(self._children)
         waiting = deque(self._children[0].values())
         while waiting:

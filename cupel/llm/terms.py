@@ -1,7 +1,13 @@
 """Texts as vectors of term frequencies, for the models that classify them."""
 
+from collections.abc import Callable
+
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from cupel.llm.batches import annotate
 
 
 def frequencies(rows: np.ndarray, terms: np.ndarray, row_count: int, term_count: int) -> np.ndarray:
@@ -16,6 +22,15 @@ def unit_rows(vectors: np.ndarray) -> np.ndarray:
     return vectors / np.where(lengths > 0, lengths, 1)
 
 
+def with_terms(rows: DataFrame, vectors_of: Callable[[pa.Array], np.ndarray]) -> DataFrame:
+    """``rows`` with the packed vector of their ``text`` in the column ``terms``."""
+
+    def packed(texts: pa.Array) -> dict:
+        return {"terms": pack_vectors(vectors_of(texts))}
+
+    return annotate(rows, packed, "terms binary", F.make_valid_utf8("text"))
+
+
 def pack_vectors(vectors: np.ndarray) -> pa.Array:
     """One binary value per row, at half precision."""
     return pa.array([row.tobytes() for row in vectors.astype(np.float16)], pa.binary())

@@ -17,7 +17,8 @@ SYLLABLES = {
     "xx": "ку ра ни то жи ве",
 }
 
-ODD_TEXTS = [None, "", " \t\n", "x", "\x00", "\N{BYTE ORDER MARK}😀 é\N{NO-BREAK SPACE}漢字", "a " * 3_000, "b" * 200_000]
+UNUSUAL_CHARACTERS = "\N{BYTE ORDER MARK}😀 é\N{NO-BREAK SPACE}漢字"
+ODD_TEXTS = [None, "", " \t\n", "x", "\x00", UNUSUAL_CHARACTERS, "a " * 3_000, "b" * 200_000]
 
 
 def words(random: Random, count: int, language: str = "en") -> list[str]:

@@ -67,4 +67,5 @@ def test_only_contaminated_documents_are_dropped(spark):
 
 def test_odd_tables(spark):
     items = small_frame(spark, [(1, "one")], ITEMS)
-    assert_copes_with_odd_tables(spark, lambda rows: find_contamination(rows, items), ["n_words", "hit_words", "item_ids"])
+    results = ["n_words", "hit_words", "item_ids"]
+    assert_copes_with_odd_tables(spark, lambda rows: find_contamination(rows, items), results)

@@ -26,8 +26,9 @@ LAYOUTS = {
     "named": f'<div class="cookie-bar">We use cookies. {LONG}</div><div id=nav>{MENU}</div><div class=wrap>'
     f'<div class="post">{STORY}</div><div class="commentList"><div><b>Ann</b><p>{OPINION}</p></div></div>'
     f'<div class="sidebar"><h3>About</h3><p>{LONG}</p></div></div><div class=footer>Imprint</div>',
-    "meaningless": f"<div class=a1>{MENU}</div><div class=b2><div class=c3>{STORY}</div><div class=d4><h3>More</h3>{MENU}"
-    f"</div></div><div class=e5><div><div><a href=/u>Ann</a></div><p>{OPINION}</p></div></div><div>Imprint 2020</div>",
+    "meaningless": f"<div class=a1>{MENU}</div><div class=b2><div class=c3>{STORY}</div>"
+    f"<div class=d4><h3>More</h3>{MENU}</div></div>"
+    f"<div class=e5><div><div><a href=/u>Ann</a></div><p>{OPINION}</p></div></div><div>Imprint 2020</div>",
     "table": f"<table><tr><td>{MENU}<td>{STORY}<td><a href=/buy>Buy now</a><tr><td>Imprint 2020</table>",
     "cluttered": "<article>"
     + STORY.replace("<h2>", '<div class="ad">Buy warm socks today</div><form>Sign up <input></form><h2>')
@@ -64,7 +65,10 @@ def test_hand_written_layouts_give_their_article(layout):
 def test_a_model_fitted_to_labelled_pages_extracts_held_out_ones(spark):
     model = fit_content_model(small_frame(spark, [*example_pages(500, 1), (None, None)], "html string, text string"))
     pages, texts = zip(*example_pages(200, 2), strict=True)
-    found, wanted = ({(at, line) for at, text in enumerate(each) for line in text.split("\n")} for each in (main_texts(pages, model), texts))
+    found, wanted = (
+        {(page, line) for page, text in enumerate(each) for line in text.split("\n")}
+        for each in (main_texts(pages, model), texts)
+    )
     assert len(found & wanted) / len(found | wanted) > 0.95
 
 
@@ -74,7 +78,7 @@ def test_a_model_fitted_to_labelled_pages_extracts_held_out_ones(spark):
         ("<p>a&amp;b &lt;p&gt; &#x1F600;&nbsp;\n c<i>d</i>", ["a&b <p> 😀 cd"]),
         ("<P><b>a<br><p>b</b> c</P>d", ["a", "b c", "d"]),
         ('<title>t</title><script>"</p>"</script><style>p{}</style><!-- <p>x --><p title="a>b">1 < 2', ["1 < 2"]),
-        ('<p>a<span hidden>x</span><button>y</button><svg><text>z</text></svg>b<div style="display: none">w</div>', ["ab"]),
+        ('a<span hidden>x</span><button>y</button><svg><text>z</text></svg>b<p style="display: none">w', ["ab"]),
         ("a</div></p><script>never closed", ["a"]),
         ("&#" + "0" * 5_000 + "65;&#" + "9" * 5_000 + ";", ["A\N{REPLACEMENT CHARACTER}"]),
     ],
@@ -93,7 +97,8 @@ def test_no_markup_fails(parts):
 def test_odd_pages_and_tables(spark):
     long, deep = "<article>" + f"<p>{LONG}" * 5_000, "<div>" * 3_000 + f"<article>{STORY}"
     rows = [(1, None), (2, ""), (3, f"<nav>{MENU}</nav>"), (4, long), (5, deep), (None, STORY), (None, STORY)]
-    pages = small_frame(spark, [(*row, "mine", "mine") for row in rows], "page_id int, html string, TEXT string, url string")
+    schema = "page_id int, html string, TEXT string, url string"
+    pages = small_frame(spark, [(*row, "mine", "mine") for row in rows], schema)
     extracted = extract_main_text(pages, default_content_model())
     assert extracted.columns == ["page_id", "html", "url", "text"]
     assert [row.text for row in extracted.collect()] == ["", "", "", "\n".join([LONG] * 5_000), *[STORY_TEXT] * 3]

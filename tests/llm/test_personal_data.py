@@ -38,12 +38,17 @@ def model(spark):
 
 def test_certain_spans_are_those_of_plain_matching(spark, model):
     random = Random(0)
-    parts = ["a", "b.c", "@", "x@y.z", "_", ".", "1.", "025.", "256", "4111", "1111 1111 1111", "+1", " ", "-", "(5)", "😀"]
+    parts = "a|b.c|@|x@y.z|_|.|1.|025.|256|4111|1111 1111 1111|+1| |-|(5)|😀".split("|")
     texts = ["".join(random.choices(parts, k=random.randint(1, 40))) for _ in range(800)]
     texts += ["1.2.3.4.5.6.7.8", "é 4111-1111-1111-1111 é", "a@b.c_d@e.f"]
     found = in_order(find_personal_data(documents(spark, texts), model))
     for row, text in zip(found, texts, strict=True):
-        plain = [(kind, *each.span()) for kind, pattern, holds in PLAIN_RULES for each in re.finditer(pattern, text) if holds(each[0])]
+        plain = [
+            (kind, *match.span())
+            for kind, pattern, holds in PLAIN_RULES
+            for match in re.finditer(pattern, text)
+            if holds(match[0])
+        ]
         assert sorted(span[:3] for span in row.spans if span.is_certain) == sorted(plain)
 
 
@@ -51,9 +56,8 @@ def test_the_model_finds_held_out_spans_that_the_strict_forms_miss(spark, model)
     sentences = example_sentences(spark, 600, seed=1).withColumnRenamed("spans", "truth")
     rows = find_personal_data(sentences, model).collect()
     truth = {(row.text, *span) for row in rows for span in row.truth}
-    certain, added = (
-        {(row.text, *span[:3]) for row in rows for span in row.spans if span.is_certain == wanted} for wanted in (True, False)
-    )
+    certain = {(row.text, *span[:3]) for row in rows for span in row.spans if span.is_certain}
+    added = {(row.text, *span[:3]) for row in rows for span in row.spans if not span.is_certain}
     assert len(certain & truth) / len(truth) < 0.5
     assert len((certain | added) & truth) / len(truth) > 0.93
     assert len(added & truth) / len(added) > 0.93

@@ -17,7 +17,7 @@ from cupel.llm.pieces import Decoder, Encoder, decode_documents, encode_document
 from cupel.sources.tables import small_frame
 from tests.llm.corpora import ODD_TEXTS, assert_copes_with_odd_tables, documents, in_order, prose
 
-FRAGMENTS = st.sampled_from([" ", "   ", " " * 19, "the", "ing", "=", "....", "a", "\n", "é", "漢", "<s>", "<0x41>", SPACE_MARK])
+FRAGMENTS = st.sampled_from([" ", "   ", " " * 19, "\n", SPACE_MARK, *"the ing = .... a é 漢 <s> <0x41>".split()])
 TEXTS = st.lists(st.lists(FRAGMENTS | st.text(max_size=4)).map("".join), min_size=1, max_size=5)
 
 
@@ -87,7 +87,8 @@ def test_odd_ids_are_decoded(spark, model, library):
     lists = [None, [], [1, *word, 2], [*word, None], [*word, 10**6], [broken, *word]]
     decoded = decode_documents(small_frame(spark, [(each,) for each in lists], "token_ids array<int>"), model)
     unknown = library.decode([*word, 0])
-    assert [row.text for row in decoded.collect()] == ["", "", "word", unknown, unknown, "\N{REPLACEMENT CHARACTER} word"]
+    replaced = "\N{REPLACEMENT CHARACTER} word"
+    assert [row.text for row in decoded.collect()] == ["", "", "word", unknown, unknown, replaced]
 
 
 def test_odd_tables(spark, model):

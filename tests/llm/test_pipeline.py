@@ -115,5 +115,6 @@ def test_reports_on_spans(spark, corpus):
 
 
 def test_reports_on_pages_and_tokens(spark, corpus):
-    assert sorted(queries.page_main_texts(spark, corpus).collect()) == [(1, "u", "Té 😀\nText.", 10), (2, None, "", 0)]
+    pages = sorted(queries.page_main_texts(spark, corpus).collect())
+    assert pages == [(1, "u", "Té 😀\nText.", 10), (2, None, "", 0)]
     assert [row.round_trip for row in queries.document_tokens(spark, corpus).collect()] == [True] * len(TEXTS)

@@ -44,17 +44,21 @@ def test_votes_are_weighted_by_cosine_and_ties_all_vote(model):
     doubled = np.vstack([model.examples, model.examples])
     noisy = model._replace(examples=doubled, labels=np.random.default_rng(0).integers(0, 2, len(doubled)))
     texts = pa.array([text for text, _ in labelled_texts(2, 20)])
-    for vector, score in zip(_latent(term_vectors(texts), model.projection), neighbour_votes(texts, noisy, 5), strict=True):
+    vectors = _latent(term_vectors(texts), model.projection)
+    for vector, score in zip(vectors, neighbour_votes(texts, noisy, 5), strict=True):
         cosines = [sum(int(a) * int(b) for a, b in zip(vector, example, strict=True)) for example in doubled]
         least = sorted(cosines)[-5]
         votes = [(cosine, label) for cosine, label in zip(cosines, noisy.labels, strict=True) if cosine >= least]
         assert len(votes) > 5
-        assert score == pytest.approx(sum(cosine * label for cosine, label in votes) / sum(cosine for cosine, _ in votes))
+        weights, labels = zip(*votes, strict=True)
+        assert score == pytest.approx(np.average(labels, weights=weights))
 
 
 def test_the_end_of_a_long_text_counts(model):
     good = " ".join(words(Random(0), 2_000))
-    assert list(neighbour_votes(pa.array([good[:2_000], good + " ### ".join(words(Random(1), 40_000))]), model, 15) > 0.5) == [True, False]
+    spoiled = good + " ### ".join(words(Random(1), 40_000))
+    start, whole = neighbour_votes(pa.array([good[:2_000], spoiled]), model, 15)
+    assert start > 0.5 > whole
 
 
 def test_texts_without_words_score_zero(spark, model):
