@@ -6,20 +6,26 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cupel.llm.batches import annotate, numbered, spread
 from cupel.llm.columns import record, text_or_empty, unused_name
 from cupel.llm.darts import WeightedSets, dart_signatures
+from cupel.llm.sampling import draw
 from cupel.llm.words import Words, mix, rolling_hashes, salted
 from cupel.operators.graphs import connected_components
 from cupel.operators.lookup import keep_matching, lookup
-from cupel.sources.scratch import materialize, materialize_measured
+from cupel.sources.scratch import materialize
 
 # What a text counts for in a tile beyond its own bytes, which also bounds the number of texts there.
 _ROW_BYTES = 512
 
+# A bucket is crowded from about 500 members. Beyond the most crowded ones, each holds under 1/100,000 of all entries.
+_SAMPLED_SHARE = 0.02
+_CROWD_IN_SAMPLE = 10
+_MAX_CROWDED = 100_000
+
 
 @dataclass(frozen=True)
 class Likeness:
@@ -65,10 +71,8 @@ def drop_near_duplicates(
     documents: DataFrame, likeness: Likeness = Likeness(), *, id_column: str = "doc_id", text_column: str = "text"
 ) -> DataFrame:
     """One row of each of the ``near_duplicate_classes``, that with the smallest id, and all rows without an id."""
-    classed = near_duplicate_classes(
-        documents.select(F.col(id_column).alias("doc_id"), F.col(text_column).alias("text"), F.struct("*").alias("row")),
-        likeness,
-    )
+    packed = documents.select(id_column, text_column, F.struct("*")).toDF("doc_id", "text", "row")
+    classed = near_duplicate_classes(packed, likeness)
     firsts = classed.where("doc_id = class_id").select("doc_id", "row").dropDuplicates(["doc_id"])
     return firsts.select("row.*").union(documents.where(F.col(id_column).isNull()))
 
@@ -91,23 +95,26 @@ def _linked_classes(texts: DataFrame, likeness: Likeness) -> DataFrame:
     banded = annotate(measured, partial(_band_keys, likeness=likeness), "bands array<bigint>", _readable("text"))
     sketches = materialize(banded.drop("text"), "sketches")
 
-    originals = sketches.groupBy("digest").agg(F.min("node").alias("original"), F.count("*").alias("copies"))
-    copied = lookup(sketches, materialize(originals.where("copies > 1"), "originals"), "digest")
-    copy_links = copied.where("node != original").select(F.col("node").alias("left"), F.col("original").alias("right"))
+    alike = [F.any_value(name).alias(name) for name in ("size", "bands")]
+    distinct = sketches.groupBy("digest").agg(F.min("node").alias("node"), F.count("*").alias("copies"), *alike)
+    distinct = materialize(distinct, "distinct-texts")
+    originals = distinct.where("copies > 1").select("digest", F.col("node").alias("original"))
+    copy_links = lookup(sketches.select("digest", "node"), originals, "digest").where("node != original").drop("digest")
 
-    members = _bucket_members(copied.where("original IS NULL OR node = original"))
-    candidates = materialize(members.select("node").distinct(), "candidates")
+    groups = materialize(_led_groups(distinct), "groups")
+    candidates = materialize(groups.select("node").distinct(), "candidates")
     candidate_texts = materialize(keep_matching(texts, candidates, "node").distinct(), "candidate-texts")
 
-    near = connected_components(_confirmed_links(_around_leaders(members), candidate_texts, likeness))
-    further = _confirmed_links(_unsettled_buckets(members, near), candidate_texts, likeness)
+    with_leader = groups.withColumns({"component": F.col("node"), "is_probe": F.col("node") == F.col("group")})
+    near = connected_components(_confirmed_links(with_leader, candidate_texts, likeness))
+    further = _confirmed_links(_unsettled(groups, near), candidate_texts, likeness)
     components = connected_components(further.union(near.select("node", "component")).union(copy_links))
     smallest = materialize(components.groupBy("component").agg(F.min("node").alias("smallest")), "classes")
     return materialize(lookup(components, smallest, "component").select("node", "smallest"), "class-members")
 
 
 def _readable(name: str) -> Column:
-    return F.make_valid_utf8(F.col(name))
+    return F.make_valid_utf8(F.col(name)).alias(name)
 
 
 def _band_keys(texts: pa.Array, likeness: Likeness) -> dict:
@@ -117,30 +124,33 @@ def _band_keys(texts: pa.Array, likeness: Likeness) -> dict:
     return {"bands": pa.ListArray.from_arrays(np.arange(len(texts) + 1) * likeness.bands, keys.view(np.int64))}
 
 
-def _bucket_members(sketches: DataFrame) -> DataFrame:
-    """The members of all buckets that have several. The most copied one leads, as it is likely the others' source."""
-    entries = sketches.select(F.explode("bands").alias("bucket"), "node", "size", "copies")
-    most_copied = F.max_by("node", F.coalesce("copies", F.lit(1)) * 2**32 + F.hash("node"))
-    buckets = entries.groupBy("bucket").agg(most_copied.alias("leader"), F.count("*").alias("members"))
-    leaders = materialize(buckets.where("members > 1").drop("members"), "bucket-leaders")
-    return materialize(lookup(entries.drop("copies"), leaders, "bucket").where("leader IS NOT NULL"), "bucket-members")
+def _led_groups(distinct: DataFrame) -> DataFrame:
+    """The members of all buckets that have several, in one ``group`` per leader, so that bands repeat no comparison.
 
+    The most copied member leads a bucket, as it is likely the source of the others. A crowded bucket gets
+    its leader from a sample, so that its members need not meet in one task. Any leader gives the same classes.
+    """
+    entry, copies = [F.explode("bands").alias("bucket"), "node", "size", "copies"], F.col("copies")
+    leader = F.max_by("node", F.least(copies, F.lit(1 << 30)) * 2**32 + F.hash("node"))
+    sampled = distinct.where(draw("node") < copies * _SAMPLED_SHARE).select(*entry).groupBy("bucket")
+    crowded = sampled.agg(leader.alias("crowd_leader"), F.count("*").alias("seen")).where(f"seen > {_CROWD_IN_SAMPLE}")
+    crowded = crowded.orderBy(F.desc("seen"), "bucket").limit(_MAX_CROWDED)
 
-def _around_leaders(members: DataFrame) -> DataFrame:
-    """One group per leader, in which it is compared with everyone it leads in any band."""
-    followers = members.select(F.col("leader").alias("group"), "node", "size").distinct()
-    return followers.withColumns({"component": F.col("node"), "is_probe": F.col("node") == F.col("group")})
+    entries = distinct.select(*entry).join(F.broadcast(crowded), "bucket", "left")
+    entries = entries.withColumn("bucket", F.nvl2("crowd_leader", F.xxhash64("bucket", "node"), "bucket"))
+    bucket = Window.partitionBy("bucket")
+    group = F.coalesce("crowd_leader", F.when(F.count("*").over(bucket) > 1, leader.over(bucket)))
+    return entries.select(group.alias("group"), "node", "size").dropna().distinct()
 
 
-def _unsettled_buckets(members: DataFrame, components: DataFrame) -> DataFrame:
-    """One group per bucket that spans several ``components``. Members outside the largest are compared with all."""
-    placed = members.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    shares = placed.groupBy("bucket", "component").agg(F.sum("size").alias("size"))
-    largest = F.max_by("component", "size").alias("largest")
-    mixed = shares.groupBy("bucket").agg(largest, F.count("*").alias("components")).where("components > 1")
-    unsettled = lookup(placed, materialize(mixed, "mixed-buckets"), "bucket", count_keys_in=members)
-    is_probe = (F.col("component") != F.col("largest")).alias("is_probe")
-    return unsettled.where("components > 1").select(F.col("bucket").alias("group"), "node", "size", "component", is_probe)
+def _unsettled(groups: DataFrame, components: DataFrame) -> DataFrame:
+    """The ``groups`` that still span several ``components``. Members outside the largest are the probes."""
+    placed = groups.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    shares = placed.groupBy("group", "component").agg(F.sum("size").alias("size"), F.count("*").alias("members"))
+    is_open = (F.count("*") > 1) & (F.sum("members") > 2)
+    largest = shares.groupBy("group").agg(F.when(is_open, F.max_by("component", "size")).alias("largest")).dropna()
+    unsettled = lookup(placed, materialize(largest, "open-groups"), "group", count_keys_in=groups).dropna()
+    return materialize(unsettled.withColumn("is_probe", F.col("component") != F.col("largest")), "open-members")
 
 
 def _confirmed_links(groups: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFrame:
@@ -149,13 +159,12 @@ def _confirmed_links(groups: DataFrame, texts: DataFrame, likeness: Likeness) ->
     A group is cut into tiles, each a block of its probes against a block of its members, so a
     large group is spread over many tasks and no pair of texts is ever a row.
     """
-    groups = materialize(groups, "comparisons")
     grids = groups.groupBy("group").agg(
         F.ceil(F.sum(F.when(F.col("is_probe"), F.col("size"))) / likeness.tile_bytes).alias("probe_blocks"),
         F.ceil(F.sum("size") / likeness.tile_bytes).alias("member_blocks"),
     )
-    grids, large = materialize_measured(grids.where("member_blocks > 1"), "large-groups", groups=F.count("*"))
-    sized = lookup(groups, grids if large["groups"] else grids.limit(0), "group").fillna(1, grids.columns[1:])
+    large = materialize(grids.where("member_blocks > 1"), "large-groups")
+    sized = lookup(groups, large, "group").fillna(1, ["probe_blocks", "member_blocks"])
 
     probe_block, member_block = (F.pmod(F.xxhash64("node"), F.col(name)) for name in ("probe_blocks", "member_blocks"))
     as_member = F.transform(_numbers("probe_blocks"), lambda block: record(probes=block, members=member_block))
@@ -163,7 +172,7 @@ def _confirmed_links(groups: DataFrame, texts: DataFrame, likeness: Likeness) ->
     own_tiles = F.when(F.col("is_probe"), F.array_union(as_member, as_probe)).otherwise(as_member)
     tiled = sized.join(texts, "node").select("*", F.inline(own_tiles))
     probes_here = (F.col("is_probe") & (F.col("probes") == probe_block)).alias("is_probe")
-    tiles = tiled.select("group", "probes", "members", "node", "component", probes_here, _readable("text").alias("text"))
+    tiles = tiled.select("group", "probes", "members", "node", "component", probes_here, _readable("text"))
 
     def link(tile: pa.Table) -> pa.Table:
         return _spanning_links(tile, likeness)

@@ -68,6 +68,14 @@ def test_classes_are_those_of_comparing_all_pairs(spark, tile_bytes):
     assert [row.class_id for row in classed] == brute_force(texts)
 
 
+def test_a_crowd_of_near_copies_is_one_class(spark):
+    random = Random(2)
+    original = words(random, 100)
+    texts = [" ".join(edited(random, original, 1)) for _ in range(2_000)] + [" ".join(edited(random, original, 6))]
+    classed = in_order(near_duplicate_classes(documents(spark, texts), Likeness(tile_bytes=500_000)))
+    assert [row.class_id for row in classed] == [0] * 2_000 + [2_000]
+
+
 def test_one_row_of_each_class_stays(spark):
     rows = with_ids(spark, [(3, "a b"), (2, "A  b"), (2, "A  b"), (7, "c"), (8, None), (9, ""), (None, "c")])
     kept = drop_near_duplicates(rows.withColumn("class_id", F.lit("mine")))
