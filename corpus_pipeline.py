@@ -3,8 +3,12 @@
 Each stage takes ``(spark, docs, data_dir)``. It works on ``docs``, which is all that the stage before it kept,
 and finds labels and benchmark items in ``data_dir``. Every result is stored in the shared checkpoint
 folder and read from there, so a lost executor never sets the run back by more than a stage.
+
+Every stage passes further columns through, takes nulls in any column, and gives no rows for no rows.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,34 +17,35 @@ from cupel.llm.near_duplicates import drop_near_duplicates
 from cupel.llm.personal_data import default_span_model, redact_personal_data
 from cupel.llm.quality import score_quality
 from cupel.llm.queries import quality_model, with_checked_tokens
-from cupel.sources.scratch import materialize
+from cupel.session import build_session
+from cupel.sources.scratch import disposable_scratch, materialize
 from cupel.sources.tables import read_table
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The documents that the quality classifier accepts."""
+    """The documents that the quality classifier accepts, repeated ones too. It accepts no null or empty text."""
     packed = docs.select("text", F.struct("*").alias("row"))
     return score_quality(packed, quality_model(spark, data_dir)).where("predicted = 1").select("row.*")
 
 
 def keep_one_of_each_copy(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Of each group of exact and near copies, the document with the smallest id."""
+    """Of each group of exact and near copies one row, that with the smallest id. Rows without an id stay."""
     return drop_near_duplicates(docs)
 
 
 def keep_uncontaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The documents that hold no passage of a benchmark item."""
+    """The documents that hold no passage of a benchmark item, which includes null and empty ones."""
     return drop_contaminated(docs, read_table(spark, data_dir, "benchmark"))
 
 
 def redact(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """All documents with marks in place of their personal data, and ``n_chars`` counted anew."""
+    """All documents with marks in place of their personal data, and ``n_chars`` counted anew. Null stays null."""
     redacted = redact_personal_data(docs, default_span_model(spark))
     return redacted.withColumn("n_chars", F.length("text").cast("bigint"))
 
 
 def encode(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """All documents with token ids in place of their text, and whether those decode to it."""
+    """All documents with token ids in place of their text, and whether those decode to it. Null has no ids."""
     return with_checked_tokens(docs).drop("text")
 
 
@@ -59,3 +64,17 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir), name)
     return docs
+
+
+def main() -> None:
+    """Run the pipeline from the command line."""
+    parser = argparse.ArgumentParser(description="Turn raw documents into training tokens.")
+    parser.add_argument("data_dir", help="folder of the Parquet tables documents, labels and benchmark")
+    parser.add_argument("out", help="new folder for the encoded documents")
+    arguments, spark = parser.parse_args(), build_session("corpus-pipeline")
+    with disposable_scratch(spark):
+        run(spark, arguments.data_dir).write.parquet(arguments.out)
+
+
+if __name__ == "__main__":
+    main()

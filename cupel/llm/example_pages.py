@@ -26,7 +26,7 @@ PARTS = {
 }
 
 
-def example_pages(count: int = 960, seed: int = 0) -> list[tuple[str, str]]:
+def example_pages(count: int = 1_600, seed: int = 0) -> list[tuple[str, str]]:
     """``count`` pairs of a page and its main text."""
     random = Random(seed)
     words = ["".join(random.choices(string.ascii_lowercase, k=random.randint(2, 9))) for _ in range(5_000)]
@@ -58,7 +58,7 @@ class _Page:
         return f"<html><body>{body}</body></html>", "\n".join(self._lines)
 
     def _article(self) -> str:
-        head = self._some(0.9, self._title)
+        head = self._some(0.85, self._title)
         head = self._part("head", head) if self._chance(0.2) else head
         body = self._part("body", self._body()) if self._chance(0.3) else self._body()
         sections = self._times(1, 3, self._section) if self._chance(0.15) else ""
@@ -66,16 +66,19 @@ class _Page:
         return self._part("article", head + self._some(0.1, self._related) + body + sections + tail)
 
     def _title(self) -> str:
-        return self._block("h1" if self._chance(0.9) else "h2", 12)
+        return self._block("h1" if self._chance(0.8) else "h2", 12)
+
+    def _heading(self) -> str:
+        return self._block(self._random.choice(["h2", "h3"]), 8)
 
     def _section(self) -> str:
         tag = "section" if self._habit == "semantic" else "div"
-        return f"<{tag}>{self._block('h2', 8) if self._chance(0.7) else ''}{self._body()}</{tag}>"
+        return f"<{tag}>{self._some(0.7, self._heading)}{self._body()}</{tag}>"
 
     def _body(self) -> str:
         tag = self._random.choice(["p"] * 8 + ["div", "br"])
         richer = [
-            lambda: self._block("h2", 8),
+            self._heading,
             lambda: self._block("pre"),
             lambda: self._block("blockquote"),
             lambda: f"<blockquote>{self._block('p')}</blockquote>",
@@ -104,7 +107,8 @@ class _Page:
         return f"{inner}<br>" if tag == "br" else f"<{tag}>{inner}</{tag}>"
 
     def _masthead(self) -> str:
-        name = self._random.choice([f"<h1>{self._link()}</h1>", self._link(), f"<div>{self._text(1, 3)}</div>"])
+        tag = self._random.choice(["h1", "div"])
+        name = f"<{tag}>{self._link() if self._chance(0.5) else self._text(1, 3)}</{tag}>"
         return self._part("masthead", name + self._some(0.4, lambda: self._prose(12), self._menu, self._form))
 
     def _menu(self) -> str:
@@ -117,10 +121,16 @@ class _Page:
         return self._part("sidebar", self._some(0.6, self._caption, lambda: self._prose(70)) + self._hint(self._links))
 
     def _advert(self) -> str:
-        return self._part("advert", self._prose(30) + self._hint(self._link))
+        return self._remark("advert", 30, self._hint(self._link))
 
     def _notice(self) -> str:
-        return self._part("notice", self._prose(50) + self._hint(lambda: "<button>ok</button>"))
+        return self._remark("notice", 50, self._hint(lambda: "<button>ok</button>"))
+
+    def _remark(self, name: str, longest: int, hint: str) -> str:
+        """A short part, which may be a mere paragraph with a telling name."""
+        if self._habit == "meaningless" or self._chance(0.75):
+            return self._part(name, self._prose(longest) + hint)
+        return f'<p class="{self._random.choice(PARTS[name][1].split())}">{self._text(3, longest)} {hint}</p>'
 
     def _footer(self) -> str:
         inner = self._prose(40) + self._some(0.5, self._links)
@@ -145,7 +155,7 @@ class _Page:
     def _part(self, name: str, inner: str) -> str:
         element, class_names = PARTS[name]
         tag = element if self._habit == "semantic" and self._chance(0.9) else "div"
-        is_named = self._habit != "meaningless" and self._chance(0.97 if tag in ("div", "section") else 0.3)
+        is_named = self._habit != "meaningless" and self._chance({"div": 0.97, "section": 0.7}.get(tag, 0.3))
         class_name = self._random.choice(class_names.split()) if is_named else f"c{self._random.randrange(99)}"
         return f'<{tag} class="{class_name}">{self._wrapped(inner, 0.15)}</{tag}>'
 

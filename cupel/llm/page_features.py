@@ -5,7 +5,10 @@ import numpy as np
 from cupel.llm.page_trees import CUES, ROLE, Forest
 from cupel.llm.tree_model import Trees
 
-_TEXT_BLOCKS = [ROLE[name] for name in ("paragraph", "title", "heading", "item", "quote")]
+# How likely each kind of heading is to be the article's headline.
+_PROMINENCE = {ROLE["title"]: 1, ROLE["heading"]: 0.1, ROLE["subheading"]: 0}
+_TEXT_BLOCKS = [*_PROMINENCE, ROLE["paragraph"], ROLE["item"], ROLE["quote"]]
+_NOWHERE = -1
 _SURROUNDINGS = ("article", "main", "menu", "header", "footer", "aside", "form")
 
 
@@ -18,31 +21,48 @@ def describe(forest: Forest) -> Trees:
     is_container = ~is_text_block & ~role["text"]
 
     characters, linked, runs = map(walk.summed, (forest.characters, forest.linked_characters, role["text"]))
-    plain = characters - linked
+    plain, is_link_run = characters - linked, forest.linked_characters > 0.8 * forest.characters
+    link_runs, first_run = walk.summed(is_link_run), walk.next_marked(role["text"])
     of_page = plain / np.maximum(plain[walk.roots], 1)
     within = {name: walk.inherited(role[name]) for name in _SURROUNDINGS}
     holds_article = walk.summed(role["article"] | role["main"]) > 0
     is_aside = role["menu"] | role["footer"] | role["aside"] | cue["comments"] | cue["advert"] | cue["notice"]
     is_aside = walk.inherited((is_aside | cue["links"] | cue["margin"]) & (walk.summed(role["title"]) == 0))
+    is_head = (role["header"] | cue["head"] | cue["margin"]) & (runs < runs[walk.roots] / 2)
+    in_content = within["article"] | within["main"] | cue["content"] | cue["content"][forest.parents]
+    is_masthead = walk.inherited(is_head & ~in_content)
+    # A small heading over a row of boxes is how comments and teasers are laid out.
+    boxes = np.bincount(forest.parents, is_container, len(runs))
+    direct_share = np.bincount(forest.parents, plain * ~is_container, len(runs)) / np.maximum(plain, 1)
+    has_caption = role["subheading"][forest.parents[first_run]] & (walk.summed(role["title"] | role["heading"]) == 0)
+    is_boxed = walk.inherited(has_caption & (forest.depths[first_run] == forest.depths + 2) & (direct_share < 0.3))
 
     described = [
         np.log1p(plain) / 5,
         np.log1p(plain / np.maximum(runs, 1)) / 5,
         of_page,
         linked / np.maximum(characters, 1),
-        walk.summed(forest.linked_characters * 2 > forest.characters) / np.maximum(runs, 1),
+        link_runs / np.maximum(runs, 1),
+        link_runs > 0,
+        is_link_run[first_run],
+        has_caption,
         walk.summed(forest.controls) > 0,
+        np.log1p(boxes),
+        direct_share,
+        *(walk.summed(forest.roles == heading) > 0 for heading in _PROMINENCE),
         holds_article,
         holds_article[walk.roots] & ~holds_article & ~within["article"] & ~within["main"],
         within["article"],
     ]
-    for landmark in _landmarks(forest, walk, plain * np.where(is_aside, 1e-3, 1), is_text_block):
+    for landmark in _landmarks(forest, walk, plain * ~(is_aside | is_masthead | is_boxed), is_text_block):
         described += walk.relations(landmark)
     features = [
         *role.values(),
         *cue.values(),
         *within.values(),
         is_aside,
+        is_masthead,
+        is_boxed,
         runs == 0,
         role["article"] & within["article"][forest.parents],
         role["header"] & within["article"],
@@ -55,15 +75,26 @@ def describe(forest: Forest) -> Trees:
 
 
 def _landmarks(forest: Forest, walk: "_Walk", weight: np.ndarray, is_text_block: np.ndarray) -> list[np.ndarray]:
-    """For each node three places of its page: the headline, what holds the next text, and what holds most text."""
+    """For each node four places of its page: what holds the headline, the next text and most text, and the article."""
     is_run, nodes = forest.roles == ROLE["text"], np.arange(len(weight))
-    is_heading = np.isin(forest.roles, [ROLE["title"], ROLE["heading"]])
-    headline = walk.best(np.where(forest.roles == ROLE["title"], weight, is_heading * np.minimum(weight, 1)))
-
+    is_heading = np.isin(forest.roles, list(_PROMINENCE))
     holders = np.where(is_text_block[forest.parents], forest.parents[forest.parents], forest.parents)
     prose = weight * (is_run & ~is_heading[forest.parents])
-    lead = walk.best(np.minimum(prose, 1) * (nodes > headline))
-    return [forest.parents[headline], holders[lead], walk.best(np.bincount(holders, prose, len(nodes)))]
+
+    # A site's name is soon followed by links, and an article's headline by prose.
+    breaks = np.append(np.flatnonzero((is_run & (weight * 2 <= forest.characters)) | (forest.depths == 0)), len(nodes))
+    so_far = np.append(0, np.cumsum(prose))
+    following = so_far[breaks[np.searchsorted(breaks, nodes, "right")]] - so_far[:-1]
+    prominence = sum((forest.roles == heading) * share for heading, share in _PROMINENCE.items())
+    headline = walk.best(prominence * weight * np.sqrt(1 + following))
+
+    lead = walk.best(np.minimum(prose, 1) * (nodes > headline) * (headline != _NOWHERE))
+    # Where there is a headline, the text around it counts for more than text elsewhere.
+    around = np.where(headline == _NOWHERE, _NOWHERE, forest.parents[headline])
+    near = walk.inherited(nodes == around) | (headline == _NOWHERE)
+    densest = walk.best(np.bincount(holders, prose * np.where(near, 1, 0.3), len(nodes)))
+    article = walk.best(np.sign(weight) * (forest.roles == ROLE["article"]))
+    return [around, np.where(lead == _NOWHERE, _NOWHERE, holders[lead]), densest, article]
 
 
 class _Walk:
@@ -87,15 +118,22 @@ class _Walk:
             marks[level] |= marks[self._parents[level]]
         return marks
 
+    def next_marked(self, marks: np.ndarray) -> np.ndarray:
+        """For each node the first marked one in its subtree, or else itself."""
+        nodes, marked = np.arange(len(marks)), np.append(np.flatnonzero(marks), len(marks))
+        following = marked[np.searchsorted(marked, nodes)]
+        return np.where(following < self._ends, following, nodes)
+
     def best(self, scores: np.ndarray) -> np.ndarray:
-        """For each node the first node of its page with the highest score."""
-        return np.lexsort((-scores, self._pages))[self._firsts][self._pages]
+        """For each node the first node of its page with the highest score, if that is positive."""
+        best = np.lexsort((-scores, self._pages))[self._firsts]
+        return np.where(scores[best] > 0, best, _NOWHERE)[self._pages]
 
     def relations(self, landmarks: np.ndarray) -> list[np.ndarray]:
-        """Whether each node is before, around, at, directly in, deeper in, or behind its landmark."""
+        """Whether each node is before, around, at, directly in, deeper in, or behind its landmark, if it has one."""
         nodes = np.arange(len(landmarks))
         is_inside, is_child = (nodes > landmarks) & (nodes < self._ends[landmarks]), self._parents == landmarks
-        return [
+        relations = [
             self._ends <= landmarks,
             (nodes < landmarks) & (self._ends > landmarks),
             nodes == landmarks,
@@ -103,3 +141,4 @@ class _Walk:
             is_inside & ~is_child,
             nodes >= self._ends[landmarks],
         ]
+        return [each & (landmarks != _NOWHERE) for each in relations]

@@ -13,7 +13,8 @@ ROLES = {
     "text": "",
     "paragraph": "p",
     "title": "h1",
-    "heading": "h2 h3 h4 h5 h6",
+    "heading": "h2",
+    "subheading": "h3 h4 h5 h6",
     "item": "li dt dd",
     "quote": "blockquote pre",
     "page": "",
@@ -60,12 +61,13 @@ _ROLE_OF_TAG = {tag: ROLE[name] for name, tags in ROLES.items() for tag in tags.
 _CUE_OF_WORD = {word: 1 << bit for bit, words in enumerate(CUES.values()) for word in words.split()}
 _VOID = frozenset("area base body br col embed head hr html img input link meta source track wbr".split())
 _UNREAD = frozenset("audio button canvas datalist object select svg template video".split())
+_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 _CONTROLS = frozenset("button input select".split())
 
 # An element that is still open ends when one of these starts. Any block ends a paragraph.
 _ENDED_BY = {"li": {"li"}, "tr": {"tr", "tbody", "tfoot"}}
 _ENDED_BY |= dict.fromkeys(["dt", "dd"], {"dt", "dd"}) | dict.fromkeys(["td", "th"], {"td", "th", "tr", "tbody"})
-_ENDED_BY |= {f"h{level}": {"p", *ROLES["heading"].split()} for level in range(1, 7)} | {"p": set(_ROLE_OF_TAG)}
+_ENDED_BY |= dict.fromkeys(_HEADINGS, {"p", *_HEADINGS}) | {"p": set(_ROLE_OF_TAG)}
 
 _MARKUP = re.compile(
     r"""<(?: !--(?:-?>|.*?(?:--!?>|\Z))

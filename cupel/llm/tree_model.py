@@ -43,7 +43,7 @@ def marginals(trees: Trees, potentials: Potentials) -> tuple[np.ndarray, np.ndar
 
 
 def fit_potentials(
-    batches: Sequence[tuple[Trees, np.ndarray]], state_count: int, steps: int = 400, ridge: float = 3e-5
+    batches: Sequence[tuple[Trees, np.ndarray]], state_count: int, steps: int = 500, ridge: float = 1e-5
 ) -> Potentials:
     """Maximise the likelihood of each batch's true states by Adam, taking the batches in turn."""
     feature_count = batches[0][0].features.shape[1]

@@ -33,6 +33,10 @@ LAYOUTS = {
     "cluttered": "<article>"
     + STORY.replace("<h2>", '<div class="ad">Buy warm socks today</div><form>Sign up <input></form><h2>')
     + f'<aside>{MENU}</aside><div class="comments"><p>{OPINION}</p></div></article>',
+    "site_title": f'<div class=header><h1>The Valley Paper</h1></div><p class=notice>{LONG}</p><div class=post>'
+    + STORY.replace("h1", "h2")
+    + "<p class=sponsored>Buy warm socks today</p></div>",
+    "sections": f"<nav>{MENU}</nav><article>" + STORY.replace("<h2>", "<section><h3>").replace("</h2>", "</h3>"),
     "bare": STORY,
 }
 
