@@ -29,7 +29,7 @@ def stream_command(spark: SparkSession, feed: str, inbox: str, target: str, ever
 
 
 def _follow_sales(spark: SparkSession, bronze: str, silver: str, every: str | None) -> StreamingQuery:
-    return stream_to_silver(bronze_stream(spark, bronze, SALES), SilverLayer(spark, silver), every)
+    return stream_to_silver(bronze_stream(spark, bronze, SALES), SilverLayer(spark, silver), every, GoldSchema(spark))
 
 
 def _follow_distinct_lines(spark: SparkSession, bronze: str, target: str, every: str | None) -> StreamingQuery:

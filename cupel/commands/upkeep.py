@@ -11,7 +11,7 @@ from cupel.plans.rollback import roll_back
 from cupel.silver.customers import merge_updates, purge_closed_accounts
 from cupel.silver.layer import ORDER_YEAR, SilverLayer
 from cupel.silver.maintenance import TARGET_FILE_BYTES, Compaction, backfill_year, cluster, compact
-from cupel.silver.order_lines import merge_order_lines, read_order_lines
+from cupel.silver.order_lines import merge_order_lines, order_lines_folder, read_order_lines
 from cupel.sources.csv_files import read_csv
 from cupel.sources.tables import small_frame
 
@@ -34,9 +34,11 @@ def merge_customers_command(spark: SparkSession, updates: str, silver: str) -> D
 
 def purge_command(spark: SparkSession, updates: str, silver: str) -> DataFrame:
     """Remove the accounts that the updates show as closed from silver and its views, keeping their sales."""
-    layer = SilverLayer(spark, silver)
+    layer, gold = SilverLayer(spark, silver), GoldSchema(spark)
     report = purge_closed_accounts(spark.read.parquet(updates), layer)
-    GoldSchema(spark).publish(layer, [CUSTOMERS, SALES])
+    gold.publish(layer, [CUSTOMERS, SALES])
+    if order_lines_folder(layer).current():
+        publish_order_lines(layer, gold)
     return report
 
 

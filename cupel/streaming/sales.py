@@ -32,13 +32,20 @@ DAILY_REVENUE_VIEW = "daily_country_revenue"
 DAILY_TOTALS_SCHEMA = "order_date date, country string, line_count bigint, units bigint, revenue decimal(38,2)"
 
 
-def stream_to_silver(sales: Arrivals, silver: SilverLayer, every: str | None = None) -> StreamingQuery:
-    """Append each arriving row to silver's sales exactly once. Files that a load has already taken are passed over."""
+def stream_to_silver(
+    sales: Arrivals, silver: SilverLayer, every: str | None = None, gold: GoldSchema | None = None
+) -> StreamingQuery:
+    """Append each arriving row to silver's sales exactly once, and serve them in ``gold`` if that is given.
+
+    Files that a load has already taken are passed over.
+    """
 
     def store(_spark: SparkSession, files: list[list[str]], _batch_no: int) -> None:
         refuse_rewritten_exports(SALES, files[0], silver)
         if (rows := unloaded_rows(SALES, files[0], silver, partial(sales.read, silver.spark))) is not None:
             silver.load(SALES, rows, "append")
+        if gold:
+            gold.publish(silver, [SALES])
 
     return for_each_delivery([sales], store, silver.folder(SALES.name).root, every)
 
