@@ -5,11 +5,10 @@ import posixpath
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cupel.datasets import SERVED, Dataset, only_served
-from cupel.functions.text import column, quote_name, quote_text
+from cupel.functions.text import quote_name, quote_text
 from cupel.session import run_concurrently
 from cupel.silver.layer import SilverLayer
 from cupel.sources import storage
@@ -142,16 +141,12 @@ class GoldSchema:
 
         def count_in(view: str) -> DataFrame:
             rows = self.read(view)
-            filled = F.map_from_arrays(F.lit(rows.columns), F.array(*(F.count(column(name)) for name in rows.columns)))
-            counts = rows.select(F.count("*").alias("row_count"), filled.alias("filled"))
-            return counts.select("row_count", F.explode("filled").alias("column_name", "filled")).select(
-                F.lit(view).alias("view_name"),
-                "column_name",
-                "row_count",
-                (F.col("row_count") - F.col("filled")).alias("null_count"),
-            )
+            filled = ", ".join(f"{quote_text(name)}, count({quote_name(name)})" for name in rows.columns)
+            counts = rows.selectExpr(quote_text(view), "count(*)", f"map({filled})")
+            return counts.toDF("view_name", "row_count", "filled")
 
-        return union_all(run_concurrently(self.spark, count_in, views))
+        columns = union_all(run_concurrently(self.spark, count_in, views)).selectExpr("*", "explode(filled)")
+        return columns.selectExpr("view_name", "key AS column_name", "row_count", "row_count - value AS null_count")
 
     def has(self, name: str) -> bool:
         """Whether the schema has a view or table called ``name``."""

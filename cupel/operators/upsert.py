@@ -19,6 +19,7 @@ from cupel.operators.lookup import fits_broadcast
 from cupel.sources import storage
 from cupel.sources.partitions import PartitionedFolder
 from cupel.sources.snapshots import SnapshotFolder
+from cupel.sources.tables import read_parquet_files
 
 _KEY_HASH = "_key_hash"
 
@@ -31,12 +32,16 @@ def merge_into_partitions(
     A key can only lie in its own bucket. So only the keys of those buckets are searched, in the periods
     that aren't rewritten anyway, and a small batch meets them without a shuffle.
     """
-    buckets, touched = set(map(target.bucket_of, receiving)), set(receiving)
-    if others := [part for part in target.current() if part not in touched and target.bucket_of(part) in buckets]:
+    stored, touched, buckets = target.current(), set(receiving), set(map(target.bucket_of, receiving))
+
+    def read(parts: Collection[int]) -> DataFrame:
+        return read_parquet_files(changes.sparkSession, [stored[part] for part in parts], changes.schema)
+
+    if others := [part for part in stored.keys() - touched if target.bucket_of(part) in buckets]:
         changed = changes.select(*target.key).distinct()
-        held = target.read(changes.schema, others).join(changed, list(target.key), "semi")
+        held = read(others).join(changed, list(target.key), "semi")
         touched |= {part for (part,) in held.select(target.partition).distinct().collect()}
-    rows = changes.unionByName(target.read(changes.schema, touched))
+    rows = changes.unionByName(read(stored.keys() & touched))
     target.replace(touched, latest_rows(rows, target.key, order_by))
 
 

@@ -12,7 +12,7 @@ from cupel.gold.net_order_lines import publish_order_lines
 from cupel.gold.views import GoldSchema
 from cupel.plans.full_load import land_sources, landed_paths
 from cupel.session import run_concurrently
-from cupel.silver.incremental import unloaded_rows, vanished_source
+from cupel.silver.incremental import unloaded_rows, was_loaded_from
 from cupel.silver.layer import SilverLayer
 from cupel.silver.order_lines import ORDER_LINES, merge_new_files
 from cupel.sources import storage
@@ -51,7 +51,7 @@ def daily_load(
 
     def catch_up(dataset: Dataset) -> Commit | None:
         files = files_of(dataset)
-        if layer.folder(dataset.name).exists() and not vanished_source(dataset, files, layer):
+        if layer.folder(dataset.name).exists() and was_loaded_from(dataset, files, layer):
             if (rows := unloaded_rows(dataset, files, layer)) is None:
                 return None
             if dataset.grows:

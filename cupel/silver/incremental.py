@@ -47,11 +47,11 @@ def unloaded_rows(
     return union_all(map(without, set(map(frozenset, backfilled.values())))) if backfilled else None
 
 
-def vanished_source(dataset: Dataset, files: Sequence[str], silver: SilverLayer) -> str | None:
-    """A file whose rows silver holds although it isn't among ``files``, if there is one."""
-    present = small_frame(silver.spark, [(path,) for path in files], "source string")
-    gone = silver.folder(dataset.name).sources().join(present, "source", "anti").first()
-    return gone and gone.source
+def was_loaded_from(dataset: Dataset, files: Sequence[str], silver: SilverLayer) -> bool:
+    """Whether silver knows where its rows of ``dataset`` come from, and all those files are still among ``files``."""
+    present = small_frame(silver.spark, [(path, True) for path in files], "source string, is_present boolean")
+    held = silver.folder(dataset.name).sources().join(present, "source", "left")
+    return bool(held.agg(F.bool_and(F.col("is_present").isNotNull())).first()[0])
 
 
 def refuse_rewritten_exports(dataset: Dataset, files: Sequence[str], silver: SilverLayer) -> None:

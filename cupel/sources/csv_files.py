@@ -40,16 +40,17 @@ _WRITE_OPTIONS = {
     "ignoreTrailingWhiteSpace": "false",
 }
 
-# The types that inference tries, narrowest first, and how their values are written. A time with a zone is text.
-_SPELLINGS = {
-    "int": r"[+-]?\d+",
-    "bigint": r"[+-]?\d+",
-    "decimal(38,0)": r"[+-]?\d+",
-    "double": r"[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d+)?",
-    "date": r"\d{4}-\d\d-\d\d",
-    "timestamp_ntz": r"\d{4}-\d\d-\d\d(?:[ T]\d\d:\d\d(?::\d\d(?:\.\d{1,6})?)?)?",
-    "boolean": "(?i:true|false)",
-}
+# The types that inference tries, and how their values are written. Each takes the values of those before it in its
+# family. A time with a zone is text.
+_INTEGER, _DAY = r"[+-]?\d+", r"\d{4}-\d\d-\d\d"
+_TYPE_FAMILIES = (
+    {
+        **dict.fromkeys(["int", "bigint", "decimal(38,0)"], _INTEGER),
+        "double": r"[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d+)?",
+    },
+    {"date": _DAY, "timestamp_ntz": _DAY + r"[ T]\d\d:\d\d(?::\d\d(?:\.\d{1,6})?)?"},
+    {"boolean": "(?i:true|false)"},
+)
 
 _COMPLAINTS = {
     HeaderMismatchError: "this file's header doesn't name the columns of its dataset: ",
@@ -151,18 +152,20 @@ def _text_schema(pieces: DataFrame) -> str:
 
 
 def _inferred_schema(texts: DataFrame) -> str:
-    """For each column the first type that takes all its values. A column without values is text."""
-
-    def type_of(text: Column) -> Column:
-        def takes_all(kind: str, spelling: str) -> Column:
-            fits = F.when(~text.rlike(rf"\A{spelling}\z"), False).when(text != "", text.try_cast(kind).isNotNull())
-            return F.bool_and(fits)
+    """For each column the narrowest type that takes all its values. A column without values is text."""
+    values, text = texts.select(F.posexplode(F.array(*map(column, texts.columns)))).dropna(), F.col("col")
+    narrowest = [
+        F.when(text.rlike(rf"\A{spelling}\z") & text.try_cast(kind).isNotNull(), kind)
+        for family in _TYPE_FAMILIES
+        for kind, spelling in family.items()
+    ]
+    seen = dict(values.groupBy("pos").agg(F.collect_set(F.coalesce(*narrowest, F.lit("string")))).collect())
 
-        return F.coalesce(*(F.when(takes_all(*each), each[0]) for each in _SPELLINGS.items()), F.lit("string"))
+    def widest(kinds: Sequence[str]) -> str:
+        family = next((list(family) for family in _TYPE_FAMILIES if kinds and family.keys() >= set(kinds)), None)
+        return max(kinds, key=family.index) if family else "string"
 
-    values = texts.select(F.posexplode(F.array(*map(column, texts.columns))))
-    types = dict(values.groupBy("pos").agg(type_of(F.col("col"))).collect())
-    return ", ".join(f"{quote_name(name)} {types.get(at, 'string')}" for at, name in enumerate(texts.columns))
+    return ", ".join(f"{quote_name(name)} {widest(seen.get(at, []))}" for at, name in enumerate(texts.columns))
 
 
 @contextmanager
@@ -184,7 +187,7 @@ def csv_writer(
 ) -> DataFrameWriter:
     """A writer of part files that each have a header and that ``read_csv`` reads back without loss."""
     # Cast to text, timestamps keep the microseconds that the CSV writer's own format drops.
-    fields = {name: column(name).cast("string") for name in rows.columns if name not in partition_by}
+    fields = {name: F.expr(f"string({quote_name(name)})") for name in rows.columns if name not in partition_by}
     if len(fields) == 1:
         # A lone null would be written as a blank line, which readers skip.
         fields = {name: F.coalesce(text, F.lit("")) for name, text in fields.items()}
@@ -195,6 +198,6 @@ def csv_writer(
 def write_pieces(pieces: DataFrame, sink: str) -> None:
     """Write each piece as a header CSV file of the new folder ``sink``. Nothing is decoded or checked."""
     # The text writer ends each value with a line feed, so the piece's own last one is left to it.
-    length = F.length("content") - F.endswith("content", F.lit(b"\n")).cast("int")
-    texts = pieces.select(F.concat("header", F.substring("content", 1, length)).cast("string"))
+    content = "substring(content, 1, length(content) - int(endswith(content, X'0A')))"
+    texts = pieces.selectExpr(f"string(header || {content})")
     texts.write.option("maxRecordsPerFile", 1).text(sink)

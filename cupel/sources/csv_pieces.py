@@ -26,6 +26,9 @@ from cupel.session import size_setting
 from cupel.sources import storage
 from cupel.sources.lines import NAMED_AS_COMPRESSED
 
+# Pieces end with the first record beyond this size, and files of up to twice the size aren't cut.
+PIECE_BYTES = 16 << 20
+
 # A longer record is taken for a quote that was never closed. It lands unchanged, but is refused when read.
 MAX_RECORD_BYTES = 64 << 20
 
@@ -70,11 +73,11 @@ class CsvFiles:
         A file is unpacked only if both its name and its first bytes say that it is compressed.
         """
         spark = self.listing.sparkSession
-        piece_bytes = size_setting(spark, "spark.sql.files.maxPartitionBytes") // 8
-        is_special = F.expr(f"_metadata.file_size > {2 * piece_bytes} OR {NAMED_AS_COMPRESSED}")
-        special = self.listing.where(is_special).select("path", "length", F.expr(NAMED_AS_COMPRESSED)).collect()
+        piece_bytes = min(size_setting(spark, "spark.sql.files.maxPartitionBytes") // 8, PIECE_BYTES)
+        is_special = f"(_metadata.file_size > {2 * piece_bytes} OR {NAMED_AS_COMPRESSED})"
+        special = self.listing.where(is_special).selectExpr("path", "length", NAMED_AS_COMPRESSED).collect()
 
-        pieces, misnamed, large = _whole(self.listing.where(~is_special)), [], {}
+        pieces, misnamed, large = _whole(self.listing.where(f"NOT {is_special}")), [], {}
         for path, length, is_named_compressed in special:
             opening = storage.first_bytes(spark, path, 3)
             if is_named_compressed and not opening.startswith(_COMPRESSED_STARTS):

@@ -54,10 +54,9 @@ class PartitionedFolder:
         current = self.current()
         return [path for number, path in self._published_folders() if path != current[number]]
 
-    def read(self, schema: StructType, only: Collection[int] | None = None) -> DataFrame:
-        """The current rows, of all partitions or ``only`` of some."""
-        paths = [path for number, path in self.current().items() if only is None or number in only]
-        return read_parquet_files(self._spark, paths, schema)
+    def read(self, schema: StructType) -> DataFrame:
+        """The current rows."""
+        return read_parquet_files(self._spark, list(self.current().values()), schema)
 
     def replace(self, partitions: Collection[int], rows: DataFrame) -> None:
         """In one step, let ``rows`` take the place of ``partitions`` and of any others that they fall in."""

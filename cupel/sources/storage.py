@@ -12,7 +12,7 @@ from functools import lru_cache
 from typing import NamedTuple
 from urllib.parse import unquote
 
-from py4j.java_gateway import JavaObject
+from py4j.java_gateway import JavaClass, JavaObject
 from pyspark.sql import SparkSession
 
 # Where ``swapping_in`` puts what it replaces. Spark's readers pass over names with a leading underscore.
@@ -171,4 +171,9 @@ def _file_system(spark: SparkSession, store: str) -> JavaObject:
 
 
 def _hadoop_path(spark: SparkSession, path: str) -> JavaObject:
-    return getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+    return _path_class(spark)(path)
+
+
+@lru_cache(maxsize=16)
+def _path_class(spark: SparkSession) -> JavaClass:
+    return getattr(spark._jvm, "org.apache.hadoop.fs.Path")

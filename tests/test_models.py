@@ -7,7 +7,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from cupel.models.demand import weekly_demand_forecast
+from cupel.models.demand import forecast_weeks, weekly_demand_forecast
 from cupel.models.recommendations import product_recommendations
 from cupel.models.repurchase import FEATURES, customer_repurchase_model, load_repurchase, repurchase_score
 from cupel.models.return_risk import ReturnRiskModel, return_risk_model
@@ -162,6 +162,13 @@ def test_forecast_beats_the_recent_mean(spark, large_dir):
     assert error <= 0.8 * (recent_mean - weeks.actual_units).abs().sum()
 
 
+def test_the_season_is_learned_from_every_earlier_year(spark):
+    weeks = [(1, week, 38 if week == 10 - 3 * 52 else 10) for week in range(-3 * 52 - 26, 26)]
+    weekly = small_frame(spark, weeks, "series int, week int, units int")
+    forecast = dict(forecast_weeks(weekly, "series").select("week", "forecast_units").collect())
+    assert (forecast[10], forecast[20]) == (pytest.approx(10 + 28 / 7 / 3), pytest.approx(10))
+
+
 def test_every_category_gets_26_weeks_with_their_actual_units(spark, any_tables):
     units = Counter({(category, week): sold for category, week, sold in query(any_tables, WEEKLY_UNITS)})
     grid = query(

@@ -153,6 +153,18 @@ def test_types_are_inferred_only_on_request(spark, tmp_path):
     assert rows_of(read_csv(spark, [str(tmp_path)], infer_types=True)) == [(7, "Tents")]
 
 
+def test_each_column_gets_the_narrowest_type_that_takes_all_its_values(spark, tmp_path):
+    columns = {
+        "bigint": ("1", "3000000000"),
+        "double": ("-1", "1e3"),
+        "timestamp_ntz": ("2024-01-31", "2024-01-31T10:30"),
+        "boolean": ("TRUE", None),
+        "string": ("2024-01-31", "2024-02-31"),
+    }
+    write_csv(tmp_path / "a.csv", [columns, *zip(*columns.values(), strict=True)])
+    assert read_csv(spark, [str(tmp_path)], infer_types=True).dtypes == [(kind, kind) for kind in columns]
+
+
 def test_a_header_is_read_in_a_folder_named_like_a_pattern(spark, tmp_path):
     write_text(tmp_path / "People [all]*" / "a.csv", f'{BYTE_ORDER_MARK}key,"a, `b`"\r\n1,"two\nlines"\r\n')
     rows = read_csv(spark, [literal(f"{tmp_path}/People [all]*")])
@@ -195,6 +207,11 @@ def test_a_manifest_with_an_unsafe_sink_is_refused(spark, tmp_path, sink):
         read_copy_orders(spark, write_manifest(tmp_path, [("one.csv", "Taken", "a.csv"), ("two.csv", *sink)]))
 
 
+def test_a_manifest_may_have_any_length(spark, tmp_path):
+    entries = sorted((f"{number}.csv", "Lists", f"{number}.csv") for number in range(20_000))
+    assert list(read_copy_orders(spark, write_manifest(tmp_path, entries))) == entries
+
+
 def test_a_manifest_that_is_not_json_is_not_taken_for_an_empty_one(spark, tmp_path):
     # A truncated file, made up for the test.
     write_text(tmp_path / "manifest.json", json.dumps([{"p_rel_url": "a.csv"}])[:-5])
