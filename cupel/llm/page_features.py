@@ -14,68 +14,101 @@ _SURROUNDINGS = ("article", "main", "menu", "header", "footer", "aside", "form")
 
 def describe(forest: Forest) -> Trees:
     """``forest`` with a row of features per node. Runs of text, text blocks and containers differ in their edges."""
-    walk = _Walk(forest)
-    role = {name: forest.roles == number for name, number in ROLE.items()}
-    cue = {name: forest.cues >> bit & 1 == 1 for bit, name in enumerate(CUES)}
-    is_text_block = np.isin(forest.roles, _TEXT_BLOCKS)
-    is_container = ~is_text_block & ~role["text"]
-
-    characters, linked, runs = map(walk.summed, (forest.characters, forest.linked_characters, role["text"]))
-    plain, is_link_run = characters - linked, forest.linked_characters > 0.8 * forest.characters
-    link_runs, first_run = walk.summed(is_link_run), walk.next_marked(role["text"])
-    of_page = plain / np.maximum(plain[walk.roots], 1)
-    within = {name: walk.inherited(role[name]) for name in _SURROUNDINGS}
-    holds_article = walk.summed(role["article"] | role["main"]) > 0
-    is_aside = role["menu"] | role["footer"] | role["aside"] | cue["comments"] | cue["advert"] | cue["notice"]
-    is_aside = walk.inherited((is_aside | cue["links"] | cue["margin"]) & (walk.summed(role["title"]) == 0))
-    is_head = (role["header"] | cue["head"] | cue["margin"]) & (runs < runs[walk.roots] / 2)
-    in_content = within["article"] | within["main"] | cue["content"] | cue["content"][forest.parents]
-    is_masthead = walk.inherited(is_head & ~in_content)
-    # A small heading over a row of boxes is how comments and teasers are laid out.
-    boxes = np.bincount(forest.parents, is_container, len(runs))
-    direct_share = np.bincount(forest.parents, plain * ~is_container, len(runs)) / np.maximum(plain, 1)
-    has_caption = role["subheading"][forest.parents[first_run]] & (walk.summed(role["title"] | role["heading"]) == 0)
-    is_boxed = walk.inherited(has_caption & (forest.depths[first_run] == forest.depths + 2) & (direct_share < 0.3))
-
-    described = [
-        np.log1p(plain) / 5,
-        np.log1p(plain / np.maximum(runs, 1)) / 5,
-        of_page,
-        linked / np.maximum(characters, 1),
-        link_runs / np.maximum(runs, 1),
-        link_runs > 0,
-        is_link_run[first_run],
-        has_caption,
-        walk.summed(forest.controls) > 0,
-        np.log1p(boxes),
-        direct_share,
-        *(walk.summed(forest.roles == heading) > 0 for heading in _PROMINENCE),
-        holds_article,
-        holds_article[walk.roots] & ~holds_article & ~within["article"] & ~within["main"],
-        within["article"],
-    ]
-    for landmark in _landmarks(forest, walk, plain * ~(is_aside | is_masthead | is_boxed), is_text_block):
-        described += walk.relations(landmark)
-    features = [
-        *role.values(),
-        *cue.values(),
-        *within.values(),
-        is_aside,
-        is_masthead,
-        is_boxed,
-        runs == 0,
-        role["article"] & within["article"][forest.parents],
-        role["header"] & within["article"],
-        role["form"] * of_page,
-        *(each * is_container for each in described),
-        *(each * ~is_container for each in described),
-    ]
-    edge_kinds = is_text_block + 2 * is_container
-    return Trees(forest.parents, walk.levels, edge_kinds, np.array(features, np.float32).T)
+    nodes = _Nodes(forest)
+    doubts = [nodes.is_aside(), nodes.is_masthead(), nodes.is_boxed()]
+    landmarks = _landmarks(forest, nodes.walk, nodes.plain * ~np.any(doubts, axis=0), nodes.is_text_block)
+    measures = [*nodes.contents(), *(relation for landmark in landmarks for relation in nodes.walk.relations(landmark))]
+    # A measure means one thing for a container and another for a paragraph, so each gets its own weights.
+    by_kind = [measure * kind for kind in (nodes.is_container, ~nodes.is_container) for measure in measures]
+    features = np.array([*nodes.markup(), *doubts, *by_kind], np.float32).T
+    return Trees(forest.parents, nodes.walk.levels, nodes.is_text_block + 2 * nodes.is_container, features)
+
+
+class _Nodes:
+    """Facts about all nodes of a forest, as arrays. Amounts of text are those of a node's whole subtree."""
+
+    def __init__(self, forest: Forest):
+        self._forest, self.walk = forest, _Walk(forest)
+        self._role = {name: forest.roles == number for name, number in ROLE.items()}
+        self._cue = {name: forest.cues >> bit & 1 == 1 for bit, name in enumerate(CUES)}
+        self._within = {name: self.walk.inherited(self._role[name]) for name in _SURROUNDINGS}
+        self.is_text_block = np.isin(forest.roles, _TEXT_BLOCKS)
+        self.is_container = ~self.is_text_block & ~self._role["text"]
+
+        self.plain = self.walk.summed(forest.characters - forest.linked_characters)
+        self._runs, self._first_run = self.walk.summed(self._role["text"]), self.walk.next_marked(self._role["text"])
+        self._of_page = _share(self.plain, self.plain[self.walk.roots])
+        self._direct_share = _share(self._of_children(self.plain * ~self.is_container), self.plain)
+        starts_with_subheading = self._role["subheading"][forest.parents[self._first_run]]
+        self._has_caption = starts_with_subheading & ~self._holds("title", "heading")
+
+    def markup(self) -> list[np.ndarray]:
+        """What a node and its ancestors are called."""
+        role, in_article = self._role, self._within["article"]
+        return [
+            *role.values(),
+            *self._cue.values(),
+            *self._within.values(),
+            self._runs == 0,
+            role["article"] & in_article[self._forest.parents],
+            role["header"] & in_article,
+            role["form"] * self._of_page,
+        ]
+
+    def contents(self) -> list[np.ndarray]:
+        """How much text a node holds, how much of that is links, and what else is in it."""
+        forest, summed = self._forest, self.walk.summed
+        is_link_run, holds_article = forest.linked_characters > 0.8 * forest.characters, self._holds("article", "main")
+        link_runs = summed(is_link_run)
+        return [
+            np.log1p(self.plain) / 5,
+            np.log1p(_share(self.plain, self._runs)) / 5,
+            self._of_page,
+            _share(summed(forest.linked_characters), summed(forest.characters)),
+            _share(link_runs, self._runs),
+            link_runs > 0,
+            is_link_run[self._first_run],
+            self._has_caption,
+            summed(forest.controls) > 0,
+            np.log1p(self._of_children(self.is_container)),
+            self._direct_share,
+            *map(self._holds, ("title", "heading", "subheading")),
+            holds_article,
+            holds_article[self.walk.roots] & ~holds_article & ~self._within["article"] & ~self._within["main"],
+            self._within["article"],
+        ]
+
+    def is_aside(self) -> np.ndarray:
+        """Whether a node lies in something that is named like boilerplate and doesn't hold a title."""
+        names = [self._role[name] for name in ("menu", "footer", "aside")]
+        names += [self._cue[name] for name in ("comments", "advert", "notice", "links", "margin")]
+        return self.walk.inherited(np.any(names, axis=0) & ~self._holds("title"))
+
+    def is_masthead(self) -> np.ndarray:
+        """Whether a node lies in a header that belongs to the site and not to the article."""
+        is_head = self._role["header"] | self._cue["head"] | self._cue["margin"]
+        named_content = self._cue["content"] | self._cue["content"][self._forest.parents]
+        in_content = self._within["article"] | self._within["main"] | named_content
+        return self.walk.inherited(is_head & ~in_content & (self._runs < self._runs[self.walk.roots] / 2))
+
+    def is_boxed(self) -> np.ndarray:
+        """Whether a node lies in a row of boxes under a small heading, which is how comments and teasers look."""
+        caption_is_child = self._forest.depths[self._first_run] == self._forest.depths + 2
+        return self.walk.inherited(self._has_caption & caption_is_child & (self._direct_share < 0.3))
+
+    def _holds(self, *roles: str) -> np.ndarray:
+        return self.walk.summed(np.any([self._role[name] for name in roles], axis=0)) > 0
+
+    def _of_children(self, values: np.ndarray) -> np.ndarray:
+        return np.bincount(self._forest.parents, values, len(values))
+
+
+def _share(part: np.ndarray, whole: np.ndarray) -> np.ndarray:
+    return part / np.maximum(whole, 1)
 
 
 def _landmarks(forest: Forest, walk: "_Walk", weight: np.ndarray, is_text_block: np.ndarray) -> list[np.ndarray]:
-    """For each node four places of its page: what holds the headline, the next text and most text, and the article."""
+    """For each node four places of its page: the holders of headline, next text and most text, and the article."""
     is_run, nodes = forest.roles == ROLE["text"], np.arange(len(weight))
     is_heading = np.isin(forest.roles, list(_PROMINENCE))
     holders = np.where(is_text_block[forest.parents], forest.parents[forest.parents], forest.parents)

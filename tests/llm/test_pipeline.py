@@ -73,7 +73,7 @@ def test_empty_tables_give_no_rows(spark, tmp_path):
     assert corpus_pipeline.run(spark, write(spark, tmp_path)).collect() == []
 
 
-@pytest.mark.parametrize("number, kept", enumerate([3, 3, 4, 4, 4]))
+@pytest.mark.parametrize("number, kept", list(enumerate([3, 3, 4, 4, 4])))
 def test_stages_take_odd_rows_and_keep_further_columns(spark, corpus, number, kept):
     rows = [(1, CLEAN[0], None, None, None)] * 2 + [(None, CLEAN[1], "es", "web", 1), (2, None, None, None, None)]
     further = dict.fromkeys(["row", "score", "predicted", "class_id", "hit_words", "spans"], F.lit("mine"))
