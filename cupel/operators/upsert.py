@@ -38,9 +38,12 @@ def merge_into_partitions(
         return read_parquet_files(changes.sparkSession, [stored[part] for part in parts], changes.schema)
 
     if others := [part for part in stored.keys() - touched if target.bucket_of(part) in buckets]:
-        changed = changes.select(*target.key).distinct()
-        held = read(others).join(changed, list(target.key), "semi")
-        touched |= {part for (part,) in held.select(target.partition).distinct().collect()}
+        # Keys that merely share a hash cost a needless rewrite, and nothing else.
+        key_hash = F.xxhash64(*target.key).alias(_KEY_HASH)
+        changed = changes.select(key_hash)
+        changed = F.broadcast(changed) if fits_broadcast(changed) else changed.distinct()
+        held = read(others).select(key_hash, target.partition.alias("part")).join(changed, _KEY_HASH, "semi")
+        touched.update(held.agg(F.collect_set("part")).collect()[0][0])
     rows = changes.unionByName(read(stored.keys() & touched))
     target.replace(touched, latest_rows(rows, target.key, order_by))
 

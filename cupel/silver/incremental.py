@@ -33,12 +33,11 @@ def unloaded_rows(
     if not files or not silver.folder(dataset.name).exists():
         return read(files) if files else None
     offered = small_frame(silver.spark, [(path,) for path in files], "source string")
-    held = silver.folder(dataset.name).sources()
-    new = offered.join(held.where("only_partition IS NULL"), "source", "anti").join(held, "source", "left")
-    # A backfill has already taken its own year out of the files that it saw.
-    backfilled: dict[str, set[int]] = {}
-    for path, year in new.collect():
-        backfilled.setdefault(path, set()).update({year} - {None})
+    taken: dict[str, set[int | None]] = {path: set() for path in files}
+    for path, year in silver.folder(dataset.name).sources().join(offered, "source", "semi").collect():
+        taken[path].add(year)
+    # A load has taken all of a file, and a backfill only its own year.
+    backfilled = {path: years for path, years in taken.items() if None not in years}
 
     def without(years: frozenset[int]) -> DataFrame:
         rows = read([path for path, own in backfilled.items() if own == years])

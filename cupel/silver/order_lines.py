@@ -1,7 +1,7 @@
 """Silver sales with each order line held once, in its latest version."""
 
 import json
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import partial
 from operator import call
 
@@ -55,16 +55,27 @@ def merge_order_lines(batch: DataFrame, batch_no: int, silver: SilverLayer, anew
 
     Rows without a key go to a quarantine under ``batch_no``. A batch may be replayed, also after a stop.
     """
+    _prepare_merge(batch, batch_no, silver, anew)()
+
+
+def _prepare_merge(batch: DataFrame, batch_no: int, silver: SilverLayer, anew: bool = False) -> Callable[[], object]:
+    """Store the batch in silver form, noting the partitions that it falls in, and give the step that merges it."""
     target, quarantine = order_lines_folder(silver), BatchFolder(silver.spark, storage.join(silver.root, KEYLESS_LINES))
-    parts = F.collect_set(F.when(~lacks_line_key(), target.partition))
-    stored, measured = materialize_measured(_with_source_number(batch), "sales-batch", parts=parts)
-    lines = silver.without_purged(SALES, SALES.to_silver(stored.where(~lacks_line_key())))
-    if anew:
-        merge = partial(target.replace, target.current(), latest_rows(lines, LINE_KEY, PRECEDENCE))
-    else:
-        merge = partial(merge_into_partitions, target, lines, measured["parts"], PRECEDENCE)
-    keyless = in_few_files(stored.where(lacks_line_key()).select(*batch.columns))
-    run_concurrently(silver.spark, call, [merge, partial(quarantine.write, batch_no, keyless)])
+    typed = SALES.to_silver(_with_source_number(batch.withColumn("keyless", F.when(lacks_line_key(), F.struct("*")))))
+    parts = F.collect_set(F.when(F.col("keyless").isNull(), target.partition))
+    stored, measured = materialize_measured(typed, "sales-batch", parts=parts)
+    lines = silver.without_purged(SALES, stored.where("keyless IS NULL").drop("keyless"))
+
+    def merge() -> None:
+        if anew:
+            target.replace(target.current(), latest_rows(lines, LINE_KEY, PRECEDENCE))
+        else:
+            merge_into_partitions(target, lines, measured["parts"], PRECEDENCE)
+
+    def set_aside() -> None:
+        quarantine.write(batch_no, in_few_files(stored.where("keyless IS NOT NULL").select("keyless.*")))
+
+    return partial(run_concurrently, silver.spark, call, [merge, set_aside])
 
 
 def merge_new_files(files: Sequence[str], silver: SilverLayer) -> None:
@@ -107,6 +118,10 @@ def file_years(sales: DataFrame) -> list[int]:
 def silver_sales_upsert(spark: SparkSession, data_dir: str, silver: str | None = None) -> DataFrame:
     """Merge the annual sales files one by one, so that re-sent and corrected lines replace earlier ones."""
     sales, layer = SALES.source_rows(spark, data_dir), SilverLayer(spark, silver)
-    for year in file_years(sales):
-        merge_order_lines(sales.where(F.col("file_year") == year), year, layer)
+
+    def prepare(year: int) -> Callable[[], object]:
+        return _prepare_merge(sales.where(F.col("file_year") == year), year, layer)
+
+    for merge in run_concurrently(spark, prepare, file_years(sales)):
+        merge()
     return read_order_lines(layer)

@@ -26,7 +26,7 @@ from cupel.functions.csv_records import (
     without_carriage_return,
 )
 from cupel.functions.evaluation import computed_once
-from cupel.functions.text import column, empty_to_null, quote_name
+from cupel.functions.text import column, quote_name
 from cupel.sources import storage
 from cupel.sources.csv_pieces import MAX_RECORD_BYTES, CsvFiles
 from cupel.sources.tables import source_files
@@ -92,23 +92,26 @@ def parse_pieces(pieces: DataFrame, schema: str, *further: Column) -> DataFrame:
 
 
 @cache
-def _record_columns() -> tuple[Column, Column, Column]:
+def _record_columns() -> tuple[Column, ...]:
     """Building expressions takes longer than reading a small file, so they are kept."""
-    text = without_byte_order_mark(F.make_valid_utf8(F.concat("header", "content").cast("string")))
-    record = without_carriage_return(F.col("record"))
-    fields = F.when(F.octet_length("record") < MAX_RECORD_BYTES, split_record(record, EXPORT_FIELD))
+    text = F.make_valid_utf8(without_byte_order_mark(F.concat("header", "content").cast("string")))
+    # Unquoting here, not column by column, keeps the generated method small enough for the JVM to compile it.
+    unquoted = F.transform(split_record(F.col("record"), EXPORT_FIELD), unquote)
+    values = F.when(F.col("record").contains('"'), unquoted).otherwise(F.split("record", ","))
+    fields = F.when(F.octet_length("record") < MAX_RECORD_BYTES, values)
     return (
         computed_once(text).alias("text"),
         F.posexplode(records_in(F.col("text"))).alias("number", "record"),
+        without_carriage_return(F.col("record")).alias("record"),
         computed_once(fields).alias("fields"),
     )
 
 
 def _records(pieces: DataFrame) -> DataFrame:
-    """The ``fields`` of each record, and its ``number`` in its piece, where the header has 0."""
-    text, records, fields = _record_columns()
-    numbered = pieces.select("path", text).select("path", records)
-    return numbered.where("record NOT IN ('', '\\r')").select("path", "number", fields)
+    """The unquoted ``fields`` of each record, and its ``number`` in its piece, where the header has 0."""
+    text, records, record, fields = _record_columns()
+    filled = pieces.select("path", text).select("path", records).where("record NOT IN ('', '\\r')")
+    return filled.select("path", "number", record).select("path", "number", fields)
 
 
 @cache
@@ -117,9 +120,7 @@ def _parsing(schema: str) -> tuple[Column, list[Column]]:
     columns = StructType.fromDDL(schema)
     messages = (F.concat(F.lit(complaint), "path", F.lit("\n")) for complaint in _COMPLAINTS.values())
     wrong_header, malformed = map(F.raise_error, messages)
-    # Quotes are left out on both sides, as a lambda over the fields would keep the whole scan from being compiled.
-    expected = "\n".join(columns.names).replace('"', "")
-    is_expected = F.lower(F.replace(F.array_join("fields", "\n"), F.lit('"'))) == F.lower(F.lit(expected))
+    is_expected = F.lower(F.array_join("fields", "\n")) == F.lower(F.lit("\n".join(columns.names)))
     fits = F.size("fields") == len(columns)
     is_data = (
         F.when(F.col("number") == 0, F.when(fits & is_expected, False).otherwise(wrong_header))
@@ -128,17 +129,16 @@ def _parsing(schema: str) -> tuple[Column, list[Column]]:
     )
 
     def value(place: int, field: StructField) -> Column:
-        text = empty_to_null(unquote(F.get("fields", place)))
-        if field.dataType == StringType():
-            return text.alias(field.name)
-        return F.when(text.isNotNull(), F.coalesce(text.try_cast(field.dataType), malformed)).alias(field.name)
+        text = F.get("fields", place)
+        typed = text if field.dataType == StringType() else F.coalesce(text.try_cast(field.dataType), malformed)
+        return F.when(text != "", typed).alias(field.name)
 
     return is_data, [value(place, field) for place, field in enumerate(columns)]
 
 
 def _text_schema(pieces: DataFrame) -> str:
     """The names in the first file's header, as text columns."""
-    header = _records(pieces).where("number = 0").select(F.transform("fields", unquote), "path").first()
+    header = _records(pieces).where("number = 0").select("fields", "path").first()
     if header is None:
         raise MissingDatasetError("the CSV files are empty, so their columns aren't known")
     if header[0] is None:
