@@ -12,16 +12,18 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cupel.llm.columns import let, text_or_empty
+from cupel.llm.columns import let, text_or_empty, unused_name
 
-# A token is a word, at most 16 characters of an unbroken run, or one character of Thai, Lao, kana or Han script.
-TOKEN = r"[^\s\u0e00-\u0eff\u3040-\u9fff]{1,16}|\S"
+# A token is a word, or 16 characters of a longer one. Many of the scripts from Thai on are written without spaces, so
+# there it is one character.
+TOKEN = r"[!-\u0dff]{1,16}+|\S"
 
 _DIGITS_PER_COORDINATE = 8
 
-# Sorting is on plain integers, whose lowest bits say where in the text a k-mer stands.
+# An entry is one integer, so that sorting is quick. From the top it holds a coordinate, a deal, a hash and a place.
 _PLACE_BITS = 26
 _PLACE_MASK = (1 << _PLACE_BITS) - 1
+_LEAST_HASH_BITS = 10
 
 
 @dataclass(frozen=True)
@@ -39,8 +41,10 @@ class OrderMinHash:
     coordinates: int = 64
 
     def __post_init__(self):
-        if min(self.kmer_tokens, self.selected, self.coordinates) < 1 or self.coordinates * self._draws > 1 << 26:
-            raise ValueError("sizes must be positive, and small enough to leave room for ranks in 64 bits")
+        if min(self.kmer_tokens, self.selected, self.coordinates - 1) < 1 or self.coordinates.bit_count() != 1:
+            raise ValueError("sizes must be positive, and the number of coordinates a power of two")
+        if self._deal_shift < _PLACE_BITS + _LEAST_HASH_BITS:
+            raise ValueError("so many coordinates and k-mers leave no room for their ranks in 64 bits")
 
     @property
     def _draws(self) -> int:
@@ -48,92 +52,101 @@ class OrderMinHash:
         return self.coordinates * (2 * self.selected + 3)
 
     @property
-    def _rank_bits(self) -> int:
-        return 63 - _PLACE_BITS - self.coordinates.bit_length()
+    def _coordinate_shift(self) -> int:
+        return 64 - self.coordinates.bit_length()
 
-    def fingerprint(self, text: Column) -> Column:
-        """The fingerprint of ``text`` as hexadecimal digits. Texts that differ only in white space share it."""
+    @property
+    def _deal_shift(self) -> int:
+        return self._coordinate_shift - self._draws.bit_length()
+
+    def add_fingerprints(self, rows: DataFrame, text: Column, into: str) -> DataFrame:
+        """``rows`` with the fingerprint of ``text`` in hexadecimal. Texts that differ only in spacing share it."""
+        steps = []
+
+        def step(value: Column) -> Column:
+            """As a column of its own, a value is computed once, and by compiled code outside its lambdas."""
+            nonlocal rows
+            steps.append(unused_name("step"))
+            rows = rows.withColumn(steps[-1], value)
+            return F.col(steps[-1])
+
+        # Both ends count as tokens, so that even the empty text has a k-mer.
+        opening, closing = F.array_repeat(F.lit(""), self.kmer_tokens - 1), F.array(F.lit(""))
+        kmers = step(self._kmers(step(F.concat(opening, F.regexp_extract_all(text, F.lit(TOKEN), 0), closing))))
+        ordered = step(F.sort_array(kmers))
+        repeats = step(F.filter(ordered, lambda entry, at: _agree(entry, F.get(ordered, at - 1), _PLACE_BITS)))
+        occurrences = step(F.concat(F.array_except(ordered, repeats), self._numbered(repeats)))
+        ranked = step(F.sort_array(F.concat(occurrences, self._further_deals(occurrences), self._stand_ins())))
+        fingerprint = let(self._minimal(ranked), lambda minimal: self._hashed_tuples(minimal, kmers))
+        # Pushed down, a later filter on the result would take all steps into each other's lambdas. Spark pushes
+        # none past this condition, which always holds, and still skips the work if the result isn't used.
+        return rows.withColumn(into, F.when(F.spark_partition_id() >= 0, fingerprint)).drop(*steps)
+
+    def _entry(self, hashed: Column, place: Column) -> Column:
+        """An entry of the first deal."""
+        deal_mask = (1 << self._coordinate_shift) - (1 << self._deal_shift)
+        return hashed.bitwiseAND((1 << 63) - 1 - deal_mask - _PLACE_MASK).bitwiseOR(place.bitwiseAND(_PLACE_MASK))
+
+    def _rehashed(self, entry: Column, salt: Column) -> Column:
+        return self._entry(F.xxhash64(F.shiftright(entry, _PLACE_BITS), salt), entry)
+
+    def _kmers(self, tokens: Column) -> Column:
+        """An entry for each k-mer, in the order of the text."""
 
-        def from_kmers(kmers: Column) -> Column:
-            minimal = let(let(_occurrences(kmers), self._ranked), self._minimal)
-            return let(minimal, lambda chosen: self._hashed_tuples(chosen, kmers))
+        def kmer(first: Column, at: Column) -> Column:
+            return self._entry(F.xxhash64(first, *(tokens[at + step] for step in range(1, self.kmer_tokens))), at)
 
-        return let(self._kmers(text), from_kmers)
+        return F.transform(F.slice(tokens, 1, F.size(tokens) - self.kmer_tokens + 1), kmer)
 
-    def _kmers(self, text: Column) -> Column:
-        """A hash of each k-mer in text order. Both ends count as tokens, so even the empty text has one."""
-        tokens = F.regexp_extract_all(text, F.lit(TOKEN), 0)
-        padded = F.concat(F.array_repeat(F.lit(""), self.kmer_tokens - 1), tokens, F.array(F.lit("")))
+    def _numbered(self, repeats: Column) -> Column:
+        """The sorted later occurrences of k-mers, each hashed anew with how many equal ones precede it."""
 
-        def hashed(line: Column) -> Column:
-            firsts = F.sequence(F.lit(0), F.size(line) - self.kmer_tokens)
-            return F.transform(firsts, lambda at: F.xxhash64(*(line[at + step] for step in range(self.kmer_tokens))))
+        def counting(ends: Column) -> Column:
+            lengths = F.transform(ends, lambda end, at: end - F.nvl(F.get(ends, at - 1), F.lit(0)))
+            return F.flatten(F.transform(lengths, lambda length: F.sequence(F.lit(1), length)))
 
-        return let(padded, hashed)
+        def run_end(entry: Column, at: Column) -> Column:
+            return F.when(_agree(entry, F.get(repeats, at + 1), _PLACE_BITS), 0).otherwise(at + 1)
 
-    def _ranked(self, occurrences: Column) -> Column:
-        """All deals of the occurrences, as sorted integers made of coordinate, deal, hash and place."""
-        hash_bits = self._rank_bits - self._draws.bit_length()
-        hash_mask = (1 << hash_bits) - 1 << _PLACE_BITS
+        def renamed(numbers: Column) -> Column:
+            return F.transform(repeats, lambda entry, at: self._rehashed(entry, -numbers[at]))
 
-        def entry(occurrence: Column, deal: Column) -> Column:
-            hashed = F.xxhash64(F.shiftright(occurrence, _PLACE_BITS), deal)
-            coordinate = F.shiftleft(F.pmod(hashed, F.lit(self.coordinates)), self._rank_bits + _PLACE_BITS)
-            rank = F.shiftleft(deal, hash_bits + _PLACE_BITS).bitwiseOR(hashed.bitwiseAND(hash_mask))
-            return coordinate.bitwiseOR(rank).bitwiseOR(occurrence.bitwiseAND(_PLACE_MASK))
+        return let(let(F.array_remove(F.transform(repeats, run_end), 0), counting), renamed)
+
+    def _further_deals(self, occurrences: Column) -> Column:
+        def dealt(deal: Column) -> Column:
+            behind = F.shiftleft(deal, self._deal_shift)
+            return F.transform(occurrences, lambda entry: self._rehashed(entry, deal).bitwiseOR(behind))
 
         deals = F.sequence(F.lit(0), F.ceil(self._draws / F.size(occurrences)) - 1)
-        dealt = F.transform(deals, lambda deal: F.transform(occurrences, lambda occurrence: entry(occurrence, deal)))
-        return F.sort_array(F.concat(F.flatten(dealt), self._stand_ins()))
+        return F.flatten(F.transform(F.array_remove(deals, 0), dealt))
 
     def _stand_ins(self) -> Column:
         """Entries of the last rank that point at the first k-mer, so that every coordinate has enough."""
-        step = 1 << self._rank_bits + _PLACE_BITS
-        last_ranks = F.sequence(F.lit(step - _PLACE_MASK - 1), F.lit(step * self.coordinates), F.lit(step))
+        step = 1 << self._coordinate_shift
+        last_ranks = F.sequence(F.lit(step - _PLACE_MASK - 1), F.lit((1 << 63) - 1), F.lit(step))
         return F.flatten(F.array_repeat(last_ranks, self.selected))
 
     def _minimal(self, ranked: Column) -> Column:
         """The first entries of each coordinate."""
-        shift = self._rank_bits + _PLACE_BITS
 
         def is_early(entry: Column, at: Column) -> Column:
-            earlier = F.get(ranked, at - self.selected)
-            return ~F.shiftright(entry, shift).eqNullSafe(F.shiftright(earlier, shift))
+            return (at < self.selected) | ~_agree(entry, F.get(ranked, at - self.selected), self._coordinate_shift)
 
         return F.filter(ranked, is_early)
 
     def _hashed_tuples(self, minimal: Column, kmers: Column) -> Column:
         def digits(coordinate: Column) -> Column:
-            own = F.slice(minimal, coordinate * self.selected + 1, self.selected)
-            places = F.sort_array(F.transform(own, lambda entry: entry.bitwiseAND(_PLACE_MASK)))
-            hashed = F.xxhash64(coordinate, F.transform(places, lambda place: kmers[place]))
+            own = (minimal[coordinate * self.selected + at] for at in range(self.selected))
+            places = F.sort_array(F.array(*(entry.bitwiseAND(_PLACE_MASK) for entry in own)))
+            hashed = F.xxhash64(coordinate, F.transform(places, lambda at: F.shiftright(kmers[at], _PLACE_BITS)))
             return F.lpad(F.hex(F.shiftrightunsigned(hashed, 32)), _DIGITS_PER_COORDINATE, "0")
 
         return F.lower(F.array_join(F.transform(F.sequence(F.lit(0), F.lit(self.coordinates - 1)), digits), ""))
 
 
-def _occurrences(kmers: Column) -> Column:
-    """For each k-mer a hash of it and of how many equal ones precede it, with its place in the lowest bits."""
-
-    def with_place(hashed: Column, place: Column) -> Column:
-        return hashed.bitwiseAND(~_PLACE_MASK).bitwiseOR(place.bitwiseAND(_PLACE_MASK))
-
-    def kmer_of(entry: Column) -> Column:
-        return F.shiftright(entry, _PLACE_BITS)
-
-    def number(ordered: Column) -> Column:
-        indices = F.sequence(F.lit(1), F.size(ordered))
-        run_ends = F.filter(indices, lambda at: ~kmer_of(ordered[at - 1]).eqNullSafe(kmer_of(F.get(ordered, at))))
-        numbers = let(run_ends, _counting_within_runs)
-        return F.zip_with(ordered, numbers, lambda entry, nth: with_place(F.xxhash64(kmer_of(entry), nth), entry))
-
-    return let(F.sort_array(F.transform(kmers, with_place)), number)
-
-
-def _counting_within_runs(ends: Column) -> Column:
-    """1, 2, 3 and so on, starting anew after each of ``ends``."""
-    lengths = F.transform(ends, lambda end, at: end - F.nvl(F.get(ends, at - 1), F.lit(0)))
-    return F.flatten(F.transform(lengths, lambda length: F.sequence(F.lit(1), length)))
+def _agree(entry: Column, other: Column, from_bit: int) -> Column:
+    return entry.bitwiseXOR(other) < 1 << from_bit
 
 
 def fingerprint_documents(
@@ -142,8 +155,9 @@ def fingerprint_documents(
     """``documents`` with the fingerprint of each whole text in the column ``into``, which replaces its namesake.
 
     A null text is empty, equal texts have equal fingerprints, and every row stays, repeated ones too.
+    An empty table gives an empty one.
     """
-    return documents.withColumn(into, scheme.fingerprint(text_or_empty(text_column)))
+    return scheme.add_fingerprints(documents, text_or_empty(text_column), into)
 
 
 def likeness(fingerprint: Column, other: Column) -> Column:

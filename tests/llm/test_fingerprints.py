@@ -40,17 +40,19 @@ def test_likeness_follows_edits_moves_and_repeats(spark):
         (text, words(random, 300)),
         (["a"] * 100 + ["b"] * 100, ["b"] * 100 + ["a"] * 100),
     ]
-    scheme = OrderMinHash(coordinates=1_500)
+    scheme = OrderMinHash(coordinates=2_048)
     rows = small_frame(spark, [map(" ".join, pair) for pair in pairs], "one string, other string")
-    printed = rows.select(*(scheme.fingerprint(F.col(name)).alias(name) for name in rows.columns))
-    found = [row[0] for row in printed.select(likeness(F.col("one"), F.col("other"))).collect()]
+    for name in rows.columns:
+        rows = fingerprint_documents(rows, scheme, text_column=name, into=name)
+    found = [row[0] for row in rows.select(likeness(F.col("one"), F.col("other"))).collect()]
     assert found == pytest.approx([exact_likeness(*pair) for pair in pairs], abs=0.04)
     assert found[0] == 1
 
 
 def test_only_equal_texts_share_a_fingerprint(spark):
     texts = [*ODD_TEXTS, " ".join(words(Random(0), 150_000))]
-    found = [row.fingerprint for row in in_order(fingerprint_documents(documents(spark, texts * 2)))]
+    printed = fingerprint_documents(documents(spark, texts * 2))
+    found = [row.fingerprint for row in in_order(printed.where("fingerprint != ''"))]
     assert found[: len(texts)] == found[len(texts) :]
     assert found[0] == found[1] == found[2]
     assert len(set(found)) == len(texts) - 2
