@@ -129,7 +129,8 @@ class SilverLayer:
         for number in storage.numbered(self.spark, self.root, _RELEASE)[-1:]:
             released = json.loads(storage.read_text(self.spark, storage.join(self.root, f"{_RELEASE}{number}")))
             for name, snapshot in released.items():
-                self.folder(name).publish(snapshot)
+                if storage.exists(self.spark, (folder := self.folder(name)).path(snapshot)):
+                    folder.publish(snapshot)
         return {name: self.folder(name).current_number() for name in names}
 
     def load_tables(self, data_dir: str, datasets: Sequence[Dataset] = SERVED) -> None:

@@ -85,7 +85,7 @@ def csv_files(spark: SparkSession, patterns: Sequence[str]) -> list[str]:
 def parse_pieces(pieces: DataFrame, schema: str, *further: Column) -> DataFrame:
     """The rows of ``CsvFiles.pieces``, and ``further`` expressions over their ``path``.
 
-    Records end with LF or CRLF, empty lines are skipped, and bytes that aren't UTF-8 read as U+FFFD.
+    Records end with LF or CRLF, empty lines after the header are skipped, and bytes that aren't UTF-8 read as U+FFFD.
     """
     is_data, values = _parsing(schema)
     return _records(pieces).where(is_data).select(*values, *further)
@@ -110,7 +110,7 @@ def _record_columns() -> tuple[Column, ...]:
 def _records(pieces: DataFrame) -> DataFrame:
     """The unquoted ``fields`` of each record, and its ``number`` in its piece, where the header has 0."""
     text, records, record, fields = _record_columns()
-    filled = pieces.select("path", text).select("path", records).where("record NOT IN ('', '\\r')")
+    filled = pieces.select("path", text).select("path", records).where("number = 0 OR record NOT IN ('', '\\r')")
     return filled.select("path", "number", record).select("path", "number", fields)
 
 

@@ -16,19 +16,18 @@ SCHEMA = "file_path string, modified_at timestamp, split_start bigint, text stri
 NAMED_AS_COMPRESSED = r"_metadata.file_name RLIKE '(?i)[.](gz|gzip|bz2|deflate|lz4|snappy|zst|zstd)$'"
 
 
-def read_lines(spark: SparkSession, patterns: Sequence[str], files_where: str = "true") -> DataFrame:
+def read_lines(spark: SparkSession, patterns: Sequence[str]) -> DataFrame:
     """The lines of all files below ``patterns``, cut at line feeds only, whatever the files' endings.
 
     Large files are read in splits. The columns are those of ``origin_columns``, ``text``, and
-    ``position``, which rises within a split. ``files_where`` is a condition on ``_metadata``;
-    files that fail it aren't opened.
+    ``position``, which rises within a split.
     """
     present = [pattern for pattern in patterns if storage.matching(spark, pattern)]
     if not present:
         return small_frame(spark, [], SCHEMA)
 
     def files(file_format: str) -> DataFrame:
-        return spark.read.load(present, file_format, lineSep="\n", recursiveFileLookup=True).where(files_where)
+        return spark.read.load(present, file_format, lineSep="\n", recursiveFileLookup=True)
 
     plain = files("text").where(f"NOT {NAMED_AS_COMPRESSED}").select(*origin_columns(), F.col("value").alias("text"))
     # Only the binary reader, which takes a file at a time, leaves misnamed plain text as it is.

@@ -103,7 +103,7 @@ def test_a_plain_file_that_is_named_as_compressed_is_read(spark, tmp_path):
 
 
 @pytest.mark.parametrize(("rows", "note"), [(1, "x"), (200, "x"), (200, "x\ny")])
-@pytest.mark.parametrize("header", [("b", "a"), ("a", "b", "c")])
+@pytest.mark.parametrize("header", [("b", "a"), ("a", "b", "c"), ()])
 def test_a_file_with_another_header_is_refused_by_name(spark, tmp_path, header, rows, note):
     write_csv(tmp_path / "right.csv", [("A", "B"), ("1", "2")])
     write_csv(tmp_path / "wrong.csv", [header, *[(note,) * len(header)] * rows])
