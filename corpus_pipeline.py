@@ -15,8 +15,10 @@ from pyspark.sql import functions as F
 from cupel.llm.contamination import drop_contaminated
 from cupel.llm.near_duplicates import drop_near_duplicates
 from cupel.llm.personal_data import default_span_model, redact_personal_data
+from cupel.llm.piece_models import read_piece_model
+from cupel.llm.pieces import encode_documents
 from cupel.llm.quality import score_quality
-from cupel.llm.queries import quality_model, with_checked_tokens
+from cupel.llm.queries import quality_model
 from cupel.session import build_session
 from cupel.sources.scratch import disposable_scratch, materialize
 from cupel.sources.tables import read_table
@@ -46,7 +48,7 @@ def redact(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
 
 def encode(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """All documents with token ids in place of their text, and whether those decode to it. Null has no ids."""
-    return with_checked_tokens(docs).drop("text")
+    return encode_documents(docs, read_piece_model(), verify=True).drop("text")
 
 
 STAGES = [

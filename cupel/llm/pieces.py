@@ -20,9 +20,13 @@ REMEMBERED_BYTES = 64 << 20
 _ENTRY_BYTES = 130
 
 
-def encode_documents(documents: DataFrame, model: PieceModel, *, text_column: str = "text") -> DataFrame:
+def encode_documents(
+    documents: DataFrame, model: PieceModel, *, verify: bool = False, text_column: str = "text"
+) -> DataFrame:
     """``documents`` with the ``token_ids`` of each whole text, the same that SentencePiece gives, and ``n_tokens``.
 
+    With ``verify``, the ids are decoded in the same pass, and ``round_trip`` says whether that gave the text back.
+
     No start or end marks are added, and a null or empty text has no ids. As in SentencePiece, the
     character U+2581 reads as a space. Every row stays, and columns named like the results are replaced.
     """
@@ -30,10 +34,13 @@ def encode_documents(documents: DataFrame, model: PieceModel, *, text_column: st
 
     def encode(texts: pa.Array) -> dict:
         ids = _built_once(shared, Encoder).encode(texts)
-        return {"token_ids": ids, "n_tokens": ids.value_lengths().cast(pa.int64())}
+        result = {"token_ids": ids, "n_tokens": ids.value_lengths().cast(pa.int64())}
+        if verify:
+            result["round_trip"] = pc.equal(_built_once(shared, Decoder).decode(ids), texts.cast(pa.binary()))
+        return result
 
-    text = F.make_valid_utf8(text_or_empty(text_column))
-    return annotate(documents, encode, "token_ids array<int>, n_tokens bigint", text)
+    schema = "token_ids array<int>, n_tokens bigint" + (", round_trip boolean" if verify else "")
+    return annotate(documents, encode, schema, F.make_valid_utf8(text_or_empty(text_column)))
 
 
 def decode_documents(
@@ -60,9 +67,9 @@ def _broadcast(documents: DataFrame, model: PieceModel) -> Broadcast:
 
 def _built_once(shared: Broadcast, kind: type):
     fields, built = shared.value
-    if not built:
-        built["coder"] = kind(PieceModel(*fields))
-    return built["coder"]
+    if kind.__name__ not in built:
+        built[kind.__name__] = kind(PieceModel(*fields))
+    return built[kind.__name__]
 
 
 class Encoder:

@@ -34,7 +34,7 @@ def quality_model(spark: SparkSession, data_dir: str) -> QualityModel:
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's quality score and verdict, and whether it was held out from learning."""
+    """Each document's quality score and predicted label, and whether it was held out from learning."""
     scored = score_quality(_texts(spark, data_dir), quality_model(spark, data_dir))
     return scored.select("doc_id", is_held_out(F.col("doc_id")).alias("held_out"), "score", "predicted")
 
@@ -96,14 +96,10 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's SentencePiece ids, and whether decoding them gives its text back."""
-    return with_checked_tokens(_texts(spark, data_dir)).select("doc_id", "n_tokens", "token_ids", "round_trip")
-
-
-def with_checked_tokens(documents: DataFrame, model_path: str | None = None) -> DataFrame:
-    """``documents`` with ``token_ids``, ``n_tokens``, and ``round_trip``: whether the ids decode to the text."""
-    model = read_piece_model(model_path)
-    decoded = decode_documents(encode_documents(documents, model), model, into="round_trip")
-    return decoded.withColumn("round_trip", F.col("round_trip") == text_or_empty("text"))
+    model = read_piece_model()
+    decoded = decode_documents(encode_documents(_texts(spark, data_dir), model), model, into="decoded")
+    round_trip = (F.col("decoded") == text_or_empty("text")).alias("round_trip")
+    return decoded.select("doc_id", "n_tokens", "token_ids", round_trip)
 
 
 def _texts(spark: SparkSession, data_dir: str) -> DataFrame:

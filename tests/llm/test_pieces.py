@@ -82,6 +82,11 @@ def test_documents_survive_the_round_trip(spark, model, library):
     assert all(row.n_tokens == len(row.token_ids) for row in rows)
 
 
+def test_verifying_finds_the_one_character_that_does_not_come_back(spark, model):
+    rows = in_order(encode_documents(documents(spark, [f"a{SPACE_MARK}b", "a  b", None]), model, verify=True))
+    assert [row.round_trip for row in rows] == [False, True, True]
+
+
 def test_odd_ids_are_decoded(spark, model, library):
     word, broken = library.encode("word"), library.piece_to_id("<0xC3>")
     lists = [None, [], [1, *word, 2], [*word, None], [*word, 10**6], [broken, *word]]
