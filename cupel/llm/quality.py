@@ -31,6 +31,9 @@ TERMS = WORD_TERMS + _SHAPE_TERMS + len(PHRASE_WORDS) * _REPEAT_TERMS
 # Unit vectors are rounded to this many steps. Their products are then exact in single precision, in any order.
 _STEPS = 2048
 
+# A neighbour's weight falls by a factor of e for each such step that its cosine lies below the nearest one's.
+TEMPERATURE = 0.02
+
 
 class QualityModel(NamedTuple):
     """The ``projection`` from terms to the latent space, and the labelled ``examples`` in it."""
@@ -74,6 +77,7 @@ def score_quality(
     model: QualityModel,
     *,
     neighbours: int = 15,
+    temperature: float = TEMPERATURE,
     threshold: float = 0.3,
     text_column: str = "text",
 ) -> DataFrame:
@@ -82,19 +86,26 @@ def score_quality(
     Every whole text is compared with every example, a block of texts at a time. Examples that tie
     with the last of the ``neighbours`` vote too. ``predicted`` is 1 from ``threshold`` on.
 
+    A vote weighs ``exp(cosine / temperature)``. The cosines themselves differ too little: under
+    them, many remote examples would outvote the few close ones of a rare kind of text.
+
     A text that resembles no example scores 0, as do null texts, texts without words, and all texts
     under a model without examples. Every row stays, and columns named like the results are replaced.
     """
+    if neighbours < 1 or temperature <= 0:
+        raise ValueError("the number of neighbours and the temperature must be positive")
     shared = documents.sparkSession.sparkContext.broadcast(tuple(model))
 
     def vote(texts: pa.Array) -> dict:
-        scores = neighbour_votes(texts, QualityModel(*shared.value), neighbours)
+        scores = neighbour_votes(texts, QualityModel(*shared.value), neighbours, temperature)
         return {"score": scores, "predicted": (scores >= threshold).astype(np.int32)}
 
     return annotate(documents, vote, "score double, predicted int", text_or_empty(text_column))
 
 
-def neighbour_votes(texts: pa.Array, model: QualityModel, neighbours: int) -> np.ndarray:
+def neighbour_votes(
+    texts: pa.Array, model: QualityModel, neighbours: int, temperature: float = TEMPERATURE
+) -> np.ndarray:
     """The scores of one block of texts."""
     if not len(model.labels):
         return np.zeros(len(texts))
@@ -102,7 +113,8 @@ def neighbour_votes(texts: pa.Array, model: QualityModel, neighbours: int) -> np
     last = max(len(model.labels) - neighbours, 0)
     least = np.maximum(np.partition(cosines, last, axis=1)[:, [last]], 1)
     rows, voters = np.divmod(np.flatnonzero(cosines >= least), len(model.labels))
-    weights = cosines[rows, voters]
+    behind_nearest = cosines.max(axis=1)[rows] - cosines[rows, voters].astype(np.float64)
+    weights = np.exp(-behind_nearest / (temperature * _STEPS**2))
     in_favour = np.bincount(rows, weights * model.labels[voters], len(texts))
     return in_favour / np.maximum(np.bincount(rows, weights, len(texts)), 1)
 

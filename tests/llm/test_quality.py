@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from cupel.llm.quality import _latent, fit_quality_model, neighbour_votes, score_quality, term_vectors
+from cupel.llm.quality import _STEPS, _latent, fit_quality_model, neighbour_votes, score_quality, term_vectors
 from cupel.sources.tables import small_frame
 from tests.llm.corpora import ODD_TEXTS, assert_copes_with_odd_tables, documents, in_order, with_ids, words
 
@@ -45,13 +45,21 @@ def test_votes_are_weighted_by_cosine_and_ties_all_vote(model):
     noisy = model._replace(examples=doubled, labels=np.random.default_rng(0).integers(0, 2, len(doubled)))
     texts = pa.array([text for text, _ in labelled_texts(2, 20)])
     vectors = _latent(term_vectors(texts), model.projection)
-    for vector, score in zip(vectors, neighbour_votes(texts, noisy, 5), strict=True):
+    for vector, score in zip(vectors, neighbour_votes(texts, noisy, 5, 0.05), strict=True):
         cosines = [sum(int(a) * int(b) for a, b in zip(vector, example, strict=True)) for example in doubled]
         least = sorted(cosines)[-5]
         votes = [(cosine, label) for cosine, label in zip(cosines, noisy.labels, strict=True) if cosine >= least]
         assert len(votes) > 5
-        weights, labels = zip(*votes, strict=True)
-        assert score == pytest.approx(np.average(labels, weights=weights))
+        products, labels = np.array(votes).T
+        assert score == pytest.approx(np.average(labels, weights=np.exp(products / _STEPS**2 / 0.05)))
+
+
+def test_a_few_close_examples_outweigh_many_remote_ones(spark):
+    good, rare = ([gap.join(words(Random(seed), 200)) for seed in range(50)] for gap in (" ", " | "))
+    labels = small_frame(spark, enumerate([1] * 40 + [0] * 2), LABELS)
+    lopsided = fit_quality_model(documents(spark, good[:40] + rare[40:42]), labels)
+    scored = in_order(score_quality(documents(spark, good[42:] + rare[42:]), lopsided))
+    assert [row.predicted for row in scored] == [1] * 8 + [0] * 8
 
 
 def test_the_end_of_a_long_text_counts(model):
