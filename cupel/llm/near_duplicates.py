@@ -9,7 +9,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cupel.llm.batches import annotate, numbered, spread
+from cupel.llm.batches import annotate, lists_by_row, numbered, spread
 from cupel.llm.columns import record, text_or_empty, unused_name
 from cupel.llm.darts import WeightedSets, dart_signatures
 from cupel.llm.sampling import draw
@@ -26,6 +26,8 @@ _SAMPLED_SHARE = 0.02
 _CROWD_IN_SAMPLE = 10
 _MAX_CROWDED = 100_000
 
+_SHINGLE_LISTS = "shingle array<bigint>, weight array<bigint>, total bigint"
+
 
 @dataclass(frozen=True)
 class Likeness:
@@ -36,7 +38,8 @@ class Likeness:
     compared if their signatures agree in one of ``bands`` bands of ``band_width`` coordinates, which
     the defaults fail to do for 1 in 17,000 pairs at 0.8, and for fewer than 1 in 10**10 at 0.9.
 
-    A task compares about ``tile_bytes`` of text with as much at a time. That never changes the result.
+    A task compares about ``tile_bytes`` of text with as much at a time. A bucket in which more than
+    ``direct_probes`` texts would have to meet all others is thinned out first. Neither loses a link.
     """
 
     shingle_words: int = 5
@@ -44,6 +47,11 @@ class Likeness:
     bands: int = 32
     band_width: int = 6
     tile_bytes: int = 2 << 20
+    direct_probes: int = 128
+
+    def __post_init__(self):
+        if min(self.shingle_words, self.bands, self.band_width, self.tile_bytes) < 1 or not 0 < self.threshold <= 1:
+            raise ValueError("sizes must be positive, and the threshold above 0 and at most 1")
 
 
 def near_duplicate_classes(
@@ -54,6 +62,7 @@ def near_duplicate_classes(
     Exact copies are collapsed first. Each bucket's members are then compared with one leader, which
     settles a group of copies in linear time. Where a bucket is left with several classes, the
     members outside its largest class are compared with all members, so no link in it is lost.
+    If they are many, as when texts share a template, an exact bound first rules out the unlike ones.
 
     Null texts and texts without words are copies of each other. Rows that share an integer id are one
     document, linked through any of their texts. A row without an id has a null class. A column called
@@ -105,14 +114,23 @@ def _linked_classes(texts: DataFrame, likeness: Likeness) -> DataFrame:
     candidates = materialize(groups.select("node").distinct(), "candidates")
     candidate_texts = materialize(keep_matching(texts, candidates, "node").distinct(), "candidate-texts")
 
-    with_leader = groups.withColumns({"component": F.col("node"), "is_probe": F.col("node") == F.col("group")})
-    near = connected_components(_confirmed_links(with_leader, candidate_texts, likeness))
-    further = _confirmed_links(_unsettled(groups, near), candidate_texts, likeness)
-    components = connected_components(further.union(near.select("node", "component")).union(copy_links))
+    components = connected_components(_near_links(groups, candidate_texts, likeness).union(copy_links))
     smallest = materialize(components.groupBy("component").agg(F.min("node").alias("smallest")), "classes")
     return materialize(lookup(components, smallest, "component").select("node", "smallest"), "class-members")
 
 
+def _near_links(groups: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFrame:
+    """Links (``left``, ``right``) that join the same texts as all links within the ``groups``."""
+    near = connected_components(_leader_links(groups, texts, likeness))
+    unsettled, is_costly = _unsettled(groups, near), F.col("probe_count") > likeness.direct_probes
+    if not unsettled.where(is_costly).isEmpty():
+        thinned = _thinned(unsettled.where(is_costly), texts, likeness)
+        near = connected_components(_leader_links(thinned, texts, likeness).union(near))
+        regrouped = thinned.union(unsettled.where(~is_costly).select(*thinned.columns)).distinct()
+        unsettled = _unsettled(materialize(regrouped, "groups"), near)
+    return _confirmed_links(unsettled, texts, likeness).union(near)
+
+
 def _readable(name: str) -> Column:
     return F.make_valid_utf8(F.col(name)).alias(name)
 
@@ -143,16 +161,66 @@ def _led_groups(distinct: DataFrame) -> DataFrame:
     return entries.select(group.alias("group"), "node", "size").dropna().distinct()
 
 
+def _leader_links(groups: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFrame:
+    """The links from each group's leader to its members."""
+    led = groups.withColumns({"component": F.col("node"), "is_probe": F.col("node") == F.col("group")})
+    return _confirmed_links(led, texts, likeness)
+
+
 def _unsettled(groups: DataFrame, components: DataFrame) -> DataFrame:
     """The ``groups`` that still span several ``components``. Members outside the largest are the probes."""
     placed = groups.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
     shares = placed.groupBy("group", "component").agg(F.sum("size").alias("size"), F.count("*").alias("members"))
     is_open = (F.count("*") > 1) & (F.sum("members") > 2)
-    largest = shares.groupBy("group").agg(F.when(is_open, F.max_by("component", "size")).alias("largest")).dropna()
-    unsettled = lookup(placed, materialize(largest, "open-groups"), "group", count_keys_in=groups).dropna()
+    open_groups = shares.groupBy("group").agg(
+        F.when(is_open, F.max_by("component", "size")).alias("largest"),
+        (F.sum("members") - F.max_by("members", "size")).alias("probe_count"),
+    )
+    unsettled = lookup(placed, materialize(open_groups.dropna(), "open-groups"), "group", count_keys_in=groups).dropna()
     return materialize(unsettled.withColumn("is_probe", F.col("component") != F.col("largest")), "open-members")
 
 
+def _thinned(groups: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFrame:
+    """The members of ``groups`` that have room for any partner there, regrouped under the one with most room.
+
+    Among texts that share one template, that leader is linked to all that remain.
+    """
+    placed = materialize(texts.join(groups.select("node", "component").distinct(), "node"), "placed-texts")
+    members = materialize(groups.join(_overlap_bounds(placed, likeness), "node"), "bounded-members")
+    best = members.groupBy("group").agg(F.min("own").alias("least_own"), F.max_by("node", "room").alias("leader"))
+    able = lookup(members, materialize(best, "new-leaders"), "group").where("room >= least_own")
+    return materialize(able.select(F.col("leader").alias("group"), "node", "size").distinct(), "thinned-groups")
+
+
+def _overlap_bounds(texts: DataFrame, likeness: Likeness) -> DataFrame:
+    """Each ``node`` that could be linked to another component, with its ``own`` weight and its ``room``.
+
+    A text's own weight is that of its shingles which no other component has, and the rest is shared.
+    Its similarity to a text of another component is at most ``shared / (total + the other's own)``.
+    Its room is the largest own weight of a partner at which that bound still reaches the threshold.
+    """
+    versions = texts.withColumn("version", F.xxhash64("text"))
+    listed = annotate(versions, partial(_shingle_lists, likeness=likeness), _SHINGLE_LISTS, _readable("text"))
+    entries = listed.select("node", "component", "version", "total", F.inline(F.arrays_zip("shingle", "weight")))
+    holders = entries.groupBy("shingle").agg((F.min("component") < F.max("component")).alias("are_several"))
+    shared_entries = keep_matching(entries, materialize(holders.where("are_several"), "shared-shingles"), "shingle")
+
+    shared, total = F.sum("weight"), F.col("total")
+    bounds = shared_entries.groupBy("node", "version", "total").agg(
+        (total - shared).alias("own"), (F.ceil(shared / likeness.threshold) - total).alias("room")
+    )
+    return bounds.where("room >= 0").groupBy("node").agg(F.min("own").alias("own"), F.max("room").alias("room"))
+
+
+def _shingle_lists(texts: pa.Array, likeness: Likeness) -> dict:
+    rows, shingles, weights = weighted_shingles(texts, likeness.shingle_words)
+    return {
+        "shingle": lists_by_row(pa.array(shingles.view(np.int64)), rows, len(texts)),
+        "weight": lists_by_row(pa.array(weights), rows, len(texts)),
+        "total": np.bincount(rows, weights).astype(np.int64),
+    }
+
+
 def _confirmed_links(groups: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFrame:
     """Links (``left``, ``right``) that join the same components as all links from a group's probes to its members.
 

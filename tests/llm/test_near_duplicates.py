@@ -8,9 +8,11 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from cupel.llm import near_duplicates
 from cupel.llm.darts import WeightedSets, dart_signatures
 from cupel.llm.near_duplicates import Likeness, drop_near_duplicates, near_duplicate_classes
 from cupel.llm.words import mix
+from tests.helpers import settings
 from tests.llm.corpora import ODD_TEXTS, assert_copes_with_odd_tables, documents, in_order, with_ids, words
 
 
@@ -51,8 +53,11 @@ def edited(random, original, count):
     return changed
 
 
-@pytest.mark.parametrize("tile_bytes", [Likeness.tile_bytes, 12_000])
-def test_classes_are_those_of_comparing_all_pairs(spark, tile_bytes):
+@pytest.mark.parametrize(
+    "likeness, broadcast_limit",
+    [(Likeness(), "10m"), (Likeness(tile_bytes=12_000), "10m"), (Likeness(direct_probes=2), "-1")],
+)
+def test_classes_are_those_of_comparing_all_pairs(spark, likeness, broadcast_limit):
     random = Random(1)
     original, passage, chain = words(random, 120), words(random, 80), [words(random, 100)]
     for _ in range(15):
@@ -64,10 +69,27 @@ def test_classes_are_those_of_comparing_all_pairs(spark, tile_bytes):
     texts = [" ".join(each) for each in chain + around_the_threshold + sharers + twins + [words(random, 50)] * 30]
     texts += [texts[0].upper(), *ODD_TEXTS, *ODD_TEXTS, "a " * 2_500, "a " * 1_000]
     random.shuffle(texts)
-    classed = in_order(near_duplicate_classes(documents(spark, texts), Likeness(tile_bytes=tile_bytes)))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_limit}):
+        classed = in_order(near_duplicate_classes(documents(spark, texts), likeness))
     assert [row.class_id for row in classed] == brute_force(texts)
 
 
+def test_texts_that_share_a_template_only_meet_leaders(spark, monkeypatch):
+    random, compare, probe_counts = Random(3), near_duplicates._confirmed_links, []
+    template = words(random, 104)
+    # With 100 shingles in common, endings of 25 words in all lie exactly at the threshold.
+    texts = [" ".join(template + [f"own{number}x{at}" for at in range(10 + number % 30)]) for number in range(300)]
+
+    def counting(groups, *others):
+        probe_counts.append(groups.where("is_probe AND node != group").count())
+        return compare(groups, *others)
+
+    monkeypatch.setattr(near_duplicates, "_confirmed_links", counting)
+    classed = in_order(near_duplicate_classes(documents(spark, texts), Likeness(direct_probes=0)))
+    assert [row.class_id for row in classed] == brute_force(texts)
+    assert probe_counts == [0, 0, 0]
+
+
 def test_a_crowd_of_near_copies_is_one_class(spark):
     random = Random(2)
     original = words(random, 100)
