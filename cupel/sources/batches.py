@@ -1,16 +1,37 @@
 """Datasets that grow by numbered batches, any of which may be delivered again."""
 
+from collections.abc import Sequence
+from itertools import takewhile
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import LongType, StructField, StructType
 
 from cupel.sources import storage
-from cupel.sources.tables import small_frame
+from cupel.sources.tables import in_few_files, read_parquet_files, small_frame
 
 BATCH = "batch_no"
 
+# The session setting for how many small batches in a row are merged into one folder, and its default.
+MERGED_BATCHES = "spark.cupel.mergedBatches", "16"
+
+# A folder of this size is never rewritten, which bounds the cost of a merge.
+SMALL_BYTES = 128 << 20
+
+
+class _Run(NamedTuple):
+    """The folder that holds the batches ``first`` to ``last``."""
+
+    first: int
+    last: int
+
+    @property
+    def name(self) -> str:
+        return f"{BATCH}={self.first:d}" + (f"..{self.last:d}" if self.last != self.first else "")
+
 
 class BatchFolder:
-    """Parquet under ``root`` with one subfolder per batch.
+    """Parquet under ``root`` with one subfolder per batch, or per run of batches that ``compact`` has merged.
 
     A batch appears only when it is complete. Written again, after a stop or as a replay, it takes
     the place of its own earlier output. That makes appends idempotent.
@@ -22,23 +43,68 @@ class BatchFolder:
 
     def write(self, batch_no: int, rows: DataFrame) -> DataFrame:
         """Store ``rows`` as batch ``batch_no``, and return them as stored."""
-        name = f"{BATCH}={batch_no:d}"
+        return self._write(_Run(batch_no, batch_no), rows)
+
+    def adopt(self, batch_no: int, written: str) -> str:
+        """Let the finished Parquet folder ``written`` become batch ``batch_no``, and return its new path."""
+        run = _Run(batch_no, batch_no)
         with storage.swapping_in(self.spark, self.root) as draft:
-            rows.write.parquet(storage.join(draft, name))
-        return self.spark.read.schema(rows.schema).parquet(storage.join(self.root, name))
+            storage.move(self.spark, written, storage.join(draft, run.name))
+        return self._path(run)
 
     def read(self, schema: StructType | str) -> DataFrame:
         """The rows of all batches, with the columns of ``schema``."""
-        return self.read_numbered(schema).drop(BATCH)
+        return self._read(self._runs()[0], schema)
 
     def read_before(self, batch_no: int, schema: StructType | str) -> DataFrame:
         """The rows of the batches before ``batch_no``, which are the same when that batch is replayed."""
-        return self.read_numbered(schema).where(f"{BATCH} < {batch_no:d}").drop(BATCH)
+        return read_parquet_files(self.spark, self.paths_before(batch_no), schema)
+
+    def paths_before(self, batch_no: int) -> list[str]:
+        """The folders that hold each batch before ``batch_no`` once."""
+        return [self._path(run) for run in self._runs()[0] if run.last < batch_no]
 
     def read_numbered(self, schema: StructType | str) -> DataFrame:
-        """The rows of all batches, with the columns of ``schema`` and ``BATCH``."""
+        """The rows of a dataset that is never compacted, with the columns of ``schema`` and ``BATCH``."""
         columns = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         numbered = StructType([*columns, StructField(BATCH, LongType())])
         if not storage.exists(self.spark, self.root):
             return small_frame(self.spark, [], numbered)
         return self.spark.read.schema(numbered).parquet(self.root).select(*numbered.names)
+
+    def compact(self, before: int, schema: StructType | str, order_by: Sequence[str]) -> None:
+        """Merge the newest small folders once there are enough. No batch below ``before`` may come again.
+
+        The merged folder counts from the rename that brings it, and its sources no longer do, so a stop
+        loses and doubles nothing. They are then set aside, which fails a query that is still reading them.
+        """
+        current, covered = self._runs()
+        final, least = [run for run in current if run.last < before], max(int(self.spark.conf.get(*MERGED_BATCHES)), 2)
+        small = list(takewhile(self._is_small, reversed(final))) if len(final) >= least else []
+        if len(small) >= least:
+            merged = in_few_files(self._read(small, schema)).sortWithinPartitions(*order_by)
+            self._write(_Run(small[-1].first, small[0].last), merged)
+            covered += small
+        storage.set_aside(self.spark, self.root, [run.name for run in covered])
+
+    def _runs(self) -> tuple[list[_Run], list[_Run]]:
+        """The current runs in order, and those that a merged one covers."""
+        ranges = (name.partition("=")[2].split("..") for name in storage.children(self.spark, self.root, f"{BATCH}=*"))
+        runs, current, covered = (_Run(int(ends[0]), int(ends[-1])) for ends in ranges), [], []
+        for run in sorted(runs, key=lambda run: (run.first, -run.last)):
+            (covered if current and run.last <= current[-1].last else current).append(run)
+        return current, covered
+
+    def _is_small(self, run: _Run) -> bool:
+        return storage.usage(self.spark, self._path(run)).bytes < SMALL_BYTES
+
+    def _write(self, run: _Run, rows: DataFrame) -> DataFrame:
+        with storage.swapping_in(self.spark, self.root) as draft:
+            rows.write.parquet(storage.join(draft, run.name))
+        return self._read([run], rows.schema)
+
+    def _read(self, runs: Sequence[_Run], schema: StructType | str) -> DataFrame:
+        return read_parquet_files(self.spark, list(map(self._path, runs)), schema)
+
+    def _path(self, run: _Run) -> str:
+        return storage.join(self.root, run.name)

@@ -6,7 +6,7 @@ Only names, sizes, markers and small records pass through here. The one thing th
 
 import re
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from contextlib import closing, contextmanager
 from functools import lru_cache
 from typing import NamedTuple
@@ -15,7 +15,7 @@ from urllib.parse import unquote
 from py4j.java_gateway import JavaClass, JavaObject
 from pyspark.sql import SparkSession
 
-# Where ``swapping_in`` puts what it replaces. Spark's readers pass over names with a leading underscore.
+# Where replaced data is kept. Spark's readers pass over names with a leading underscore.
 REPLACED = "_replaced"
 
 _SCHEME_AND_AUTHORITY = re.compile(r"([A-Za-z][\w+.-]*:(//[^/]*)?)?")
@@ -152,13 +152,19 @@ def swapping_in(spark: SparkSession, folder: str) -> Iterator[str]:
     """
     with transient_folder(spark, folder, "_incoming") as draft:
         yield draft
-        retired = join(folder, REPLACED, uuid.uuid4().hex)
         for name in children(spark, draft):
             if exists(spark, join(folder, name)):
-                move(spark, join(folder, name), join(retired, name))
+                set_aside(spark, folder, [name])
             move(spark, join(draft, name), join(folder, name))
 
 
+def set_aside(spark: SparkSession, folder: str, names: Iterable[str]) -> None:
+    """Keep these children of ``folder`` whole below ``REPLACED``, where readers no longer see them."""
+    retired = join(folder, REPLACED, uuid.uuid4().hex)
+    for name in names:
+        move(spark, join(folder, name), join(retired, name))
+
+
 def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     """The Hadoop file system of ``path``, and ``path`` as a Hadoop path."""
     return _file_system(spark, _SCHEME_AND_AUTHORITY.match(path).group()), _hadoop_path(spark, path)

@@ -64,23 +64,21 @@ class _History:
         keyed = rows.where("order_number != '' AND product_key IS NOT NULL").dropna(subset=self._time)
         with storage.transient_folder(self._spark, self._root, "_incoming") as written:
             keyed.withColumn("period", _period(self._time)).write.partitionBy("period").parquet(written)
-            for period in (periods := storage.numbered(self._spark, written, "period=")):
-                with storage.swapping_in(self._spark, self._folder(period)) as draft:
-                    storage.move(self._spark, storage.join(written, f"period={period}"), f"{draft}/batch-{batch_no}")
-        return self._read([f"{self._folder(period)}/batch-{batch_no}" for period in periods], rows.schema), periods
+            periods = storage.numbered(self._spark, written, "period=")
+            paths = [self._folder(each).adopt(batch_no, storage.join(written, f"period={each}")) for each in periods]
+        for period in periods:
+            self._folder(period).compact(batch_no, rows.schema, KEY)
+        return read_parquet_files(self._spark, paths, rows.schema), periods
 
     def around(self, periods: Sequence[int], last_batch: int, schema: StructType) -> DataFrame:
         """The rows of ``periods`` and their neighbours, from the batches up to ``last_batch``."""
-        folders = {self._folder(period + step) for period in periods for step in (-1, 0, 1)}
-        batches = ((folder, number) for folder in folders for number in storage.numbered(self._spark, folder, "batch-"))
-        return self._read([f"{folder}/batch-{number}" for folder, number in batches if number <= last_batch], schema)
-
-    def _folder(self, period: int) -> str:
-        return storage.join(self._root, f"period-{period}")
-
-    def _read(self, paths: Sequence[str], schema: StructType) -> DataFrame:
+        near = sorted({period + step for period in periods for step in (-1, 0, 1)})
+        paths = [path for period in near for path in self._folder(period).paths_before(last_batch + 1)]
         return read_parquet_files(self._spark, paths, schema)
 
+    def _folder(self, period: int) -> BatchFolder:
+        return BatchFolder(self._spark, storage.join(self._root, f"period-{period}"))
+
 
 def _period(time: str, days_later: int = 0) -> Column:
     return F.floor((F.unix_date(F.to_date(time)) + days_later) / PERIOD_DAYS)

@@ -56,6 +56,7 @@ def stream_distinct_lines(sales: Arrivals, target: str, every: str | None = None
     def store(batch: DataFrame, batch_no: int) -> None:
         folder, arrived = BatchFolder(batch.sparkSession, target), _line_values(batch).distinct()
         if batch_no > 0:
+            folder.compact(batch_no, arrived.schema, ["order_date"])
             arrived = _unseen(arrived, folder.read_before(batch_no, arrived.schema))
         folder.write(batch_no, arrived.sortWithinPartitions("order_date"))
 

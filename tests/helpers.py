@@ -26,6 +26,7 @@ LIKE_A_CLUSTER = {
     "spark.sql.files.maxPartitionBytes": "16k",
     "spark.sql.shuffle.partitions": "5",
     "spark.cupel.rowsPerSalt": "10",
+    "spark.cupel.mergedBatches": "2",
     "spark.sql.session.timeZone": "America/New_York",
     "spark.sql.ansi.enabled": "false",
 }

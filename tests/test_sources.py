@@ -270,6 +270,31 @@ def test_a_replayed_batch_takes_its_own_place(spark, tmp_path):
     assert rows_of(folder.read_numbered("id bigint")) == [(0, 0), (0, 1), (1, 0)]
 
 
+def test_small_batches_are_merged_and_large_ones_left_alone(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("cupel.sources.batches.SMALL_BYTES", 20_000)
+    folder = BatchFolder(spark, str(tmp_path))
+    with settings(spark, {"spark.cupel.mergedBatches": "3"}):
+        for batch_no, size in enumerate([50_000, 1, 2, 3, 4, 5, 6]):
+            folder.compact(batch_no, "id bigint", ["id"])
+            folder.write(batch_no, spark.range(size, numPartitions=1))
+    assert sorted(path.name for path in tmp_path.glob("batch_no=*")) == ["batch_no=0", "batch_no=1..5", "batch_no=6"]
+    assert folder.read_before(6, "id bigint").count() == 50_015
+    assert folder.read("id bigint").count() == spark.read.parquet(str(tmp_path)).count() == 50_021
+
+
+def test_a_merge_that_stops_before_tidying_doubles_no_batch(spark, tmp_path, monkeypatch):
+    folder = BatchFolder(spark, str(tmp_path))
+    for batch_no in range(3):
+        folder.write(batch_no, spark.range(batch_no, batch_no + 1))
+    with settings(spark, {"spark.cupel.mergedBatches": "2"}), monkeypatch.context() as stopped:
+        stopped.setattr("cupel.sources.storage.set_aside", lambda *_: None)
+        folder.compact(2, "id bigint", ["id"])
+    assert len(list(tmp_path.glob("batch_no=*"))) == 4
+    assert rows_of(folder.read("id bigint")) == [(0,), (1,), (2,)]
+    folder.compact(2, "id bigint", ["id"])
+    assert sorted(path.name for path in tmp_path.glob("batch_no=*")) == ["batch_no=0..1", "batch_no=2"]
+
+
 def test_scratch_tables_go_to_the_shared_checkpoint_folder(spark):
     files = materialize(spark.range(3), "test").inputFiles()
     assert files and all(spark.conf.get("spark.checkpoint.dir") in file for file in files)

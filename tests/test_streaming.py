@@ -113,6 +113,7 @@ def test_a_backlog_is_worked_off_in_bounded_batches(spark, awkward_dir, like_a_c
     stream.awaitTermination()
     assert len([batch for batch in stream.recentProgress if batch.numInputRows]) == 3
     assert rows_of(read_distinct_lines(spark, target)) == rows_of(stream_sales_dedup(spark, awkward_dir))
+    assert sorted(path.name for path in tmp_path.glob("lines/batch_no=*")) == ["batch_no=0..1", "batch_no=2"]
 
 
 @pytest.mark.parametrize("job", [stream_sales_dedup, stream_daily_country_revenue])
@@ -147,6 +148,7 @@ def test_returns_meet_their_sales_whichever_comes_first(spark, awkward_dir, like
         WHERE order_number <> '' AND r.exported_at - s.exported_at BETWEEN -INTERVAL 7 DAY AND INTERVAL 60 DAY
     """
     assert rows_of(read_return_pairs(spark, target)) == ordered(query(awkward_dir, expected)) != []
+    assert list(tmp_path.glob("pairs/_history/sale/period-*/batch_no=0..1"))
 
 
 def test_pairing_reads_only_the_history_that_is_near_in_time(spark, tmp_path):
