@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from cupel.datasets import SALES
 from cupel.facts import has_order_number
 from cupel.operators.latest import top_rows
-from cupel.operators.lookup import drop_matching, lookup
+from cupel.operators.lookup import drop_matching, fits_broadcast, lookup
 from cupel.sources.scratch import materialize
 
 MIN_BASKETS = 3
@@ -34,7 +34,7 @@ def basket_product_pairs(
     large = materialize(sizes.where(F.col("size") > block_products), "large-baskets")
     basket_count = baskets.get["count"]
 
-    counts = _pair_counts(items, large, min_baskets, block_products)
+    counts = _pair_counts(_without_rare(items, support, min_baskets), large, min_baskets, block_products)
     pairs = materialize(counts.where(F.col("pair_baskets") >= min_baskets), "product-pairs")
     for side in "ab":
         pairs = lookup(pairs, support.toDF(f"product_{side}", f"baskets_{side}"), f"product_{side}")
@@ -48,6 +48,12 @@ def basket_product_pairs(
     )
 
 
+def _without_rare(items: DataFrame, support: DataFrame, min_baskets: int) -> DataFrame:
+    """Leave out the products that are in too few baskets for any pair, if that needs no shuffle."""
+    frequent = support.where(F.col("count") >= min_baskets).select("product")
+    return items.join(F.broadcast(frequent), "product", "semi") if fits_broadcast(frequent) else items
+
+
 def _pair_counts(items: DataFrame, large: DataFrame, min_baskets: int, block_products: int) -> DataFrame:
     """The exact ``pair_baskets`` of every pair that can reach ``min_baskets``."""
     if large.isEmpty():
