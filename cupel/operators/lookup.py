@@ -6,6 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cupel.functions.text import column
 from cupel.session import size_setting
 from cupel.sources.tables import stored_bytes
 
@@ -44,33 +45,43 @@ def lookup(
     if not hot_keys:
         return facts.join(dimension, keys, "left")
 
+    hot_hash, salts, salt = (_free_name(label, facts, dimension) for label in ("_key_hash", "_salts", "_salt"))
+
     def with_salt_count(rows: DataFrame) -> DataFrame:
         listed = F.from_json(F.lit(json.dumps(hot_keys)), "array<array<bigint>>")
         pairs = rows.sparkSession.range(1).select(F.explode(listed))
-        salts = pairs.selectExpr("col[0] AS _key_hash", "int(col[1]) AS _salts")
-        return rows.join(F.broadcast(salts), key_hash == F.col("_key_hash"), "left")
+        counts = pairs.selectExpr("col[0]", "int(col[1])").toDF(hot_hash, salts)
+        return rows.join(F.broadcast(counts), key_hash == F.col(hot_hash), "left")
 
-    salt_count = F.coalesce("_salts", F.lit(1))
+    salt_count = F.coalesce(salts, F.lit(1))
     # The input partition tells even identical rows apart, and is the same when a task is retried.
-    spread = with_salt_count(facts).withColumn("_salt", F.spark_partition_id() % salt_count)
-    repeated = with_salt_count(dimension).withColumn("_salt", F.explode(F.sequence(F.lit(0), salt_count - 1)))
-    helpers = ("_key_hash", "_salts")
-    return spread.drop(*helpers).join(repeated.drop(*helpers), [*keys, "_salt"], "left").drop("_salt")
+    spread = with_salt_count(facts).withColumn(salt, F.spark_partition_id() % salt_count)
+    repeated = with_salt_count(dimension).withColumn(salt, F.explode(F.sequence(F.lit(0), salt_count - 1)))
+    return spread.drop(hot_hash, salts).join(repeated.drop(hot_hash, salts), [*keys, salt], "left").drop(salt)
 
 
 def keep_matching(facts: DataFrame, dimension: DataFrame, key: str) -> DataFrame:
     """The ``facts`` whose ``key`` is in ``dimension``: a semi join that treats size and skew as ``lookup`` does."""
-    return _with_matches(facts, dimension, key).where("_matched").drop("_matched")
+    return _by_match(facts, dimension, key, is_matched=True)
 
 
 def drop_matching(facts: DataFrame, dimension: DataFrame, key: str) -> DataFrame:
     """The ``facts`` that ``keep_matching`` leaves out."""
-    return _with_matches(facts, dimension, key).where("_matched IS NULL").drop("_matched")
+    return _by_match(facts, dimension, key, is_matched=False)
+
+
+def _by_match(facts: DataFrame, dimension: DataFrame, key: str, is_matched: bool) -> DataFrame:
+    mark = _free_name("_matched", facts)
+    marked = lookup(facts, dimension.select(key, F.lit(True).alias(mark)), key)
+    return marked.where(F.col(mark) if is_matched else F.col(mark).isNull()).select(*map(column, facts.columns))
 
 
-def _with_matches(facts: DataFrame, dimension: DataFrame, key: str) -> DataFrame:
-    marks = dimension.select(key, F.lit(True).alias("_matched"))
-    return lookup(facts, marks, key).select(*facts.columns, "_matched")
+def _free_name(name: str, *frames: DataFrame) -> str:
+    """``name``, led by as many more underscores as set it apart from the columns of ``frames``."""
+    taken = {each.lower() for frame in frames for each in frame.columns}
+    while name in taken:
+        name = f"_{name}"
+    return name
 
 
 def _hot_keys(rows: DataFrame, key_hash: Column) -> list[tuple[int, int]]:

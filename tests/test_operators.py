@@ -101,3 +101,12 @@ def test_a_giant_basket_counts_without_its_pairs_being_listed(spark, tmp_path):
     small = [sale(order_number=order, product_key=key) for order in ("a", "b") for key in (7, 99_999)]
     pairs = basket_product_pairs(spark, write_tables(tmp_path, raw_sales=giant + small))
     assert rows_of(pairs) == [(7, 99_999, 3, 1.0, 1.0, 1.0)]
+
+
+def test_salting_leaves_columns_with_its_working_names_alone(spark, like_a_cluster):
+    own = dict.fromkeys(["_salt", "__salt", "_SALTS", "_matched"], F.lit("mine"))
+    facts = spark.range(300).select((F.col("id") % 2).alias("key")).withColumns(own)
+    dimension = spark.range(1).select(F.col("id").alias("key"), F.lit("theirs").alias("_key_hash"))
+    mine = ("mine",) * len(own)
+    assert rows_of(lookup(facts, dimension, "key")) == [(0, *mine, "theirs")] * 150 + [(1, *mine, None)] * 150
+    assert rows_of(keep_matching(facts, dimension, "key")) == [(0, *mine)] * 150
