@@ -2,10 +2,16 @@
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import AtomicType
 
-from cupel.functions.text import column
+from cupel.functions.text import column, quote_name
+from cupel.sources.scratch import materialize
 from cupel.sources.tables import union_all
 
+# Java's own types lose invalid UTF-8 and the days that its calendar skips, so such values are paired in another form.
+_AS_PAIRED = {"string": "binary({})", "date": "unix_date({})", "timestamp": "unix_micros({})"}
+_AS_GIVEN = {"string": "string({})", "date": "date_from_unix_date({})", "timestamp": "timestamp_micros({})"}
+
 
 def count_copies(**datasets: DataFrame) -> DataFrame:
     """Each distinct row of the ``datasets``, nulls being equal, with how often each holds it, in a column of its name.
@@ -15,3 +21,36 @@ def count_copies(**datasets: DataFrame) -> DataFrame:
     rows = union_all(each.withColumn("_held_by", F.lit(index)) for index, each in enumerate(datasets.values()))
     counts = [F.count_if(F.col("_held_by") == index).alias(name) for index, name in enumerate(datasets)]
     return rows.groupBy(*map(column, rows.drop("_held_by").columns)).agg(*counts)
+
+
+def pair_off(first: DataFrame, second: DataFrame) -> tuple[int, DataFrame, DataFrame]:
+    """Read two file scans side by side, and give how many rows are equal place for place, and the other rows of each.
+
+    Every value is compared and nothing is shuffled. The rows that are left differ exactly as the whole datasets
+    do, so only they need ``count_copies``. Scans that aren't split alike, or have nested columns, are left whole.
+    """
+    if first.dtypes != second.dtypes or not all(isinstance(field.dataType, AtomicType) for field in first.schema):
+        return 0, first, second
+    # Zipped in the JVM, the rows never pass through Python.
+    spark, sides = first.sparkSession, [_converted(each, first, _AS_PAIRED)._jdf for each in (first, second)]
+    left, right = (side.javaRDD() for side in sides)
+    sizes = _partition_sizes(first)
+    if left.getNumPartitions() != right.getNumPartitions() or sizes != _partition_sizes(second):
+        return 0, first, second
+
+    encoders = getattr(spark._jvm, "org.apache.spark.sql.Encoders")
+    encoder = encoders.tuple(*(encoders.row(side.schema()) for side in sides))
+    pairs = DataFrame(spark._jsparkSession.createDataset(left.zip(right).rdd(), encoder), spark)
+    unequal = materialize(pairs.where("NOT _1 <=> _2"), "unequal-pairs")
+    others = (_converted(unequal.select(f"{side}.*"), first, _AS_GIVEN) for side in unequal.columns)
+    return sum(sizes.values()) - unequal.count(), *others
+
+
+def _partition_sizes(rows: DataFrame) -> dict[int, int]:
+    return dict(rows.groupBy(F.spark_partition_id()).count().collect())
+
+
+def _converted(rows: DataFrame, given: DataFrame, forms: dict[str, str]) -> DataFrame:
+    """``rows`` with each column put into the one of ``forms`` that its type in ``given`` has, if any."""
+    kinds = {quote_name(name): kind for name, kind in given.dtypes}
+    return rows.selectExpr(*(f"{forms.get(kind, '{}').format(name)} AS {name}" for name, kind in kinds.items()))
