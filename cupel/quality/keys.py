@@ -21,6 +21,7 @@ from cupel.datasets import (
 from cupel.facts import has_order_number, lacks_line_key
 from cupel.functions.dates import read_date
 from cupel.functions.numbers import total
+from cupel.operators.grouping import aggregate_small_groups
 from cupel.operators.lookup import keep_matching
 from cupel.session import run_concurrently
 from cupel.sources.scratch import materialize
@@ -155,16 +156,18 @@ def returns_match_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     The ``verdict`` is the first that applies of 'no_sale', 'before_order', 'over_returned' and 'ok'.
     """
     item = ["order_number", "product_key"]
-    returned = (
-        RETURNS.source_rows(spark, data_dir)
-        .where(has_order_number() & F.col("product_key").isNotNull())
-        .groupBy(*item)
-        .agg(total("return_quantity").alias("returned_units"), F.min(read_date("return_date")).alias("returned_on"))
+    returned = RETURNS.source_rows(spark, data_dir).select(
+        *item, F.zeroifnull("return_quantity").alias("returned_units"), read_date("return_date").alias("returned_on")
     )
-    sold = (
-        SALES.source_rows(spark, data_dir)
-        .groupBy(*item)
-        .agg(total("order_quantity").alias("sold_units"), F.min(read_date("order_date")).alias("ordered_on"))
+    sold = SALES.source_rows(spark, data_dir).select(
+        *item, F.zeroifnull("order_quantity").alias("sold_units"), read_date("order_date").alias("ordered_on")
+    )
+    # Each row is null in the other table's columns, so an item's units are null exactly if that table lacks it.
+    items = aggregate_small_groups(
+        union_all([returned, sold]).where(has_order_number() & F.col("product_key").isNotNull()),
+        item,
+        *(F.sum(name).alias(name) for name in ("returned_units", "sold_units")),
+        *(F.min(name).alias(name) for name in ("returned_on", "ordered_on")),
     )
     days = F.datediff("returned_on", "ordered_on")
     verdict = (
@@ -173,8 +176,6 @@ def returns_match_sales(spark: SparkSession, data_dir: str) -> DataFrame:
         .when(F.col("returned_units") > F.col("sold_units"), "over_returned")
         .otherwise("ok")
     )
-    # Spark moves this semi join below the aggregate exactly when it can broadcast the returned items.
-    cited = sold.join(returned.select(*item), item, "semi")
-    return returned.join(cited, item, "left").select(
+    return items.where("returned_units IS NOT NULL").select(
         *item, "returned_units", "sold_units", days.alias("days_to_return"), verdict.alias("verdict")
     )
