@@ -7,6 +7,7 @@ from cupel.bronze.uploads import read_upload_lines, read_upload_manifest
 from cupel.datasets import PRODUCTS, SALES, TERRITORIES
 from cupel.facts import as_doubles, coarse_revenue_by, has_order_number
 from cupel.functions.dates import month_start
+from cupel.operators.grouping import aggregate_small_groups
 from cupel.operators.latest import latest_rows
 from cupel.silver.order_lines import LINE_KEY, PRECEDENCE, keyed_lines
 from cupel.sources.manifest import SOURCE, judge_entries
@@ -29,7 +30,9 @@ def uploads_unlanded_files(spark: SparkSession, data_dir: str) -> DataFrame:
 def sales_missing_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The orders whose line items don't run from 1 without a gap, because a row or its key was lost on the way."""
     numbered = SALES.source_rows(spark, data_dir).where(has_order_number() & (F.col("order_line_item") >= 1))
-    orders = numbered.groupBy("order_number").agg(
+    orders = aggregate_small_groups(
+        numbered,
+        ["order_number"],
         F.max("order_line_item").alias("last_line_item"),
         (F.max("order_line_item") - F.count_distinct("order_line_item")).alias("missing_lines"),
         F.max("exported_at").alias("last_exported_at"),

@@ -32,3 +32,8 @@ def test_small_groups_give_the_rows_of_a_plain_aggregate(spark, rows_per_salt, h
 @pytest.mark.parametrize("order_count", [3000, 9000])
 def test_returns_meet_their_sales_in_tasks_of_one_size(spark, tmp_path, order_count):
     assert tasks_per_shuffle(spark, tmp_path, "returns_match_sales", order_count) == [order_count // 10]
+
+
+@pytest.mark.parametrize("order_count", [3000, 9000])
+def test_missing_lines_are_counted_in_tasks_of_one_size(spark, tmp_path, order_count):
+    assert tasks_per_shuffle(spark, tmp_path, "sales_missing_lines", order_count) == [order_count // 10]
