@@ -11,18 +11,23 @@ are few but fall anywhere.
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cupel.operators.grouping import aggregate_small_groups
 from cupel.operators.latest import latest_rows
 from cupel.operators.lookup import fits_broadcast
 from cupel.sources import storage
 from cupel.sources.partitions import PartitionedFolder
+from cupel.sources.scratch import materialize
 from cupel.sources.snapshots import SnapshotFolder
 from cupel.sources.tables import read_parquet_files
 
 _KEY_HASH = "_key_hash"
 
+# Repeated keys are marked in a bitmap of so many 64-bit words, which bounds its broadcast.
+BITMAP_WORDS = 1 << 20
+
 
 def merge_into_partitions(
     target: PartitionedFolder, changes: DataFrame, receiving: Collection[int], order_by: Sequence[str]
@@ -45,7 +50,31 @@ def merge_into_partitions(
         held = read(others).select(key_hash, target.partition.alias("part")).join(changed, _KEY_HASH, "semi")
         touched.update(held.agg(F.collect_set("part")).collect()[0][0])
     rows = changes.unionByName(read(stored.keys() & touched))
-    target.replace(touched, latest_rows(rows, target.key, order_by))
+    target.replace(touched, latest_stored_rows(rows, target.key, order_by))
+
+
+def latest_stored_rows(rows: DataFrame, key: Sequence[str], order_by: Sequence[str]) -> DataFrame:
+    """``latest_rows`` for stored ``rows`` of which few share a key. The others go through without a shuffle.
+
+    Counting the keys' hashes finds those that repeat. A key that merely shares its bit of the bitmap
+    with one of them is shuffled needlessly, and gives the same row.
+    """
+    if fits_broadcast(rows):
+        return latest_rows(rows, key, order_by)
+
+    def word(key_hash: Column) -> Column:
+        return F.pmod(F.shiftright(key_hash, 6), F.lit(BITMAP_WORDS))
+
+    def bit(key_hash: Column) -> Column:
+        return F.call_function("shiftleft", F.lit(1).cast("bigint"), key_hash.bitwiseAND(63).cast("int"))
+
+    own, counted = F.xxhash64(*key), F.col(_KEY_HASH)
+    repeated = aggregate_small_groups(rows.select(own.alias(_KEY_HASH)), [_KEY_HASH], F.count("*").alias("rows"))
+    words = repeated.where("rows > 1").groupBy(word(counted).alias("_word")).agg(F.bit_or(bit(counted)).alias("_bits"))
+    bitmap = F.broadcast(materialize(words, "repeated-keys"))
+    is_marked = (word(own) == F.col("_word")) & (bit(own).bitwiseAND(F.col("_bits")) != 0)
+    rivals, others = (rows.join(bitmap, is_marked, how) for how in ("semi", "anti"))
+    return latest_rows(rivals, key, order_by).union(others)
 
 
 @dataclass(frozen=True)

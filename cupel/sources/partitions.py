@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from cupel.session import unsorted_writes
 from cupel.sources import storage
 from cupel.sources.snapshots import SnapshotFolder
 from cupel.sources.tables import read_parquet_files
@@ -62,7 +63,7 @@ class PartitionedFolder:
         """In one step, let ``rows`` take the place of ``partitions`` and of any others that they fall in."""
         if not storage.numbered(self._spark, self._root, _BUCKETS):
             storage.mark(self._spark, storage.join(self._root, f"{_BUCKETS}{self._buckets}"))
-        with self._snapshots.draft() as path:
+        with self._snapshots.draft() as path, unsorted_writes(rows.sparkSession):
             rows.withColumn(_PART, self.partition).write.partitionBy(_PART).parquet(path)
             # A partition that lost all its rows needs a folder too, or its older one would stay current.
             for number in set(partitions).difference(self._numbers_in(path)):

@@ -5,7 +5,10 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from cupel.operators import upsert
+from cupel.operators.latest import latest_rows
 from cupel.operators.upsert import KeyedTable, merge_into_partitions
+from cupel.session import OPEN_FILES, unsorted_writes
 from cupel.sources.partitions import PartitionedFolder
 from cupel.sources.snapshots import SnapshotFolder
 from cupel.sources.tables import small_frame
@@ -82,3 +85,34 @@ def test_random_batches_merge_as_they_would_in_a_dictionary(spark, like_a_cluste
         for row in batch:
             latest[row[0]] = max(row, latest.get(row[0], row))
         assert merge_by_tens(spark, tmp_path, small_frame(spark, batch, SCHEMA), buckets=3) == ordered(latest.values())
+
+
+def test_a_large_merge_shuffles_only_the_rows_whose_key_repeats(spark, like_a_cluster, tmp_path, monkeypatch):
+    shuffled = []
+
+    def recording(rows, *arguments):
+        shuffled.extend(rows_of(rows))
+        return latest_rows(rows, *arguments)
+
+    monkeypatch.setattr(upsert, "latest_rows", recording)
+    old, new = [(key, 5, "old") for key in range(100)], [(key, 6, "new") for key in range(99, 200)]
+    merge_by_tens(spark, tmp_path, small_frame(spark, old, SCHEMA))
+    assert merge_by_tens(spark, tmp_path, small_frame(spark, new, SCHEMA)) == [*old[:-1], *new]
+    assert shuffled == [old[-1], new[0]]
+
+
+def test_keys_that_share_a_bit_with_a_repeated_one_keep_their_rows(spark, like_a_cluster, tmp_path, monkeypatch):
+    monkeypatch.setattr(upsert, "BITMAP_WORDS", 1)
+    old, new = [(key, 5, "old") for key in range(200)], [(key, 6, "new") for key in range(30)]
+    assert merge_by_tens(spark, tmp_path, small_frame(spark, old + new + new, SCHEMA)) == [*new, *old[30:]]
+
+
+def test_unsorted_writes_leave_the_session_as_it_was(spark):
+    name, files = OPEN_FILES
+    with unsorted_writes(spark):
+        with pytest.raises(KeyError), unsorted_writes(spark):
+            raise KeyError
+        assert spark.conf.get(name) == files
+    assert spark.conf.get(name, None) is None
+    with settings(spark, {name: "3"}), unsorted_writes(spark):
+        assert spark.conf.get(name) == "3"
