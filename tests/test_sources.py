@@ -15,6 +15,7 @@ from cupel.errors import HeaderMismatchError, MalformedRecordError, ManifestErro
 from cupel.functions.csv_records import BYTE_ORDER_MARK
 from cupel.session import size_setting
 from cupel.silver.changes import last_changes
+from cupel.sources import csv_files
 from cupel.sources.batches import BatchFolder
 from cupel.sources.csv_files import csv_errors_explained, csv_writer, parse_pieces, read_csv, write_pieces
 from cupel.sources.csv_pieces import CsvFiles
@@ -181,6 +182,45 @@ def test_one_late_value_decides_the_inferred_type_of_any_file(spark, tmp_path, f
         assert rows_of(read) == ordered(rows)
 
 
+def test_inference_splits_only_the_records_that_could_widen_a_type(spark, tmp_path, monkeypatch):
+    rows = [(number, "2024-01-31 10:30:00", 'a "b",\nc') for number in range(1000)]
+    write_csv(tmp_path / "a.csv", [("n", "at", "note"), *rows, (2**31, None, None)], line_end="\r\n")
+    classified, kinds_in = [], csv_files._kinds_in
+
+    def counting(records, texts):
+        classified.append(records.count())
+        return kinds_in(records, texts)
+
+    monkeypatch.setattr(csv_files, "_kinds_in", counting)
+    read = read_csv(spark, [str(tmp_path)], infer_types=True)
+    assert read.dtypes == [("n", "bigint"), ("at", "timestamp_ntz"), ("note", "string")]
+    assert classified == [100, 1]
+
+
+def test_late_values_just_outside_a_type_widen_it(spark, tmp_path):
+    cases = [
+        ("1", "2147483647", "int"),
+        ("1", "2147483648", "bigint"),
+        ("3000000000", "9223372036854775808", "decimal(38,0)"),
+        ("9" * 38, "9" * 39, "double"),
+        ("1", "1 ", "string"),
+        ("0.5", "1,5", "string"),
+        ("2023-01-01", "2024-02-29", "date"),
+        ("2023-01-01", "2023-02-29", "string"),
+        ("2023-01-01", "2023-04-31", "string"),
+        ("2023-01-01", "2023-01-01 10:00", "timestamp_ntz"),
+        ("2023-01-01 10:00", "2023-01-01 24:00", "string"),
+        ("true", "1", "string"),
+        (None, "7", "int"),
+        (None, None, "string"),
+    ]
+    usual = [first for first, _, _ in cases]
+    late = [[*usual[:at], value, *usual[at + 1 :]] for at, (_, value, _) in enumerate(cases)]
+    write_csv(tmp_path / "a.csv", [[f"c{at}" for at in range(len(cases))], *[usual] * 150, *late])
+    inferred = read_csv(spark, [str(tmp_path)], infer_types=True).dtypes
+    assert [kind for _, kind in inferred] == [kind for _, _, kind in cases]
+
+
 def test_a_pattern_without_files_is_a_clear_error(spark, tmp_path):
     with pytest.raises(MissingDatasetError, match="Sales_"):
         read_csv(spark, [f"{tmp_path}/Sales_*"])
