@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from cupel.datasets import SALES
 from cupel.functions.dates import read_date
 from cupel.functions.numbers import total
+from cupel.session import unsorted_writes
 from cupel.sources import storage
 from cupel.sources.csv_files import csv_writer, parse_pieces
 from cupel.sources.csv_pieces import CsvFiles
@@ -19,12 +20,12 @@ UNDATED = "undated"
 def split_by_order_year(sales: DataFrame, target: SnapshotFolder) -> str:
     """Write each row, unchanged, to 'Sales_<order year>' or 'Sales_undated', and return the folders' parent.
 
-    It takes one pass and no shuffle. The parent can be read as a bronze location. A rerun replaces
+    It takes one pass, with no shuffle or sort. The parent can be read as a bronze location. A rerun replaces
     all folders together, so a year that lost its rows leaves nothing behind.
     """
     # No readable date has the year 0, so that stands for the undated rows.
     by_year = sales.withColumn("order_year", F.zeroifnull(F.year(read_date("order_date"))))
-    with target.draft() as path:
+    with target.draft() as path, unsorted_writes(sales.sparkSession):
         csv_writer(by_year, partition_by=["order_year"]).save(path)
         for year in storage.numbered(target.spark, path, "order_year="):
             name = FOLDER_PREFIX + (f"{year:04d}" if year else UNDATED)

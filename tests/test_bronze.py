@@ -11,6 +11,7 @@ from urllib.error import HTTPError
 from urllib.response import addinfourl
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from cupel.bronze import uploads
 from cupel.bronze.annual import split_by_order_year
@@ -195,3 +196,24 @@ def test_a_rerun_can_fetch_only_what_is_absent(spark, tmp_path):
     assert [row[3] for row in rows_of(fetch_sources(entries, host, bronze))] == ["landed", "missing"]
     write_text(tmp_path / "host" / "b.csv", "b\n")
     assert [row[3] for row in rows_of(fetch_sources(entries, host, bronze, refetch=False))] == ["kept", "landed"]
+
+
+def test_annual_folders_are_written_without_sorting_the_rows(spark, tmp_path, monkeypatch):
+    open_files, save = [], DataFrameWriter.save
+
+    def recording(writer, path):
+        open_files.append(int(spark.conf.get("spark.sql.maxConcurrentOutputFileWriters")))
+        save(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "save", recording)
+    rows = [sale(order_date=f"1/1/{2020 + line % 3}", order_line_item=line) for line in range(9)]
+    parent = split_by_order_year(sales_frame(spark, *rows).coalesce(1), SnapshotFolder(spark, str(tmp_path)))
+    assert rows_of(SALES.bronze_rows(spark, parent)) == ordered(rows)
+    assert min(open_files) > 3
+
+
+def test_more_years_than_a_task_keeps_files_open_for_lose_no_row(spark, tmp_path):
+    rows = [sale(order_date=f"1/1/{1950 + line % 70}", order_line_item=line) for line in range(140)]
+    parent = split_by_order_year(sales_frame(spark, *rows).coalesce(1), SnapshotFolder(spark, str(tmp_path)))
+    assert rows_of(SALES.bronze_rows(spark, parent)) == ordered(rows)
+    assert len(list(tmp_path.glob("*/Sales_*"))) == 70
