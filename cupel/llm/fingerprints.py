@@ -77,7 +77,8 @@ class OrderMinHash:
         repeats = step(F.filter(ordered, lambda entry, at: _agree(entry, F.get(ordered, at - 1), _PLACE_BITS)))
         occurrences = step(F.concat(F.array_except(ordered, repeats), self._numbered(repeats)))
         ranked = step(F.sort_array(F.concat(occurrences, self._further_deals(occurrences), self._stand_ins())))
-        fingerprint = let(self._minimal(ranked), lambda minimal: self._hashed_tuples(minimal, kmers))
+        distinct = step(F.when(F.size(occurrences) < self._draws, self._dealt_once(ranked)).otherwise(ranked))
+        fingerprint = let(self._minimal(distinct), lambda minimal: self._hashed_tuples(minimal, kmers))
         # Pushed down, a later filter on the result would take all steps into each other's lambdas. Spark pushes
         # none past this condition, which always holds, and still skips the work if the result isn't used.
         return rows.withColumn(into, F.when(F.spark_partition_id() >= 0, fingerprint)).drop(*steps)
@@ -122,10 +123,15 @@ class OrderMinHash:
         return F.flatten(F.transform(F.array_remove(deals, 0), dealt))
 
     def _stand_ins(self) -> Column:
-        """Entries of the last rank that point at the first k-mer, so that every coordinate has enough."""
+        """Entries of the last rank that point at the first k-mers, so that every coordinate has enough."""
         step = 1 << self._coordinate_shift
-        last_ranks = F.sequence(F.lit(step - _PLACE_MASK - 1), F.lit((1 << 63) - 1), F.lit(step))
-        return F.flatten(F.array_repeat(last_ranks, self.selected))
+        firsts = (step - _PLACE_MASK - 1 + place for place in range(self.selected))
+        return F.concat(*(F.sequence(F.lit(first), F.lit((1 << 63) - 1), F.lit(step)) for first in firsts))
+
+    def _dealt_once(self, ranked: Column) -> Column:
+        """Each coordinate's places by rank. Selected twice, a single shared k-mer would make two texts agree."""
+        coordinate_and_place = (1 << 63) - (1 << self._coordinate_shift) + _PLACE_MASK
+        return F.array_distinct(F.transform(ranked, lambda entry: entry.bitwiseAND(coordinate_and_place)))
 
     def _minimal(self, ranked: Column) -> Column:
         """The first entries of each coordinate."""
@@ -138,7 +144,7 @@ class OrderMinHash:
     def _hashed_tuples(self, minimal: Column, kmers: Column) -> Column:
         def digits(coordinate: Column) -> Column:
             own = (minimal[coordinate * self.selected + at] for at in range(self.selected))
-            places = F.sort_array(F.array(*(entry.bitwiseAND(_PLACE_MASK) for entry in own)))
+            places = F.sort_array(F.array(*(entry.bitwiseAND(_PLACE_MASK) % F.size(kmers) for entry in own)))
             hashed = F.xxhash64(coordinate, F.transform(places, lambda at: F.shiftright(kmers[at], _PLACE_BITS)))
             return F.lpad(F.hex(F.shiftrightunsigned(hashed, 32)), _DIGITS_PER_COORDINATE, "0")
 
