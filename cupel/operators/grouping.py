Read each input of the daily load once

Symptom: medallion_daily_load unpacked every gzip export twice, parsed new sales once for silver and again for the order lines, and scanned its record of loaded files twice per dataset and run.
Evidence: On 41,040 sales rows, 105 of 420 stages only joined that record with the file list, 36 were first passes and repeated listings of gzip parts, and each new sales file was parsed by two writes.
Fix: Compressed files that Spark doesn't split are cut in one pass, new sales are parsed into the one scratch table that silver and the merge both read, the merge reuses that table's row count and probes only it for hot keys, the record is read once, and landing joins only the lengths of files that grew.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 3513 -> 2569 s, shuffle 1.31 -> 1.31 GB, spill 0.00 -> 0.00 GB, read 15.54 -> 11.40 GB, longest task 21 -> 20 s, peak JVM execution memory of a task 403 -> 403 MB; at 6 GB of input CPU 15143 -> 9637 s, shuffle 8.53 -> 11.08 GB, spill 0.00 -> 0.00 GB, read 93.70 -> 68.34 GB, longest task 38 -> 33 s, peak JVM execution memory of a task 705 -> 705 MB; with hot keys, at 1 GB of input CPU 3197 -> 2074 s, shuffle 1.31 -> 1.31 GB, spill 0.00 -> 0.00 GB, read 15.31 -> 11.23 GB, longest task 20 -> 14 s, peak JVM execution memory of a task 403 -> 403 MB.

@@ -12,19 +12,28 @@ from cupel.operators.lookup import find_hot_keys
 ROWS_PER_TASK = "spark.cupel.rowsPerTask", "250000"
 
 
-def aggregate_small_groups(rows: DataFrame, key: Sequence[str], *measures: Column) -> DataFrame:
+def aggregate_small_groups(
+    rows: DataFrame,
+    key: Sequence[str],
+    *measures: Column,
+    row_count: int | None = None,
+    count_keys_in: DataFrame | None = None,
+) -> DataFrame:
     """``rows.groupBy(*key).agg(*measures)``, in tasks whose memory doesn't grow with the stored ``rows``.
 
     Aggregating small groups before the shuffle saves little, and holds nearly a whole split in memory. So the rows
     are counted, and dealt to as many tasks as they need. Only hot keys are aggregated where they are read.
+
+    A known ``row_count`` saves the counting. If only some of the rows can make a key hot, ``count_keys_in`` names them.
     """
     spark, key_hash = rows.sparkSession, F.xxhash64(*key)
-    tasks = max(spark.sparkContext.defaultParallelism, math.ceil(rows.count() / int(spark.conf.get(*ROWS_PER_TASK))))
+    row_count = rows.count() if row_count is None else row_count
+    tasks = max(spark.sparkContext.defaultParallelism, math.ceil(row_count / int(spark.conf.get(*ROWS_PER_TASK))))
 
     def aggregate(some: DataFrame) -> DataFrame:
         return some.groupBy(*key).agg(*measures)
 
-    if not (hot_keys := find_hot_keys(rows, key_hash)):
+    if not (hot_keys := find_hot_keys(rows if count_keys_in is None else count_keys_in, key_hash)):
         return aggregate(rows.repartition(tasks, *key))
     is_hot = key_hash.isin([hashed for hashed, _ in hot_keys])
     return aggregate(rows.where(~is_hot).repartition(tasks, *key)).union(aggregate(rows.where(is_hot)))

@@ -30,12 +30,17 @@ BITMAP_WORDS = 1 << 20
 
 
 def merge_into_partitions(
-    target: PartitionedFolder, changes: DataFrame, receiving: Collection[int], order_by: Sequence[str]
+    target: PartitionedFolder,
+    changes: DataFrame,
+    receiving: Collection[int],
+    order_by: Sequence[str],
+    change_count: int | None = None,
 ) -> None:
     """Upsert stored ``changes``, rewriting only their ``receiving`` partitions and those that hold a changed key.
 
     A key can only lie in its own bucket. So only the keys of those buckets are searched, in the periods
-    that aren't rewritten anyway, and a small batch meets them without a shuffle.
+    that aren't rewritten anyway, and a small batch meets them without a shuffle. A known ``change_count``
+    saves a pass over the changes.
     """
     stored, touched, buckets = target.current(), set(receiving), set(map(target.bucket_of, receiving))
 
@@ -49,18 +54,28 @@ def merge_into_partitions(
         changed = F.broadcast(changed) if fits_broadcast(changed) else changed.distinct()
         held = read(others).select(key_hash, target.partition.alias("part")).join(changed, _KEY_HASH, "semi")
         touched.update(held.agg(F.collect_set("part")).collect()[0][0])
-    rows = changes.unionByName(read(stored.keys() & touched))
-    target.replace(touched, latest_stored_rows(rows, target.key, order_by))
+    settled = read(rewritten) if (rewritten := stored.keys() & touched) else None
+    target.replace(touched, latest_stored_rows(changes, target.key, order_by, change_count, settled))
 
 
-def latest_stored_rows(rows: DataFrame, key: Sequence[str], order_by: Sequence[str]) -> DataFrame:
+def latest_stored_rows(
+    rows: DataFrame,
+    key: Sequence[str],
+    order_by: Sequence[str],
+    row_count: int | None = None,
+    settled: DataFrame | None = None,
+) -> DataFrame:
     """``latest_rows`` for stored ``rows`` of which few share a key. The others go through without a shuffle.
 
     Counting the keys' hashes finds those that repeat. A key that merely shares its bit of the bitmap
     with one of them is shuffled needlessly, and gives the same row.
+
+    ``rows`` aren't counted if their ``row_count`` is given. ``settled`` rows compete with them but hold
+    each key once, so they aren't searched for hot keys.
     """
-    if fits_broadcast(rows):
-        return latest_rows(rows, key, order_by)
+    candidates = rows if settled is None else rows.unionByName(settled)
+    if fits_broadcast(candidates):
+        return latest_rows(candidates, key, order_by)
 
     def word(key_hash: Column) -> Column:
         return F.pmod(F.shiftright(key_hash, 6), F.lit(BITMAP_WORDS))
@@ -69,11 +84,17 @@ def latest_stored_rows(rows: DataFrame, key: Sequence[str], order_by: Sequence[s
         return F.call_function("shiftleft", F.lit(1).cast("bigint"), key_hash.bitwiseAND(63).cast("int"))
 
     own, counted = F.xxhash64(*key), F.col(_KEY_HASH)
-    repeated = aggregate_small_groups(rows.select(own.alias(_KEY_HASH)), [_KEY_HASH], F.count("*").alias("rows"))
+    repeated = aggregate_small_groups(
+        candidates.select(own.alias(_KEY_HASH)),
+        [_KEY_HASH],
+        F.count("*").alias("rows"),
+        row_count=row_count if row_count is None or settled is None else row_count + settled.count(),
+        count_keys_in=rows.select(own.alias(_KEY_HASH)),
+    )
     words = repeated.where("rows > 1").groupBy(word(counted).alias("_word")).agg(F.bit_or(bit(counted)).alias("_bits"))
     bitmap = F.broadcast(materialize(words, "repeated-keys"))
     is_marked = (word(own) == F.col("_word")) & (bit(own).bitwiseAND(F.col("_bits")) != 0)
-    rivals, others = (rows.join(bitmap, is_marked, how) for how in ("semi", "anti"))
+    rivals, others = (candidates.join(bitmap, is_marked, how) for how in ("semi", "anti"))
     return latest_rows(rivals, key, order_by).union(others)
 
 

@@ -14,7 +14,7 @@ from cupel.plans.full_load import land_sources, landed_paths
 from cupel.session import run_concurrently
 from cupel.silver.incremental import unloaded_rows, was_loaded_from
 from cupel.silver.layer import SilverLayer
-from cupel.silver.order_lines import ORDER_LINES, merge_new_files
+from cupel.silver.order_lines import ORDER_LINES, SalesBatch, merge_new_files, store_batch, unmerged_files
 from cupel.sources import storage
 from cupel.sources.csv_files import csv_errors_explained, csv_files
 from cupel.sources.table_folders import Commit
@@ -45,25 +45,37 @@ def daily_load(
     landings = land_sources(spark, source, bronze, manifest)
     layer, gold = SilverLayer(spark, silver, open_folders), GoldSchema(spark, gold_schema)
     served = only_served(datasets)
+    new_sales: SalesBatch | None = None
 
     def files_of(dataset: Dataset) -> list[str]:
         return csv_files(spark, [storage.literal(path) for path in landed_paths(dataset, landings)])
 
     def catch_up(dataset: Dataset) -> Commit | None:
-        files = files_of(dataset)
-        if layer.folder(dataset.name).exists() and was_loaded_from(dataset, files, layer):
-            if (rows := unloaded_rows(dataset, files, layer)) is None:
+        files, folder, taken = files_of(dataset), layer.folder(dataset.name), []
+
+        def read(paths: list[str]) -> DataFrame:
+            nonlocal new_sales
+            taken.extend(paths)
+            rows = dataset.file_rows(spark, paths)
+            if dataset != SALES or not paths or paths != unmerged_files(files, layer):
+                return rows
+            # The order lines lack the same files, so these are parsed once for both.
+            new_sales = store_batch(rows, layer)
+            return new_sales.rows
+
+        if folder.exists() and was_loaded_from(files, held := folder.sources().collect()):
+            if (rows := unloaded_rows(dataset, files, layer, read, held)) is None:
                 return None
             if dataset.grows:
-                return layer.prepare(dataset, rows, "append")[1]
-        return layer.prepare(dataset, dataset.file_rows(spark, files), "replace")[1]
+                return layer.prepare(dataset, rows, "append", sources=taken)[1]
+        return layer.prepare(dataset, read(files), "replace", sources=files)[1]
 
     with csv_errors_explained():
         for commit in filter(None, run_concurrently(spark, catch_up, served)):
             commit()
         views = gold.publish(layer, served)
         if SALES in served:
-            merge_new_files(files_of(SALES), layer)
+            merge_new_files(files_of(SALES), layer, new_sales)
             publish_order_lines(layer, gold)
             views.append(ORDER_LINES)
     counts = run_concurrently(spark, lambda view: _totals(view, gold.read(view)), views)

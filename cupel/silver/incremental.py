@@ -6,7 +6,7 @@ with the rows themselves, so a stop doubles nothing, and full loads, streams and
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from cupel.datasets import SALES, Dataset
@@ -23,19 +23,27 @@ _FINISHED = "_finished-load-"
 
 
 def unloaded_rows(
-    dataset: Dataset, files: Sequence[str], silver: SilverLayer, read: Callable[..., DataFrame] | None = None
+    dataset: Dataset,
+    files: Sequence[str],
+    silver: SilverLayer,
+    read: Callable[..., DataFrame] | None = None,
+    held: Sequence[Row] | None = None,
 ) -> DataFrame | None:
     """The source rows of ``files`` that silver doesn't hold yet; None if it holds every file.
 
     ``read`` gives the rows of some of the files, which by default are bronze CSV.
+    A caller that has fetched the folder's ``sources`` passes them as ``held``, and they aren't read again.
     """
     read = read or (lambda paths: dataset.file_rows(silver.spark, paths))
     if not files or not silver.folder(dataset.name).exists():
         return read(files) if files else None
-    offered = small_frame(silver.spark, [(path,) for path in files], "source string")
+    if held is None:
+        offered = small_frame(silver.spark, [(path,) for path in files], "source string")
+        held = silver.folder(dataset.name).sources().join(offered, "source", "semi").collect()
     taken: dict[str, set[int | None]] = {path: set() for path in files}
-    for path, year in silver.folder(dataset.name).sources().join(offered, "source", "semi").collect():
-        taken[path].add(year)
+    for path, year in held:
+        if path in taken:
+            taken[path].add(year)
     # A load has taken all of a file, and a backfill only its own year.
     backfilled = {path: years for path, years in taken.items() if None not in years}
 
@@ -46,11 +54,9 @@ def unloaded_rows(
     return union_all(map(without, set(map(frozenset, backfilled.values())))) if backfilled else None
 
 
-def was_loaded_from(dataset: Dataset, files: Sequence[str], silver: SilverLayer) -> bool:
-    """Whether silver knows where its rows of ``dataset`` come from, and all those files are still among ``files``."""
-    present = small_frame(silver.spark, [(path, True) for path in files], "source string, is_present boolean")
-    held = silver.folder(dataset.name).sources().join(present, "source", "left")
-    return bool(held.agg(F.bool_and(F.col("is_present").isNotNull())).first()[0])
+def was_loaded_from(files: Sequence[str], held: Sequence[Row]) -> bool:
+    """Whether a folder whose ``sources`` are ``held`` knows where its rows come from, and all that is in ``files``."""
+    return bool(held) and set(files).issuperset(each.source for each in held)
 
 
 def refuse_rewritten_exports(dataset: Dataset, files: Sequence[str], silver: SilverLayer) -> None:

@@ -85,11 +85,13 @@ class SilverLayer:
         by_year: bool = False,
         same_columns: bool = False,
         further: dict[str, Column] | None = None,
+        sources: Sequence[str] = (),
     ) -> tuple[LoadReport, Commit]:
         """Write the files of a ``load``, with any ``further`` columns, without showing them yet.
 
         Sales that are loaded ``by_year`` are divided by order year, and stay so through all later loads.
         An append keeps the stored columns, and so does a replacement with ``same_columns``.
+        ``sources`` are the files to record as loaded, by default those that ``rows`` are read from.
         """
         folder, measures = self.folder(dataset.name), Observation()
         shaped = _measured_silver_form(dataset, self.without_purged(dataset, rows), measures)
@@ -104,7 +106,7 @@ class SilverLayer:
         if ORDER_YEAR in partition_by:
             shaped = shaped.withColumn(ORDER_YEAR, F.year("order_date"))
         with csv_errors_explained():
-            commit = folder.prepare(shaped, mode, partition_by, source_files(rows))
+            commit = folder.prepare(shaped, mode, partition_by, sources or source_files(rows))
         report = LoadReport(added_columns=added, **measures.get)
         log.info("silver %s (%s): %s", dataset.name, mode, report)
         return report, commit

@@ -4,6 +4,7 @@ import json
 from collections.abc import Callable, Sequence
 from functools import partial
 from operator import call
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,6 +24,7 @@ ORDER_LINES = "order_lines"
 KEYLESS_LINES = "order_lines_quarantine"
 
 _MERGED = "_merged-files-"
+_KEYLESS = "_keyless"
 
 # The recoded order number would merge 'SO1' with 'TO1', so the key is the number as given.
 LINE_KEY = ("source_order_number", "order_line_item")
@@ -43,13 +45,30 @@ PRECEDENCE = (
 KEY_BUCKETS = "spark.cupel.keyBuckets", "2"
 
 
+class SalesBatch(NamedTuple):
+    """Stored source sales ``rows``. Those with a key fall in the partitions ``parts``, and are ``line_count`` many."""
+
+    rows: DataFrame
+    parts: list[int]
+    line_count: int
+
+
 def order_lines_folder(silver: SilverLayer) -> PartitionedFolder:
     """The stored lines, divided by the quarter of their export and by key. Corrections come within months."""
     quarter, buckets = F.year("exported_at") * 10 + F.quarter("exported_at"), int(silver.spark.conf.get(*KEY_BUCKETS))
     return PartitionedFolder(silver.spark, storage.join(silver.root, ORDER_LINES), quarter, LINE_KEY, buckets)
 
 
-def merge_order_lines(batch: DataFrame, batch_no: int, silver: SilverLayer, anew: bool = False) -> None:
+def store_batch(sales: DataFrame, silver: SilverLayer) -> SalesBatch:
+    """Read source ``sales`` rows once into a scratch table, and measure them on the way."""
+    marked = sales.withColumn(_KEYLESS, lacks_line_key()).withColumnRenamed("order_number", "source_order_number")
+    has_key = ~F.col(_KEYLESS)
+    parts = F.collect_set(F.when(has_key, order_lines_folder(silver).partition))
+    stored, measured = materialize_measured(marked, "sales-batch", parts=parts, line_count=F.count_if(has_key))
+    return SalesBatch(stored.drop(_KEYLESS).withColumnRenamed("source_order_number", "order_number"), **measured)
+
+
+def merge_order_lines(batch: DataFrame | SalesBatch, batch_no: int, silver: SilverLayer, anew: bool = False) -> None:
     """Merge source sales rows into the stored order lines, or ``anew`` in their place. They are read only once.
 
     Rows without a key go to a quarantine under ``batch_no``. A batch may be replayed, also after a stop.
@@ -57,36 +76,52 @@ def merge_order_lines(batch: DataFrame, batch_no: int, silver: SilverLayer, anew
     _prepare_merge(batch, batch_no, silver, anew)()
 
 
-def _prepare_merge(batch: DataFrame, batch_no: int, silver: SilverLayer, anew: bool = False) -> Callable[[], object]:
-    """Store the batch in silver form, noting the partitions that it falls in, and give the step that merges it."""
+def _prepare_merge(
+    batch: DataFrame | SalesBatch, batch_no: int, silver: SilverLayer, anew: bool = False
+) -> Callable[[], object]:
+    """Store the batch unless it is stored already, and give the step that merges it."""
     target, quarantine = order_lines_folder(silver), BatchFolder(silver.spark, storage.join(silver.root, KEYLESS_LINES))
-    typed = SALES.to_silver(_with_source_number(batch.withColumn("keyless", F.when(lacks_line_key(), F.struct("*")))))
-    parts = F.collect_set(F.when(F.col("keyless").isNull(), target.partition))
-    stored, measured = materialize_measured(typed, "sales-batch", parts=parts)
-    lines = silver.without_purged(SALES, stored.where("keyless IS NULL").drop("keyless"))
+    stored, parts, line_count = batch if isinstance(batch, SalesBatch) else store_batch(batch, silver)
+    lines = silver.without_purged(SALES, keyed_lines(stored))
 
     def merge() -> None:
         if anew:
-            target.replace(target.current(), latest_stored_rows(lines, LINE_KEY, PRECEDENCE))
+            target.replace(target.current(), latest_stored_rows(lines, LINE_KEY, PRECEDENCE, line_count))
         else:
-            merge_into_partitions(target, lines, measured["parts"], PRECEDENCE)
+            merge_into_partitions(target, lines, parts, PRECEDENCE, line_count)
 
     def set_aside() -> None:
-        quarantine.write(batch_no, in_few_files(stored.where("keyless IS NOT NULL").select("keyless.*")))
+        quarantine.write(batch_no, in_few_files(stored.where(lacks_line_key())))
 
     return partial(run_concurrently, silver.spark, call, [merge, set_aside])
 
 
-def merge_new_files(files: Sequence[str], silver: SilverLayer) -> None:
-    """Bring the order lines up to date with the bronze sales ``files``. If a merged file is gone, they start anew."""
-    spark, record = silver.spark, storage.join(silver.root, ORDER_LINES, _MERGED)
-    last = max(storage.numbered(spark, storage.join(silver.root, ORDER_LINES), _MERGED), default=0)
-    merged = set(json.loads(storage.read_text(spark, f"{record}{last}"))) if last else set()
+def unmerged_files(files: Sequence[str], silver: SilverLayer) -> list[str]:
+    """Those of the bronze sales ``files`` that ``merge_new_files`` has to read."""
+    _, merged = _last_merge(silver)
+    return [path for path in files if path not in merged] if merged.issubset(files) else list(files)
+
+
+def merge_new_files(files: Sequence[str], silver: SilverLayer, batch: SalesBatch | None = None) -> None:
+    """Bring the order lines up to date with the bronze sales ``files``. If a merged file is gone, they start anew.
+
+    A caller that has stored the rows of the ``unmerged_files`` passes them as ``batch``.
+    """
+    last, merged = _last_merge(silver)
     if merged != set(files):
-        anew = not merged.issubset(files)
-        due = [path for path in files if anew or path not in merged]
-        merge_order_lines(SALES.file_rows(spark, due), last + 1, silver, anew)
-        storage.write_text(spark, f"{record}{last + 1}", json.dumps(files))
+        due = batch or SALES.file_rows(silver.spark, unmerged_files(files, silver))
+        merge_order_lines(due, last + 1, silver, anew=not merged.issubset(files))
+        storage.write_text(silver.spark, _merge_record(silver, last + 1), json.dumps(files))
+
+
+def _last_merge(silver: SilverLayer) -> tuple[int, set[str]]:
+    """The number of the last merge of files, and all files that were merged by then."""
+    last = max(storage.numbered(silver.spark, storage.join(silver.root, ORDER_LINES), _MERGED), default=0)
+    return last, set(json.loads(storage.read_text(silver.spark, _merge_record(silver, last)))) if last else set()
+
+
+def _merge_record(silver: SilverLayer, number: int) -> str:
+    return storage.join(silver.root, ORDER_LINES, f"{_MERGED}{number}")
 
 
 def detach_purged_lines(silver: SilverLayer) -> None:

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from cupel.errors import HeaderMismatchError, MalformedRecordError, MissingDatasetError
+from cupel.errors import CupelError, HeaderMismatchError, MalformedRecordError, MissingDatasetError
 from cupel.functions.csv_records import (
     EXPORT_FIELD,
     records_in,
@@ -239,6 +239,8 @@ def csv_errors_explained() -> Iterator[None]:
         for kind, complaint in _COMPLAINTS.items():
             if found := re.search(rf"USER_RAISED_EXCEPTION\] ({complaint}.*)", trace):
                 raise kind(found[1]) from error
+        if found := re.search(r"cupel\.errors\.CupelError: (.*)", trace):
+            raise CupelError(found[1]) from error
         raise
 
 
@@ -260,4 +262,5 @@ def write_pieces(pieces: DataFrame, sink: str) -> None:
     # The text writer ends each value with a line feed, so the piece's own last one is left to it.
     content = "substring(content, 1, length(content) - int(endswith(content, X'0A')))"
     texts = pieces.selectExpr(f"string(header || {content})")
-    texts.write.option("maxRecordsPerFile", 1).text(sink)
+    with csv_errors_explained():
+        texts.write.option("maxRecordsPerFile", 1).text(sink)

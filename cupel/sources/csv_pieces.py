@@ -4,12 +4,14 @@ A small file is one piece. A large one is read in splits, twice. The first pass
 both states in which it could start, inside or outside quotes. Chaining those few summaries gives the
 true states, and the second pass cuts the pieces where the splits lie. Only the records that cross
 from one split into the next are shuffled.
+
+Compressed files that Spark doesn't split start outside quotes, so they are cut in a single pass.
 """
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
 from functools import partial
-from itertools import groupby, pairwise
+from itertools import chain, groupby, pairwise
 from operator import attrgetter, itemgetter
 from typing import NamedTuple
 
@@ -36,7 +38,19 @@ MAX_RECORD_BYTES = 64 << 20
 _COMPRESSED_STARTS = (b"\x1f\x8b", b"BZh", b"\x28\xb5\x2f", b"\x78\x9c", b"\x00")
 
 _SUMMARY = "file bigint, split bigint, size bigint, exits_inside array<boolean>, last_ends array<bigint>, header binary"
-_CUT = "path string, start bigint, header binary, content binary, record_start bigint"
+_PIECE = "path string, start bigint, header binary, content binary"
+_CUT = f"{_PIECE}, record_start bigint"
+
+# Stands for a file's path in each of its lines.
+_FILE_ID = "xxhash64(_metadata.file_path)"
+
+
+class _File(NamedTuple):
+    """A file to cut, with the byte order mark that Spark skips, and its length unless it is compressed."""
+
+    path: str
+    mark: bytes
+    length: int | None
 
 
 class _Split(NamedTuple):
@@ -75,15 +89,16 @@ class CsvFiles:
         spark = self.listing.sparkSession
         piece_bytes = min(size_setting(spark, "spark.sql.files.maxPartitionBytes") // 8, PIECE_BYTES)
         is_special = f"(_metadata.file_size > {2 * piece_bytes} OR {NAMED_AS_COMPRESSED})"
-        special = self.listing.where(is_special).selectExpr("path", "length", NAMED_AS_COMPRESSED).collect()
+        special = self.listing.where(is_special).selectExpr(_FILE_ID, "path", "length", NAMED_AS_COMPRESSED).collect()
 
         pieces, misnamed, large = _whole(self.listing.where(f"NOT {is_special}")), [], {}
-        for path, length, is_named_compressed in special:
+        for file, path, length, is_named_compressed in special:
             opening = storage.first_bytes(spark, path, 3)
             if is_named_compressed and not opening.startswith(_COMPRESSED_STARTS):
                 misnamed.append(path)
             else:
-                large[path] = opening * (opening == BYTE_ORDER_MARK.encode()), None if is_named_compressed else length
+                mark = opening * (opening == BYTE_ORDER_MARK.encode())
+                large[file] = _File(path, mark, None if is_named_compressed else length)
         if misnamed:
             pieces = pieces.union(_whole(self.only(misnamed).listing))
         return pieces.union(_cut(spark, large, piece_bytes)) if large else pieces
@@ -93,20 +108,25 @@ def _whole(files: DataFrame) -> DataFrame:
     return files.selectExpr("path", "0L AS start", "X'' AS header", "substring(content, 1, int(length)) AS content")
 
 
-def _cut(spark: SparkSession, files: dict[str, tuple[bytes, int | None]], piece_bytes: int) -> DataFrame:
-    """The pieces of large ``files``, each given with the byte order mark that Spark skips, and its length if known."""
-    scanned = spark.read.text([storage.literal(path) for path in files], lineSep="\n")
+def _cut(spark: SparkSession, files: dict[int, _File], piece_bytes: int) -> DataFrame:
+    """The pieces of large ``files``, which are given by their ``_FILE_ID``."""
+    paths = [each.path for each in files.values()]
+    scanned = spark.read.text([storage.literal(path) for path in paths], lineSep="\n")
     lines = scanned.select(
-        F.xxhash64("_metadata.file_path").alias("file"),
+        F.expr(_FILE_ID).alias("file"),
         F.col("_metadata.file_block_start").alias("split"),
         (F.octet_length("value") + 1).alias("size"),
         ends_inside_quotes(F.col("value"), starts_inside=False).alias("opens"),
         ends_inside_quotes(F.col("value"), starts_inside=True).alias("stays_open"),
         F.concat(F.col("value").cast("binary"), F.lit(b"\n")).alias("line"),
     )
+    if all(each.length is None for each in files.values()) and _split_count(scanned) == len(files):
+        listed = spark.sparkContext.broadcast({file: tuple(each) for file, each in files.items()})
+        return lines.mapInArrow(partial(_cut_unsplit_files, listed, piece_bytes), _PIECE)
+
     first_lines_only = lines.withColumn("line", F.when(F.col("split") == 0, F.col("line")))
     summaries = first_lines_only.mapInArrow(_summarize, _SUMMARY).collect()
-    named = CsvFiles.below(spark, files).listing.select(F.xxhash64("_metadata.file_path"), "path")
+    named = CsvFiles.below(spark, paths).listing.selectExpr(_FILE_ID, "path")
     splits = _chained(summaries, dict(named.collect()), files)
 
     # One entry per split, as in the list of splits that Spark itself keeps for the scan.
@@ -127,10 +147,15 @@ def _cut(spark: SparkSession, files: dict[str, tuple[bytes, int | None]], piece_
     return whole_records.union(joined.select(*whole_records.columns))
 
 
-def _chained(summaries: list[Row], paths: dict[int, str], files: dict) -> dict[tuple[int, int], _Split]:
+def _split_count(scanned: DataFrame) -> int:
+    """Into how many splits Spark divides the files of a scan. Its plan says so, and nothing is read."""
+    return sum(len(task.files()) for task in scanned._jdf.queryExecution().toRdd().partitions())
+
+
+def _chained(summaries: list[Row], paths: dict[int, str], files: dict[int, _File]) -> dict[tuple[int, int], _Split]:
     splits = {}
     for file, of_file in groupby(sorted(summaries, key=itemgetter(0, 1)), attrgetter("file")):
-        (mark, length), header, open_record = files[paths[file]], None, None
+        (_, mark, length), header, open_record = files[file], None, None
         start = len(mark)
         for summary in of_file:
             if (header := header or summary.header) is None:
@@ -199,6 +224,33 @@ def _cut_splits(splits: Broadcast, piece_bytes: int, batches: Iterator[pa.Record
             raise CupelError("a file or its splits changed between two readings; set spark.sql.files.minPartitionNum")
 
 
+def _cut_unsplit_files(
+    files: Broadcast, piece_bytes: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    for (file, split), runs in _by_split(batches):
+        path, mark, length = files.value[file]
+        header, runs = _peek_header(path, runs)
+        whole = _Split(path, header, start=len(mark), size=0, continues=None, leaves_open=None, prefix=mark)
+        size = 0
+        for start, content, _ in _cut_split(whole, runs, piece_bytes):
+            piece = {"path": [path], "start": [start], "header": [header if start else b""], "content": [content]}
+            yield pa.record_batch(piece)
+            size += len(content)
+        if split or (length is not None and size - length not in (0, 1)):
+            raise CupelError(f"{path} or its splits changed since it was listed; set spark.sql.files.minPartitionNum")
+
+
+def _peek_header(path: str, runs: Iterator[pa.RecordBatch]) -> tuple[bytes, Iterator[pa.RecordBatch]]:
+    """The first record of a file, and all its ``runs`` of lines again."""
+    seen, is_inside = [], False
+    for lines in runs:
+        ends, is_inside = _record_ends(lines, is_inside)
+        if len(ends):
+            return b"".join(map(_bytes_of, seen)) + _bytes_of(lines)[: ends[0]], chain(seen, [lines], runs)
+        seen.append(lines)
+    raise CupelError(f"the header of {path} doesn't end within its first split")
+
+
 def _cut_split(split: _Split, runs: Iterator[pa.RecordBatch], piece_bytes: int) -> Iterator[tuple]:
     """The split's bytes in stretches, each with its start, and with that of its record if it is only part of one."""
     start, held, continues = split.start - len(split.prefix), bytearray(split.prefix), split.continues

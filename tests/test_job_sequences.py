@@ -11,7 +11,7 @@ import pytest
 
 from cupel.bronze.landing import land_exports
 from cupel.bronze.remote import WebHost
-from cupel.datasets import CALENDAR, CUSTOMERS, SALES
+from cupel.datasets import CALENDAR, CUSTOMERS, SALES, Dataset
 from cupel.errors import ConsistencyError, RewrittenSourceError, TransferError, UnreadableDatesError
 from cupel.gold.views import GoldSchema
 from cupel.plans.daily_load import daily_load
@@ -22,11 +22,15 @@ from cupel.silver.customers import UPDATES_SCHEMA, deciding_changes, merge_updat
 from cupel.silver.incremental import load_new_sales
 from cupel.silver.layer import SilverLayer
 from cupel.silver.maintenance import backfill_year, cluster, compact
+from cupel.silver.order_lines import KEYLESS_LINES
 from cupel.sources import storage
+from cupel.sources.batches import BatchFolder
+from cupel.sources.partitions import PartitionedFolder
+from cupel.sources.table_folders import TableFolder
 from cupel.sources.tables import small_frame
 from cupel.streaming.files import bronze_stream
 from cupel.streaming.sales import stream_to_silver
-from tests.helpers import data_files, rows_of, sale, sales_frame, write_manifest, write_sales_csv, write_text
+from tests.helpers import data_files, ordered, rows_of, sale, sales_frame, write_manifest, write_sales_csv, write_text
 
 # The order year and customer of each source row. Customer 2 has closed the account.
 SOURCE = [(2022, 1), (2022, 1), (2023, 2), (2023, 2), (None, 1)]
@@ -125,6 +129,47 @@ def test_the_daily_load_follows_an_export_that_grows_or_is_rewritten(spark, lake
     assert run(sale(order_quantity=2)) == [(1, None), (1, 2), (1, 2)]
 
 
+@pytest.fixture
+def daily(spark, lake, gold, tmp_path):
+    """Runs the daily load on an export of some sales, and gives the rows and units of order lines and of sales."""
+
+    def run(*rows: tuple) -> list[tuple]:
+        write_sales_csv(tmp_path / "source/raw_sales_2023.csv", *rows)
+        return [row[1:] for row in rows_of(daily_load(spark, *lake, datasets=[SALES], gold_schema=gold.name))]
+
+    return run
+
+
+def test_the_daily_load_reads_new_sales_and_its_progress_once(daily, monkeypatch):
+    daily(sale())
+    parsed, asked, file_rows, sources = [], [], Dataset.file_rows, TableFolder.sources
+    monkeypatch.setattr(Dataset, "file_rows", lambda *given: parsed.extend(given[-1]) or file_rows(*given))
+    monkeypatch.setattr(TableFolder, "sources", lambda folder: asked.append(folder) or sources(folder))
+
+    assert daily(sale(), sale(order_number="SO2")) == [(2, 2), (2, 2)]
+    assert [Path(path).parent.name for path in parsed] == ["delivery-2"]
+    assert len(asked) == 1
+
+
+def test_the_daily_load_keeps_keyless_repeated_and_empty_sales(spark, daily, gold, silver):
+    keyless = [sale(order_number=None), sale(order_line_item=None, order_date="n/a"), (None,) * len(sale())]
+    rows = [*keyless, *keyless, sale(), sale(), sale(order_number="TO1", stock_date="2/30/2023", order_quantity=None)]
+    assert daily() == [(0, 0), (0, 0)]
+    assert daily(*rows) == [(2, 1), (9, 6)]
+    assert rows_of(gold.read("sales")) == rows_of(SALES.to_silver(sales_frame(spark, *rows)))
+    assert rows_of(BatchFolder(spark, f"{silver.root}/{KEYLESS_LINES}").read(SALES.schema)) == ordered(keyless * 2)
+
+
+def test_order_lines_catch_up_after_a_daily_load_that_stopped_before_its_merge(daily, monkeypatch):
+    def stop(*_) -> None:
+        raise InterruptedError
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(PartitionedFolder, "replace", stop)
+        daily(sale())
+    assert daily(sale(), sale(order_number="SO2", order_quantity=2)) == [(2, 3), (2, 3)]
+
+
 def test_loads_increments_backfills_and_streams_share_their_progress(spark, lake, silver, tmp_path):
     source, bronze, _ = lake
 

@@ -2,7 +2,7 @@
 
 import gzip
 import json
-from itertools import product
+from itertools import accumulate, product
 from pathlib import Path
 from urllib.parse import urlparse
 
@@ -11,7 +11,7 @@ from hypothesis import given
 from hypothesis import settings as examples
 from hypothesis import strategies as st
 
-from cupel.errors import HeaderMismatchError, MalformedRecordError, ManifestError, MissingDatasetError
+from cupel.errors import CupelError, HeaderMismatchError, MalformedRecordError, ManifestError, MissingDatasetError
 from cupel.functions.csv_records import BYTE_ORDER_MARK
 from cupel.session import size_setting
 from cupel.silver.changes import last_changes
@@ -26,7 +26,7 @@ from cupel.sources.storage import literal
 from cupel.sources.table_folders import TableFolder
 from cupel.sources.tables import small_frame
 from tests.awkward_tables import TEXTS
-from tests.helpers import data_files, ordered, rows_of, settings, write_csv, write_manifest, write_text
+from tests.helpers import data_files, ordered, rows_of, settings, started_jobs, write_csv, write_manifest, write_text
 
 SMALL_SPLITS = {"spark.sql.files.maxPartitionBytes": "300"}
 
@@ -148,6 +148,40 @@ def test_large_and_compressed_files_are_copied_record_by_record(spark, tmp_path,
     assert rows_of(read_csv(spark, [f"{tmp_path}/out"])) == ordered(rows)
 
 
+# Odd and broken files, made up for the test.
+ODD_FILES = {
+    "marked": f'{BYTE_ORDER_MARK}a,"b\nc\nd"\r\n' + '1,"x\r\ny"\r\n,\r\n\r\n' * 12,
+    "unclosed": 'a,"b\nc\nd"\r\n' + "1,x\n" * 30 + '2,"open\n' + "3,y\n" * 20,
+    "unended": 'a,"b\nc\nd"\r\n' + "1,x\n" * 30 + "2,y",
+}
+
+
+def test_files_that_are_not_split_are_cut_in_one_pass(spark, tmp_path):
+    for name, text in {**ODD_FILES, "empty": ""}.items():
+        (tmp_path / f"{name}.gz").write_bytes(gzip.compress(text.encode()))
+    with settings(spark, SMALL_SPLITS | {"spark.sql.execution.arrow.maxRecordsPerBatch": "2"}):
+        with started_jobs(spark) as jobs:
+            pieces = rows_of(CsvFiles.below(spark, [str(tmp_path)]).pieces())
+
+    assert {Path(path).stem for path, *_ in pieces} == ODD_FILES.keys()
+    for name, text in ODD_FILES.items():
+        _, starts, headers, contents = zip(*(each for each in pieces if Path(each[0]).stem == name), strict=True)
+        assert b"".join(contents) == text.removeprefix(BYTE_ORDER_MARK).encode().removesuffix(b"\n") + b"\n"
+        assert starts == (0, *accumulate(map(len, contents[:-1])))
+        assert headers[0] == b"" and set(headers[1:]) == {b'a,"b\nc\nd"\r\n'}
+        assert all(content.count(b'"') % 2 == 0 for content in contents[:-1])
+    assert len(jobs) == 2, "one job lists the files, and one reads them"
+
+
+def test_a_compressed_file_whose_header_never_ends_is_refused_by_name(spark, tmp_path):
+    # The broken header is made up for the test.
+    (tmp_path / "odd.gz").write_bytes(gzip.compress(b'a,"b\n1,2\n'))
+    with pytest.raises(CupelError, match="header of .*odd.gz"), csv_errors_explained():
+        read_csv(spark, [f"{tmp_path}/odd.gz"], "a int, b int").collect()
+    with pytest.raises(CupelError, match="header of .*odd.gz"):
+        write_pieces(CsvFiles.below(spark, [f"{tmp_path}/odd.gz"]).pieces(), f"{tmp_path}/out")
+
+
 def test_types_are_inferred_only_on_request(spark, tmp_path):
     write_text(tmp_path / "list.cvs", "key,name\n007,Tents\n")
     assert rows_of(read_csv(spark, [str(tmp_path)])) == [("007", "Tents")]

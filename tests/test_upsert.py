@@ -5,7 +5,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from cupel.operators import upsert
+from cupel.operators import grouping, upsert
 from cupel.operators.latest import latest_rows
 from cupel.operators.upsert import KeyedTable, merge_into_partitions
 from cupel.session import OPEN_FILES, unsorted_writes
@@ -101,6 +101,20 @@ def test_a_large_merge_shuffles_only_the_rows_whose_key_repeats(spark, like_a_cl
     assert shuffled == [old[-1], new[0]]
 
 
+def test_a_merge_counts_only_stored_rows_and_probes_only_new_ones(spark, like_a_cluster, tmp_path, monkeypatch):
+    old, new = [(key, 5, "old") for key in range(100)], [(0, 6, "new")] * 30
+    merge_by_tens(spark, tmp_path, small_frame(spark, old, SCHEMA))
+    target = PartitionedFolder(spark, str(tmp_path), F.floor(F.col("at") / 10), ["key"])
+    changes, counted, probed = small_frame(spark, new, SCHEMA), [], []
+    count, probe = type(changes).count, grouping.find_hot_keys
+    monkeypatch.setattr(type(changes), "count", lambda rows: counted.append(count(rows)) or counted[-1])
+    monkeypatch.setattr(grouping, "find_hot_keys", lambda rows, key: probed.append(count(rows)) or probe(rows, key))
+
+    merge_into_partitions(target, changes, {0}, ["at"], len(new))
+    assert (counted, probed) == ([len(old)], [len(new)])
+    assert rows_of(target.read(changes.schema)) == [new[0], *old[1:]]
+
+
 def test_keys_that_share_a_bit_with_a_repeated_one_keep_their_rows(spark, like_a_cluster, tmp_path, monkeypatch):
     monkeypatch.setattr(upsert, "BITMAP_WORDS", 1)
     old, new = [(key, 5, "old") for key in range(200)], [(key, 6, "new") for key in range(30)]
