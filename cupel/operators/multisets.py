@@ -1,6 +1,7 @@
 """Comparing datasets that have no key and may hold a row many times."""
 
-from pyspark.sql import DataFrame
+from py4j.java_gateway import JavaObject
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType
 
@@ -28,22 +29,45 @@ def pair_off(first: DataFrame, second: DataFrame) -> tuple[int, DataFrame, DataF
 
     Every value is compared and nothing is shuffled. The rows that are left differ exactly as the whole datasets
     do, so only they need ``count_copies``. Scans that aren't split alike, or have nested columns, are left whole.
+
+    Scans that take the same splits of Parquet files are read once. All others have their partitions counted first.
     """
     if first.dtypes != second.dtypes or not all(isinstance(field.dataType, AtomicType) for field in first.schema):
         return 0, first, second
     # Zipped in the JVM, the rows never pass through Python.
     spark, sides = first.sparkSession, [_converted(each, first, _AS_PAIRED)._jdf for each in (first, second)]
     left, right = (side.javaRDD() for side in sides)
-    sizes = _partition_sizes(first)
-    if left.getNumPartitions() != right.getNumPartitions() or sizes != _partition_sizes(second):
+    if left.getNumPartitions() != right.getNumPartitions():
+        return 0, first, second
+    share_splits = all(map(_is_parquet_scan, (first, second))) and _splits(left) == _splits(right)
+    if not share_splits and _partition_sizes(first) != _partition_sizes(second):
         return 0, first, second
 
     encoders = getattr(spark._jvm, "org.apache.spark.sql.Encoders")
     encoder = encoders.tuple(*(encoders.row(side.schema()) for side in sides))
     pairs = DataFrame(spark._jsparkSession.createDataset(left.zip(right).rdd(), encoder), spark)
-    unequal = materialize(pairs.where("NOT _1 <=> _2"), "unequal-pairs")
+    counted = Observation()
+    # Equal pairs are emptied first, so that only unequal ones are carried past the counting.
+    judged = pairs.selectExpr("if(_1 <=> _2, NULL, struct(_1, _2)) AS pair")
+    judged = judged.observe(counted, F.count("*").alias("all"), F.count("pair").alias("unequal"))
+    stored = materialize(judged.where("pair IS NOT NULL").select("pair.*"), "unequal-pairs")
+    counts = counted.get
+    unequal = stored if counts["unequal"] else stored.limit(0)
     others = (_converted(unequal.select(f"{side}.*"), first, _AS_GIVEN) for side in unequal.columns)
-    return sum(sizes.values()) - unequal.count(), *others
+    return counts["all"] - counts["unequal"], *others
+
+
+def _is_parquet_scan(rows: DataFrame) -> bool:
+    """Whether ``rows`` has exactly one row for each row of the Parquet files that it reads."""
+    plan = rows._jdf.queryExecution().sparkPlan()
+    while plan.nodeName() == "Project":
+        plan = plan.child()
+    return plan.nodeName().startswith("Scan parquet")
+
+
+def _splits(scan: JavaObject) -> list[list[str]]:
+    """For each partition of a file scan's RDD, the paths and byte ranges that it reads. No job is run."""
+    return [[split.toString() for split in partition.files()] for partition in scan.partitions()]
 
 
 def _partition_sizes(rows: DataFrame) -> dict[int, int]:

@@ -7,7 +7,7 @@ import pytest
 from cupel.operators.multisets import pair_off
 from cupel.sources.scratch import materialize
 from cupel.sources.tables import small_frame
-from tests.helpers import rows_of
+from tests.helpers import rows_of, started_jobs
 
 SCHEMA = "`a.b` int, text string"
 ROWS = [(1, "a"), (1, "a"), (None, None), (2, "")]
@@ -34,3 +34,22 @@ def test_values_that_java_would_confuse_are_told_apart(spark, values):
     paired, *rests = pair_off(*sides)
     assert paired == 0
     assert all(side.exceptAll(rest).isEmpty() for side, rest in zip(sides, rests, strict=True))
+
+
+@pytest.mark.parametrize("rows", [ROWS * 5, []], ids=["nulls_and_repeats", "empty"])
+def test_a_folder_and_its_view_are_compared_in_one_job(spark, gold, tmp_path, rows):
+    small_frame(spark, rows, SCHEMA).repartition(3).write.parquet(folder := str(tmp_path / "rows"))
+    gold.serve_folder("rows", folder)
+    sides = spark.read.parquet(folder, recursiveFileLookup=True), gold.read("rows")
+    with started_jobs(spark) as jobs:
+        paired, *rests = pair_off(*sides)
+        assert (paired, *map(rows_of, rests)) == (len(rows), [], [])
+    assert len(jobs) == 1
+
+
+def test_a_view_that_changes_or_filters_the_same_files_still_differs(spark):
+    stored = materialize(small_frame(spark, ROWS, SCHEMA).coalesce(1), "rows")
+    paired, *rests = pair_off(stored, stored.selectExpr("`a.b`", "nullif(text, '') AS text"))
+    assert (paired, *map(rows_of, rests)) == (3, [(2, "")], [(2, None)])
+    paired, *rests = pair_off(stored, stored.where("text = 'a'"))
+    assert (paired, *map(rows_of, rests)) == (0, rows_of(stored), ROWS[:2])
