@@ -15,7 +15,7 @@ from cupel.errors import CupelError, HeaderMismatchError, MalformedRecordError,
 from cupel.functions.csv_records import BYTE_ORDER_MARK
 from cupel.session import size_setting
 from cupel.silver.changes import last_changes
-from cupel.sources import csv_files
+from cupel.sources import csv_files, csv_pieces
 from cupel.sources.batches import BatchFolder
 from cupel.sources.csv_files import csv_errors_explained, csv_writer, parse_pieces, read_csv, write_pieces
 from cupel.sources.csv_pieces import CsvFiles
@@ -156,9 +156,12 @@ ODD_FILES = {
 }
 
 
-def test_files_that_are_not_split_are_cut_in_one_pass(spark, tmp_path):
+@pytest.mark.parametrize(
+    ("ending", "pack", "skipped"), [("gz", gzip.compress, BYTE_ORDER_MARK), ("csv", bytes, "")], ids=["packed", "plain"]
+)
+def test_files_that_are_not_split_are_cut_in_one_pass(spark, tmp_path, ending, pack, skipped):
     for name, text in {**ODD_FILES, "empty": ""}.items():
-        (tmp_path / f"{name}.gz").write_bytes(gzip.compress(text.encode()))
+        (tmp_path / f"{name}.{ending}").write_bytes(pack(text.encode()))
     with settings(spark, SMALL_SPLITS | {"spark.sql.execution.arrow.maxRecordsPerBatch": "2"}):
         with started_jobs(spark) as jobs:
             pieces = rows_of(CsvFiles.below(spark, [str(tmp_path)]).pieces())
@@ -166,13 +169,37 @@ def test_files_that_are_not_split_are_cut_in_one_pass(spark, tmp_path):
     assert {Path(path).stem for path, *_ in pieces} == ODD_FILES.keys()
     for name, text in ODD_FILES.items():
         _, starts, headers, contents = zip(*(each for each in pieces if Path(each[0]).stem == name), strict=True)
-        assert b"".join(contents) == text.removeprefix(BYTE_ORDER_MARK).encode().removesuffix(b"\n") + b"\n"
+        assert b"".join(contents) == text.removeprefix(skipped).encode().removesuffix(b"\n") + b"\n"
         assert starts == (0, *accumulate(map(len, contents[:-1])))
         assert headers[0] == b"" and set(headers[1:]) == {b'a,"b\nc\nd"\r\n'}
         assert all(content.count(b'"') % 2 == 0 for content in contents[:-1])
     assert len(jobs) == 2, "one job lists the files, and one reads them"
 
 
+def test_only_the_file_beyond_a_split_is_read_twice(spark, tmp_path, monkeypatch):
+    rows, summarized, chained = [(1, "x\ny"), (1, "x\ny"), (None, None)], set(), csv_pieces._chained
+    for name, copies in {"small": 1, "large": 10, "oversized": 50}.items():
+        write_csv(tmp_path / f"{name}.csv", [("n", "text"), *rows * copies])
+
+    def recording(summaries, *arguments):
+        summarized.update(each.file for each in summaries)
+        return chained(summaries, *arguments)
+
+    monkeypatch.setattr(csv_pieces, "_chained", recording)
+    with settings(spark, SMALL_SPLITS):
+        assert rows_of(read_csv(spark, [str(tmp_path)], "n int, text string")) == ordered(rows * 61)
+    assert len(summarized) == 1
+
+
+def test_a_large_file_that_grows_after_it_was_listed_is_refused(spark, tmp_path):
+    write_text(path := tmp_path / "growing.csv", "a\n" + "1\n" * 50)
+    with settings(spark, SMALL_SPLITS):
+        pieces = CsvFiles.below(spark, [str(path)]).pieces()
+        write_text(path, "a\n" + "1\n" * 60)
+        with pytest.raises(CupelError, match="changed"):
+            write_pieces(pieces, f"{tmp_path}/out")
+
+
 def test_a_compressed_file_whose_header_never_ends_is_refused_by_name(spark, tmp_path):
     # The broken header is made up for the test.
     (tmp_path / "odd.gz").write_bytes(gzip.compress(b'a,"b\n1,2\n'))
